@@ -48,6 +48,18 @@ def close_pairs(rows: Measured, max_km: float, alike: str | None = None) -> Data
     return pairs.withColumn("distance_km", distance).where(F.col("distance_km") <= max_km)
 
 
+def _with_variants(rows: DataFrame, crowded: Measured, alike: str) -> DataFrame:
+    """Repeat the rows of crowded cells for each ``_variant`` of their text; others share one."""
+    flags = crowded.derive(crowded.frame.withColumn("is_crowded", F.lit(True)))
+    deletions = with_one_deletion(F.col("row")[alike])
+    variants = F.when(F.col("is_crowded"), deletions).otherwise(F.lit([""]))
+    return (
+        join_lookup(rows, flags, [CELL], "left")
+        .select("row", CELL, F.posexplode(variants).alias("position", "variant"))
+        .select("row", CELL, *named(_variant=F.xxhash64("variant"), _is_whole=F.expr("position = 0")))
+    )
+
+
 def link_discs(discs: DataFrame, alike: str | None = None) -> DataFrame:
     """Add a ``component`` shared by all rows that a chain of overlapping discs joins.
 

@@ -26,7 +26,7 @@ class GazetteerStore:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = StoredTable(spark, path, key=["geonameid"])
+        self._table = StoredTable(spark, f"{path}/records", key=["geonameid"])
 
     def exists(self) -> bool:
         return self._table.exists()

@@ -18,8 +18,12 @@ from hinterland.schemas import GAZETTEER
 
 def read_gazetteer_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a file, or all files below a folder, as rows of ``file_name`` and ``line``."""
-    text = spark.read.text(path, recursiveFileLookup=True)
-    return text.select("_metadata.file_name", F.col("value").alias("line"))
+    return _as_lines(spark.read.text(path, recursiveFileLookup=True))
+
+
+def stream_gazetteer_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Like :func:`read_gazetteer_lines`, but as a stream of the files that arrive in a folder."""
+    return _as_lines(spark.readStream.text(folder, recursiveFileLookup=True))
 
 
 def read_gazetteer(spark: SparkSession, path: str) -> DataFrame:
@@ -52,6 +56,10 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     return _with_record(lines).withColumn("reason", reason).drop("_fields")
 
 
+def _as_lines(text: DataFrame) -> DataFrame:
+    return text.select("_metadata.file_name", F.col("value").alias("line"))
+
+
 def _is_blank() -> Column:
     return F.col("line").rlike(r"\A[ \t]*\z")
 

@@ -38,5 +38,13 @@ def result_table(stream: DataFrame, target: str, key: Sequence[str] = ()) -> Sto
 def upsert_job(aggregates: DataFrame, target: str, key: Sequence[str]) -> StreamJob:
     """Keep one stored row per key of a streaming aggregation, rewriting only those that change."""
     table = result_table(aggregates, target, key)
-    writer = aggregates.writeStream.outputMode("update").foreachBatch(table.merge)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        if table.has_step(batch_id):
+            # A replayed batch is stored already, but has to run so that Spark saves its state.
+            batch.write.format("noop").mode("append").save()
+        else:
+            table.merge(batch, batch_id)
+
+    writer = aggregates.writeStream.outputMode("update").foreachBatch(upsert)
     return StreamJob(writer, target, table.read)

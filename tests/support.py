@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from itertools import pairwise
 
 import duckdb
 import pyarrow as pa
@@ -90,6 +91,26 @@ def on_sphere(latitude: float, longitude: float) -> tuple[float, float, float]:
     return math.cos(phi) * math.cos(lam), math.cos(phi) * math.sin(lam), math.sin(phi)
 
 
+def partition_of(edges: Iterable[tuple[int, int]]) -> set[frozenset[int]]:
+    """The groups of nodes that the edges connect."""
+    groups: dict[int, frozenset[int]] = {}
+    for a, b in edges:
+        if b not in groups.get(a, ()):
+            merged = groups.get(a, frozenset([a])) | groups.get(b, frozenset([b]))
+            groups.update(dict.fromkeys(merged, merged))
+    return set(groups.values())
+
+
+def winding_number(rings: Iterable[list[tuple]], x: float, y: float) -> int:
+    """1 inside a polygon of axis-parallel rings, 0 outside it and in its clockwise holes."""
+    edges = (edge for ring in rings for edge in pairwise(ring))
+    return sum((y2 > y) - (y1 > y) for (x1, y1), (_, y2) in edges if x1 > x)
+
+
+def dump_line(values: Mapping) -> str:
+    return "\t".join("" if values.get(n) is None else str(values[n]) for n in GAZETTEER.names)
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
