@@ -18,7 +18,12 @@ from hinterland.learning.features import (
     name_features,
 )
 from hinterland.model import CatchmentModel
-from hinterland.operators.cleaning import MEASURES, POPULATED_CLASS, SECTION_CODE, distinct_records
+from hinterland.operators.cleaning import (
+    MEASURES,
+    SECTION_CODE,
+    distinct_records,
+    is_populated_place,
+)
 from hinterland.operators.nearest import Preference, best_sites
 from hinterland.operators.spatial import as_sites
 from hinterland.runtime import materialize
@@ -74,9 +79,7 @@ def learn_city_sections(gazetteer: DataFrame) -> SectionScores:
 
 
 def _coded_places(gazetteer: DataFrame) -> DataFrame:
-    coded = gazetteer.where(
-        (F.col("feature_class") == POPULATED_CLASS) & F.isnotnull("feature_code")
-    )
+    coded = gazetteer.where(is_populated_place() & F.isnotnull("feature_code"))
     described = named(
         held_out=is_held_out(),
         is_section=F.col("feature_code") == SECTION_CODE,

@@ -137,21 +137,21 @@ def hub_gains(assignments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def apply_gains(hubs: DataFrame, gains: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def apply_gains(hubs: DataFrame | Measured, gains: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add :func:`hub_gains` to the hubs' running totals. The gains stay as columns, 0 if none."""
-    added_pop = F.col("added_pop") + F.col("gained_pop")
-    return (
-        hubs.drop("gained_towns", "gained_pop")
-        .join(gains.withColumnRenamed("metro_id", "geonameid"), [*by, "geonameid"], "left")
-        .fillna(0, ["gained_towns", "gained_pop"])
-        .withColumns(
-            {
-                "added_towns": F.col("added_towns") + F.col("gained_towns"),
-                "added_pop": added_pop,
-                "current_pop": F.col("current_pop") + F.col("gained_pop"),
-                "growth_pct": growth_pct(added_pop, "population"),
-            }
-        )
+    hubs = measured(hubs)
+    towns, people = F.expr("coalesce(gained_towns, 0)"), F.expr("coalesce(gained_pop, 0)")
+    added_pop = F.col("added_pop") + people
+    per_hub = hubs.derive(gains.withColumnRenamed("metro_id", "geonameid"))
+    return hubs.frame.join(per_hub.join_side, [*by, "geonameid"], "left").withColumns(
+        {
+            "gained_towns": towns,
+            "gained_pop": people,
+            "added_towns": F.col("added_towns") + towns,
+            "added_pop": added_pop,
+            "current_pop": F.col("current_pop") + people,
+            "growth_pct": growth_pct(added_pop, "population"),
+        }
     )
 
 
@@ -159,4 +159,4 @@ def hubs_after_one_pass(places: DataFrame, model: CatchmentModel = DEFAULT_MODEL
     """Every hub with what it wins in one pass, and the ``next_radius_km`` that this earns it."""
     hubs = materialize(seed_hubs(places, model))
     gains = hub_gains(best_hubs(point_positions(places, model), hubs, model))
-    return apply_gains(hubs.frame, gains).withColumn("next_radius_km", model.reach("current_pop"))
+    return apply_gains(hubs, gains).withColumn("next_radius_km", model.reach("current_pop"))

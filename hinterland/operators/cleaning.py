@@ -34,9 +34,14 @@ CLEANING_COLUMNS = (*PLACE_COLUMNS, "asciiname", "alternatenames")
 MEASURES = ("population", "latitude", "longitude")
 
 
+def is_populated_place() -> Column:
+    """True for any kind of populated place, city sections and abandoned ones included."""
+    return F.col("feature_class") == POPULATED_CLASS
+
+
 def is_settlement() -> Column:
     """True for villages, towns and cities, whether or not their population is known."""
-    return (F.col("feature_class") == POPULATED_CLASS) & F.col("feature_code").isin(*INHABITED_CODES)
+    return is_populated_place() & F.col("feature_code").isin(*INHABITED_CODES)
 
 
 def is_inhabited() -> Column:
@@ -103,7 +108,7 @@ def drop_incomplete(rows: DataFrame, columns: Sequence[str] = MEASURES) -> DataF
 def dedup_by_key(
     rows: DataFrame, key: Sequence[str], order_by: Sequence[ColumnOrName]
 ) -> DataFrame:
-    """Keep each key's first row. Spark drops the others before the shuffle, so hot keys are safe."""
+    """Keep each key's first row. Spark trims a hot key to one row per task before shuffling."""
     position = F.row_number().over(Window.partitionBy(*key).orderBy(*order_by))
     return rows.withColumn("_position", position).where("_position = 1").drop("_position")
 

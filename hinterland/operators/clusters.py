@@ -20,8 +20,8 @@ from hinterland.runtime import materialize
 
 def hub_conurbations(places: DataFrame, model: CatchmentModel = DEFAULT_MODEL) -> DataFrame:
     """Group hubs whose reaches overlap, directly or through other hubs, into urban regions."""
-    hubs = places.where(model.is_hub()).select("geonameid", *MEASURES, *named(disc_km=model.reach()))
-    members = link_discs(hubs).withColumn("component", F.coalesce("component", "geonameid"))
+    discs = seed_hubs(places, model).select("geonameid", *MEASURES, *named(disc_km="radius_km"))
+    members = link_discs(discs).withColumn("component", F.coalesce("component", "geonameid"))
     regions = members.groupBy("component").agg(
         of_largest("geonameid").alias("region_id"),
         F.count("*").alias("region_hubs"),
@@ -61,7 +61,7 @@ def density_clusters(points: DataFrame, step_km: float, least_points: int) -> Da
     packed = join_lookup(in_cubes, full, ["cube"], "left_semi").select(*position)
     loose = join_lookup(in_cubes, full, ["cube"], "left_anti").select(*position)
 
-    sites = located.derive(as_sites(located.frame, step_km), 2)
+    sites = located.derive(as_sites(located.frame, step_km))
     neighbours = materialize(best_sites(loose, sites, step_km, k=least_points)).frame
     cores = packed.unionByName(
         neighbours.where(F.col("site_rank") == least_points).select(*position)
@@ -123,6 +123,6 @@ def _parents_of_tiers(places: DataFrame, model: CatchmentModel) -> DataFrame:
         eligible=F.col("site_population") > F.col("population"),
         strength=F.col("site_population"),
     )
-    found = best_sites(tops, tiers.derive(sites, 2), model.max_km, larger)
+    found = best_sites(tops, tiers.derive(sites), model.max_km, larger)
     on_the_spot = tiers.frame.where(F.isnotnull("parent")).select(*MEASURES, "parent")
     return on_the_spot.unionByName(found.select(*MEASURES, F.col("site_id").alias("parent")))

@@ -19,7 +19,7 @@ def distance_matrix(
 
     The chosen hubs travel as one short array, so the points are read once and never shuffled.
     """
-    hub = named(metro_id="geonameid", hub_lat="latitude", hub_lon="longitude", radius_km="radius_km")
+    hub = ["radius_km", *named(metro_id="geonameid", hub_lat="latitude", hub_lon="longitude")]
     chosen = seed_hubs(places, model).orderBy(precedence().desc()).limit(largest)
     return (
         point_positions(places, model)

@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from hinterland.functions.columns import ColumnOrName, named, of_largest
 from hinterland.functions.geo import is_located
 from hinterland.functions.names import name_key, sound_skeleton, spellings
-from hinterland.operators.cleaning import MEASURES, POPULATED_CLASS, dedup_by_key, distinct_records
+from hinterland.operators.cleaning import (
+    MEASURES,
+    dedup_by_key,
+    distinct_records,
+    is_populated_place,
+)
 from hinterland.operators.joins import join_lookup
 from hinterland.operators.linkage import close_pairs, link_discs
 from hinterland.operators.nearest import Preference, best_sites
@@ -18,7 +23,7 @@ EVIDENCE = {"same_spelling": 1.0, "transliteration": 0.9, "word_order": 0.8, "pr
 
 
 def _named_places(gazetteer: DataFrame) -> DataFrame:
-    populated = gazetteer.where((F.col("feature_class") == POPULATED_CLASS) & is_located())
+    populated = gazetteer.where(is_populated_place() & is_located())
     keyed = populated.withColumn("key", name_key("asciiname")).where(F.isnotnull("key"))
     return distinct_records(keyed, "key", *MEASURES)
 

@@ -40,8 +40,8 @@ def nearest_inhabited_place(gazetteer: DataFrame, max_km: float = 5.0) -> DataFr
     """Name each landmark's nearest inhabited place within ``max_km``, or give nulls."""
     landmarks = distinct_records(filter_landmarks(gazetteer), "latitude", "longitude")
     landmarks = materialize(landmarks).frame
-    places = distinct_records(filter_inhabited(gazetteer), "name", "latitude", "longitude")
-    nearest = best_sites(landmarks, as_sites(places, max_km, place_name="name"), max_km).select(
+    places = as_sites(filter_inhabited(gazetteer), max_km, place_name="name")
+    nearest = best_sites(landmarks, places, max_km).select(
         "geonameid", F.col("site_id").alias("place_id"), "place_name", "distance_km"
     )
     return landmarks.select("geonameid").join(nearest, "geonameid", "left")
@@ -55,8 +55,7 @@ def fill_missing_admin_code(gazetteer: DataFrame, max_km: float = 10.0) -> DataF
     position, is_coded = ("country_code", "latitude", "longitude"), F.isnotnull("admin2_code")
     uncoded = distinct_records(filter_inhabited(gazetteer).where(~is_coded), *position)
     uncoded = materialize(uncoded).frame
-    coded = distinct_records(gazetteer.where(is_coded), "admin2_code", *position)
-    donors = as_sites(coded, max_km, "country_code", "admin2_code")
+    donors = as_sites(gazetteer.where(is_coded), max_km, "country_code", "admin2_code")
     nearest = best_sites(uncoded, donors, max_km, by=["country_code"]).select(
         "geonameid", F.col("site_id").alias("donor_id"), "admin2_code", "distance_km"
     )

@@ -84,7 +84,8 @@ def cover(
 
 def chord_km(one: Position, other: Position) -> Column:
     """Straight-line distance: a cheap lower bound on the distance along the surface."""
-    return _norm(as_column(a) - as_column(b) for a, b in zip(one, other))
+    steps = (a - b for a, b in _by_axis(one, other))
+    return F.sqrt(reduce(add, (step * step for step in steps)))
 
 
 def bounding_box(axes: Sequence[str]) -> list[Column]:

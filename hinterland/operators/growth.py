@@ -8,6 +8,7 @@ and an assignment is final. The work is arranged so that later rounds are cheap:
   join therefore finds every pair that can still matter: the *frontier*.
 * Each hub keeps its reach of every round in its ``history``. From those, the frontier alone tells
   which hub took which point and when. A round thus reads the frontier and writes only the hubs.
+* Hubs drop out quickly, and a large frontier is cut down to those that remain.
 """
 
 from collections import deque
@@ -29,11 +30,14 @@ from hinterland.operators.assignment import (
 )
 from hinterland.operators.joins import join_lookup
 from hinterland.operators.spatial import pairs_within
-from hinterland.runtime import Measured, materialize
+from hinterland.runtime import ROWS_PER_TASK, Measured, materialize
 
 # Carried as columns, so that groups with different values can grow in one run.
 RUN_PARAMETERS = ("threshold", "min_km", "max_km", "max_rounds")
 
+# A frontier is rewritten once it serves this many times fewer hubs than it was built for.
+SHRINK_FACTOR = 3
+
 _HISTORY = "array<struct<start_pop:long, radius_km:double, gained_towns:long, gained_pop:long>>"
 _PAIR = ("geonameid", "population", "metro_id", "distance_km")
 _ASSIGNMENT = (*_PAIR, "impact", "iteration_captured")
@@ -62,18 +66,22 @@ class Catchments:
     @property
     def hubs(self) -> DataFrame:
         """The hubs with their gains. Once finished, ``radius_km`` is that of the last round."""
-        bookkeeping = ("history", "last_win", "gained_towns", "gained_pop")
-        return self.hub_state.frame.drop(*RUN_PARAMETERS, *bookkeeping)
+        return self.hub_state.frame.drop(*RUN_PARAMETERS, "history", "last_win")
 
     @property
     def productive_rounds(self) -> int:
         """The last round in which any hub won a point, or 0."""
         return self.hub_state.metrics["last_win"] or 0
 
+    @property
+    def growing_hubs(self) -> int:
+        """How many hubs won in the last round and have another to go."""
+        return self.hub_state.metrics["growing"]
+
     @property
     def finished(self) -> bool:
         """Whether every group has had a round that assigned nothing, or has reached its cap."""
-        return self.round_no > 0 and not self.hub_state.metrics["growing"]
+        return self.round_no > 0 and not self.growing_hubs
 
 
 def grow_catchments(
@@ -111,12 +119,19 @@ def advance(state: Catchments) -> Iterator[Catchments]:
     if state.finished:
         return
 
-    settled, frontier = state.assignments, _frontier(state)
-    while not state.finished:
-        claims = _claims(frontier, state)
-        assignments = settled.unionByName(claims.drop("is_new"))
-        state = _close_round(state, claims.where("is_new"), assignments)
+    settled, frontier, served = state.assignments, _frontier(state), state.growing_hubs
+    while True:
+        claims = _claims(frontier.frame, state)
+        claimed = claims.drop("is_new")
+        state = _close_round(state, claims.where("is_new"), settled.unionByName(claimed))
         yield state
+        if state.finished:
+            return
+        is_large = frontier.rows > ROWS_PER_TASK.get(settled.sparkSession)
+        if is_large and state.growing_hubs * SHRINK_FACTOR <= served:
+            claimed = materialize(claimed)
+            settled, served = settled.unionByName(claimed.frame), state.growing_hubs
+            frontier = _shrink(frontier.frame, claimed, state)
 
 
 def finish(state: Catchments) -> Catchments:
@@ -147,13 +162,22 @@ def _first_winners(state: Catchments) -> DataFrame:
     return materialize(stamped.select(*state.by, *_ASSIGNMENT)).frame
 
 
-def _frontier(state: Catchments) -> DataFrame:
+def _frontier(state: Catchments) -> Measured:
     """Pair the unassigned points with the growing hubs that could ever reach them."""
-    by, hubs = state.by, state.hub_state
-    unassigned = _positions(state).join(state.assignments, [*by, "geonameid"], "left_anti")
+    by, hubs, point = state.by, state.hub_state, [*state.by, "geonameid"]
+    unassigned = _positions(state).join(state.assignments, point, "left_anti")
     growing = hub_sites(hubs.derive(hubs.frame.where(_is_growing())), "max_km", by)
     pairs = pairs_within(unassigned, growing, state.model.max_km, by)
-    return materialize(pairs.withColumnRenamed("site_id", "metro_id").select(*by, *_PAIR)).frame
+    return materialize(pairs.withColumnRenamed("site_id", "metro_id").select(*by, *_PAIR))
+
+
+def _shrink(frontier: DataFrame, claimed: Measured, state: Catchments) -> Measured:
+    """Drop the pairs whose point is taken or whose hub has stopped growing."""
+    by, hubs, point = state.by, state.hub_state, [*state.by, "geonameid"]
+    growing = hubs.frame.where(_is_growing()).select(*by, *named(metro_id="geonameid"))
+    live = join_lookup(frontier, hubs.derive(growing), [*by, "metro_id"], "left_semi")
+    taken = claimed.derive(claimed.frame.select(*point))
+    return materialize(live.join(taken.join_side, point, "left_anti"))
 
 
 def _claims(frontier: DataFrame, state: Catchments) -> DataFrame:
@@ -162,10 +186,11 @@ def _claims(frontier: DataFrame, state: Catchments) -> DataFrame:
     A point belongs to the hub that reached it first, and among those to the best scoring.
     """
     by, hubs = state.by, state.hub_state
-    radii = "array_append(history.radius_km, radius_km)"
-    reaches = hubs.frame.select(
+    reaches = hubs.frame.selectExpr(
         *by,
-        *named(metro_id="geonameid", radii=F.expr(radii), widest_km=F.expr(f"array_max({radii})")),
+        "geonameid AS metro_id",
+        "array_append(history.radius_km, radius_km) AS radii",
+        "greatest(array_max(history.radius_km), radius_km) AS widest_km",
     )
     first_round = F.expr("int(array_position(transform(radii, km -> distance_km <= km), true))")
     impact = state.model.score("distance_km", F.expr("element_at(radii, iteration_captured)"))
@@ -179,7 +204,7 @@ def _claims(frontier: DataFrame, state: Catchments) -> DataFrame:
         .withColumn("impact", impact)
         .withColumn("rank", F.row_number().over(earliest_then_best))
         .where("rank = 1")
-        .select(*by, *_ASSIGNMENT, F.expr("iteration_captured = size(radii) AS is_new"))
+        .selectExpr(*by, *_ASSIGNMENT, "iteration_captured = size(radii) AS is_new")
     )
 
 
@@ -188,13 +213,12 @@ def _close_round(state: Catchments, winners: DataFrame, assignments: DataFrame)
     entry = "struct(current_pop - gained_pop AS start_pop, radius_km, gained_towns, gained_pop)"
     history = f"if(size(history) < max_rounds, array_append(history, {entry}), history)"
     goes_on = F.expr("size(history) + 1 < max_rounds")
-    hubs = apply_gains(state.hub_state.frame, hub_gains(winners, state.by), state.by).withColumns(
+    hubs = apply_gains(state.hub_state, hub_gains(winners, state.by), state.by).withColumns(
         {
             "history": F.expr(history),
             "last_win": F.expr("if(gained_towns > 0, size(history) + 1, last_win)"),
             "radius_km": F.when(goes_on, _reach(state.model)).otherwise(F.col("radius_km")),
         }
     )
-    return replace(
-        state, hub_state=measure_hubs(hubs), assignments=assignments, round_no=state.round_no + 1
-    )
+    hub_state = measure_hubs(hubs.drop("gained_towns", "gained_pop"))
+    return replace(state, hub_state=hub_state, assignments=assignments, round_no=state.round_no + 1)

@@ -7,10 +7,11 @@ from hinterland.functions.columns import named, of_largest
 from hinterland.functions.geo import arc_km, haversine_km, is_located
 from hinterland.functions.names import with_one_deletion
 from hinterland.operators import grid
+from hinterland.operators.crowding import crowded_cells
 from hinterland.operators.graph import connected_components
 from hinterland.operators.grid import CELL, POINT, SLACK_KM
 from hinterland.operators.joins import join_lookup
-from hinterland.operators.nearest import Preference, best_sites, crowded_cells
+from hinterland.operators.nearest import Preference, best_sites
 from hinterland.operators.spatial import as_sites
 from hinterland.runtime import Measured, materialize
 
@@ -28,7 +29,7 @@ def close_pairs(rows: Measured, max_km: float, alike: str | None = None) -> Data
     visitors = grid.cover(located, POINT, max_km, edge_km).select("row", CELL)
 
     lookup, on, counts_here = rows.derive(hosts), [CELL], F.lit(True)
-    if alike and (crowded := crowded_cells(hosts, [CELL])).rows:
+    if alike and (crowded := crowded_cells(lookup, [CELL])):
         lookup = materialize(_with_variants(hosts, crowded, alike))
         visitors, on = _with_variants(visitors, crowded, alike), [CELL, "_variant"]
         # Texts one edit apart share a single variant, but equal texts share them all.
@@ -56,7 +57,7 @@ def _with_variants(rows: DataFrame, crowded: Measured, alike: str) -> DataFrame:
     return (
         join_lookup(rows, flags, [CELL], "left")
         .select("row", CELL, F.posexplode(variants).alias("position", "variant"))
-        .select("row", CELL, *named(_variant=F.xxhash64("variant"), _is_whole=F.expr("position = 0")))
+        .selectExpr("row", CELL, "xxhash64(variant) AS _variant", "position = 0 AS _is_whole")
     )
 
 
@@ -132,5 +133,5 @@ def _confirm_links(
     sites = as_sites(discs.frame, F.col("disc_km") + most_km, b="node", site_km="disc_km")
     both_radii = F.col("disc_km") + F.col("site_km")
     overlap = Preference(cost=F.col("distance_km") / both_radii, limit=both_radii)
-    found = best_sites(seekers, discs.derive(sites, 2), 2 * most_km, overlap, by=["b"])
+    found = best_sites(seekers, discs.derive(sites), 2 * most_km, overlap, by=["b"])
     return found.select("a", "b")

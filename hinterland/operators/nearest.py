@@ -7,18 +7,19 @@ and a part is opened only if it could beat the best sites seen so far.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hinterland.functions.geo import ANTIPODE_KM, arc_km, is_located
 from hinterland.operators import grid
+from hinterland.operators.crowding import PART, Level
 from hinterland.operators.grid import CELL, POINT, SITE, SLACK_KM
 from hinterland.operators.joins import join_lookup
-from hinterland.operators.spatial import CELLS_PER_SITE, candidate_pairs, distance_to_site
-from hinterland.runtime import CELL_CAPACITY, Measured, materialize, measured, union_all
+from hinterland.operators.spatial import candidate_pairs, distance_to_site, spread_sites
+from hinterland.runtime import Measured, materialize, measured, union_all
 
-SPLITS_PER_AXIS = 4
 WIDENING_FACTOR = 8
 
 
@@ -95,26 +96,6 @@ def nearest_at_any_distance(
         radius_km *= WIDENING_FACTOR
 
 
-def crowded_cells(rows: DataFrame, cell: Sequence[str]) -> Measured:
-    """The cells with too many rows to compare each of them with every visitor."""
-    capacity = CELL_CAPACITY.get(rows.sparkSession)
-    return materialize(rows.groupBy(*cell).count().where(F.col("count") > capacity).select(*cell))
-
-
-def split_by_crowding(
-    rows: Measured, axes: Sequence[str], edge_km: float, by: Sequence[str] = ()
-) -> tuple[Measured, DataFrame | None]:
-    """Put rows in their cells, and return those of sparse cells and those of crowded ones."""
-    homed = rows.frame.withColumn(CELL, grid.cell_of(axes, edge_km))
-    capacity, cell = CELL_CAPACITY.get(homed.sparkSession), [*by, CELL]
-    if rows.rows > capacity and edge_km > SLACK_KM:
-        crowded = crowded_cells(homed, cell)
-        if crowded.rows:
-            sparse = join_lookup(homed, crowded, cell, "left_anti")
-            return rows.derive(sparse), join_lookup(homed, crowded, cell, "left_semi")
-    return rows.derive(homed), None
-
-
 def _candidates(
     points: DataFrame,
     sites: Measured,
@@ -129,24 +110,24 @@ def _candidates(
     A *probe* is a point paired with a cell that it still has to look into. Its ``_bound`` is the
     greatest ratio of distance to limit that can still make the point's top ``k``.
     """
-    edge_km, cell = 2.0 * max_km, [*by, CELL]
-    sparse, crowded = split_by_crowding(sites, SITE, edge_km, by)
-    if crowded is None and sites.derive(sites.frame, CELLS_PER_SITE).fits_broadcast:
-        return candidate_pairs(points, sites, max_km, by)
-
-    promising = grid.chord_km(POINT, SITE) <= F.col("_bound") * preference.limit + SLACK_KM
-    probes = grid.cover(grid.locate(points), POINT, max_km, edge_km)
+    level, cell = Level.of(sites, SITE, 2.0 * max_km, by), [*by, CELL]
+    if level.crowded_cells is None and (spread := spread_sites(sites, max_km)).fits_broadcast:
+        return candidate_pairs(points, spread, max_km, by)
+
+    site = F.struct(*(name for name in sites.frame.columns if name not in by))
+    strongest = F.max_by(site, preference.strength).alias("_strongest")
+    thin = partial(_thin_shared_positions, by=by, k=k, preference=preference)
+    probes = grid.cover(grid.locate(points), POINT, max_km, level.edge_km)
     probes = probes.withColumn("_bound", F.lit(1.0))
-    found = [join_lookup(probes, sparse, cell)]
-    if crowded is not None:
-        crowded = _thin_shared_positions(crowded, by, k, preference)
-    while crowded is not None:
-        sites, edge_km = materialize(crowded), edge_km / SPLITS_PER_AXIS
-        parts = join_lookup(probes, _summarize_parts(sites.frame, edge_km, by, preference), cell)
-        opened = _prune_parts(parts, [*by, key], k, preference).withColumn(CELL, F.col("_part"))
+    found = [join_lookup(probes, level.sparse_rows(), cell)]
+    while level.crowded_cells is not None:
+        parts, level = level.split(strongest, thin=thin)
+        offered = join_lookup(probes, parts, cell).select("*", "_strongest.*")
+        opened = _prune_parts(offered, [*by, key], k, preference).withColumn(CELL, F.col(PART))
         probes = materialize(opened.select(*probes.columns)).frame
-        sparse, crowded = split_by_crowding(sites, SITE, edge_km, by)
-        found.append(join_lookup(probes, sparse, cell))
+        found.append(join_lookup(probes, level.sparse_rows(), cell))
+
+    promising = grid.chord_km(POINT, SITE) <= F.col("_bound") * preference.limit + SLACK_KM
     return union_all(found).where(promising).drop("_bound")
 
 
@@ -163,19 +144,6 @@ def _thin_shared_positions(
     return union_all(ranked).where(F.col("_rank") <= k).drop("_rank").distinct()
 
 
-def _summarize_parts(
-    sites: DataFrame, part_km: float, by: Sequence[str], preference: Preference
-) -> DataFrame:
-    """Describe each occupied part of a cell by its bounding box and its strongest site."""
-    site = F.struct(*(name for name in sites.columns if name not in (*by, CELL)))
-    return (
-        sites.groupBy(*by, CELL, grid.cell_of(SITE, part_km).alias("_part"))
-        .agg(F.max_by(site, preference.strength).alias("_site"), *grid.bounding_box(SITE))
-        .select("*", "_site.*")
-        .drop("_site")
-    )
-
-
 def _prune_parts(
     parts: DataFrame, identity: Sequence[str], k: int, preference: Preference
 ) -> DataFrame:

@@ -42,11 +42,11 @@ def with_running_total(
 def group_medians(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Each group's ``group_size`` and the exact median of each column. Values must not be null.
 
-    Spark's own median holds a whole group in one task, so it only gets the groups that fit.
+    Groups that fit a task are sorted in memory. Larger ones are ranked across many tasks.
     """
     capacity = ROWS_PER_TASK.get(rows.sparkSession)
     large = materialize(rows.groupBy(*by).count().where(F.col("count") > capacity).select(*by))
-    medians = [F.count("*").alias("group_size"), *(F.median(c).alias(c) for c in columns)]
+    medians = [F.count("*").alias("group_size"), *(_median(c).alias(c) for c in columns)]
     if not large.rows:
         return rows.groupBy(*by).agg(*medians)
     of_small = join_lookup(rows, large, by, "left_anti").groupBy(*by).agg(*medians)
@@ -54,6 +54,12 @@ def group_medians(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) ->
     return of_small.unionByName(of_large)
 
 
+def _median(column: str) -> Column:
+    """Several times faster than Spark's ``median``, which keeps a hash map of boxed values."""
+    ordered, count = F.sort_array(F.collect_list(column)), F.count("*").cast("int")
+    return (ordered[F.shiftright(count - 1, 1)] + ordered[F.shiftright(count, 1)]) / 2
+
+
 def _medians_by_rank(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     values = rows.unpivot(list(by), list(columns), "column", "value")
     counts = values.groupBy(*by, "column", "value").count()

@@ -182,6 +182,7 @@ def coverage_by_area(run: Catchments, area: Sequence[str] = ("admin2_code",)) ->
     """For each area, how many of its points ended up in a catchment, and in whose mostly."""
     is_assigned = F.isnotnull("metro_id")
     towns, population = F.col("towns"), F.col("population")
+    won = F.when(is_assigned, population)
     return (
         points_with_hub_ids(run)
         .groupBy(*run.by, *area, "metro_id")
@@ -191,9 +192,9 @@ def coverage_by_area(run: Catchments, area: Sequence[str] = ("admin2_code",)) ->
             F.sum(towns).alias("points"),
             F.sum(population).alias("point_pop"),
             total(F.when(is_assigned, towns)).alias("assigned"),
-            total(F.when(is_assigned, population)).alias("assigned_pop"),
+            total(won).alias("assigned_pop"),
             F.count("metro_id").alias("hubs"),
-            *named(main_metro_id=of_largest("metro_id", F.when(is_assigned, population), "metro_id")),
+            of_largest("metro_id", won, "metro_id").alias("main_metro_id"),
         )
     )
 

@@ -14,9 +14,9 @@ from hinterland.model import DEFAULT_MODEL, CatchmentModel
 from hinterland.operators import grid
 from hinterland.operators.assignment import point_positions, seed_hubs
 from hinterland.operators.competition import uncovered_points
+from hinterland.operators.crowding import PART, Level
 from hinterland.operators.grid import BOX_HIGH, BOX_LOW, CELL, POINT, SITE, SLACK_KM
 from hinterland.operators.joins import join_lookup
-from hinterland.operators.nearest import SPLITS_PER_AXIS, split_by_crowding
 from hinterland.operators.spatial import as_sites, distance_to_site
 from hinterland.runtime import Measured, materialize, small_frame, union_all
 
@@ -118,22 +118,19 @@ def totals_within(sites: DataFrame, demand: Measured, max_km: float) -> DataFram
     """
     radius, amounts = F.col("radius_km"), ("towns", "population")
     sums = [F.sum(amount).alias(amount) for amount in amounts]
+    is_touched = grid.gap_to_box(SITE) <= radius + SLACK_KM
     is_inside = arc_km(grid.span_of_box(SITE) + SLACK_KM) <= radius
     is_reached = (grid.chord_km(POINT, SITE) <= radius + SLACK_KM) & (distance_to_site() <= radius)
 
-    edge_km, counted = max_km / 2, []
-    probes = grid.cover(sites, SITE, radius, edge_km)
-    while True:
-        sparse, crowded = split_by_crowding(demand, POINT, edge_km)
-        counted.append(join_lookup(probes, sparse, [CELL]).where(is_reached))
-        if crowded is None:
-            break
-        demand, edge_km = materialize(crowded), edge_km / SPLITS_PER_AXIS
-        parts = demand.frame.groupBy(CELL, grid.cell_of(POINT, edge_km).alias("_part"))
-        touched = join_lookup(probes, parts.agg(*sums, *grid.bounding_box(POINT)), [CELL])
-        touched = materialize(touched.where(grid.gap_to_box(SITE) <= radius + SLACK_KM)).frame
+    level = Level.of(demand, POINT, max_km / 2)
+    probes = grid.cover(sites, SITE, radius, level.edge_km)
+    counted = [join_lookup(probes, level.sparse_rows(), [CELL]).where(is_reached)]
+    while level.crowded_cells is not None:
+        parts, level = level.split(*sums)
+        touched = materialize(join_lookup(probes, parts, [CELL]).where(is_touched)).frame
+        probes = touched.where(~is_inside).select(*sites.columns, F.col(PART).alias(CELL))
         counted.append(touched.where(is_inside))
-        probes = touched.where(~is_inside).select(*sites.columns, F.col("_part").alias(CELL))
+        counted.append(join_lookup(probes, level.sparse_rows(), [CELL]).where(is_reached))
     rows = union_all(frame.select(*sites.columns, *amounts) for frame in counted)
     return rows.groupBy(*sites.columns).agg(*sums)
 

@@ -14,7 +14,7 @@ from hinterland.functions.geo import haversine_km
 from hinterland.operators import grid
 from hinterland.operators.grid import CELL, POINT, SITE, SLACK_KM
 from hinterland.operators.joins import join_lookup
-from hinterland.runtime import Measured, measured
+from hinterland.runtime import Measured, materialize, measured
 
 # A ball whose radius is at most a cell's edge touches at most three cells along each axis.
 CELLS_PER_SITE = 27
@@ -45,23 +45,29 @@ def pairs_within(
     No radius may exceed ``max_km``. Only rows that are equal in the ``by`` columns are paired.
     """
     return (
-        candidate_pairs(points, measured(sites), max_km, by)
+        candidate_pairs(points, spread_sites(measured(sites), max_km), max_km, by)
         .drop(CELL, *POINT, *SITE)
         .withColumn("distance_km", distance_to_site())
         .where(F.col("distance_km") <= F.col("radius_km"))
     )
 
 
+def spread_sites(sites: Measured, max_km: float) -> Measured:
+    """Copy each site to the cells of edge ``max_km`` that its radius touches."""
+    spread = sites.derive(grid.cover(sites.frame, SITE, "radius_km", max_km), CELLS_PER_SITE)
+    # Most sites touch far fewer cells than the bound, so the true size may allow a broadcast.
+    is_worth_measuring = sites.fits_broadcast and not spread.fits_broadcast
+    return materialize(spread.frame) if is_worth_measuring else spread
+
+
 def candidate_pairs(
-    points: DataFrame, sites: Measured, max_km: float, by: Sequence[str] = ()
+    points: DataFrame, spread: Measured, max_km: float, by: Sequence[str] = ()
 ) -> DataFrame:
-    """The pairs whose straight-line distance is within the site's radius.
+    """Pair points with the :func:`spread_sites` that reach them in a straight line.
 
-    A site is copied to the cells it touches while a point stays in its own, so every pair is
-    found exactly once and the points are never multiplied.
+    A point stays in its own cell, so every pair is found once and the points are not multiplied.
     """
-    covered = sites.derive(grid.cover(sites.frame, SITE, "radius_km", max_km), CELLS_PER_SITE)
     homed = grid.locate(points).withColumn(CELL, grid.cell_of(POINT, max_km))
-    return join_lookup(homed, covered, [*by, CELL]).where(
+    return join_lookup(homed, spread, [*by, CELL]).where(
         grid.chord_km(POINT, SITE) <= F.col("radius_km") + SLACK_KM
     )

@@ -28,7 +28,9 @@ class Outcome:
     leaders: list[Row]
 
 
-def grow_and_store(places: DataFrame, target: str, model: CatchmentModel = DEFAULT_MODEL) -> Outcome:
+def grow_and_store(
+    places: DataFrame, target: str, model: CatchmentModel = DEFAULT_MODEL
+) -> Outcome:
     """Grow catchments, and replace the tables ``hubs``, ``points``, ``leaders`` and ``status``."""
     spark, run = places.sparkSession, grow_catchments(places, model)
 

@@ -80,7 +80,8 @@ def export_clean_places(
     """Clean raw gazetteer files and export the places that have coordinates as CSV."""
     cleaned, saved, rows = Observation(), Observation(), F.count("*").alias("rows")
     places = clean_files(spark, source, cities, district).select(*PLACE_COLUMNS)
-    folder = write_places(drop_incomplete(places.observe(cleaned, rows)).observe(saved, rows), target)
+    complete = drop_incomplete(places.observe(cleaned, rows))
+    folder = write_places(complete.observe(saved, rows), target)
     export = Export(cleaned.get["rows"], saved.get["rows"], folder)
     log.info("Cleaning kept %d places; saved %d to %s", export.cleaned, export.saved, folder)
     return export

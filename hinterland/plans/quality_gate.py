@@ -42,13 +42,15 @@ class Verdict:
 
 
 def audit_anchors(places: DataFrame, cities: ListedCities, k: int = 10) -> AnchorAudit:
-    """Check that the ``k`` largest listed cities are alone in their districts; log any that isn't."""
+    """Check that the ``k`` largest listed cities are alone in their districts; log the others."""
     counted = anchor_conflicts(places, cities, k)
     rows = sorted(counted.collect(), key=lambda city: city.rank_no)
     frame = small_frame(places.sparkSession, rows, counted.schema)
     audit = AnchorAudit(frame, [city for city in rows if city.conflicts])
     for city in audit.conflicting:
-        log.warning("%(name)s shares district %(admin2_code)s with %(conflicts)d rows", city.asDict())
+        log.warning(
+            "%s shares district %s with %d rows", city.name, city.admin2_code, city.conflicts
+        )
     log.info("Anchor audit %s with %d conflicts", _outcome(audit.passed), audit.conflicts)
     return audit
 
@@ -62,7 +64,8 @@ def run_quality_gate(spark: SparkSession, source: str, cities: ListedCities) ->
     places = clean_files(spark, source, cities)
     checks = validate_places(places, cities).drop("missing_count").collect()
     audit = audit_anchors(places, cities)
-    results = [*checks, ("anchor_conflicts", checks[0].element_count, audit.conflicts, audit.passed)]
+    row_count = checks[0].element_count
+    results = [*checks, ("anchor_conflicts", row_count, audit.conflicts, audit.passed)]
     passed = all(success for *_, success in results)
     log.info("Quality gate %s", _outcome(passed))
     return Verdict(small_frame(spark, results, _RESULTS), passed)

@@ -19,7 +19,8 @@ current_records AS (
 CORRECTED_PLACES = corrected("places")
 
 REASSIGNED_PLACES = f"""
-WITH corrected AS ({CORRECTED_PLACES}), {one_pass("places", "old_")}, {one_pass("corrected", "new_")}
+WITH corrected AS ({CORRECTED_PLACES}),
+{one_pass("places", "old_")}, {one_pass("corrected", "new_")}
 SELECT geonameid, coalesce(old_hubs.geonameid, old_winners.metro_id) AS old_metro_id,
     coalesce(new_hubs.geonameid, new_winners.metro_id) AS new_metro_id
 FROM places

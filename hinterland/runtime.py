@@ -3,17 +3,20 @@
 import math
 import tempfile
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
-from functools import reduce
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from functools import cached_property, reduce
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-SMALLEST_PARTITION_BYTES = 4 << 20
+SMALLEST_PARTITION_BYTES = 1 << 20
+
+_WORD = 8
+_VARIABLE_TYPES = (StringType, BinaryType, ArrayType, MapType)
 
 
 @dataclass(frozen=True)
@@ -27,9 +30,9 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-BROADCAST_BYTES = Setting("spark.hinterland.broadcastBytes", 32 << 20)
+BROADCAST_BYTES = Setting("spark.hinterland.broadcastBytes", 64 << 20)
 ROWS_PER_TASK = Setting("spark.hinterland.rowsPerTask", 200_000)
-CELL_CAPACITY = Setting("spark.hinterland.cellCapacity", 128)
+CELL_CAPACITY = Setting("spark.hinterland.cellCapacity", 64)
 INLINE_CITIES = Setting("spark.hinterland.inlineCities", 1_000)
 
 
@@ -56,13 +59,20 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 @dataclass(frozen=True)
 class Measured:
-    """A DataFrame with upper bounds on its rows and on its bytes in memory."""
+    """A DataFrame with upper bounds on its rows and on the bytes of its texts and arrays."""
 
     frame: DataFrame
     rows: int
-    size: int
+    content_bytes: int
     metrics: Mapping[str, Any] = field(default_factory=dict)
 
+    @cached_property
+    def size(self) -> int:
+        """Upper bound on the bytes that the rows take in memory."""
+        values = [data_type for _, data_type in _values(self.frame.schema)]
+        has_content = any(isinstance(data_type, _VARIABLE_TYPES) for data_type in values)
+        return self.rows * _WORD * (len(values) + 1) + has_content * self.content_bytes
+
     @property
     def fits_broadcast(self) -> bool:
         return self.size <= BROADCAST_BYTES.get(self.frame.sparkSession)
@@ -74,7 +84,7 @@ class Measured:
 
     def derive(self, frame: DataFrame, copies: int = 1) -> "Measured":
         """Carry the bounds over to a frame that holds each row at most ``copies`` times."""
-        return Measured(frame, self.rows * copies, self.size * copies)
+        return Measured(frame, self.rows * copies, self.content_bytes * copies)
 
 
 def materialize(frame: DataFrame, *, columnar: bool = False, **metrics: Column) -> Measured:
@@ -85,12 +95,11 @@ def materialize(frame: DataFrame, *, columnar: bool = False, **metrics: Column)
     checkpoint: slower to start, but prunable, and the optimizer sees its true size rather than
     an estimate that compounds with every self-join of a loop.
     """
-    spark = frame.sparkSession
-    observation = Observation()
+    spark, observation = frame.sparkSession, Observation()
     observed = frame.observe(
         observation,
-        F.count("*").alias("rows"),
-        F.sum(_row_bytes(frame.schema)).alias("size"),
+        F.expr("count(*) AS rows"),
+        F.expr(f"sum({_content_bytes(frame.schema)}) AS content_bytes"),
         *(metric.alias(name) for name, metric in metrics.items()),
     )
     if columnar:
@@ -101,9 +110,9 @@ def materialize(frame: DataFrame, *, columnar: bool = False, **metrics: Column)
         shared_folder(spark)
         stored = observed.checkpoint()
     seen = dict(observation.get)
-    rows, size = seen.pop("rows"), seen.pop("size") or 0
-    partitions = max(1, math.ceil(size / SMALLEST_PARTITION_BYTES))
-    return Measured(stored.coalesce(partitions), rows, size, seen)
+    result = Measured(frame, seen.pop("rows"), seen.pop("content_bytes") or 0, seen)
+    partitions = max(1, math.ceil(result.size / SMALLEST_PARTITION_BYTES))
+    return replace(result, frame=stored.coalesce(partitions))
 
 
 def measured(frame: DataFrame | Measured) -> Measured:
@@ -111,20 +120,26 @@ def measured(frame: DataFrame | Measured) -> Measured:
     return frame if isinstance(frame, Measured) else materialize(frame)
 
 
-def _row_bytes(schema: StructType) -> Column:
-    """Bytes of one row in memory: a word per value, plus the contents of texts and arrays."""
-
-    def bytes_of(value: str, data_type: DataType) -> str:
-        if isinstance(data_type, StringType):
-            return f"8L + coalesce(octet_length({value}), 0)"
-        if isinstance(data_type, StructType):
-            return " + ".join(bytes_of(f"{value}.`{f.name}`", f.dataType) for f in data_type)
-        if isinstance(data_type, ArrayType):
-            item = bytes_of("item", data_type.elementType)
-            return f"16L + coalesce(aggregate({value}, 0L, (total, item) -> total + {item}), 0)"
-        return "8L"
-
-    return F.expr(" + ".join(["8L", *(bytes_of(f"`{f.name}`", f.dataType) for f in schema)]))
+def _values(data_type: DataType, path: str = "") -> Iterator[tuple[str, DataType]]:
+    """The SQL path and type of each value in a row, looking inside structs."""
+    if isinstance(data_type, StructType):
+        for member in data_type:
+            yield from _values(member.dataType, f"{path}{path and '.'}`{member.name}`")
+    else:
+        yield path, data_type
+
+
+def _content_bytes(data_type: DataType, path: str = "") -> str:
+    """SQL for the bytes that a row's texts and arrays take beyond one word per value."""
+    terms = ["0L"]
+    for value, value_type in _values(data_type, path):
+        if isinstance(value_type, ArrayType):
+            words = len(list(_values(value_type.elementType))) + 1
+            item = f"{_WORD * words} + {_content_bytes(value_type.elementType, 'item')}"
+            terms.append(f"coalesce(aggregate({value}, 16L, (sum, item) -> sum + {item}), 0)")
+        elif isinstance(value_type, _VARIABLE_TYPES):
+            terms.append(f"coalesce(octet_length(string({value})), 0)")
+    return " + ".join(terms)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

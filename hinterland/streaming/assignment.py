@@ -79,8 +79,8 @@ def keep_hub_gains(
 
 def _entries(members: DataFrame, sign: int) -> DataFrame:
     """What the members add to their hubs' totals, or take from them."""
-    towns = F.lit(sign).cast("long")
-    return members.select("metro_id", *named(added_towns=towns, added_pop=towns * F.col("population")))
+    towns, people = F.lit(sign).cast("long"), F.col("population") * sign
+    return members.select("metro_id", *named(added_towns=towns, added_pop=people))
 
 
 def _add_up(*entries: DataFrame) -> DataFrame:

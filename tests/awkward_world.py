@@ -13,7 +13,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from hinterland.schemas import GAZETTEER, PLACE_COLUMNS, SCENARIOS
+from hinterland.schemas import GAZETTEER, LINES, PLACE_COLUMNS, SCENARIOS
 from hinterland.sources.tables import TABLE_SCHEMAS
 from tests.support import arrow_table
 
@@ -37,15 +37,16 @@ FIRST_DAY = datetime(2025, 3, 1, tzinfo=UTC)
 def write_awkward_world(folder: Path, seed: int = 1, size: int = 600) -> None:
     rng = random.Random(seed)
     ids = rng.sample(range(1, 10 * size), size)
-    records = [_record(rng, geonameid) for geonameid in ids]
+    records = _with_repeats(rng, [_record(rng, geonameid) for geonameid in ids])
     edited = [*ids[: size // 4], *[ids[0]] * (size // 8), *range(10 * size, 10 * size + 10)]
+    deletes = [_change(rng, 0, edited) for _ in range(size // 8)]
     tables = {
-        "gazetteer": _with_repeats(rng, records),
+        "gazetteer": records,
         "places": [_record(rng, geonameid) for geonameid in ids],
         "gazetteer_changes": _with_repeats(rng, [_change(rng, no, edited) for no in range(size)]),
-        "gazetteer_deletes": _with_repeats(rng, [_change(rng, 0, edited) for _ in range(size // 8)]),
+        "gazetteer_deletes": _with_repeats(rng, deletes),
         "place_updates": _with_repeats(rng, [_update(rng, no, edited) for no in range(size // 2)]),
-        "gazetteer_lines": _numbered(rng, [_dump_line(rng, r) for r in _with_repeats(rng, records)]),
+        "gazetteer_lines": _numbered(rng, [_dump_line(rng, record) for record in records]),
         "place_lines": _numbered(rng, [_csv_line(rng, _record(rng, rng.choice(ids))) for _ in ids]),
         "listed_cities": [{"city_name": name, "alias": alias} for name, alias in CITIES.items()],
         "scenarios": [dict(zip(SCENARIOS.names, row)) for row in SCENARIO_ROWS],
@@ -88,7 +89,8 @@ def _position(rng: random.Random, in_capital: bool) -> tuple[float, float]:
     latitude, longitude = CAPITAL if in_capital else rng.choice(CENTRES)
     spread = rng.choice([0.0, 0.005, 0.06, 0.06] if in_capital else [0.0, 0.2, 0.9, 0.9, 0.9, 1.4])
     latitude = round(latitude + rng.uniform(-spread, spread), 5)
-    longitude = round(longitude + rng.uniform(-spread, spread) * (abs(latitude) // 88 * 90 + 0.3), 5)
+    stretch = 90 if abs(latitude) > 88 else 0.3
+    longitude = round(longitude + rng.uniform(-spread, spread) * stretch, 5)
     odd = [(math.nan, longitude), (latitude, math.inf), (longitude + 0.123, latitude)]
     return rng.choice(odd) if rng.random() < 0.03 else (latitude, longitude)
 
@@ -129,7 +131,7 @@ def _csv_line(rng: random.Random, record: dict) -> tuple[str, str]:
 
 
 def _numbered(rng: random.Random, lines: list[tuple[str, str]]) -> list[dict]:
-    rows = [{"line_no": no, "file_name": name, "line": text} for no, (name, text) in enumerate(lines)]
+    rows = [dict(zip(LINES.names, (line_no, *line))) for line_no, line in enumerate(lines)]
     return rng.sample(rows, len(rows))
 
 

@@ -19,7 +19,7 @@ LARGE_SCALE_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
     BROADCAST_BYTES.key: 0,
     ROWS_PER_TASK.key: 40,
-    CELL_CAPACITY.key: 12,
+    CELL_CAPACITY.key: 1,
     INLINE_CITIES.key: 1,
 }
 

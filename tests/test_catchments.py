@@ -66,7 +66,8 @@ def test_a_farther_hub_wins_if_its_reach_is_wide_enough(spark):
 
 
 def test_an_exact_tie_goes_to_the_lowest_id(spark):
-    assert one_pass(spark, (2, 200_000, 0.0, 0.1), (1, 200_000, 0.0, -0.1), (3, 10))[3].metro_id == 1
+    winners = one_pass(spark, (2, 200_000, 0.0, 0.1), (1, 200_000, 0.0, -0.1), (3, 10))
+    assert winners[3].metro_id == 1
 
 
 def test_won_population_widens_the_reach(spark):

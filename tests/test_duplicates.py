@@ -51,11 +51,11 @@ def test_a_match_needs_the_same_class_and_nearness_and_may_use_alternate_names(s
     assert match.score == pytest.approx(0.9 * 0.75, abs=0.001)
 
 
-@pytest.mark.parametrize("capacity", [1000, 1], ids=["sparse", "crowded"])
+@pytest.mark.parametrize("capacity", [1000, 0], ids=["sparse", "crowded"])
 def test_long_names_are_compared_to_their_last_character(spark, capacity):
     stem = "ab" * 100
-    names = {1: stem + "x", 2: stem + "y", 3: stem + "yz", 4: "ba" * 100 + "x", 5: stem.upper() + "X"}
-    gazetteer = gazetteer_of(spark, *(record(i, name=name) for i, name in names.items()))
+    names = [stem + "x", stem + "y", stem + "yz", "ba" * 100 + "x", stem.upper() + "X"]
+    gazetteer = gazetteer_of(spark, *(record(i, name=name) for i, name in enumerate(names, 1)))
     with settings(spark, {CELL_CAPACITY.key: capacity}):
         pairs = duplicates.near_duplicate_places(gazetteer).collect()
     assert sorted((pair.geonameid, pair.other_id, pair.name_edits) for pair in pairs) == [

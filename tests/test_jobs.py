@@ -174,7 +174,8 @@ def test_history_gives_the_gazetteer_as_of_any_day(spark, awkward_folder):
 
 
 def test_refreshed_clean_places_equal_a_fresh_cleaning(spark, tmp_path, awkward_folder):
-    gazetteer, cities = inputs.gazetteer(spark, awkward_folder), inputs.cities(spark, awkward_folder)
+    gazetteer = inputs.gazetteer(spark, awkward_folder)
+    cities = inputs.cities(spark, awkward_folder)
     table = sync.places_table(spark, str(tmp_path))
     table.replace(clean_gazetteer(gazetteer, cities).distinct())
     events = as_events(*inputs.feeds(spark, awkward_folder))

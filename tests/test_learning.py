@@ -43,8 +43,8 @@ def test_population_estimates_beat_the_mean_of_each_code_without_peeking(spark,
     assert estimates.error == pytest.approx(error(lambda p: math.log(predicted[p.geonameid])))
     assert estimates.error < estimates.baseline_error == pytest.approx(baseline)
 
-    altered = gazetteer.withColumn("population", F.expr("if(geonameid % 5 = 0, 9e6::long, population)"))
-    again = learn_missing_population(altered).predictions
+    altered = F.expr("if(geonameid % 5 = 0, 9000000, population)")
+    again = learn_missing_population(gazetteer.withColumn("population", altered)).predictions
     assert column_by_id(again, "predicted_population") == pytest.approx(predicted)
 
 

@@ -31,7 +31,8 @@ def test_interlocking_catchments_get_disjoint_outlines_that_hold_their_places(sp
     run = grow_catchments(places_of(spark, *rows, (900, 10**6, None), (901, None), (902, 5, 40.0)))
     outlines = by_id(catchment_outlines(run), "metro_id")
     shapes = {hub: rings_of(row.outline) for hub, row in outlines.items()}
-    owners = {hub: hub for hub in range(10)} | dict(run.assignments["geonameid", "metro_id"].collect())
+    owners = {hub: hub for hub in range(10)}
+    owners.update(run.assignments.select("geonameid", "metro_id").collect())
 
     def holders(latitude, longitude):
         x, y = (longitude + 180) % 360 - 180 + NUDGE, latitude + NUDGE

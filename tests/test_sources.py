@@ -26,7 +26,8 @@ def test_a_bad_field_never_affects_its_neighbours(spark, tmp_path):
     ]
     (tmp_path / "AA.txt").write_bytes("\r\n".join(lines).encode())
     rows = by_id(read_gazetteer(spark, str(tmp_path)))
-    assert (rows[1].name, rows[1].population, rows[1].admin2_code) == ('"Unclosed \\', 2**40, "0201")
+    assert rows[1].name == '"Unclosed \\'
+    assert (rows[1].population, rows[1].admin2_code) == (2**40, "0201")
     assert (rows[2].population, rows[2].latitude, rows[2].elevation) == (None, None, None)
     assert (rows[2].longitude, rows[2].modification_date) == (0.0, None)
     assert (rows[3].name, rows[3].asciiname, len(rows)) == (" Short ", None, 3)

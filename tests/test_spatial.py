@@ -42,7 +42,11 @@ def nearest_first(point, sites):
     return sorted((km(point, site), site[0]) for site in sites)
 
 
-@pytest.fixture(params=[1000, 8], ids=["sparse", "crowded"])
+def ranked_sites(found):
+    return sorted(found.select("geonameid", "site_rank", "site_id").collect())
+
+
+@pytest.fixture(params=[1000, 1], ids=["sparse", "crowded"])
 def any_crowding(request, spark):
     with settings(spark, {CELL_CAPACITY.key: request.param}):
         yield
@@ -71,7 +75,7 @@ def test_best_sites_are_the_nearest(spark, any_crowding, k):
         for rank, (distance, site) in enumerate(nearest_first(point, sites)[:k], 1)
         if distance <= 25
     ]
-    assert sorted((r.geonameid, r.site_rank, r.site_id) for r in found.collect()) == sorted(expected)
+    assert ranked_sites(found) == sorted(expected)
 
 
 @pytest.mark.parametrize("site_count", [0, 2, 40])
@@ -85,7 +89,7 @@ def test_unbounded_search_reaches_around_the_world(spark, site_count):
         for point in points
         for rank, (_, site) in enumerate(nearest_first(point, sites)[:3], 1)
     ]
-    assert sorted((r.geonameid, r.site_rank, r.site_id) for r in found.collect()) == sorted(expected)
+    assert ranked_sites(found) == sorted(expected)
 
 
 def test_totals_within_a_radius_are_exact(spark, any_crowding):
@@ -113,7 +117,7 @@ def test_estimated_population_in_reach_stays_within_its_tolerance(spark, model):
 
 def test_discs_are_linked_exactly_by_their_overlaps(spark, any_crowding):
     discs = scatter(10, 400)
-    table = places_of(spark, *discs, *UNLOCATED).withColumn("disc_km", 3.0 + F.col("population") % 4)
+    table = places_of(spark, *discs, *UNLOCATED).withColumn("disc_km", F.expr("3 + population % 4"))
     overlaps = [
         (a[0], b[0]) for a, b in combinations(discs, 2) if km(a, b) <= 6 + a[1] % 4 + b[1] % 4
     ]
