@@ -25,18 +25,14 @@ ASSIGNMENT_COLUMNS = {
 
 def seed_hubs(places: DataFrame, model: CatchmentModel = DEFAULT_MODEL) -> DataFrame:
     """The places at or above the threshold, with their first reach and no gains yet."""
-    return without_gains(places.where(model.is_hub())).withColumn("radius_km", model.reach())
-
-
-def without_gains(hubs: DataFrame) -> DataFrame:
-    """Start the running totals that :func:`apply_gains` adds to."""
     zero = F.lit(0).cast("long")
-    return hubs.withColumns(
+    return places.where(model.is_hub()).withColumns(
         {
             "added_towns": zero,
             "added_pop": zero,
             "current_pop": F.col("population"),
             "growth_pct": F.lit(0.0),
+            "radius_km": model.reach(),
         }
     )
 
@@ -137,22 +133,19 @@ def hub_gains(assignments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def apply_gains(hubs: DataFrame | Measured, gains: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add :func:`hub_gains` to the hubs' running totals. The gains stay as columns, 0 if none."""
+def apply_gains(hubs: DataFrame | Measured, gains: DataFrame) -> DataFrame:
+    """Add :func:`hub_gains` to the running totals of :func:`seed_hubs`."""
     hubs = measured(hubs)
     towns, people = F.expr("coalesce(gained_towns, 0)"), F.expr("coalesce(gained_pop, 0)")
-    added_pop = F.col("added_pop") + people
+    totals = {
+        "added_towns": F.col("added_towns") + towns,
+        "added_pop": F.col("added_pop") + people,
+        "current_pop": F.col("current_pop") + people,
+        "growth_pct": growth_pct(F.col("added_pop") + people, "population"),
+    }
     per_hub = hubs.derive(gains.withColumnRenamed("metro_id", "geonameid"))
-    return hubs.frame.join(per_hub.join_side, [*by, "geonameid"], "left").withColumns(
-        {
-            "gained_towns": towns,
-            "gained_pop": people,
-            "added_towns": F.col("added_towns") + towns,
-            "added_pop": added_pop,
-            "current_pop": F.col("current_pop") + people,
-            "growth_pct": growth_pct(added_pop, "population"),
-        }
-    )
+    credited = hubs.frame.join(per_hub.join_side, "geonameid", "left")
+    return credited.withColumns(totals).select(*hubs.frame.columns)
 
 
 def hubs_after_one_pass(places: DataFrame, model: CatchmentModel = DEFAULT_MODEL) -> DataFrame:

@@ -6,8 +6,8 @@ and an assignment is final. The work is arranged so that later rounds are cheap:
 * The first round is an ordinary best-hub search, and settles most points that ever get a hub.
 * Only a hub that has just won can win again, and no reach exceeds ``max_km``. One more spatial
   join therefore finds every pair that can still matter: the *frontier*.
-* Each hub keeps its reach of every round in its ``history``. From those, the frontier alone tells
-  which hub took which point and when. A round thus reads the frontier and writes only the hubs.
+* A *ledger* keeps each hub's reach of every round. From those, the frontier alone tells which hub
+  took which point and when. A round thus reads the frontier and writes only the ledger.
 * Hubs drop out quickly, and a large frontier is cut down to those that remain.
 """
 
@@ -19,26 +19,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hinterland.functions.columns import named
-from hinterland.functions.reach import reach_km
+from hinterland.functions.reach import growth_pct, reach_km
 from hinterland.model import DEFAULT_MODEL, CatchmentModel
-from hinterland.operators.assignment import (
-    apply_gains,
-    best_hubs,
-    hub_gains,
-    hub_sites,
-    without_gains,
-)
+from hinterland.operators.assignment import best_hubs, hub_gains, hub_sites
 from hinterland.operators.joins import join_lookup
 from hinterland.operators.spatial import pairs_within
-from hinterland.runtime import ROWS_PER_TASK, Measured, materialize
+from hinterland.runtime import ROWS_PER_TASK, Measured, materialize, union_all
 
 # Carried as columns, so that groups with different values can grow in one run.
-RUN_PARAMETERS = ("threshold", "min_km", "max_km", "max_rounds")
+RUN_PARAMETERS = ("min_km", "max_km", "max_rounds")
 
 # A frontier is rewritten once it serves this many times fewer hubs than it was built for.
 SHRINK_FACTOR = 3
 
 _HISTORY = "array<struct<start_pop:long, radius_km:double, gained_towns:long, gained_pop:long>>"
+_IS_GROWING = "last_win = size(history) AND size(history) < max_rounds"
 _PAIR = ("geonameid", "population", "metro_id", "distance_km")
 _ASSIGNMENT = (*_PAIR, "impact", "iteration_captured")
 
@@ -50,33 +45,53 @@ class Catchments:
     Attributes:
         model: Supplies the saturation, the decay and the greatest reach of any group.
         by: Columns whose groups grow independently, such as a country or a scenario.
-        points: All points, as they were given.
-        hub_state: The hubs with their running totals, ``RUN_PARAMETERS`` and ``history``.
-        assignments: One row per assigned point, with ``geonameid``, ``population``, ``metro_id``,
-            ``distance_km``, ``impact`` and ``iteration_captured``; None until a round has run.
+        points: The points as they were given.
+        seeds: The hubs as they were given, with ``RUN_PARAMETERS`` and their first ``radius_km``.
+        ledger: For each ``metro_id``, its ``current_pop`` and coming ``radius_km``, the round of
+            its ``last_win``, and a ``history`` entry for each round so far.
+        winners: Disjoint tables that together hold the :attr:`assignments`.
     """
 
     model: CatchmentModel
     by: tuple[str, ...]
     points: DataFrame
-    hub_state: Measured
-    assignments: DataFrame | None = None
+    seeds: Measured
+    ledger: Measured
+    winners: tuple[DataFrame, ...] = ()
     round_no: int = 0
 
+    @property
+    def assignments(self) -> DataFrame:
+        """Each assigned point's id and population, hub, distance, score and round of joining."""
+        return union_all(rows.select(*self.by, *_ASSIGNMENT) for rows in self.winners)
+
+    @property
+    def latest_assignments(self) -> DataFrame:
+        """The assignments of the last round alone."""
+        is_latest = F.col("iteration_captured") == self.round_no
+        return self.winners[-1].where(is_latest).select(*self.by, *_ASSIGNMENT)
+
     @property
     def hubs(self) -> DataFrame:
         """The hubs with their gains. Once finished, ``radius_km`` is that of the last round."""
-        return self.hub_state.frame.drop(*RUN_PARAMETERS, "history", "last_win")
+        given = self.seeds.frame.drop(*RUN_PARAMETERS, "radius_km")
+        ledger = self.ledger.join_side.withColumnRenamed("metro_id", "geonameid")
+        added_pop = F.col("current_pop") - F.col("population")
+        return given.join(ledger, [*self.by, "geonameid"]).select(
+            *given.columns,
+            *named(added_towns="added_towns", added_pop=added_pop, current_pop="current_pop"),
+            *named(growth_pct=growth_pct(added_pop, "population"), radius_km="radius_km"),
+        )
 
     @property
     def productive_rounds(self) -> int:
         """The last round in which any hub won a point, or 0."""
-        return self.hub_state.metrics["last_win"] or 0
+        return self.ledger.metrics.get("last_win") or 0
 
     @property
     def growing_hubs(self) -> int:
         """How many hubs won in the last round and have another to go."""
-        return self.hub_state.metrics["growing"]
+        return self.ledger.metrics["growing"]
 
     @property
     def finished(self) -> bool:
@@ -89,48 +104,53 @@ def grow_catchments(
 ) -> Catchments:
     """Grow until a round assigns nothing or ``model.max_rounds`` is reached.
 
-    ``places`` needs a unique ``geonameid``, a ``population`` and coordinates. No hub takes a
-    point that differs from it in the ``by`` columns.
+    ``places`` needs a unique ``geonameid``, a ``population`` and coordinates; it is read three
+    times, so store it first if it is costly. No hub takes a point that differs from it in the
+    ``by`` columns, which must not be null.
     """
     return finish(start(with_parameters(places, model), model, by))
 
 
 def with_parameters(places: DataFrame, model: CatchmentModel) -> DataFrame:
-    """Give every place the same ``RUN_PARAMETERS``."""
-    return places.withColumns({name: F.lit(getattr(model, name)) for name in RUN_PARAMETERS})
+    """Give every place the same ``threshold`` and ``RUN_PARAMETERS``."""
+    names = ("threshold", *RUN_PARAMETERS)
+    return places.withColumns({name: F.lit(getattr(model, name)) for name in names})
 
 
 def start(places: DataFrame, model: CatchmentModel, by: Sequence[str] = ()) -> Catchments:
-    """Split places that carry their ``RUN_PARAMETERS`` into hubs and points, ready to grow."""
+    """Split places that carry a ``threshold`` and ``RUN_PARAMETERS`` into hubs and points."""
     is_hub = F.col("population") >= F.col("threshold")
-    hubs = without_gains(places.where(is_hub)).withColumns(
-        {"radius_km": _reach(model), "history": F.array().cast(_HISTORY), "last_win": F.lit(0)}
+    hubs = places.where(is_hub).drop("threshold")
+    seeds = materialize(hubs.withColumn("radius_km", run_reach(model, "population")))
+    ledger = seeds.frame.selectExpr(
+        *by,
+        *("geonameid AS metro_id", *RUN_PARAMETERS, "radius_km", "population AS current_pop"),
+        *("0L AS added_towns", "0 AS last_win", f"cast(array() AS {_HISTORY}) AS history"),
     )
-    points = places.where(~is_hub).drop(*RUN_PARAMETERS)
-    return Catchments(model, tuple(by), points, measure_hubs(hubs))
+    points = places.where(~is_hub).drop("threshold", *RUN_PARAMETERS)
+    return Catchments(model, tuple(by), points, seeds, seeds.derive(ledger))
 
 
 def advance(state: Catchments) -> Iterator[Catchments]:
     """Yield the state after each further round, until the run is finished."""
     if state.round_no == 0:
         winners = _first_winners(state)
-        state = _close_round(state, winners, winners)
+        state = replace(_close_round(state, winners), winners=(winners,))
         yield state
     if state.finished:
         return
 
-    settled, frontier, served = state.assignments, _frontier(state), state.growing_hubs
+    settled, frontier, served = state.winners, _frontier(state), state.growing_hubs
     while True:
         claims = _claims(frontier.frame, state)
-        claimed = claims.drop("is_new")
-        state = _close_round(state, claims.where("is_new"), settled.unionByName(claimed))
+        state = replace(_close_round(state, claims.where("is_new")), winners=(*settled, claims))
         yield state
         if state.finished:
             return
-        is_large = frontier.rows > ROWS_PER_TASK.get(settled.sparkSession)
+        is_large = frontier.rows > ROWS_PER_TASK.get(claims.sparkSession)
         if is_large and state.growing_hubs * SHRINK_FACTOR <= served:
-            claimed = materialize(claimed)
-            settled, served = settled.unionByName(claimed.frame), state.growing_hubs
+            claimed = materialize(claims)
+            settled, served = (*settled, claimed.frame), state.growing_hubs
             frontier = _shrink(frontier.frame, claimed, state)
 
 
@@ -139,43 +159,47 @@ def finish(state: Catchments) -> Catchments:
     return state if state.finished else deque(advance(state), maxlen=1)[0]
 
 
-def measure_hubs(hubs: DataFrame) -> Measured:
-    """Materialize a hub state, observing what decides whether the run goes on."""
-    return materialize(hubs, growing=F.count_if(_is_growing()), last_win=F.max("last_win"))
+def measure_ledger(ledger: DataFrame) -> Measured:
+    """Materialize a ledger, observing what decides whether the run goes on."""
+    growing, last_win = F.count_if(F.expr(_IS_GROWING)), F.max("last_win")
+    return materialize(ledger, growing=growing, last_win=last_win)
 
 
-def _is_growing() -> Column:
-    return F.expr("last_win = size(history) AND size(history) < max_rounds")
-
-
-def _reach(model: CatchmentModel) -> Column:
-    return reach_km("current_pop", "min_km", "max_km", model.saturation)
+def run_reach(model: CatchmentModel, weight: Column | str) -> Column:
+    """The reach of a weight under the ``RUN_PARAMETERS`` of its row."""
+    return reach_km(weight, "min_km", "max_km", model.saturation)
 
 
 def _positions(state: Catchments) -> DataFrame:
     return state.points.select(*state.by, "geonameid", "population", "latitude", "longitude")
 
 
+def _growing(state: Catchments, name: str) -> Measured:
+    """The ids of the growing hubs, under the given column name."""
+    ids = state.ledger.frame.where(_IS_GROWING).select(*state.by, F.col("metro_id").alias(name))
+    return Measured(ids, state.growing_hubs, state.seeds.content_bytes)
+
+
 def _first_winners(state: Catchments) -> DataFrame:
-    winners = best_hubs(_positions(state), state.hub_state, state.model, by=state.by)
-    stamped = winners.withColumn("iteration_captured", F.lit(1))
-    return materialize(stamped.select(*state.by, *_ASSIGNMENT)).frame
+    winners = best_hubs(_positions(state), state.seeds, state.model, by=state.by)
+    stamped = winners.selectExpr(*state.by, *_PAIR, "impact", "1 AS iteration_captured")
+    return materialize(stamped).frame
 
 
 def _frontier(state: Catchments) -> Measured:
     """Pair the unassigned points with the growing hubs that could ever reach them."""
-    by, hubs, point = state.by, state.hub_state, [*state.by, "geonameid"]
-    unassigned = _positions(state).join(state.assignments, point, "left_anti")
-    growing = hub_sites(hubs.derive(hubs.frame.where(_is_growing())), "max_km", by)
-    pairs = pairs_within(unassigned, growing, state.model.max_km, by)
+    by, place = state.by, [*state.by, "geonameid"]
+    unassigned = _positions(state).join(state.assignments, place, "left_anti")
+    hubs = state.seeds.frame.join(_growing(state, "geonameid").join_side, place, "left_semi")
+    sites = hub_sites(state.seeds.derive(hubs), "max_km", by)
+    pairs = pairs_within(unassigned, sites, state.model.max_km, by)
     return materialize(pairs.withColumnRenamed("site_id", "metro_id").select(*by, *_PAIR))
 
 
 def _shrink(frontier: DataFrame, claimed: Measured, state: Catchments) -> Measured:
     """Drop the pairs whose point is taken or whose hub has stopped growing."""
-    by, hubs, point = state.by, state.hub_state, [*state.by, "geonameid"]
-    growing = hubs.frame.where(_is_growing()).select(*by, *named(metro_id="geonameid"))
-    live = join_lookup(frontier, hubs.derive(growing), [*by, "metro_id"], "left_semi")
+    point, hub = [*state.by, "geonameid"], [*state.by, "metro_id"]
+    live = join_lookup(frontier, _growing(state, "metro_id"), hub, "left_semi")
     taken = claimed.derive(claimed.frame.select(*point))
     return materialize(live.join(taken.join_side, point, "left_anti"))
 
@@ -185,40 +209,46 @@ def _claims(frontier: DataFrame, state: Catchments) -> DataFrame:
 
     A point belongs to the hub that reached it first, and among those to the best scoring.
     """
-    by, hubs = state.by, state.hub_state
-    reaches = hubs.frame.selectExpr(
+    by, ledger = state.by, state.ledger
+    reaches = ledger.frame.selectExpr(
         *by,
-        "geonameid AS metro_id",
+        "metro_id",
         "array_append(history.radius_km, radius_km) AS radii",
         "greatest(array_max(history.radius_km), radius_km) AS widest_km",
     )
-    first_round = F.expr("int(array_position(transform(radii, km -> distance_km <= km), true))")
+    first_round = "int(array_position(transform(radii, km -> distance_km <= km), true))"
     impact = state.model.score("distance_km", F.expr("element_at(radii, iteration_captured)"))
     earliest_then_best = Window.partitionBy(*by, "geonameid").orderBy(
-        "iteration_captured", F.desc("impact"), "metro_id"
+        "iteration_captured", -impact, "metro_id"
+    )
+    verdict = named(
+        impact=impact,
+        is_new=F.expr("iteration_captured = size(radii)"),
+        rank=F.row_number().over(earliest_then_best),
     )
     return (
-        join_lookup(frontier, hubs.derive(reaches), [*by, "metro_id"])
+        join_lookup(frontier, ledger.derive(reaches), [*by, "metro_id"])
         .where("distance_km <= widest_km")
-        .withColumn("iteration_captured", first_round)
-        .withColumn("impact", impact)
-        .withColumn("rank", F.row_number().over(earliest_then_best))
+        .selectExpr("*", f"{first_round} AS iteration_captured")
+        .select(*by, *_PAIR, "iteration_captured", *verdict)
         .where("rank = 1")
-        .selectExpr(*by, *_ASSIGNMENT, "iteration_captured = size(radii) AS is_new")
     )
 
 
-def _close_round(state: Catchments, winners: DataFrame, assignments: DataFrame) -> Catchments:
-    """Credit the hubs with a round's winners, and widen those that have another round to go."""
-    entry = "struct(current_pop - gained_pop AS start_pop, radius_km, gained_towns, gained_pop)"
-    history = f"if(size(history) < max_rounds, array_append(history, {entry}), history)"
-    goes_on = F.expr("size(history) + 1 < max_rounds")
-    hubs = apply_gains(state.hub_state, hub_gains(winners, state.by), state.by).withColumns(
-        {
-            "history": F.expr(history),
-            "last_win": F.expr("if(gained_towns > 0, size(history) + 1, last_win)"),
-            "radius_km": F.when(goes_on, _reach(state.model)).otherwise(F.col("radius_km")),
-        }
+def _close_round(state: Catchments, winners: DataFrame) -> Catchments:
+    """Enter a round's gains in the ledger, and widen the hubs that have another round to go."""
+    hub = [*state.by, "metro_id"]
+    gains = state.seeds.derive(hub_gains(winners, state.by))
+    towns, people = "coalesce(gained_towns, 0)", "coalesce(gained_pop, 0)"
+    entry = f"cast(array(struct(current_pop, radius_km, {towns}, {people})) AS {_HISTORY})"
+    weight, goes_on = F.expr(f"current_pop + {people}"), F.expr("size(history) + 1 < max_rounds")
+    entries = named(
+        radius_km=F.when(goes_on, run_reach(state.model, weight)).otherwise(F.col("radius_km")),
+        current_pop=weight,
+        added_towns=F.expr(f"added_towns + {towns}"),
+        last_win=F.expr("if(gained_towns > 0, size(history) + 1, last_win)"),
+        history=F.expr(f"if(size(history) < max_rounds, concat(history, {entry}), history)"),
     )
-    hub_state = measure_hubs(hubs.drop("gained_towns", "gained_pop"))
-    return replace(state, hub_state=hub_state, assignments=assignments, round_no=state.round_no + 1)
+    ledger = state.ledger.frame.join(gains.join_side, hub, "left")
+    ledger = measure_ledger(ledger.select(*hub, *RUN_PARAMETERS, *entries))
+    return replace(state, ledger=ledger, round_no=state.round_no + 1)

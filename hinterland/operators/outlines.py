@@ -51,14 +51,14 @@ def catchment_outlines(run: Catchments, tiles_per_degree: int = 8) -> DataFrame:
         F.sum("count").alias("places"),
         total(F.when(~F.col("is_held"), F.col("count"))).alias("places_outside"),
     )
-    names = run.hubs.select(F.col("geonameid").alias("metro_id"), "name")
+    names = run.seeds.frame.select(F.col("geonameid").alias("metro_id"), "name")
     return names.join(counts, "metro_id").join(_dissolve(tiles, unit), "metro_id", "left")
 
 
 def _spots(run: Catchments, unit: float) -> DataFrame:
     """Count each catchment's places per smallest tile; ``is_held`` if it gets that tile."""
     position = ("latitude", "longitude")
-    hubs = run.hubs.where(is_located()).select(F.col("geonameid").alias("metro_id"), *position)
+    hubs = run.seeds.frame.where(is_located()).select(*named(metro_id="geonameid"), *position)
     points = run.points.join(run.assignments, "geonameid").select("metro_id", *position)
     lat, lon = (
         F.when(is_out_of_range(), wrapped).otherwise(F.col(given))
@@ -79,6 +79,7 @@ def _spots(run: Catchments, unit: float) -> DataFrame:
 
 def _owned_tiles(run: Catchments, spots: DataFrame, unit: float) -> DataFrame:
     """Disjoint tiles, each with the ``metro_id`` of its owner."""
+    hubs = materialize(run.hubs.select("geonameid", "latitude", "longitude", "radius_km"))
     whole = materialize(_occupancy(spots, [DEPTH]))
     disputed = whole.frame.where("is_mixed").select(*named(whole_x="x", whole_y="y"))
     in_whole = spots.withColumns({f"whole_{axis}": F.shiftright(axis, DEPTH) for axis in "xy"})
@@ -86,7 +87,7 @@ def _owned_tiles(run: Catchments, spots: DataFrame, unit: float) -> DataFrame:
     occupied = whole.frame.unionByName(materialize(_occupancy(in_disputed, range(DEPTH))).frame)
 
     quarters = occupied.where("is_mixed").selectExpr("*", "explode(array(0, 1, 2, 3)) AS quarter")
-    candidates = _tiles_in_reach(run.hubs, unit * 2**DEPTH).unionByName(
+    candidates = _tiles_in_reach(hubs.frame, unit * 2**DEPTH).unionByName(
         quarters.selectExpr(
             "shift - 1 AS shift", "2 * x + quarter % 2 AS x", "2 * y + quarter DIV 2 AS y"
         )
@@ -96,7 +97,7 @@ def _owned_tiles(run: Catchments, spots: DataFrame, unit: float) -> DataFrame:
         (F.expr("(y + 0.5D) * shiftleft(1, shift)") * unit - 90).alias("latitude"),
         (F.expr("(x + 0.5D) * shiftleft(1, shift)") * unit - 180).alias("longitude"),
     )
-    claimed = best_hubs(empty, run.hub_state, run.model, key="tile").select("tile.*", "metro_id")
+    claimed = best_hubs(empty, hubs, run.model, key="tile").select("tile.*", "metro_id")
 
     # Below a whole tile, only the first undisputed tile on the way down is kept.
     parents = occupied.where("is_mixed").selectExpr("shift - 1 AS shift", "x AS up_x", "y AS up_y")

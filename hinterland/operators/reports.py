@@ -13,10 +13,10 @@ from hinterland.functions.formatting import (
     format_growth,
     km_to_meters,
 )
-from hinterland.functions.reach import reach_km
 from hinterland.operators.assignment import ASSIGNMENT_COLUMNS, attach_hub, best_hubs
-from hinterland.operators.growth import Catchments
+from hinterland.operators.growth import Catchments, run_reach
 from hinterland.operators.ordering import with_running_total
+from hinterland.runtime import materialize
 
 SUMMARY_COLUMNS = (
     "geonameid",
@@ -49,7 +49,7 @@ def catchment_summary(run: Catchments) -> DataFrame:
 
 def final_points(run: Catchments) -> DataFrame:
     """Every point with its assignment columns, which are null if it never joined a hub."""
-    assignments = attach_hub(run.assignments, run.hub_state, run.by, metro_name="name")
+    assignments = attach_hub(run.assignments, run.seeds, run.by, metro_name="name")
     return _with_assignments(run, assignments, "left").select(
         *run.points.columns, *ASSIGNMENT_COLUMNS
     )
@@ -67,8 +67,8 @@ def _with_assignments(run: Catchments, assignments: DataFrame, how: str) -> Data
 def catchment_rounds(run: Catchments) -> DataFrame:
     """Each hub's weight, reach and gains in every round up to the last productive one."""
     entries = F.posexplode(F.slice("history", 1, run.productive_rounds)).alias("offset", "entry")
-    return run.hub_state.frame.select(*run.by, "geonameid", entries).select(
-        *run.by, *named(metro_id="geonameid", round_no=F.col("offset") + 1), "entry.*"
+    return run.ledger.frame.select(*run.by, "metro_id", entries).select(
+        *run.by, "metro_id", (F.col("offset") + 1).alias("round_no"), "entry.*"
     )
 
 
@@ -78,14 +78,12 @@ def catchment_status(run: Catchments) -> DataFrame:
     Only a round that assigns nothing shows that a run has settled.
     """
     points = run.points.groupBy(*run.by).agg(F.count("*").alias("points"))
-    hubs = run.hub_state.frame.select(
-        *run.by, "geonameid", "added_towns", "added_pop", "last_win", "max_rounds"
-    )
+    hubs = run.ledger.frame.withColumn("added_pop", F.expr("current_pop - history[0].start_pop"))
     return (
         hubs.unionByName(points, allowMissingColumns=True)
         .groupBy(*run.by)
         .agg(
-            F.count("geonameid").alias("hubs"),
+            F.count("metro_id").alias("hubs"),
             total("points").alias("points"),
             total("added_towns").alias("assigned"),
             total("added_pop").alias("assigned_pop"),
@@ -150,7 +148,7 @@ def assignment_links(run: Catchments) -> DataFrame:
     origin = ("geonameid", "population", "latitude", "longitude")
     assigned = _with_assignments(run, run.assignments, "inner")
     narrow = assigned.select(*run.by, *origin, "metro_id", "distance_km")
-    return attach_hub(narrow, run.hub_state, run.by, **hub).select(
+    return attach_hub(narrow, run.seeds, run.by, **hub).select(
         *run.by, *origin, "metro_id", *hub, "distance_km"
     )
 
@@ -158,8 +156,11 @@ def assignment_links(run: Catchments) -> DataFrame:
 def catchment_regret(run: Catchments) -> DataFrame:
     """The points locked to a hub early that would choose another under the final reaches."""
     by, model = run.by, run.model
-    final_reach = reach_km("current_pop", "min_km", "max_km", model.saturation)
-    hubs = run.hub_state.derive(run.hub_state.frame.withColumn("radius_km", final_reach))
+    final_reaches = run.ledger.join_side.select(
+        *by, *named(geonameid="metro_id", radius_km=run_reach(model, "current_pop"))
+    )
+    positions = run.seeds.frame.select(*by, "geonameid", "latitude", "longitude")
+    hubs = materialize(positions.join(final_reaches, [*by, "geonameid"]))
     own = attach_hub(run.assignments, hubs, by, radius_km="radius_km")
     assigned = _with_assignments(run, own, "inner").select(
         *by,

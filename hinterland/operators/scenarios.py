@@ -23,6 +23,7 @@ log = logging.getLogger(__name__)
 
 SCENARIOS_PER_PAGE = 16
 
+_PARAMETERS = ("threshold", *RUN_PARAMETERS)
 _PARAMETER_SETS = (
     "array<struct<scenario_id:long, threshold:long, min_km:double, max_km:double, max_rounds:int>>"
 )
@@ -44,8 +45,8 @@ def grow_scenarios(
 ) -> list[ScenarioPage]:
     """Grow every valid scenario; invalid ones are logged and skipped.
 
-    ``scenarios`` has a ``scenario_id`` and the ``RUN_PARAMETERS``; ``base`` supplies the rest.
-    There is always at least one page, so that reports keep their schema.
+    ``scenarios`` has a ``scenario_id``, ``threshold``, ``min_km``, ``max_km`` and ``max_rounds``;
+    ``base`` supplies the rest. There is always at least one page, so reports keep their schema.
     """
     pages = map(dict, batched(_valid_models(scenarios, base), page_size))
     return [_grow_page(places, page, base) for page in pages] or [_grow_page(places, {}, base)]
@@ -94,7 +95,7 @@ def scenario_switches(pages: Sequence[ScenarioPage]) -> DataFrame:
 def _members(run: Catchments, catchment: str) -> DataFrame:
     """The hubs and assigned points, with the id of their catchment under the given name."""
     place = ("scenario_id", "geonameid", "population")
-    hubs = run.hubs.select(*place, F.col("geonameid").alias(catchment))
+    hubs = run.seeds.frame.select(*place, F.col("geonameid").alias(catchment))
     return hubs.unionByName(run.assignments.select(*place, F.col("metro_id").alias(catchment)))
 
 
@@ -107,7 +108,7 @@ def _valid_models(
         rows = remaining.orderBy("scenario_id").take(SCENARIOS_PER_PAGE)
         for row in rows:
             try:
-                model = replace(base, **{name: row[name] for name in RUN_PARAMETERS})
+                model = replace(base, **{name: row[name] for name in _PARAMETERS})
             except ValueError as problem:
                 log.warning("Skipped invalid scenario %d: %s", row.scenario_id, problem)
             else:
@@ -121,7 +122,7 @@ def _grow_page(
     places: DataFrame, models: Mapping[int, CatchmentModel], base: CatchmentModel
 ) -> ScenarioPage:
     def parameter_set(scenario_id: int) -> Column:
-        values = (getattr(models[scenario_id], name) for name in RUN_PARAMETERS)
+        values = (getattr(models[scenario_id], name) for name in _PARAMETERS)
         return F.struct(F.lit(scenario_id), *map(F.lit, values))
 
     parameter_sets = F.array(*map(parameter_set, models)).cast(_PARAMETER_SETS)

@@ -22,33 +22,30 @@ def grow_resumably(
 ) -> Catchments:
     """Grow from the last complete round saved in ``folder``, to the end or to ``stop_after``.
 
-    A round appends its assignments and then replaces the hubs. Only the second write completes
-    it; a round that was cut short is run again and, being deterministic, stored just once.
-    Every call must be given the same places, and another model is refused.
+    A round appends its assignments and then replaces the ledger of hub weights. Only the second
+    write completes it; a round that was cut short is run again and, being deterministic, stored
+    just once. Every call must be given the same places, and another model is refused.
     """
     spark = places.sparkSession
-    hubs = StoredTable(spark, f"{folder}/hubs")
+    ledger = StoredTable(spark, f"{folder}/hubs")
     assignments = StoredTable(spark, f"{folder}/assignments")
 
-    def saved_until(round_no: int) -> DataFrame:
-        return assignments.read().where(F.col("iteration_captured") <= round_no)
+    def as_saved(state: Catchments) -> Catchments:
+        saved = assignments.read().where(F.col("iteration_captured") <= state.round_no)
+        return replace(state, winners=(saved,))
 
-    round_no = hubs.last_step()
-    if round_no is None:
-        state = growth.start(growth.with_parameters(places, model), model)
-    else:
+    state = growth.start(growth.with_parameters(places, model), model)
+    if round_no := ledger.last_step():
         log.info("Continuing after round %d", round_no)
-        saved = hubs.read()
-        if (saved_model := saved.schema["history"].metadata["model"]) != repr(model):
+        weights = ledger.read()
+        if (saved_model := weights.schema["history"].metadata["model"]) != repr(model):
             raise ValueError(f"{folder} holds a run of {saved_model}")
-        points, hub_state = places.where(~model.is_hub()), growth.measure_hubs(saved)
-        state = Catchments(model, (), points, hub_state, saved_until(round_no), round_no)
+        state = as_saved(replace(state, ledger=growth.measure_ledger(weights), round_no=round_no))
 
     further_states = growth.advance(state)
     while not state.finished and (stop_after is None or state.round_no < stop_after):
         state = next(further_states)
-        is_latest = F.col("iteration_captured") == state.round_no
-        assignments.append(state.assignments.where(is_latest), state.round_no)
-        labelled = state.hub_state.frame.withMetadata("history", {"model": repr(model)})
-        hubs.replace(labelled, state.round_no)
-    return replace(state, assignments=saved_until(state.round_no)) if state.round_no else state
+        assignments.append(state.latest_assignments, state.round_no)
+        labelled = state.ledger.frame.withMetadata("history", {"model": repr(model)})
+        ledger.replace(labelled, state.round_no)
+    return as_saved(state) if state.round_no else state

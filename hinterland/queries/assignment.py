@@ -86,7 +86,7 @@ def split_by_assignment(spark: SparkSession, folder: str) -> DataFrame:
 def apply_gains(spark: SparkSession, folder: str) -> DataFrame:
     """The hub table as it stands after one pass."""
     hubs = assignment.hubs_after_one_pass(inputs.places(spark, folder))
-    return hubs.drop("gained_towns", "gained_pop", "next_radius_km")
+    return hubs.drop("next_radius_km")
 
 
 def hub_gains(spark: SparkSession, folder: str) -> DataFrame:

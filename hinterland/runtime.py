@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-SMALLEST_PARTITION_BYTES = 1 << 20
+SMALLEST_PARTITION_BYTES = 4 << 20
 
 _WORD = 8
 _VARIABLE_TYPES = (StringType, BinaryType, ArrayType, MapType)
@@ -134,9 +134,10 @@ def _content_bytes(data_type: DataType, path: str = "") -> str:
     terms = ["0L"]
     for value, value_type in _values(data_type, path):
         if isinstance(value_type, ArrayType):
-            words = len(list(_values(value_type.elementType))) + 1
-            item = f"{_WORD * words} + {_content_bytes(value_type.elementType, 'item')}"
-            terms.append(f"coalesce(aggregate({value}, 16L, (sum, item) -> sum + {item}), 0)")
+            item_bytes = _WORD * (len(list(_values(value_type.elementType))) + 2)
+            terms.append(f"{item_bytes} * coalesce(array_size({value}), 0)")
+            if (content := _content_bytes(value_type.elementType, "item")) != "0L":
+                terms.append(f"coalesce(aggregate({value}, 0L, (sum, item) -> sum + {content}), 0)")
         elif isinstance(value_type, _VARIABLE_TYPES):
             terms.append(f"coalesce(octet_length(string({value})), 0)")
     return " + ".join(terms)
