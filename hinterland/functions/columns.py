@@ -16,6 +16,14 @@ def named(**columns: ColumnOrName) -> list[Column]:
     return [as_column(column).alias(name) for name, column in columns.items()]
 
 
+def computed_once(column: Column) -> Column:
+    """The same value, but never copied into later filters, which would each compute it again.
+
+    Spark pushes a filter through a projection, but not through the explosion of an array.
+    """
+    return F.explode(F.array(column))
+
+
 def total(column: ColumnOrName) -> Column:
     """Sum that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(column), F.lit(0))

@@ -18,22 +18,15 @@ _STROKED = "ßæðøþđħıłœ"
 _STROKED_BASES = "sadotdhilo"
 
 # Marks, apostrophes, and the Cyrillic hard and soft signs.
-_SILENT = r"[\p{M}'’ʼъь]"
-
-# What romanisations write differently, and the one letter that stands for it; applied in order.
-_ROMANISATIONS = (
-    ("shch|sch|sh|sz", "s"),
-    ("tch|ch|cz|ts|tz", "c"),
-    ("zh", "z"),
-    ("kh", "h"),
-    ("ph", "f"),
-    ("th", "t"),
-    ("x", "ks"),
-    ("[cq]", "k"),
-    ("w", "v"),
-    ("[ijy]+(?=[aeou])", ""),
-    ("[jy]", "i"),
+_SILENT = "".join(map(chr, range(0x300, 0x370))) + "'’ʼъь"
+
+# Spellings on which romanisations differ, and what stands for them: plain ones, then patterns.
+_RESPELLINGS = (("ph", "f"), ("x", "ks"), ("w", "v"), ("j", "i"), ("y", "i"))
+_SOUND_PATTERNS = (
+    ("(s)(?:hch|ch|z)|t?(c)[hz]|([sztk])h|i+(?=[aeou])", "$1$2$3"),
+    ("t[sz]|[chq]", "k"),
     (r"(\p{L})\1+", "$1"),
+    (r"[^\p{L}\p{N}]+", " "),
 )
 
 
@@ -79,8 +72,9 @@ def sound_skeleton(name: ColumnOrName) -> Column:
 
     ``Москва``, ``Moskva`` and ``Moskwa`` all become ``moskva``. Other scripts stay as they are.
     """
-    plain = F.translate(F.lower(name), _LETTERS, _PLAIN_LETTERS)
-    skeleton = F.regexp_replace(plain, _SILENT, "")
-    for pattern, letter in _ROMANISATIONS:
+    skeleton = F.translate(F.lower(name), _LETTERS + _SILENT, _PLAIN_LETTERS)
+    for spelling, letters in _RESPELLINGS:
+        skeleton = F.replace(skeleton, F.lit(spelling), F.lit(letters))
+    for pattern, letter in _SOUND_PATTERNS:
         skeleton = F.regexp_replace(skeleton, pattern, letter)
-    return F.trim(F.regexp_replace(skeleton, r"[^\p{L}\p{N}]+", " "))
+    return F.trim(skeleton)

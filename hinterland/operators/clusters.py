@@ -62,7 +62,8 @@ def density_clusters(points: DataFrame, step_km: float, least_points: int) -> Da
     loose = join_lookup(in_cubes, full, ["cube"], "left_anti").select(*position)
 
     sites = located.derive(as_sites(located.frame, step_km))
-    neighbours = materialize(best_sites(loose, sites, step_km, k=least_points)).frame
+    nearest = best_sites(located.derive(loose), sites, step_km, k=least_points)
+    neighbours = materialize(nearest.drop("site_lat", "site_lon", "radius_km")).frame
     cores = packed.unionByName(
         neighbours.where(F.col("site_rank") == least_points).select(*position)
     )
@@ -123,6 +124,6 @@ def _parents_of_tiers(places: DataFrame, model: CatchmentModel) -> DataFrame:
         eligible=F.col("site_population") > F.col("population"),
         strength=F.col("site_population"),
     )
-    found = best_sites(tops, tiers.derive(sites), model.max_km, larger)
+    found = best_sites(tiers.derive(tops), tiers.derive(sites), model.max_km, larger)
     on_the_spot = tiers.frame.where(F.isnotnull("parent")).select(*MEASURES, "parent")
     return on_the_spot.unionByName(found.select(*MEASURES, F.col("site_id").alias("parent")))

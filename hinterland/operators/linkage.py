@@ -15,6 +15,8 @@ from hinterland.operators.nearest import Preference, best_sites
 from hinterland.operators.spatial import as_sites
 from hinterland.runtime import Measured, materialize
 
+_CUBE = ("_cube_x", "_cube_y", "_cube_z")
+
 
 def close_pairs(rows: Measured, max_km: float, alike: str | None = None) -> DataFrame:
     """The pairs of rows at most ``max_km`` apart, as structs ``one`` and ``other``, lower id first.
@@ -73,10 +75,9 @@ def link_discs(discs: DataFrame, alike: str | None = None) -> DataFrame:
     sized = materialize(discs, least=F.min("disc_km"), most=F.max("disc_km"))
     least_km, most_km = sized.metrics["least"] or 1.0, sized.metrics["most"] or 1.0
     cube = grid.cube_of(grid.position(), grid.edge_for_diameter(2 * least_km))
-    text = [alike] if alike else []
-    clique = ["_cube_x", "_cube_y", "_cube_z", *text]
+    clique = [*_CUBE, alike] if alike else [*_CUBE]
     members = sized.frame.withColumns(
-        {name: F.when(is_located(), index) for name, index in zip(clique, cube)}
+        {name: F.when(is_located(), index) for name, index in zip(_CUBE, cube)}
     )
 
     nodes = materialize(_clique_nodes(members, clique), spread=F.max("spread_km"))
@@ -84,7 +85,8 @@ def link_discs(discs: DataFrame, alike: str | None = None) -> DataFrame:
     is_certain = F.expr("distance_km <= one.disc_km + other.disc_km")
     spreads = F.expr("one.spread_km + other.spread_km")
     is_possible = F.expr("distance_km - one.disc_km - other.disc_km") <= spreads + SLACK_KM
-    pairs = close_pairs(nodes, search_km, alike).where(is_possible)
+    stand_ins = nodes.derive(nodes.frame.drop(*_CUBE, "size"))
+    pairs = close_pairs(stand_ins, search_km, alike).where(is_possible)
     links = materialize(
         pairs.select(*named(a="one.geonameid", b="other.geonameid", certain=is_certain)),
         doubtful=F.count_if(~F.col("certain")),
@@ -133,5 +135,7 @@ def _confirm_links(
     sites = as_sites(discs.frame, F.col("disc_km") + most_km, b="node", site_km="disc_km")
     both_radii = F.col("disc_km") + F.col("site_km")
     overlap = Preference(cost=F.col("distance_km") / both_radii, limit=both_radii)
-    found = best_sites(seekers, discs.derive(sites), 2 * most_km, overlap, by=["b"])
+    found = best_sites(
+        seekers, discs.derive(sites), 2 * most_km, overlap, by=["b"], cell_km=16 * most_km
+    )
     return found.select("a", "b")

@@ -42,7 +42,7 @@ class Preference:
 
 
 def best_sites(
-    points: DataFrame,
+    points: DataFrame | Measured,
     sites: DataFrame | Measured,
     max_km: float,
     preference: Preference | None = None,
@@ -50,6 +50,7 @@ def best_sites(
     key: str = "geonameid",
     by: Sequence[str] = (),
     k: int = 1,
+    cell_km: float | None = None,
 ) -> DataFrame:
     """Give each point the ``k`` cheapest sites that reach it; ties go to the lowest ``site_id``.
 
@@ -57,12 +58,18 @@ def best_sites(
     ``sites_found``, the point's number of rows. A point that no site reaches has no row. No radius
     may exceed ``max_km``. Only rows equal in the ``by`` columns meet, and those columns together
     with ``key`` must identify a point.
+
+    Cells are twice ``max_km`` wide by default. If ``by`` leaves each group few sites, a larger
+    ``cell_km`` saves work, since a point then seldom has to look beyond its own cell.
     """
+    if isinstance(points, Measured):
+        points = points.over_all_cores(*by, key)
+    level = Level.of(measured(sites), SITE, cell_km or 2.0 * max_km, by)
     preference = preference or Preference()
     per_point = Window.partitionBy(*by, key)
     ranking = per_point.orderBy(preference.cost, "site_id")
     return (
-        _candidates(points, measured(sites), max_km, preference, key, by, k)
+        _candidates(points, level, max_km, preference, key, k)
         .drop(CELL, *POINT, *SITE)
         .withColumn("distance_km", distance_to_site())
         .where(preference.eligible & (F.col("distance_km") <= preference.limit))
@@ -85,7 +92,7 @@ def nearest_at_any_distance(
     while True:
         widened = sites.derive(sites.frame.withColumn("radius_km", F.lit(radius_km)))
         found = materialize(
-            best_sites(pending.frame, widened, radius_km, k=k).where(is_complete),
+            best_sites(pending, widened, radius_km, k=k).where(is_complete),
             points=F.count_if(F.col("site_rank") == 1),
         )
         settled.append(found.frame)
@@ -97,24 +104,18 @@ def nearest_at_any_distance(
 
 
 def _candidates(
-    points: DataFrame,
-    sites: Measured,
-    max_km: float,
-    preference: Preference,
-    key: str,
-    by: Sequence[str],
-    k: int,
+    points: DataFrame, level: Level, max_km: float, preference: Preference, key: str, k: int
 ) -> DataFrame:
     """Find by branch and bound a few pairs per point that include its best ``k``.
 
     A *probe* is a point paired with a cell that it still has to look into. Its ``_bound`` is the
     greatest ratio of distance to limit that can still make the point's top ``k``.
     """
-    level, cell = Level.of(sites, SITE, 2.0 * max_km, by), [*by, CELL]
+    sites, by, cell = level.rows, level.by, [*level.by, CELL]
     if level.crowded_cells is None and (spread := spread_sites(sites, max_km)).fits_broadcast:
         return candidate_pairs(points, spread, max_km, by)
 
-    site = F.struct(*(name for name in sites.frame.columns if name not in by))
+    site = F.struct(*(name for name in sites.frame.columns if name not in cell))
     strongest = F.max_by(site, preference.strength).alias("_strongest")
     thin = partial(_thin_shared_positions, by=by, k=k, preference=preference)
     probes = grid.cover(grid.locate(points), POINT, max_km, level.edge_km)
@@ -124,7 +125,7 @@ def _candidates(
         parts, level = level.split(strongest, thin=thin)
         offered = join_lookup(probes, parts, cell).select("*", "_strongest.*")
         opened = _prune_parts(offered, [*by, key], k, preference).withColumn(CELL, F.col(PART))
-        probes = materialize(opened.select(*probes.columns)).frame
+        probes = materialize(opened.select(*probes.columns)).over_all_cores(*by, key)
         found.append(join_lookup(probes, level.sparse_rows(), cell))
 
     promising = grid.chord_km(POINT, SITE) <= F.col("_bound") * preference.limit + SLACK_KM

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 SMALLEST_PARTITION_BYTES = 4 << 20
+HEAVY_ROWS_PER_TASK = 5_000
 
 _WORD = 8
 _VARIABLE_TYPES = (StringType, BinaryType, ArrayType, MapType)
@@ -82,6 +83,13 @@ class Measured:
         """The frame, marked for broadcast only if its size allows."""
         return F.broadcast(self.frame) if self.fits_broadcast else self.frame
 
+    def over_all_cores(self, *key: str) -> DataFrame:
+        """The frame for work that is heavy per row: spread by key if it would leave cores idle."""
+        cores = self.frame.sparkSession.sparkContext.defaultParallelism
+        wanted = min(cores, self.rows // HEAVY_ROWS_PER_TASK)
+        is_spread = self.size >= (wanted - 1) * SMALLEST_PARTITION_BYTES
+        return self.frame if is_spread else self.frame.repartition(wanted, *key)
+
     def derive(self, frame: DataFrame, copies: int = 1) -> "Measured":
         """Carry the bounds over to a frame that holds each row at most ``copies`` times."""
         return Measured(frame, self.rows * copies, self.content_bytes * copies)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
+from hinterland.functions.columns import computed_once
 from hinterland.functions.geo import is_out_of_range
 from hinterland.functions.numbers import parse_decimal, parse_integer
 from hinterland.schemas import GAZETTEER
@@ -53,7 +54,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         .when(any_unparsable(["population", "elevation", "latitude", "longitude"]), "bad_number")
         .when(is_out_of_range(), "out_of_range")
     )
-    return _with_record(lines).withColumn("reason", reason).drop("_fields")
+    return _with_record(lines).withColumn("reason", computed_once(reason)).drop("_fields")
 
 
 def _as_lines(text: DataFrame) -> DataFrame:
@@ -76,6 +77,5 @@ def _typed(name: str) -> Column:
 
 
 def _with_record(lines: DataFrame) -> DataFrame:
-    # Exploding a single element keeps later filters from splitting the line once per field.
-    split = lines.withColumn("_fields", F.explode(F.array(F.split("line", "\t"))))
+    split = lines.withColumn("_fields", computed_once(F.split("line", "\t")))
     return split.withColumns({name: _typed(name) for name in GAZETTEER.names})

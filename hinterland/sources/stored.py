@@ -7,7 +7,7 @@ what the owner may clear away. An output must have one writer at a time.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -38,15 +38,17 @@ def _all_versions(spark: SparkSession, root: str) -> list[Version]:
     return [Version(f"{root}/{m[0]}", int(m[1]), m[2], m[3] and int(m[3])) for m in matches]
 
 
-def live_versions(spark: SparkSession, root: str) -> list[Version]:
-    """The last complete snapshot, and the complete writes after it."""
-    live: list[Version] = []
+def _live_newest_first(spark: SparkSession, root: str) -> Iterator[Version]:
     for version in reversed(_all_versions(spark, root)):
         if exists(spark, f"{version.path}/_SUCCESS"):
-            live.append(version)
+            yield version
             if version.kind == SNAPSHOT:
-                break
-    return live[::-1]
+                return
+
+
+def live_versions(spark: SparkSession, root: str) -> list[Version]:
+    """The last complete snapshot, and the complete writes after it."""
+    return list(_live_newest_first(spark, root))[::-1]
 
 
 def superseded_folders(spark: SparkSession, root: str) -> list[str]:
@@ -86,11 +88,11 @@ class StoredTable:
         self.spark, self.path, self.key, self._schema = spark, path, list(key), schema
 
     def exists(self) -> bool:
-        return bool(live_versions(self.spark, self.path))
+        return any(_live_newest_first(self.spark, self.path))
 
     def last_step(self) -> int | None:
-        steps = (version.step for version in live_versions(self.spark, self.path))
-        return max((step for step in steps if step is not None), default=None)
+        steps = (version.step for version in _live_newest_first(self.spark, self.path))
+        return next((step for step in steps if step is not None), None)
 
     def has_step(self, step: int | None) -> bool:
         return step is not None and (last := self.last_step()) is not None and step <= last

@@ -47,7 +47,7 @@ def test_a_match_needs_the_same_class_and_nearness_and_may_use_alternate_names(s
         record(5, 5, 0.009, name="Other", alternatenames=",Else, Аби"),
     )
     (match,) = duplicates.match_across_scripts(gazetteer).collect()
-    assert (match.geonameid, match.match_id, match.spelling) == (5, 1, "Аби")
+    assert (match.geonameid, match.match_id, match.spelling) == (5, 1, "аби")
     assert match.score == pytest.approx(0.9 * 0.75, abs=0.001)
 
 
