@@ -115,7 +115,7 @@ def _common_points(pairs: DataFrame) -> DataFrame:
     """Total the points per pair of hubs.
 
     Points reached by the same hubs are first merged into one zone, so hub pairs are formed per
-    zone of the map and not per point.
+    zone of the map and not per point. All hubs of a zone overlap, so each pair formed is wanted.
     """
     zones = (
         pairs.groupBy("geonameid", "population")

@@ -8,6 +8,7 @@ and an assignment is final. The work is arranged so that later rounds are cheap:
   join therefore finds every pair that can still matter: the *frontier*.
 * A *ledger* keeps each hub's reach of every round. From those, the frontier alone tells which hub
   took which point and when. A round thus reads the frontier and writes only the ledger.
+* While hubs stand so close that the frontier would be vast, rounds stay best-hub searches.
 * Hubs drop out quickly, and a large frontier is cut down to those that remain.
 """
 
@@ -21,7 +22,9 @@ from pyspark.sql import functions as F
 from hinterland.functions.columns import named
 from hinterland.functions.reach import growth_pct, reach_km
 from hinterland.model import DEFAULT_MODEL, CatchmentModel
+from hinterland.operators import grid
 from hinterland.operators.assignment import best_hubs, hub_gains, hub_sites
+from hinterland.operators.crowding import crowded_cells
 from hinterland.operators.joins import join_lookup
 from hinterland.operators.spatial import pairs_within
 from hinterland.runtime import ROWS_PER_TASK, Measured, materialize, union_all
@@ -133,9 +136,9 @@ def start(places: DataFrame, model: CatchmentModel, by: Sequence[str] = ()) -> C
 
 def advance(state: Catchments) -> Iterator[Catchments]:
     """Yield the state after each further round, until the run is finished."""
-    if state.round_no == 0:
-        winners = _first_winners(state)
-        state = replace(_close_round(state, winners), winners=(winners,))
+    while state.round_no == 0 or (not state.finished and _are_hubs_crowded(state)):
+        winners = _search_winners(state)
+        state = replace(_close_round(state, winners), winners=(*state.winners, winners))
         yield state
     if state.finished:
         return
@@ -170,38 +173,51 @@ def run_reach(model: CatchmentModel, weight: Column | str) -> Column:
     return reach_km(weight, "min_km", "max_km", model.saturation)
 
 
-def _positions(state: Catchments) -> DataFrame:
-    return state.points.select(*state.by, "geonameid", "population", "latitude", "longitude")
+def _unassigned(state: Catchments) -> DataFrame:
+    point = [*state.by, "geonameid"]
+    points = state.points.select(*point, "population", "latitude", "longitude")
+    return points.join(state.assignments, point, "left_anti") if state.winners else points
+
+
+def _contenders(state: Catchments) -> Measured:
+    """The hubs that may win in the coming round, with their position and reach."""
+    if state.round_no == 0:
+        return state.seeds
+    hub = [*state.by, "geonameid"]
+    growing = state.ledger.join_side.where(_IS_GROWING)
+    reaches = growing.selectExpr(*state.by, "metro_id AS geonameid", "radius_km", "max_km")
+    located = state.seeds.frame.select(*hub, "latitude", "longitude").join(reaches, hub)
+    return Measured(located, state.growing_hubs, state.seeds.content_bytes)
 
 
-def _growing(state: Catchments, name: str) -> Measured:
-    """The ids of the growing hubs, under the given column name."""
-    ids = state.ledger.frame.where(_IS_GROWING).select(*state.by, F.col("metro_id").alias(name))
-    return Measured(ids, state.growing_hubs, state.seeds.content_bytes)
+def _are_hubs_crowded(state: Catchments) -> bool:
+    """Whether a frontier would pair some points with too many hubs."""
+    cell = grid.cell_of(grid.position(), 2.0 * state.model.max_km)
+    hubs = _contenders(state)
+    homed = hubs.derive(hubs.frame.withColumn(grid.CELL, cell))
+    return crowded_cells(homed, [*state.by, grid.CELL]) is not None
 
 
-def _first_winners(state: Catchments) -> DataFrame:
-    winners = best_hubs(_positions(state), state.seeds, state.model, by=state.by)
-    stamped = winners.selectExpr(*state.by, *_PAIR, "impact", "1 AS iteration_captured")
-    return materialize(stamped).frame
+def _search_winners(state: Catchments) -> DataFrame:
+    winners = best_hubs(_unassigned(state), _contenders(state), state.model, by=state.by)
+    round_no = F.lit(state.round_no + 1).alias("iteration_captured")
+    return materialize(winners.select(*state.by, *_PAIR, "impact", round_no)).frame
 
 
 def _frontier(state: Catchments) -> Measured:
     """Pair the unassigned points with the growing hubs that could ever reach them."""
-    by, place = state.by, [*state.by, "geonameid"]
-    unassigned = _positions(state).join(state.assignments, place, "left_anti")
-    hubs = state.seeds.frame.join(_growing(state, "geonameid").join_side, place, "left_semi")
-    sites = hub_sites(state.seeds.derive(hubs), "max_km", by)
-    pairs = pairs_within(unassigned, sites, state.model.max_km, by)
-    return materialize(pairs.withColumnRenamed("site_id", "metro_id").select(*by, *_PAIR))
+    sites = hub_sites(_contenders(state), "max_km", state.by)
+    pairs = pairs_within(_unassigned(state), sites, state.model.max_km, state.by)
+    return materialize(pairs.withColumnRenamed("site_id", "metro_id").select(*state.by, *_PAIR))
 
 
 def _shrink(frontier: DataFrame, claimed: Measured, state: Catchments) -> Measured:
     """Drop the pairs whose point is taken or whose hub has stopped growing."""
-    point, hub = [*state.by, "geonameid"], [*state.by, "metro_id"]
-    live = join_lookup(frontier, _growing(state, "metro_id"), hub, "left_semi")
-    taken = claimed.derive(claimed.frame.select(*point))
-    return materialize(live.join(taken.join_side, point, "left_anti"))
+    by, hubs = state.by, _contenders(state)
+    growing = hubs.derive(hubs.frame.select(*by, F.col("geonameid").alias("metro_id")))
+    live = join_lookup(frontier, growing, [*by, "metro_id"], "left_semi")
+    taken = claimed.derive(claimed.frame.select(*by, "geonameid"))
+    return materialize(live.join(taken.join_side, [*by, "geonameid"], "left_anti"))
 
 
 def _claims(frontier: DataFrame, state: Catchments) -> DataFrame:

@@ -1,5 +1,6 @@
 """An equi-join that stays balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,13 +11,18 @@ from hinterland.runtime import ROWS_PER_TASK, Measured, materialize, measured
 # A key outside the heaviest 10,000 holds under 0.01% of the rows, and joins well without salt.
 MOST_SALTED_KEYS = 10_000
 MOST_SALTS = 10_000
-SAMPLED_ROWS_PER_TASK = 200
+SAMPLED_ROWS_PER_TASK = 50
+RESIDENTS_OF_BUSY_CELL = 50
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame | Measured, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame | Measured,
+    on: Sequence[str],
+    how: str = "inner",
+    fan_out: int = 1,
 ) -> DataFrame:
-    """Join skewed ``rows`` to a ``lookup`` that has few rows per key.
+    """Join skewed ``rows`` to a ``lookup`` that has about ``fan_out`` rows for a busy key.
 
     The lookup is measured first and broadcast if it is small. Otherwise each hot key of ``rows``
     is salted in proportion to its size, and only the lookup rows of those keys are copied.
@@ -28,12 +34,15 @@ def join_lookup(
     if lookup.fits_broadcast:
         return rows.join(F.broadcast(lookup.frame), list(on), how)
 
-    hot = materialize(_hot_keys(rows, on))
+    # A hash depends on the type, which the two sides need not share.
+    key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+    capacity = math.ceil(ROWS_PER_TASK.get(rows.sparkSession) / fan_out)
+    hot = materialize(_hot_keys(rows.select(key_hash.alias("_key_hash")), capacity))
     if not hot.rows:
         return rows.join(lookup.frame, list(on), how)
 
     def with_salt_count(side: DataFrame) -> DataFrame:
-        return side.join(F.broadcast(hot.frame), F.xxhash64(*on) == F.col("_key_hash"), "left")
+        return side.join(F.broadcast(hot.frame), key_hash == F.col("_key_hash"), "left")
 
     # The salt depends on the row's content alone, so a retried task sends it the same way.
     salts = F.coalesce("_salts", F.lit(1))
@@ -44,14 +53,19 @@ def join_lookup(
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+def join_cells(
+    visitors: DataFrame, residents: DataFrame | Measured, on: Sequence[str]
+) -> DataFrame:
+    """Pair each visitor with all residents of its grid cell, which makes a cell hot sooner."""
+    return join_lookup(visitors, residents, on, fan_out=RESIDENTS_OF_BUSY_CELL)
+
+
+def _hot_keys(hashes: DataFrame, capacity: int) -> DataFrame:
     """Estimate from a sample which keys overfill a task, and how many tasks each one needs."""
-    capacity = ROWS_PER_TASK.get(rows.sparkSession)
     fraction = min(1.0, SAMPLED_ROWS_PER_TASK / capacity)
     tasks = F.ceil(F.count("*") / (capacity * fraction))
     return (
-        rows.select(F.xxhash64(*on).alias("_key_hash"))
-        .sample(fraction, seed=0)
+        hashes.sample(fraction, seed=0)
         .groupBy("_key_hash")
         .agg(F.least(tasks, F.lit(MOST_SALTS)).alias("_salts"))
         .where(F.col("_salts") > 1)

@@ -10,7 +10,7 @@ from hinterland.operators import grid
 from hinterland.operators.crowding import crowded_cells
 from hinterland.operators.graph import connected_components
 from hinterland.operators.grid import CELL, POINT, SLACK_KM
-from hinterland.operators.joins import join_lookup
+from hinterland.operators.joins import join_cells, join_lookup
 from hinterland.operators.nearest import Preference, best_sites
 from hinterland.operators.spatial import as_sites
 from hinterland.runtime import Measured, materialize
@@ -26,9 +26,10 @@ def close_pairs(rows: Measured, max_km: float, alike: str | None = None) -> Data
     deleting at most one character from each, so density alone produces no candidates.
     """
     edge_km = (4 if alike else 2) * max_km
-    located = grid.locate(rows.frame).select(F.struct(*rows.frame.columns).alias("row"), *POINT)
-    hosts = located.select("row", grid.cell_of(POINT, edge_km).alias(CELL))
-    visitors = grid.cover(located, POINT, max_km, edge_km).select("row", CELL)
+    row = F.struct(*rows.frame.columns).alias("row")
+    hosts = grid.locate(rows.frame).select(row, grid.cell_of(POINT, edge_km).alias(CELL))
+    travellers = grid.locate(rows.over_all_cores("geonameid"))
+    visitors = grid.cover(travellers, POINT, max_km, edge_km).select(row, CELL)
 
     lookup, on, counts_here = rows.derive(hosts), [CELL], F.lit(True)
     if alike and (crowded := crowded_cells(lookup, [CELL])):
@@ -40,7 +41,7 @@ def close_pairs(rows: Measured, max_km: float, alike: str | None = None) -> Data
     one, other = F.col("one"), F.col("other")
     others = lookup.derive(lookup.frame.select(F.col("row").alias("other"), *on))
     pairs = (
-        join_lookup(visitors.withColumnRenamed("row", "one"), others, on)
+        join_cells(visitors.withColumnRenamed("row", "one"), others, on)
         .where((one.geonameid < other.geonameid) & counts_here)
         .select("one", "other")
     )

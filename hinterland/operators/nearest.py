@@ -16,7 +16,7 @@ from hinterland.functions.geo import ANTIPODE_KM, arc_km, is_located
 from hinterland.operators import grid
 from hinterland.operators.crowding import PART, Level
 from hinterland.operators.grid import CELL, POINT, SITE, SLACK_KM
-from hinterland.operators.joins import join_lookup
+from hinterland.operators.joins import join_cells
 from hinterland.operators.spatial import candidate_pairs, distance_to_site, spread_sites
 from hinterland.runtime import Measured, materialize, measured, union_all
 
@@ -120,13 +120,13 @@ def _candidates(
     thin = partial(_thin_shared_positions, by=by, k=k, preference=preference)
     probes = grid.cover(grid.locate(points), POINT, max_km, level.edge_km)
     probes = probes.withColumn("_bound", F.lit(1.0))
-    found = [join_lookup(probes, level.sparse_rows(), cell)]
+    found = [join_cells(probes, level.sparse_rows(), cell)]
     while level.crowded_cells is not None:
         parts, level = level.split(strongest, thin=thin)
-        offered = join_lookup(probes, parts, cell).select("*", "_strongest.*")
+        offered = join_cells(probes, parts, cell).select("*", "_strongest.*")
         opened = _prune_parts(offered, [*by, key], k, preference).withColumn(CELL, F.col(PART))
         probes = materialize(opened.select(*probes.columns)).over_all_cores(*by, key)
-        found.append(join_lookup(probes, level.sparse_rows(), cell))
+        found.append(join_cells(probes, level.sparse_rows(), cell))
 
     promising = grid.chord_km(POINT, SITE) <= F.col("_bound") * preference.limit + SLACK_KM
     return union_all(found).where(promising).drop("_bound")

@@ -16,7 +16,7 @@ from hinterland.operators.assignment import point_positions, seed_hubs
 from hinterland.operators.competition import uncovered_points
 from hinterland.operators.crowding import PART, Level
 from hinterland.operators.grid import BOX_HIGH, BOX_LOW, CELL, POINT, SITE, SLACK_KM
-from hinterland.operators.joins import join_lookup
+from hinterland.operators.joins import join_cells
 from hinterland.operators.spatial import as_sites, distance_to_site
 from hinterland.runtime import Measured, materialize, small_frame, union_all
 
@@ -48,7 +48,7 @@ def approx_population_in_reach(
     )
     probes = grid.cover(seekers.withColumn("cell_km", cell_km), POINT, "chord_km", F.col("cell_km"))
     return (
-        join_lookup(probes.drop("cell_km"), grains, ["level", CELL])
+        join_cells(probes.drop("cell_km"), grains, ["level", CELL])
         .where(grid.chord_km(POINT, SITE) <= F.col("chord_km"))
         .groupBy("geonameid", "radius_km")
         .agg(F.sum("population").alias("pop_in_reach"))
@@ -124,13 +124,13 @@ def totals_within(sites: DataFrame, demand: Measured, max_km: float) -> DataFram
 
     level = Level.of(demand, POINT, max_km / 2)
     probes = grid.cover(sites, SITE, radius, level.edge_km)
-    counted = [join_lookup(probes, level.sparse_rows(), [CELL]).where(is_reached)]
+    counted = [join_cells(probes, level.sparse_rows(), [CELL]).where(is_reached)]
     while level.crowded_cells is not None:
         parts, level = level.split(*sums)
-        touched = materialize(join_lookup(probes, parts, [CELL]).where(is_touched)).frame
+        touched = materialize(join_cells(probes, parts, [CELL]).where(is_touched)).frame
         probes = touched.where(~is_inside).select(*sites.columns, F.col(PART).alias(CELL))
         counted.append(touched.where(is_inside))
-        counted.append(join_lookup(probes, level.sparse_rows(), [CELL]).where(is_reached))
+        counted.append(join_cells(probes, level.sparse_rows(), [CELL]).where(is_reached))
     rows = union_all(frame.select(*sites.columns, *amounts) for frame in counted)
     return rows.groupBy(*sites.columns).agg(*sums)
 

@@ -13,7 +13,7 @@ from hinterland.functions.columns import ColumnOrName, as_column, named
 from hinterland.functions.geo import haversine_km
 from hinterland.operators import grid
 from hinterland.operators.grid import CELL, POINT, SITE, SLACK_KM
-from hinterland.operators.joins import join_lookup
+from hinterland.operators.joins import join_cells
 from hinterland.runtime import Measured, materialize, measured
 
 # A ball whose radius is at most a cell's edge touches at most three cells along each axis.
@@ -68,6 +68,6 @@ def candidate_pairs(
     A point stays in its own cell, so every pair is found once and the points are not multiplied.
     """
     homed = grid.locate(points).withColumn(CELL, grid.cell_of(POINT, max_km))
-    return join_lookup(homed, spread, [*by, CELL]).where(
+    return join_cells(homed, spread, [*by, CELL]).where(
         grid.chord_km(POINT, SITE) <= F.col("radius_km") + SLACK_KM
     )

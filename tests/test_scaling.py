@@ -37,7 +37,7 @@ def plan_of(capsys):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_the_plain_join(spark, large_scale, skewed, how):
-    lookup = spark.range(100).selectExpr("id % 50 AS key", "id AS value")
+    lookup = spark.range(100).selectExpr("int(id % 50) AS key", "id AS value")
     assert_same_rows(join_lookup(skewed, lookup, ["key"], how), skewed.join(lookup, "key", how))
 
 
