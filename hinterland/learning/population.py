@@ -83,7 +83,9 @@ def _with_baseline(gazetteer: DataFrame) -> DataFrame:
     truth = F.when(F.col("population") > 0, F.log("population"))
     settlements = distinct_records(
         gazetteer.where(is_settlement()),
-        *("feature_code", "latitude", "longitude"),
+        "feature_code",
+        "latitude",
+        "longitude",
         *named(truth=truth, **name_features()),
     )
     label, code = F.when(~is_held_out(), F.col("truth")), F.col("feature_code")

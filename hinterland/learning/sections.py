@@ -55,7 +55,9 @@ def learn_city_sections(gazetteer: DataFrame) -> SectionScores:
     features = _features(_common_suffixes(records))
     examples = materialize(
         _with_city(records).select(
-            *("geonameid", "held_out", "is_section"),
+            "geonameid",
+            "held_out",
+            "is_section",
             *named(label=indicator(F.col("is_section")), **features),
         ),
         training_share=F.avg(F.when(~held_out, F.col("label"))),

@@ -22,6 +22,8 @@ ASSIGNMENT_COLUMNS = {
     "iteration_captured": "int",
 }
 
+_WEIGHTED_POSITION = ("geonameid", "population", "latitude", "longitude")
+
 
 def seed_hubs(places: DataFrame, model: CatchmentModel = DEFAULT_MODEL) -> DataFrame:
     """The places at or above the threshold, with their first reach and no gains yet."""
@@ -45,7 +47,13 @@ def seed_points(places: DataFrame, model: CatchmentModel = DEFAULT_MODEL) -> Dat
 
 def point_positions(places: DataFrame, model: CatchmentModel = DEFAULT_MODEL) -> DataFrame:
     """The points, narrowed to what a spatial join needs."""
-    return places.where(~model.is_hub()).select("geonameid", "population", "latitude", "longitude")
+    return places.where(~model.is_hub()).select(*_WEIGHTED_POSITION)
+
+
+def hub_positions(places: DataFrame, model: CatchmentModel = DEFAULT_MODEL) -> DataFrame:
+    """The hubs with their first reach, narrowed to what a spatial join needs."""
+    reach = model.reach().alias("radius_km")
+    return places.where(model.is_hub()).select(*_WEIGHTED_POSITION, reach)
 
 
 def split_by_assignment(points: DataFrame) -> tuple[DataFrame, DataFrame]:

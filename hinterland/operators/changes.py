@@ -13,7 +13,7 @@ from pyspark.sql.types import DoubleType, FloatType
 from hinterland.functions.columns import named, precedence
 from hinterland.functions.numbers import nan_to_null
 from hinterland.model import DEFAULT_MODEL, CatchmentModel
-from hinterland.operators.assignment import best_hubs, point_positions, seed_hubs
+from hinterland.operators.assignment import best_hubs, hub_positions, point_positions
 from hinterland.operators.cities import ListedCities
 from hinterland.operators.cleaning import (
     CLEANING_COLUMNS,
@@ -132,7 +132,9 @@ def threshold_crossings(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     )
     was_hub = F.coalesce("previous.is_hub", F.lit(False))
     return compared.where(F.isnotnull("change_id") & (F.col("is_hub") != was_hub)).select(
-        *("change_id", "geonameid", "file_date"),
+        "change_id",
+        "geonameid",
+        "file_date",
         F.when(F.col("is_hub"), "promoted").otherwise("demoted").alias("direction"),
         *named(old_population="previous.population", new_population="population"),
     )
@@ -180,7 +182,7 @@ def reassignments(
     """The places whose one-pass catchment changes once the corrections are applied."""
 
     def catchments(state: DataFrame, name: str) -> DataFrame:
-        hubs = materialize(seed_hubs(state, model))
+        hubs = materialize(hub_positions(state, model))
         winners = best_hubs(point_positions(state, model), hubs, model)
         own = hubs.frame.select("geonameid", F.col("geonameid").alias(name))
         return own.unionByName(winners.select("geonameid", F.col("metro_id").alias(name)))

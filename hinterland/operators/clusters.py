@@ -7,7 +7,7 @@ from hinterland.functions.columns import named, of_largest
 from hinterland.functions.geo import is_located
 from hinterland.model import DEFAULT_MODEL, CatchmentModel
 from hinterland.operators import grid
-from hinterland.operators.assignment import point_positions, seed_hubs
+from hinterland.operators.assignment import hub_positions, point_positions
 from hinterland.operators.cleaning import MEASURES
 from hinterland.operators.competition import uncovered_points
 from hinterland.operators.graph import summarize_forest
@@ -20,7 +20,7 @@ from hinterland.runtime import materialize
 
 def hub_conurbations(places: DataFrame, model: CatchmentModel = DEFAULT_MODEL) -> DataFrame:
     """Group hubs whose reaches overlap, directly or through other hubs, into urban regions."""
-    discs = seed_hubs(places, model).select("geonameid", *MEASURES, *named(disc_km="radius_km"))
+    discs = hub_positions(places, model).withColumnRenamed("radius_km", "disc_km")
     members = link_discs(discs).withColumn("component", F.coalesce("component", "geonameid"))
     regions = members.groupBy("component").agg(
         of_largest("geonameid").alias("region_id"),
@@ -40,7 +40,7 @@ def uncovered_clusters(
     """Find dense clusters among the located points that no hub reaches."""
     points = point_positions(places, model).drop("population")
     return density_clusters(
-        uncovered_points(points, seed_hubs(places, model), model), step_km, least_points
+        uncovered_points(points, hub_positions(places, model), model), step_km, least_points
     )
 
 
@@ -97,10 +97,8 @@ def place_hierarchy(places: DataFrame, model: CatchmentModel = DEFAULT_MODEL) ->
     nodes = parented.unionByName(unlocated, allowMissingColumns=True).select(
         *named(node="geonameid", parent="parent", weight="population")
     )
-    return summarize_forest(nodes).select(
-        *named(geonameid="node", parent_id="parent", root_id="root"),
-        *named(depth="depth", subtree_pop="subtree_weight"),
-    )
+    ids = named(geonameid="node", parent_id="parent", root_id="root")
+    return summarize_forest(nodes).select(*ids, "depth", *named(subtree_pop="subtree_weight"))
 
 
 def _parents_of_tiers(places: DataFrame, model: CatchmentModel) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hinterland.functions.columns import named, precedence
 from hinterland.functions.geo import haversine_km
 from hinterland.model import DEFAULT_MODEL, CatchmentModel
-from hinterland.operators.assignment import best_hubs, point_positions, radius_join, seed_hubs
+from hinterland.operators.assignment import best_hubs, hub_positions, point_positions, radius_join
 from hinterland.operators.nearest import nearest_at_any_distance
 from hinterland.operators.spatial import as_sites, pairs_within
 from hinterland.runtime import Measured, materialize
@@ -20,7 +20,7 @@ def distance_matrix(
     The chosen hubs travel as one short array, so the points are read once and never shuffled.
     """
     hub = ["radius_km", *named(metro_id="geonameid", hub_lat="latitude", hub_lon="longitude")]
-    chosen = seed_hubs(places, model).orderBy(precedence().desc()).limit(largest)
+    chosen = hub_positions(places, model).orderBy(precedence().desc()).limit(largest)
     return (
         point_positions(places, model)
         .withColumn("hubs", chosen.agg(F.collect_list(F.struct(*hub))).scalar())
@@ -39,19 +39,21 @@ def uncovered_points(
 
 def nearest_hubs(places: DataFrame, model: CatchmentModel = DEFAULT_MODEL, k: int = 3) -> DataFrame:
     """For each located point that no hub reaches, its ``k`` nearest hubs at any distance."""
-    hubs = materialize(seed_hubs(places, model))
+    hubs = materialize(hub_positions(places, model))
     uncovered = uncovered_points(point_positions(places, model).drop("population"), hubs, model)
     sites = hubs.derive(as_sites(hubs.frame, "radius_km", reach_km="radius_km"))
     return nearest_at_any_distance(uncovered, sites, k, first_km=2 * model.max_km).select(
         "geonameid",
-        *named(rank_no="site_rank", metro_id="site_id"),
-        *named(distance_km="distance_km", radius_km="reach_km"),
+        F.col("site_rank").alias("rank_no"),
+        F.col("site_id").alias("metro_id"),
+        "distance_km",
+        F.col("reach_km").alias("radius_km"),
     )
 
 
 def contested_points(places: DataFrame, model: CatchmentModel = DEFAULT_MODEL) -> DataFrame:
     """The points that several hubs reach, each with its winner and its runner-up."""
-    pairs = radius_join(point_positions(places, model), seed_hubs(places, model), model)
+    pairs = radius_join(point_positions(places, model), hub_positions(places, model), model)
     ranking = Window.partitionBy("geonameid").orderBy(F.desc("impact"), "metro_id")
     all_hubs = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = pairs.select(
@@ -69,7 +71,7 @@ def contested_points(places: DataFrame, model: CatchmentModel = DEFAULT_MODEL) -
 
 def shared_population(places: DataFrame, model: CatchmentModel = DEFAULT_MODEL) -> DataFrame:
     """Each hub's population if every point were split by score among the hubs that reach it."""
-    hubs = materialize(seed_hubs(places, model))
+    hubs = materialize(hub_positions(places, model))
     share = F.col("impact") / F.sum("impact").over(Window.partitionBy("geonameid"))
     totals = (
         radius_join(point_positions(places, model), hubs, model)
@@ -87,7 +89,7 @@ def shared_population(places: DataFrame, model: CatchmentModel = DEFAULT_MODEL)
 
 def hub_closure_impact(places: DataFrame, model: CatchmentModel = DEFAULT_MODEL) -> DataFrame:
     """Where each hub's points would go if it alone closed: to their runner-up, or nowhere."""
-    top_two = best_hubs(point_positions(places, model), seed_hubs(places, model), model, k=2)
+    top_two = best_hubs(point_positions(places, model), hub_positions(places, model), model, k=2)
     runner_up = F.lead("metro_id").over(Window.partitionBy("geonameid").orderBy("hub_rank"))
     return (
         top_two.withColumn("fallback_id", runner_up)
@@ -99,7 +101,7 @@ def hub_closure_impact(places: DataFrame, model: CatchmentModel = DEFAULT_MODEL)
 
 def hub_reach_overlaps(places: DataFrame, model: CatchmentModel = DEFAULT_MODEL) -> DataFrame:
     """The pairs of hubs whose reaches overlap, with the points that both of them reach."""
-    hubs = materialize(seed_hubs(places, model))
+    hubs = materialize(hub_positions(places, model))
     own = hubs.frame.select("latitude", "longitude", *named(metro_id="geonameid", km="radius_km"))
     others = as_sites(hubs.frame, F.col("radius_km") + model.max_km, other_km="radius_km")
     overlaps = (

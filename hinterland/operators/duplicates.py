@@ -33,9 +33,8 @@ def _named_places(gazetteer: DataFrame) -> DataFrame:
 def near_duplicate_places(gazetteer: DataFrame, max_km: float = 1.0) -> DataFrame:
     """Pairs of populated places within ``max_km`` whose ASCII names are at most one edit apart."""
     places = materialize(_named_places(gazetteer).drop("population"))
-    return close_pairs(places, max_km, alike="key").select(
-        *named(geonameid="one.geonameid", other_id="other.geonameid"),
-        *named(distance_km="distance_km", name_edits="edits"),
+    return close_pairs(places, max_km, alike="key").selectExpr(
+        "one.geonameid", "other.geonameid AS other_id", "distance_km", "edits AS name_edits"
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hinterland.functions.columns import named
 from hinterland.model import DEFAULT_MODEL, CatchmentModel
-from hinterland.operators.assignment import best_hubs, seed_hubs
+from hinterland.operators.assignment import best_hubs, hub_positions
 from hinterland.operators.cleaning import (
     MEASURES,
     distinct_records,
@@ -19,7 +19,7 @@ from hinterland.runtime import materialize
 
 def gazetteer_hubs(gazetteer: DataFrame, model: CatchmentModel = DEFAULT_MODEL) -> DataFrame:
     """The inhabited records of an uncleaned gazetteer that are large enough to be hubs."""
-    return seed_hubs(distinct_records(filter_inhabited(gazetteer), *MEASURES), model)
+    return hub_positions(distinct_records(filter_inhabited(gazetteer), *MEASURES), model)
 
 
 def features_per_catchment(

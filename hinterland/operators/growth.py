@@ -127,8 +127,13 @@ def start(places: DataFrame, model: CatchmentModel, by: Sequence[str] = ()) -> C
     seeds = materialize(hubs.withColumn("radius_km", run_reach(model, "population")))
     ledger = seeds.frame.selectExpr(
         *by,
-        *("geonameid AS metro_id", *RUN_PARAMETERS, "radius_km", "population AS current_pop"),
-        *("0L AS added_towns", "0 AS last_win", f"cast(array() AS {_HISTORY}) AS history"),
+        "geonameid AS metro_id",
+        *RUN_PARAMETERS,
+        "radius_km",
+        "population AS current_pop",
+        "0L AS added_towns",
+        "0 AS last_win",
+        f"cast(array() AS {_HISTORY}) AS history",
     )
     points = places.where(~is_hub).drop("threshold", *RUN_PARAMETERS)
     return Catchments(model, tuple(by), points, seeds, seeds.derive(ledger))
@@ -200,8 +205,8 @@ def _are_hubs_crowded(state: Catchments) -> bool:
 
 def _search_winners(state: Catchments) -> DataFrame:
     winners = best_hubs(_unassigned(state), _contenders(state), state.model, by=state.by)
-    round_no = F.lit(state.round_no + 1).alias("iteration_captured")
-    return materialize(winners.select(*state.by, *_PAIR, "impact", round_no)).frame
+    stamped = winners.withColumn("iteration_captured", F.lit(state.round_no + 1))
+    return materialize(stamped.select(*state.by, *_ASSIGNMENT), columnar=True).frame
 
 
 def _frontier(state: Catchments) -> Measured:

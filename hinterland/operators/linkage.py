@@ -82,17 +82,7 @@ def link_discs(discs: DataFrame, alike: str | None = None) -> DataFrame:
     )
 
     nodes = materialize(_clique_nodes(members, clique), spread=F.max("spread_km"))
-    search_km = 2 * (most_km + (nodes.metrics["spread"] or 0.0)) + SLACK_KM
-    is_certain = F.expr("distance_km <= one.disc_km + other.disc_km")
-    spreads = F.expr("one.spread_km + other.spread_km")
-    is_possible = F.expr("distance_km - one.disc_km - other.disc_km") <= spreads + SLACK_KM
-    stand_ins = nodes.derive(nodes.frame.drop(*_CUBE, "size"))
-    pairs = close_pairs(stand_ins, search_km, alike).where(is_possible)
-    links = materialize(
-        pairs.select(*named(a="one.geonameid", b="other.geonameid", certain=is_certain)),
-        doubtful=F.count_if(~F.col("certain")),
-    )
-
+    links = _possible_links(nodes, most_km, alike)
     node_ids = nodes.derive(nodes.frame.select(*clique, F.col("geonameid").alias("node"), "size"))
     edges = links.frame.where("certain").select("a", "b")
     if links.metrics["doubtful"]:
@@ -121,6 +111,20 @@ def _clique_nodes(members: DataFrame, clique: list[str]) -> DataFrame:
     )
 
 
+def _possible_links(nodes: Measured, most_km: float, alike: str | None) -> Measured:
+    """The node pairs ``(a, b)`` that may overlap; it is ``certain`` if their stand-ins do."""
+    search_km = 2 * (most_km + (nodes.metrics["spread"] or 0.0)) + SLACK_KM
+    is_certain = F.expr("distance_km <= one.disc_km + other.disc_km")
+    spreads = F.expr("one.spread_km + other.spread_km")
+    is_possible = F.expr("distance_km - one.disc_km - other.disc_km") <= spreads + SLACK_KM
+    stand_ins = nodes.derive(nodes.frame.drop(*_CUBE, "size"))
+    pairs = close_pairs(stand_ins, search_km, alike).where(is_possible)
+    return materialize(
+        pairs.select(*named(a="one.geonameid", b="other.geonameid", certain=is_certain)),
+        doubtful=F.count_if(~F.col("certain")),
+    )
+
+
 def _confirm_links(
     doubtful: Measured, members: DataFrame, node_ids: Measured, clique: list[str], most_km: float
 ) -> DataFrame:

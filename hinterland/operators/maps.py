@@ -9,6 +9,7 @@ from hinterland.functions.columns import named, of_largest, total
 from hinterland.functions.geo import is_located
 from hinterland.model import DEFAULT_MODEL, CatchmentModel
 from hinterland.operators.assignment import best_hubs, point_positions, seed_hubs
+from hinterland.operators.cleaning import MEASURES
 from hinterland.operators.joins import join_lookup
 from hinterland.operators.ordering import with_running_total
 from hinterland.runtime import materialize
@@ -98,7 +99,7 @@ def category_index(
     places: DataFrame, model: CatchmentModel = DEFAULT_MODEL, slots: int = PALETTE_SIZE
 ) -> DataFrame:
     """Give every hub and point the name of its one-pass catchment and that name's palette slot."""
-    hubs = materialize(seed_hubs(places, model))
+    hubs = materialize(seed_hubs(places.select("geonameid", "name", *MEASURES), model))
     slotted = join_lookup(hubs.frame, hubs.derive(name_slots(hubs.frame, slots)), ["name"])
     palette = slotted.select(*named(metro_id="geonameid", catchment_name="name"), "slot")
 

@@ -164,7 +164,10 @@ def catchment_regret(run: Catchments) -> DataFrame:
     own = attach_hub(run.assignments, hubs, by, radius_km="radius_km")
     assigned = _with_assignments(run, own, "inner").select(
         *by,
-        *("geonameid", "latitude", "longitude", "iteration_captured"),
+        "geonameid",
+        "latitude",
+        "longitude",
+        "iteration_captured",
         *named(own_id="metro_id", final_impact=model.score()),
     )
     return (
@@ -172,9 +175,12 @@ def catchment_regret(run: Catchments) -> DataFrame:
         .where(F.col("metro_id") != F.col("own_id"))
         .select(
             *by,
-            *("geonameid", "iteration_captured"),
-            *named(metro_id="own_id", preferred_id="metro_id"),
-            *named(final_impact="final_impact", preferred_impact="impact"),
+            "geonameid",
+            "iteration_captured",
+            F.col("own_id").alias("metro_id"),
+            F.col("metro_id").alias("preferred_id"),
+            "final_impact",
+            F.col("impact").alias("preferred_impact"),
         )
     )
 

@@ -57,7 +57,10 @@ def scenario_hubs(pages: Sequence[ScenarioPage]) -> DataFrame:
     return union_all(page.run.hubs for page in pages).select(
         "scenario_id",
         F.col("geonameid").alias("metro_id"),
-        *("added_towns", "added_pop", "current_pop", "radius_km"),
+        "added_towns",
+        "added_pop",
+        "current_pop",
+        "radius_km",
     )
 
 

@@ -12,7 +12,7 @@ from hinterland.functions.columns import named
 from hinterland.functions.geo import EARTH_RADIUS_KM, arc_km, haversine_km, is_located
 from hinterland.model import DEFAULT_MODEL, CatchmentModel
 from hinterland.operators import grid
-from hinterland.operators.assignment import point_positions, seed_hubs
+from hinterland.operators.assignment import hub_positions, point_positions
 from hinterland.operators.competition import uncovered_points
 from hinterland.operators.crowding import PART, Level
 from hinterland.operators.grid import BOX_HIGH, BOX_LOW, CELL, POINT, SITE, SLACK_KM
@@ -83,7 +83,7 @@ def greedy_new_hubs(
     candidates that are clear of each other, and then recounts just their neighbours.
     """
     points = point_positions(places, model)
-    uncovered = uncovered_points(points, seed_hubs(places, model), model).where(is_located())
+    uncovered = uncovered_points(points, hub_positions(places, model), model).where(is_located())
     per_position = uncovered.groupBy("latitude", "longitude").agg(
         *named(towns=F.count("*"), population=F.sum("population"))
     )

@@ -91,18 +91,18 @@ def apply_gains(spark: SparkSession, folder: str) -> DataFrame:
 
 def hub_gains(spark: SparkSession, folder: str) -> DataFrame:
     """What each hub wins in one pass, and how far that widens its reach."""
-    hubs = assignment.hubs_after_one_pass(inputs.places(spark, folder))
+    hubs = assignment.hubs_after_one_pass(inputs.weighted_places(spark, folder, "name"))
     return hubs.select(*reports.SUMMARY_COLUMNS, "next_radius_km")
 
 
 def growth_pct(spark: SparkSession, folder: str) -> DataFrame:
     """Each hub's gain in one pass as a percentage of its own population."""
-    return apply_gains(spark, folder).select("geonameid", "population", "added_pop", "growth_pct")
+    return hub_gains(spark, folder).select("geonameid", "population", "added_pop", "growth_pct")
 
 
 def format_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Each hub's measures after one pass, as report text."""
-    return reports.format_metrics(apply_gains(spark, folder))
+    return reports.format_metrics(hub_gains(spark, folder))
 
 
 def distinct_hub_names(spark: SparkSession, folder: str) -> DataFrame:

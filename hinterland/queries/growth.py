@@ -14,8 +14,8 @@ from hinterland.sources.tables import read_table
 _CAPTURE = ("iteration_captured", "distance_km", "impact")
 
 
-def _run(spark: SparkSession, folder: str) -> growth.Catchments:
-    return growth.grow_catchments(inputs.places(spark, folder))
+def _run(spark: SparkSession, folder: str, *extra_columns: str) -> growth.Catchments:
+    return growth.grow_catchments(inputs.weighted_places(spark, folder, *extra_columns))
 
 
 def _scenario_runs(spark: SparkSession, folder: str) -> list[scenarios.ScenarioPage]:
@@ -25,7 +25,7 @@ def _scenario_runs(spark: SparkSession, folder: str) -> list[scenarios.ScenarioP
 
 def grow_catchments(spark: SparkSession, folder: str) -> DataFrame:
     """Every point's final assignment."""
-    points = reports.final_points(_run(spark, folder))
+    points = reports.final_points(_run(spark, folder, "name"))
     return points.select("geonameid", "name", "population", "metro_id", "metro_name", *_CAPTURE)
 
 
@@ -39,7 +39,7 @@ def grow_catchments_by_country(spark: SparkSession, folder: str) -> DataFrame:
 
 def grow_catchments_resume(spark: SparkSession, folder: str) -> DataFrame:
     """The assignments of a run that is stopped after its first round and then continued."""
-    places, saved = inputs.places(spark, folder), scratch_path(spark, "growth")
+    places, saved = inputs.weighted_places(spark, folder), scratch_path(spark, "growth")
     grow_resumably(places, saved, stop_after=1)
     return grow_resumably(places, saved).assignments.select("geonameid", "metro_id", *_CAPTURE)
 
@@ -63,7 +63,7 @@ def gazetteer_to_catchments(spark: SparkSession, folder: str) -> DataFrame:
 
 def catchment_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each hub's final population, gains, growth and reach."""
-    return reports.catchment_summary(_run(spark, folder))
+    return reports.catchment_summary(_run(spark, folder, "name"))
 
 
 def catchment_rounds(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,17 +73,17 @@ def catchment_rounds(spark: SparkSession, folder: str) -> DataFrame:
 
 def hub_leaders(spark: SparkSession, folder: str) -> DataFrame:
     """The top hub by population, population gained, relative growth and places won."""
-    return reports.hub_leaders(_run(spark, folder).hubs)
+    return reports.hub_leaders(_run(spark, folder, "name").hubs)
 
 
 def place_roles(spark: SparkSession, folder: str) -> DataFrame:
     """Every place labelled as hub, assigned or unassigned, ready for a map."""
-    return reports.place_roles(_run(spark, folder))
+    return reports.place_roles(_run(spark, folder, "name"))
 
 
 def assignment_links(spark: SparkSession, folder: str) -> DataFrame:
     """Each assigned point with its hub's coordinates."""
-    return reports.assignment_links(_run(spark, folder))
+    return reports.assignment_links(_run(spark, folder, "name"))
 
 
 def catchment_regret(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +93,7 @@ def catchment_regret(spark: SparkSession, folder: str) -> DataFrame:
 
 def catchment_coverage_by_admin(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each district ends up in a catchment, and which hub dominates it."""
-    return reports.coverage_by_area(_run(spark, folder))
+    return reports.coverage_by_area(_run(spark, folder, "admin2_code"))
 
 
 def catchment_extent(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +103,7 @@ def catchment_extent(spark: SparkSession, folder: str) -> DataFrame:
 
 def catchment_outlines(spark: SparkSession, folder: str) -> DataFrame:
     """Each catchment as a map polygon that holds its places and overlaps no other."""
-    return outlines.catchment_outlines(_run(spark, folder))
+    return outlines.catchment_outlines(_run(spark, folder, "name"))
 
 
 def catchment_scenarios(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hinterland.operators.cities import ListedCities
+from hinterland.operators.cleaning import MEASURES
 from hinterland.sources.replay import lay_out_ordered_files, lay_out_text_files
 from hinterland.sources.tables import read_table
 
@@ -18,6 +19,11 @@ def places(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "places")
 
 
+def weighted_places(spark: SparkSession, folder: str, *extra: str) -> DataFrame:
+    """The places' id, population and position, for operators that store all columns they get."""
+    return places(spark, folder).select("geonameid", *MEASURES, *extra)
+
+
 def cities(spark: SparkSession, folder: str) -> ListedCities:
     return ListedCities(read_table(spark, folder, "listed_cities"))
 

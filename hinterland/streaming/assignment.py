@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hinterland.functions.columns import named
 from hinterland.model import DEFAULT_MODEL, CatchmentModel
-from hinterland.operators.assignment import best_hubs, point_positions, seed_hubs
+from hinterland.operators.assignment import best_hubs, hub_positions, point_positions
 from hinterland.operators.changes import latest_values, update_by_key
 from hinterland.operators.cleaning import MEASURES, filter_inhabited
 from hinterland.operators.joins import join_lookup
@@ -47,7 +47,7 @@ def keep_hub_gains(
     Hubs, and who is a point, are fixed by ``places``. A batch reassigns only the points that it
     corrects, and moves their weight from the old hub's totals to the new one's.
     """
-    hubs, points = materialize(seed_hubs(places, model)), point_positions(places, model)
+    hubs, points = materialize(hub_positions(places, model)), point_positions(places, model)
     totals = result_table(updates, target, ["metro_id"])
     members = StoredTable(places.sparkSession, f"{target}/members", ["geonameid"])
 
