@@ -1,4 +1,4 @@
-"""Column expressions. All are built from Spark's own functions and run in the JVM."""
+"""Column expressions that run in the JVM, and two small helpers that run inside Python tasks."""
 
 from hinterland.functions.formatting import format_count, format_fixed, format_gain, format_growth
 from hinterland.functions.geo import haversine_km, is_located

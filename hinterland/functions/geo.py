@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from hinterland.functions.columns import ColumnOrName
 
 EARTH_RADIUS_KM = 6371.0
-ANTIPODE_KM = math.pi * EARTH_RADIUS_KM
 
 
 def is_located(lat: ColumnOrName = "latitude", lon: ColumnOrName = "longitude") -> Column:

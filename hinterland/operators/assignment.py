@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hinterland.functions.columns import ColumnOrName, named
+from hinterland.functions.columns import named
 from hinterland.functions.reach import growth_pct
 from hinterland.model import DEFAULT_MODEL, CatchmentModel
+from hinterland.operators.hub_search import MATCH_COLUMNS, HubSearch
 from hinterland.operators.joins import join_lookup
-from hinterland.operators.nearest import Preference, best_sites
 from hinterland.operators.spatial import as_sites, pairs_within
 from hinterland.runtime import Measured, materialize, measured
 
@@ -61,15 +61,6 @@ def split_by_assignment(points: DataFrame) -> tuple[DataFrame, DataFrame]:
     return points.where(F.isnotnull("metro_id")), points.where(F.isnull("metro_id"))
 
 
-def hub_sites(
-    hubs: DataFrame | Measured, radius_km: ColumnOrName = "radius_km", by: Sequence[str] = ()
-) -> Measured:
-    """The hubs as the measured site side of a spatial join."""
-    if isinstance(hubs, Measured):
-        return hubs.derive(as_sites(hubs.frame, radius_km, *by))
-    return materialize(as_sites(hubs, radius_km, *by))
-
-
 def radius_join(
     points: DataFrame, hubs: DataFrame | Measured, model: CatchmentModel = DEFAULT_MODEL
 ) -> DataFrame:
@@ -77,7 +68,10 @@ def radius_join(
 
     Adds ``metro_id``, ``radius_km``, ``distance_km`` and ``impact`` to the point's columns.
     """
-    return _as_hub_matches(pairs_within(points, hub_sites(hubs), model.max_km), model)
+    hubs = measured(hubs)
+    pairs = pairs_within(points, hubs.derive(as_sites(hubs.frame, "radius_km")), model.max_km)
+    scored = pairs.withColumns({"metro_id": F.col("site_id"), "impact": model.score()})
+    return scored.select(*points.columns, *MATCH_COLUMNS)
 
 
 def best_hubs(
@@ -87,24 +81,9 @@ def best_hubs(
     *,
     key: str = "geonameid",
     by: Sequence[str] = (),
-    k: int = 1,
 ) -> DataFrame:
-    """Keep, of :func:`radius_join`, each point's ``k`` highest scores; ties go to the lowest id.
-
-    The best hub has the least distance relative to its reach, so it need not be the nearest or
-    the largest. ``hub_rank`` counts from 1. Only hubs equal in the ``by`` columns compete.
-    """
-    sites, by_score = hub_sites(hubs, by=by), Preference(cost=-model.score())
-    matches = best_sites(points, sites, model.max_km, by_score, key=key, by=by, k=k)
-    return _as_hub_matches(matches, model)
-
-
-def _as_hub_matches(matches: DataFrame, model: CatchmentModel) -> DataFrame:
-    return (
-        matches.withColumnsRenamed({"site_id": "metro_id", "site_rank": "hub_rank"})
-        .withColumn("impact", model.score())
-        .drop("site_lat", "site_lon", "sites_found")
-    )
+    """Keep, of :func:`radius_join`, each point's highest score; see :class:`HubSearch`."""
+    return HubSearch(hubs, model, by).winners(points, key)
 
 
 def attach_hub(

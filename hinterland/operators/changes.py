@@ -13,7 +13,7 @@ from pyspark.sql.types import DoubleType, FloatType
 from hinterland.functions.columns import named, precedence
 from hinterland.functions.numbers import nan_to_null
 from hinterland.model import DEFAULT_MODEL, CatchmentModel
-from hinterland.operators.assignment import best_hubs, hub_positions, point_positions
+from hinterland.operators.assignment import hub_positions
 from hinterland.operators.cities import ListedCities
 from hinterland.operators.cleaning import (
     CLEANING_COLUMNS,
@@ -25,6 +25,7 @@ from hinterland.operators.cleaning import (
     is_inhabited,
     survives,
 )
+from hinterland.operators.hub_search import HubSearch
 from hinterland.operators.joins import join_lookup
 from hinterland.operators.ordering import with_previous
 from hinterland.runtime import materialize
@@ -179,18 +180,21 @@ def update_by_key(
 def reassignments(
     places: DataFrame, updates: DataFrame, model: CatchmentModel = DEFAULT_MODEL
 ) -> DataFrame:
-    """The places whose one-pass catchment changes once the corrections are applied."""
+    """The places whose one-pass catchment changes once the corrections are applied.
 
-    def catchments(state: DataFrame, name: str) -> DataFrame:
-        hubs = materialize(hub_positions(state, model))
-        winners = best_hubs(point_positions(state, model), hubs, model)
-        own = hubs.frame.select("geonameid", F.col("geonameid").alias(name))
-        return own.unionByName(winners.select("geonameid", F.col("metro_id").alias(name)))
+    A place is looked up, corrected and looked up again on one row, so the states need no join.
+    """
+
+    def with_catchment(rows: DataFrame, state: DataFrame, name: str) -> DataFrame:
+        own = F.when(model.is_hub(), F.col("geonameid")).when(~model.is_hub(), F.col("metro_id"))
+        matched = HubSearch(hub_positions(state, model), model).best(rows)
+        return matched.select(*rows.columns, own.alias(name))
 
     before = places.select("geonameid", *MEASURES)
-    after = materialize(update_by_key(before, latest_values(updates, MEASURES))).frame
+    values = materialize(latest_values(updates, MEASURES)).join_side
+    corrected = update_by_key(with_catchment(before, before, "old_metro_id"), values)
     return (
-        catchments(before, "old_metro_id")
-        .join(catchments(after, "new_metro_id"), "geonameid", "full")
+        with_catchment(corrected, update_by_key(before, values), "new_metro_id")
         .where("old_metro_id IS DISTINCT FROM new_metro_id")
+        .drop(*MEASURES)
     )

@@ -14,6 +14,7 @@ from hinterland.functions.columns import ColumnOrName, named, of_largest
 from hinterland.functions.numbers import parse_decimal, parse_truncated
 from hinterland.operators.cities import ListedCities
 from hinterland.operators.joins import join_lookup
+from hinterland.runtime import materialize
 from hinterland.schemas import PLACE_COLUMNS
 
 # Feature codes of inhabited settlements: general places, administrative seats, capitals,
@@ -67,6 +68,18 @@ def distinct_records(records: DataFrame, *columns: ColumnOrName) -> DataFrame:
     return records.select("geonameid", *columns).distinct()
 
 
+def drop_copies(records: DataFrame) -> DataFrame:
+    """Like :func:`distinct_records`, for whole rows that are wide and cheap to read again.
+
+    While few ids repeat, only the ids and the rows of those few are shuffled.
+    """
+    repeated = materialize(records.groupBy("geonameid").count().where("count > 1").drop("count"))
+    if not repeated.fits_broadcast:
+        return records.distinct()
+    copies = records.join(repeated.join_side, "geonameid", "left_semi")
+    return records.join(repeated.join_side, "geonameid", "left_anti").unionByName(copies.distinct())
+
+
 def project_places(records: DataFrame, *extra: str) -> DataFrame:
     """Select the place columns, followed by any ``extra`` ones."""
     return records.select(*dict.fromkeys((*PLACE_COLUMNS, *extra)))

@@ -7,28 +7,36 @@ from hinterland.functions.columns import named, of_largest
 from hinterland.functions.geo import is_located
 from hinterland.model import DEFAULT_MODEL, CatchmentModel
 from hinterland.operators import grid
-from hinterland.operators.assignment import hub_positions, point_positions
-from hinterland.operators.cleaning import MEASURES
+from hinterland.operators.assignment import hub_positions
+from hinterland.operators.cleaning import MEASURES, dedup_by_key
 from hinterland.operators.competition import uncovered_points
 from hinterland.operators.graph import summarize_forest
-from hinterland.operators.joins import join_lookup
+from hinterland.operators.joins import join_lookup, with_group_values
 from hinterland.operators.linkage import link_discs
 from hinterland.operators.nearest import Preference, best_sites
 from hinterland.operators.spatial import as_sites
-from hinterland.runtime import materialize
+from hinterland.runtime import Measured, materialize, union_all
+
+# Nearly all places reach less than this many times the least reach, and suit a much finer grid.
+USUAL_REACH = 1.2
 
 
 def hub_conurbations(places: DataFrame, model: CatchmentModel = DEFAULT_MODEL) -> DataFrame:
     """Group hubs whose reaches overlap, directly or through other hubs, into urban regions."""
     discs = hub_positions(places, model).withColumnRenamed("radius_km", "disc_km")
-    members = link_discs(discs).withColumn("component", F.coalesce("component", "geonameid"))
-    regions = members.groupBy("component").agg(
-        of_largest("geonameid").alias("region_id"),
-        F.count("*").alias("region_hubs"),
-        F.sum("population").alias("region_pop"),
-    )
-    labelled = join_lookup(members.select("geonameid", "component"), regions, ["component"])
-    return labelled.drop("component")
+    region = {
+        "region_id": of_largest("geonameid"),
+        "region_hubs": F.count("*"),
+        "region_pop": F.sum("population"),
+    }
+    members = _chains(discs, "population")
+    return with_group_values(members, ["component"], **region).select("geonameid", *region)
+
+
+def _chains(discs: DataFrame, *kept: str) -> Measured:
+    """Each disc's id and ``component``; a disc that overlaps no other is a component alone."""
+    component = F.coalesce("component", "geonameid").alias("component")
+    return materialize(link_discs(discs).select("geonameid", *kept, component))
 
 
 def uncovered_clusters(
@@ -38,10 +46,7 @@ def uncovered_clusters(
     least_points: int = 4,
 ) -> DataFrame:
     """Find dense clusters among the located points that no hub reaches."""
-    points = point_positions(places, model).drop("population")
-    return density_clusters(
-        uncovered_points(points, hub_positions(places, model), model), step_km, least_points
-    )
+    return density_clusters(uncovered_points(places, model), step_km, least_points)
 
 
 def density_clusters(points: DataFrame, step_km: float, least_points: int) -> DataFrame:
@@ -68,11 +73,9 @@ def density_clusters(points: DataFrame, step_km: float, least_points: int) -> Da
         neighbours.where(F.col("site_rank") == least_points).select(*position)
     )
 
-    linked = link_discs(cores.withColumn("disc_km", F.lit(step_km / 2))).select(
-        "geonameid", F.coalesce("component", "geonameid").alias("component")
-    )
-    names = linked.groupBy("component").agg(F.min("geonameid").alias("cluster_id"))
-    clustered = join_lookup(linked, names, ["component"]).select("geonameid", "cluster_id")
+    linked = _chains(cores.withColumn("disc_km", F.lit(step_km / 2)))
+    named_after = with_group_values(linked, ["component"], cluster_id=F.min("geonameid"))
+    clustered = named_after.select("geonameid", "cluster_id")
 
     # A point that is not core has so few neighbours that the search above listed them all.
     rank_if_core = F.when(F.isnotnull("cluster_id"), F.col("site_rank"))
@@ -122,6 +125,12 @@ def _parents_of_tiers(places: DataFrame, model: CatchmentModel) -> DataFrame:
         eligible=F.col("site_population") > F.col("population"),
         strength=F.col("site_population"),
     )
-    found = best_sites(tiers.derive(tops), tiers.derive(sites), model.max_km, larger)
+    usual_km = min(USUAL_REACH * model.min_km, model.max_km)
+    is_usual = F.col("radius_km") <= usual_km
+    searches = (
+        best_sites(tiers.derive(tops), tiers.derive(sites.where(is_usual)), usual_km, larger),
+        best_sites(tiers.derive(tops), sites.where(~is_usual), model.max_km, larger),
+    )
+    found = dedup_by_key(union_all(searches), ["geonameid"], [larger.cost, "site_id"])
     on_the_spot = tiers.frame.where(F.isnotnull("parent")).select(*MEASURES, "parent")
     return on_the_spot.unionByName(found.select(*MEASURES, F.col("site_id").alias("parent")))

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hinterland.functions.columns import named, precedence
-from hinterland.functions.geo import haversine_km
+from hinterland.functions.geo import haversine_km, is_located
 from hinterland.model import DEFAULT_MODEL, CatchmentModel
-from hinterland.operators.assignment import best_hubs, hub_positions, point_positions, radius_join
+from hinterland.operators.assignment import hub_positions, point_positions, radius_join
+from hinterland.operators.hub_search import HubSearch
 from hinterland.operators.nearest import nearest_at_any_distance
 from hinterland.operators.spatial import as_sites, pairs_within
-from hinterland.runtime import Measured, materialize
+from hinterland.runtime import materialize
 
 
 def distance_matrix(
@@ -30,17 +31,16 @@ def distance_matrix(
     )
 
 
-def uncovered_points(
-    points: DataFrame, hubs: DataFrame | Measured, model: CatchmentModel = DEFAULT_MODEL
-) -> DataFrame:
-    """The points that no hub reaches."""
-    return points.join(best_hubs(points, hubs, model), "geonameid", "left_anti")
+def uncovered_points(places: DataFrame, model: CatchmentModel = DEFAULT_MODEL) -> DataFrame:
+    """The located points that no hub reaches."""
+    points = point_positions(places, model).where(is_located())
+    return HubSearch(hub_positions(places, model), model).uncovered(points)
 
 
 def nearest_hubs(places: DataFrame, model: CatchmentModel = DEFAULT_MODEL, k: int = 3) -> DataFrame:
     """For each located point that no hub reaches, its ``k`` nearest hubs at any distance."""
     hubs = materialize(hub_positions(places, model))
-    uncovered = uncovered_points(point_positions(places, model).drop("population"), hubs, model)
+    uncovered = HubSearch(hubs, model).uncovered(point_positions(places, model).drop("population"))
     sites = hubs.derive(as_sites(hubs.frame, "radius_km", reach_km="radius_km"))
     return nearest_at_any_distance(uncovered, sites, k, first_km=2 * model.max_km).select(
         "geonameid",
@@ -89,12 +89,12 @@ def shared_population(places: DataFrame, model: CatchmentModel = DEFAULT_MODEL)
 
 def hub_closure_impact(places: DataFrame, model: CatchmentModel = DEFAULT_MODEL) -> DataFrame:
     """Where each hub's points would go if it alone closed: to their runner-up, or nowhere."""
-    top_two = best_hubs(point_positions(places, model), hub_positions(places, model), model, k=2)
-    runner_up = F.lead("metro_id").over(Window.partitionBy("geonameid").orderBy("hub_rank"))
+    winner, runner_up = (F.get("matches", rank).metro_id for rank in (0, 1))
     return (
-        top_two.withColumn("fallback_id", runner_up)
-        .where("hub_rank = 1")
-        .groupBy("metro_id", "fallback_id")
+        HubSearch(hub_positions(places, model), model)
+        .ranked(point_positions(places, model), k=2)
+        .where(F.isnotnull(winner))
+        .groupBy(*named(metro_id=winner, fallback_id=runner_up))
         .agg(*named(moved_towns=F.count("*"), moved_pop=F.sum("population")))
     )
 

@@ -12,7 +12,7 @@ from hinterland.operators.cleaning import (
     distinct_records,
     is_populated_place,
 )
-from hinterland.operators.joins import join_lookup
+from hinterland.operators.joins import join_lookup, with_group_values
 from hinterland.operators.linkage import close_pairs, link_discs
 from hinterland.operators.nearest import Preference, best_sites
 from hinterland.operators.spatial import as_sites
@@ -27,13 +27,14 @@ _FORM = ("spelling", "words", "is_stem")
 def _named_places(gazetteer: DataFrame) -> DataFrame:
     populated = gazetteer.where(is_populated_place() & is_located())
     keyed = populated.withColumn("key", name_key("asciiname")).where(F.isnotnull("key"))
-    return distinct_records(keyed, "key", *MEASURES)
+    return keyed.select("geonameid", "key", *MEASURES)
 
 
 def near_duplicate_places(gazetteer: DataFrame, max_km: float = 1.0) -> DataFrame:
     """Pairs of populated places within ``max_km`` whose ASCII names are at most one edit apart."""
-    places = materialize(_named_places(gazetteer).drop("population"))
-    return close_pairs(places, max_km, alike="key").selectExpr(
+    places = materialize(distinct_records(_named_places(gazetteer), "key", "latitude", "longitude"))
+    discs = places.derive(places.frame.withColumn("extent_km", F.lit(max_km / 2)))
+    return close_pairs(discs, max_km, alike="key").selectExpr(
         "one.geonameid", "other.geonameid AS other_id", "distance_km", "edits AS name_edits"
     )
 
@@ -42,13 +43,9 @@ def duplicate_place_groups(gazetteer: DataFrame, max_km: float = 1.0) -> DataFra
     """Join chains of near duplicates into groups, whose most populous record is the survivor."""
     discs = _named_places(gazetteer).withColumn("disc_km", F.lit(max_km / 2))
     linked = link_discs(discs, alike="key").where(F.isnotnull("component"))
-    members = materialize(linked.select("geonameid", "population", "component"))
-    groups = members.frame.groupBy("component").agg(
-        *named(survivor_id=of_largest("geonameid"), group_size=F.count("*"))
-    )
-    return join_lookup(members.frame, members.derive(groups), ["component"]).select(
-        "geonameid", "survivor_id", "group_size"
-    )
+    members = materialize(linked.select("geonameid", "population", "component").distinct())
+    group = {"survivor_id": of_largest("geonameid"), "group_size": F.count("*")}
+    return with_group_values(members, ["component"], **group).select("geonameid", *group)
 
 
 def match_across_scripts(

@@ -39,12 +39,9 @@ def features_per_catchment(
 def nearest_inhabited_place(gazetteer: DataFrame, max_km: float = 5.0) -> DataFrame:
     """Name each landmark's nearest inhabited place within ``max_km``, or give nulls."""
     landmarks = distinct_records(filter_landmarks(gazetteer), "latitude", "longitude")
-    landmarks = materialize(landmarks)
     places = as_sites(filter_inhabited(gazetteer), max_km, place_name="name")
-    nearest = best_sites(landmarks, places, max_km).select(
-        "geonameid", F.col("site_id").alias("place_id"), "place_name", "distance_km"
-    )
-    return landmarks.frame.select("geonameid").join(nearest, "geonameid", "left")
+    nearest = best_sites(materialize(landmarks), places, max_km, keep_unmatched=True)
+    return nearest.select("geonameid", *named(place_id="site_id"), "place_name", "distance_km")
 
 
 def fill_missing_admin_code(gazetteer: DataFrame, max_km: float = 10.0) -> DataFrame:
@@ -54,9 +51,8 @@ def fill_missing_admin_code(gazetteer: DataFrame, max_km: float = 10.0) -> DataF
     """
     position, is_coded = ("country_code", "latitude", "longitude"), F.isnotnull("admin2_code")
     uncoded = distinct_records(filter_inhabited(gazetteer).where(~is_coded), *position)
-    uncoded = materialize(uncoded)
     donors = as_sites(gazetteer.where(is_coded), max_km, "country_code", "admin2_code")
-    nearest = best_sites(uncoded, donors, max_km, by=["country_code"]).select(
-        "geonameid", F.col("site_id").alias("donor_id"), "admin2_code", "distance_km"
+    nearest = best_sites(
+        materialize(uncoded), donors, max_km, by=["country_code"], keep_unmatched=True
     )
-    return uncoded.frame.select("geonameid").join(nearest, "geonameid", "left")
+    return nearest.select("geonameid", *named(donor_id="site_id"), "admin2_code", "distance_km")

@@ -1,9 +1,10 @@
 """Graph algorithms as joins, in a number of steps that is logarithmic in the longest path."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hinterland.functions.columns import named
+from hinterland.functions.components import lowest_connected_nodes
 from hinterland.operators.joins import join_lookup
 from hinterland.runtime import Measured, materialize
 
@@ -12,19 +13,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the edges ``(a, b)`` with a ``component``: one of its members.
 
     In each step every node follows a leader drawn from itself and its neighbours, and followers
-    of one leader merge, which about halves the graph. Nodes with only self-loops get no row.
+    of one leader merge, which about halves the graph. Once the edges that remain are measured to
+    fit a task, one task resolves them. Nodes with only self-loops get no row.
     """
     remaining = materialize(_simple_edges(edges), columnar=True)
     merges: list[Measured] = []
-    while remaining.rows:
+    while not remaining.fits_task:
         leaders = materialize(_leaders(remaining.frame, seed=len(merges)))
         merges.append(leaders)
         merged = _follow(_follow(remaining.frame, "a", leaders), "b", leaders)
         remaining = materialize(_simple_edges(merged), columnar=True)
-    if not merges:
-        return remaining.frame.select(*named(node="a", component="b"))
 
-    labels = merges.pop()
+    rest = remaining.frame.toDF("node", "leader")
+    if remaining.rows:
+        rest = remaining.frame.coalesce(1).mapInArrow(lowest_connected_nodes, rest.schema)
+    labels = remaining.derive(rest, 2)
     for earlier in reversed(merges):
         labels = earlier.derive(_follow(earlier.frame, "leader", labels))
     return labels.frame.select("node", F.col("leader").alias("component"))
@@ -64,26 +67,29 @@ def summarize_forest(nodes: DataFrame) -> DataFrame:
         depth=F.isnotnull("parent").cast("int"),
         subtree_weight="weight",
     )
-    forest, span = _measure_forest(nodes.select("node", "parent", *start)), 1
-    while forest.metrics["depth"] == span:
-        frame = forest.frame
-        climbing, arrived = frame.where(F.col("depth") == span), frame.where(F.col("depth") < span)
-        ancestors = frame.select(*named(root="node", next_root="root", more_depth="depth"))
-        climbed = join_lookup(climbing, forest.derive(ancestors), ["root"]).withColumns(
-            {"root": F.col("next_root"), "depth": F.col("depth") + F.col("more_depth")}
-        )
-        from_below = climbing.groupBy(F.col("root").alias("node")).agg(
-            F.sum("subtree_weight").alias("more_weight")
-        )
-        weight = F.col("subtree_weight") + F.coalesce("more_weight", F.lit(0))
-        doubled = (
-            arrived.unionByName(climbed.select(*frame.columns))
-            .join(from_below, "node", "left")
-            .withColumn("subtree_weight", weight)
-        )
-        forest, span = _measure_forest(doubled.select(*frame.columns)), span * 2
-    return forest.frame
-
-
-def _measure_forest(forest: DataFrame) -> Measured:
-    return materialize(forest, columnar=True, depth=F.max("depth"))
+    pointers, span = nodes.select("node", "parent", *start), 1
+    while True:
+        is_climbing = F.col("depth") == span
+        forest = materialize(pointers, columnar=True, climbing=F.count_if(is_climbing))
+        if not forest.metrics["climbing"]:
+            return forest.frame
+        pointers, span = _double_pointers(forest, is_climbing), span * 2
+
+
+def _double_pointers(forest: Measured, is_climbing: Column) -> DataFrame:
+    frame = forest.frame
+    climbing = Measured(frame.where(is_climbing), forest.metrics["climbing"], forest.content_bytes)
+    ancestors = frame.select(*named(root="node", next_root="root", more_depth="depth"))
+    climbed = join_lookup(climbing, forest.derive(ancestors), ["root"]).withColumns(
+        {"root": F.col("next_root"), "depth": F.col("depth") + F.col("more_depth")}
+    )
+    from_below = climbing.frame.groupBy(F.col("root").alias("node")).agg(
+        F.sum("subtree_weight").alias("more_weight")
+    )
+    return (
+        frame.where(~is_climbing)
+        .unionByName(climbed.select(*frame.columns))
+        .join(climbing.derive(from_below).join_side, "node", "left")
+        .withColumn("subtree_weight", F.expr("subtree_weight + coalesce(more_weight, 0)"))
+        .select(*frame.columns)
+    )

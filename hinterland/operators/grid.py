@@ -1,22 +1,21 @@
 """A grid of cubes through the Earth, which turns distance conditions into equi-joins.
 
-Positions are x, y and z in km from the Earth's centre. A straight line is never longer than its
-arc, so whatever lies within r km along the surface lies in a cube that the ball of radius r
-touches. The poles, longitude 180 and out-of-range coordinates need no special case.
+Positions are x, y and z in km from the Earth's centre, given as three column names or SQL
+expressions. Whatever lies within r km of a place lies on a cap of the sphere, and so in one of the
+few cubes around that cap. The poles, longitude 180 and out-of-range coordinates need no special
+case.
 """
 
 import math
 from collections.abc import Iterable, Sequence
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hinterland.functions.columns import ColumnOrName, as_column
-from hinterland.functions.geo import EARTH_RADIUS_KM, is_located, unit_vector
+from hinterland.functions.geo import EARTH_RADIUS_KM, is_located
 
-Position = Sequence[ColumnOrName]
+Position = Sequence[str]
 
 CELL = "_cell"
 POINT = ("_point_x", "_point_y", "_point_z")
@@ -28,26 +27,30 @@ BOX_HIGH = ("_high_x", "_high_y", "_high_z")
 SLACK_KM = 1e-6
 
 
-def position(lat: str = "latitude", lon: str = "longitude") -> list[Column]:
-    """The x, y and z of a pair of coordinates, in km.
+def position() -> list[str]:
+    """The position of a row's ``latitude`` and ``longitude``.
 
     Missing coordinates count as 0, which keeps Spark from repeating the trigonometry inside
     inferred null checks. Callers exclude such rows by their coordinates or exact distance.
     """
-    known = (F.coalesce(name, F.lit(0.0)) for name in (lat, lon))
-    return [axis * EARTH_RADIUS_KM for axis in unit_vector(*known)]
+    phi, lam = (f"radians(coalesce({name}, 0D))" for name in ("latitude", "longitude"))
+    unit = f"cos({phi}) * cos({lam})", f"cos({phi}) * sin({lam})", f"sin({phi})"
+    return [f"({axis} * {EARTH_RADIUS_KM}D)" for axis in unit]
 
 
-def locate(
-    frame: DataFrame, axes: Sequence[str] = POINT, lat: str = "latitude", lon: str = "longitude"
-) -> DataFrame:
+def with_position(frame: DataFrame, axes: Sequence[str] = POINT) -> DataFrame:
+    """Add each row's :func:`position` as the columns ``axes``."""
+    return frame.withColumns(dict(zip(axes, map(F.expr, position()))))
+
+
+def locate(frame: DataFrame, axes: Sequence[str] = POINT) -> DataFrame:
     """Keep the rows with finite coordinates and add their position as the columns ``axes``."""
-    return frame.where(is_located(lat, lon)).withColumns(dict(zip(axes, position(lat, lon))))
+    return with_position(frame.where(is_located()), axes)
 
 
 def cube_of(axes: Position, edge_km: Column | float) -> list[Column]:
     """The three indices of the cube that holds a position."""
-    return [F.floor(as_column(axis) / edge_km) for axis in axes]
+    return [F.floor(F.expr(axis) / edge_km) for axis in axes]
 
 
 def cell_of(axes: Position, edge_km: Column | float) -> Column:
@@ -62,54 +65,48 @@ def edge_for_diameter(km: float) -> float:
 
 
 def cover(
-    frame: DataFrame, axes: Sequence[str], radius_km: ColumnOrName | float, edge_km: Column | float
+    frame: DataFrame, axes: Position, radius_km: ColumnOrName | float, edge_km: Column | float
 ) -> DataFrame:
-    """Repeat each row for every cell on the Earth's surface that its ball touches."""
-    radius = as_column(radius_km) + SLACK_KM
-    indices = ("_index_x", "_index_y", "_index_z")
-    for axis, index in zip(map(F.col, axes), indices):
-        span = F.sequence(*cube_of((axis - radius, axis + radius), edge_km))
-        frame = frame.withColumn(index, F.explode(span))
+    """Repeat each row for every ``CELL`` in the bounding box of the cap around it.
 
-    low = [F.col(index) * edge_km for index in indices]
-    high = [corner + edge_km for corner in low]
-    centre = [F.lit(0.0)] * 3
-    touched = (
-        (gap_to_box(axes, low, high) <= radius)
-        & (gap_to_box(centre, low, high) <= EARTH_RADIUS_KM + SLACK_KM)
-        & (span_of_box(centre, low, high) >= EARTH_RADIUS_KM - SLACK_KM)
-    )
-    return frame.where(touched).withColumn(CELL, F.xxhash64(*indices)).drop(*indices)
+    A cap is nearly flat: along an axis it extends by its radius times its slant against that
+    axis, plus the little that the Earth curves away beneath it.
+    """
+    sizes = {"_radius": F.greatest(as_column(radius_km), F.lit(0.0)), "_edge": F.lit(edge_km)}
+    indices = ("_index_x", "_index_y", "_index_z")
+    frame = frame.withColumns(sizes)
+    for axis, index in zip(axes, indices):
+        across = _norm(other for other in axes if other != axis)
+        extent = f"_radius * least(({across} + _radius / 2) / {EARTH_RADIUS_KM}D, 1) + {SLACK_KM}D"
+        first, last = (f"floor(({axis} {sign} ({extent})) / _edge)" for sign in "-+")
+        frame = frame.selectExpr("*", f"explode(sequence({first}, {last})) AS {index}")
+    return frame.withColumn(CELL, F.xxhash64(*indices)).drop(*indices, *sizes)
 
 
 def chord_km(one: Position, other: Position) -> Column:
     """Straight-line distance: a cheap lower bound on the distance along the surface."""
-    steps = (a - b for a, b in _by_axis(one, other))
-    return F.sqrt(reduce(add, (step * step for step in steps)))
+    return F.expr(_norm(f"({a} - {b})" for a, b in zip(one, other)))
 
 
 def bounding_box(axes: Sequence[str]) -> list[Column]:
     """Aggregates that give a group's bounding box as ``BOX_LOW`` and ``BOX_HIGH``."""
     return [
-        *(F.min(axis).alias(name) for axis, name in zip(axes, BOX_LOW)),
-        *(F.max(axis).alias(name) for axis, name in zip(axes, BOX_HIGH)),
+        *(F.expr(f"min({axis}) AS {name}") for axis, name in zip(axes, BOX_LOW)),
+        *(F.expr(f"max({axis}) AS {name}") for axis, name in zip(axes, BOX_HIGH)),
     ]
 
 
-def gap_to_box(axes: Position, low: Position = BOX_LOW, high: Position = BOX_HIGH) -> Column:
-    """Straight-line distance to the nearest spot of a box; 0 inside it."""
-    zero = F.lit(0.0)
-    return _norm(F.greatest(lo - at, at - hi, zero) for at, lo, hi in _by_axis(axes, low, high))
-
-
-def span_of_box(axes: Position, low: Position = BOX_LOW, high: Position = BOX_HIGH) -> Column:
-    """Straight-line distance to the farthest corner of a box."""
-    return _norm(F.greatest(at - lo, hi - at) for at, lo, hi in _by_axis(axes, low, high))
+def gap_to_box(axes: Position) -> Column:
+    """Straight-line distance to the nearest spot of the row's box; 0 inside it."""
+    sides = zip(axes, BOX_LOW, BOX_HIGH)
+    return F.expr(_norm(f"greatest({low} - {at}, {at} - {high}, 0D)" for at, low, high in sides))
 
 
-def _by_axis(*positions: Position) -> Iterable[tuple[Column, ...]]:
-    return zip(*(map(as_column, axes) for axes in positions))
+def span_of_box(axes: Position) -> Column:
+    """Straight-line distance to the farthest corner of the row's box."""
+    sides = zip(axes, BOX_LOW, BOX_HIGH)
+    return F.expr(_norm(f"greatest({at} - {low}, {high} - {at})" for at, low, high in sides))
 
 
-def _norm(components: Iterable[Column]) -> Column:
-    return F.sqrt(reduce(add, (component**2 for component in components)))
+def _norm(components: Iterable[str]) -> str:
+    return f"sqrt({' + '.join(f'{component} * {component}' for component in components)})"

@@ -1,105 +1,124 @@
 """Grow catchments: the population that a hub wins widens its reach, which wins it more.
 
 Hubs are fixed from the start. In each round all points see the reaches from the round's start,
-and an assignment is final. The work is arranged so that later rounds are cheap:
-
-* The first round is an ordinary best-hub search, and settles most points that ever get a hub.
-* Only a hub that has just won can win again, and no reach exceeds ``max_km``. One more spatial
-  join therefore finds every pair that can still matter: the *frontier*.
-* A *ledger* keeps each hub's reach of every round. From those, the frontier alone tells which hub
-  took which point and when. A round thus reads the frontier and writes only the ledger.
-* While hubs stand so close that the frontier would be vast, rounds stay best-hub searches.
-* Hubs drop out quickly, and a large frontier is cut down to those that remain.
+and an assignment is final. The places are joined by distance twice, however many rounds follow:
+
+* The first join only adds up people, to find each hub's *horizon*: how far it would get if it had
+  no rivals.
+* The second lists the *frontier*: the pairs of a hub and a point within its horizon.
+
+A round settles the points that a hub now reaches, and hands on the pairs of the others. Only a hub
+that has just won can win again, so the frontier shrinks fast. While hubs stand so close that it
+would be vast, rounds are best-hub searches instead.
 """
 
 from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hinterland.functions.columns import named
+from hinterland.functions.columns import ColumnOrName, named
 from hinterland.functions.reach import growth_pct, reach_km
 from hinterland.model import DEFAULT_MODEL, CatchmentModel
 from hinterland.operators import grid
-from hinterland.operators.assignment import best_hubs, hub_gains, hub_sites
-from hinterland.operators.crowding import crowded_cells
-from hinterland.operators.joins import join_lookup
-from hinterland.operators.spatial import pairs_within
-from hinterland.runtime import ROWS_PER_TASK, Measured, materialize, union_all
-
-# Carried as columns, so that groups with different values can grow in one run.
-RUN_PARAMETERS = ("min_km", "max_km", "max_rounds")
+from hinterland.operators.assignment import attach_hub
+from hinterland.operators.grid import POINT, SITE, SLACK_KM
+from hinterland.operators.hub_search import HubSearch
+from hinterland.operators.joins import with_group_values
+from hinterland.operators.spatial import as_sites, candidate_pairs, pairs_within, spread_sites
+from hinterland.runtime import CELL_CAPACITY, Measured, materialize, union_all
 
-# A frontier is rewritten once it serves this many times fewer hubs than it was built for.
-SHRINK_FACTOR = 3
+# A horizon is worked out from the people in this many rings around the hub.
+HORIZON_RINGS = 32
 
-_HISTORY = "array<struct<start_pop:long, radius_km:double, gained_towns:long, gained_pop:long>>"
-_IS_GROWING = "last_win = size(history) AND size(history) < max_rounds"
 _PAIR = ("geonameid", "population", "metro_id", "distance_km")
 _ASSIGNMENT = (*_PAIR, "impact", "iteration_captured")
 
 
+class Rules(NamedTuple):
+    """The parameters that may differ between the groups of one run, as expressions of the group."""
+
+    threshold: Column
+    min_km: Column
+    max_km: Column
+    max_rounds: Column
+
+    @classmethod
+    def of(cls, model: CatchmentModel) -> "Rules":
+        """The same parameters for every group."""
+        return cls(*(F.lit(getattr(model, name)) for name in cls._fields))
+
+
 @dataclass(frozen=True)
 class Catchments:
     """The state of a growth run after ``round_no`` rounds.
 
     Attributes:
         model: Supplies the saturation, the decay and the greatest reach of any group.
+        rules: The other parameters.
         by: Columns whose groups grow independently, such as a country or a scenario.
         points: The points as they were given.
-        seeds: The hubs as they were given, with ``RUN_PARAMETERS`` and their first ``radius_km``.
-        ledger: For each ``metro_id``, its ``current_pop`` and coming ``radius_km``, the round of
-            its ``last_win``, and a ``history`` entry for each round so far.
-        winners: Disjoint tables that together hold the :attr:`assignments`.
+        seeds: The hubs as they were given.
+        rounds: What each round decided, in order. A pair with an ``impact`` is an assignment, and
+            ``hub_pop`` is the weight that its hub had at the start of the round.
+        weights: The ``hub_pop`` after the last round of each ``metro_id`` that won in it.
+        productive_rounds: The last round in which any hub won a point, or 0.
+        finished: Whether every group has had a round that assigned nothing, or reached its cap.
     """
 
     model: CatchmentModel
+    rules: Rules
     by: tuple[str, ...]
     points: DataFrame
     seeds: Measured
-    ledger: Measured
-    winners: tuple[DataFrame, ...] = ()
+    rounds: tuple[DataFrame, ...] = ()
+    weights: DataFrame | None = None
     round_no: int = 0
+    productive_rounds: int = 0
+    finished: bool = False
+
+    def reach(self, weight: ColumnOrName) -> Column:
+        """The reach of a weight under the rules of its row's group."""
+        return reach_km(weight, self.rules.min_km, self.rules.max_km, self.model.saturation)
 
     @property
     def assignments(self) -> DataFrame:
         """Each assigned point's id and population, hub, distance, score and round of joining."""
-        return union_all(rows.select(*self.by, *_ASSIGNMENT) for rows in self.winners)
+        return winning_pairs(self.rounds).select(*self.by, *_ASSIGNMENT)
 
     @property
-    def latest_assignments(self) -> DataFrame:
-        """The assignments of the last round alone."""
-        is_latest = F.col("iteration_captured") == self.round_no
-        return self.winners[-1].where(is_latest).select(*self.by, *_ASSIGNMENT)
+    def standings(self) -> DataFrame:
+        """The :attr:`hubs`, each with the round of its ``last_win``, or 0."""
+        totals = (
+            "count(*) AS added_towns",
+            "sum(population) AS added_pop",
+            "max(iteration_captured) AS last_win",
+            "max_by(hub_pop, iteration_captured) AS last_start_pop",
+        )
+        per_hub = winning_pairs(self.rounds).groupBy(*self.by, F.expr("metro_id AS geonameid"))
+        gains = self.seeds.derive(per_hub.agg(*map(F.expr, totals)))
+
+        added_pop = F.expr("coalesce(added_pop, 0)")
+        current_pop = F.col("population") + added_pop
+        at_the_cap = F.when(F.col("last_win") == self.rules.max_rounds, F.col("last_start_pop"))
+        measures = named(
+            added_towns=F.expr("coalesce(added_towns, 0)"),
+            added_pop=added_pop,
+            current_pop=current_pop,
+            growth_pct=growth_pct(added_pop, "population"),
+            radius_km=self.reach(at_the_cap.otherwise(current_pop)),
+            last_win=F.expr("coalesce(last_win, 0)"),
+        )
+        credited = self.seeds.frame.join(gains.join_side, [*self.by, "geonameid"], "left")
+        return credited.select(*self.seeds.frame.columns, *measures)
 
     @property
     def hubs(self) -> DataFrame:
         """The hubs with their gains. Once finished, ``radius_km`` is that of the last round."""
-        given = self.seeds.frame.drop(*RUN_PARAMETERS, "radius_km")
-        ledger = self.ledger.join_side.withColumnRenamed("metro_id", "geonameid")
-        added_pop = F.col("current_pop") - F.col("population")
-        return given.join(ledger, [*self.by, "geonameid"]).select(
-            *given.columns,
-            *named(added_towns="added_towns", added_pop=added_pop, current_pop="current_pop"),
-            *named(growth_pct=growth_pct(added_pop, "population"), radius_km="radius_km"),
-        )
-
-    @property
-    def productive_rounds(self) -> int:
-        """The last round in which any hub won a point, or 0."""
-        return self.ledger.metrics.get("last_win") or 0
-
-    @property
-    def growing_hubs(self) -> int:
-        """How many hubs won in the last round and have another to go."""
-        return self.ledger.metrics["growing"]
-
-    @property
-    def finished(self) -> bool:
-        """Whether every group has had a round that assigned nothing, or has reached its cap."""
-        return self.round_no > 0 and not self.growing_hubs
+        return self.standings.drop("last_win")
 
 
 def grow_catchments(
@@ -111,55 +130,28 @@ def grow_catchments(
     times, so store it first if it is costly. No hub takes a point that differs from it in the
     ``by`` columns, which must not be null.
     """
-    return finish(start(with_parameters(places, model), model, by))
-
-
-def with_parameters(places: DataFrame, model: CatchmentModel) -> DataFrame:
-    """Give every place the same ``threshold`` and ``RUN_PARAMETERS``."""
-    names = ("threshold", *RUN_PARAMETERS)
-    return places.withColumns({name: F.lit(getattr(model, name)) for name in names})
-
-
-def start(places: DataFrame, model: CatchmentModel, by: Sequence[str] = ()) -> Catchments:
-    """Split places that carry a ``threshold`` and ``RUN_PARAMETERS`` into hubs and points."""
-    is_hub = F.col("population") >= F.col("threshold")
-    hubs = places.where(is_hub).drop("threshold")
-    seeds = materialize(hubs.withColumn("radius_km", run_reach(model, "population")))
-    ledger = seeds.frame.selectExpr(
-        *by,
-        "geonameid AS metro_id",
-        *RUN_PARAMETERS,
-        "radius_km",
-        "population AS current_pop",
-        "0L AS added_towns",
-        "0 AS last_win",
-        f"cast(array() AS {_HISTORY}) AS history",
-    )
-    points = places.where(~is_hub).drop("threshold", *RUN_PARAMETERS)
-    return Catchments(model, tuple(by), points, seeds, seeds.derive(ledger))
+    return finish(start(places, model, by))
+
+
+def start(
+    places: DataFrame, model: CatchmentModel, by: Sequence[str] = (), rules: Rules | None = None
+) -> Catchments:
+    """Split the places into hubs and points. Without ``rules``, all groups follow the model."""
+    rules = rules or Rules.of(model)
+    is_hub = F.col("population") >= rules.threshold
+    seeds = materialize(places.where(is_hub))
+    return Catchments(model, rules, tuple(by), places.where(~is_hub), seeds)
 
 
 def advance(state: Catchments) -> Iterator[Catchments]:
     """Yield the state after each further round, until the run is finished."""
-    while state.round_no == 0 or (not state.finished and _are_hubs_crowded(state)):
-        winners = _search_winners(state)
-        state = replace(_close_round(state, winners), winners=(*state.winners, winners))
-        yield state
-    if state.finished:
-        return
-
-    settled, frontier, served = state.winners, _frontier(state), state.growing_hubs
-    while True:
-        claims = _claims(frontier.frame, state)
-        state = replace(_close_round(state, claims.where("is_new")), winners=(*settled, claims))
-        yield state
-        if state.finished:
+    while not state.finished:
+        points, hubs = _unassigned(state), _contenders(state)
+        if not _are_crowded(hubs, state):
+            yield from _play_out(_frontier(points, hubs, state), state)
             return
-        is_large = frontier.rows > ROWS_PER_TASK.get(claims.sparkSession)
-        if is_large and state.growing_hubs * SHRINK_FACTOR <= served:
-            claimed = materialize(claims)
-            settled, served = (*settled, claimed.frame), state.growing_hubs
-            frontier = _shrink(frontier.frame, claimed, state)
+        state, _ = _close_round(_search_winners(points, hubs, state), state, is_large=True)
+        yield state
 
 
 def finish(state: Catchments) -> Catchments:
@@ -167,109 +159,123 @@ def finish(state: Catchments) -> Catchments:
     return state if state.finished else deque(advance(state), maxlen=1)[0]
 
 
-def measure_ledger(ledger: DataFrame) -> Measured:
-    """Materialize a ledger, observing what decides whether the run goes on."""
-    growing, last_win = F.count_if(F.expr(_IS_GROWING)), F.max("last_win")
-    return materialize(ledger, growing=growing, last_win=last_win)
-
-
-def run_reach(model: CatchmentModel, weight: Column | str) -> Column:
-    """The reach of a weight under the ``RUN_PARAMETERS`` of its row."""
-    return reach_km(weight, "min_km", "max_km", model.saturation)
+def winning_pairs(rounds: Sequence[DataFrame]) -> DataFrame:
+    """The assignments among the pairs of some :attr:`Catchments.rounds`."""
+    return union_all(rounds).where("impact IS NOT NULL")
 
 
 def _unassigned(state: Catchments) -> DataFrame:
     point = [*state.by, "geonameid"]
     points = state.points.select(*point, "population", "latitude", "longitude")
-    return points.join(state.assignments, point, "left_anti") if state.winners else points
+    return points.join(state.assignments, point, "left_anti") if state.rounds else points
 
 
 def _contenders(state: Catchments) -> Measured:
-    """The hubs that may win in the coming round, with their position and reach."""
-    if state.round_no == 0:
-        return state.seeds
-    hub = [*state.by, "geonameid"]
-    growing = state.ledger.join_side.where(_IS_GROWING)
-    reaches = growing.selectExpr(*state.by, "metro_id AS geonameid", "radius_km", "max_km")
-    located = state.seeds.frame.select(*hub, "latitude", "longitude").join(reaches, hub)
-    return Measured(located, state.growing_hubs, state.seeds.content_bytes)
-
+    """The hubs that may win in the coming round, with their position and ``hub_pop``."""
+    hub, seeds = [*state.by, "geonameid"], state.seeds
+    hubs = seeds.frame.select(*hub, "latitude", "longitude", *named(hub_pop="population"))
+    if state.weights is None:
+        return seeds.derive(hubs)
+    weights = seeds.derive(state.weights.withColumnRenamed("metro_id", "geonameid"))
+    going_on = hubs.where(state.rules.max_rounds > state.round_no).drop("hub_pop")
+    return materialize(going_on.join(weights.join_side, hub))
+
+
+def _are_crowded(hubs: Measured, state: Catchments) -> bool:
+    """Whether a frontier could pair some points with too many hubs."""
+    capacity = CELL_CAPACITY.get(hubs.frame.sparkSession)
+    if hubs.rows <= capacity:
+        return False
+    cells = grid.locate(hubs.frame).groupBy(*state.by, grid.cell_of(POINT, 2 * state.rules.max_km))
+    return not cells.count().where(F.col("count") > capacity).isEmpty()
+
+
+def _search_winners(points: DataFrame, hubs: Measured, state: Catchments) -> DataFrame:
+    reaching = hubs.derive(hubs.frame.withColumn("radius_km", state.reach("hub_pop")))
+    winners = HubSearch(reaching, state.model, state.by).winners(points)
+    weighed = attach_hub(winners, hubs, state.by, hub_pop="hub_pop")
+    return weighed.withColumn("iteration_captured", F.lit(state.round_no + 1))
+
+
+def _frontier(points: DataFrame, hubs: Measured, state: Catchments) -> DataFrame:
+    """Pair the points with the hubs that could ever reach them, ready for the coming round."""
+    horizons = hubs.derive(_horizons(points, hubs, state))
+    pairs = pairs_within(points, horizons, state.rules.max_km, state.by)
+    return pairs.withColumns(
+        {"metro_id": F.col("site_id"), "iteration_captured": F.lit(state.round_no + 1)}
+    )
 
-def _are_hubs_crowded(state: Catchments) -> bool:
-    """Whether a frontier would pair some points with too many hubs."""
-    cell = grid.cell_of(grid.position(), 2.0 * state.model.max_km)
-    hubs = _contenders(state)
-    homed = hubs.derive(hubs.frame.withColumn(grid.CELL, cell))
-    return crowded_cells(homed, [*state.by, grid.CELL]) is not None
 
+def _horizons(points: DataFrame, hubs: Measured, state: Catchments) -> DataFrame:
+    """The hubs as sites, each with a radius that its reach can never exceed.
 
-def _search_winners(state: Catchments) -> DataFrame:
-    winners = best_hubs(_unassigned(state), _contenders(state), state.model, by=state.by)
-    stamped = winners.withColumn("iteration_captured", F.lit(state.round_no + 1))
-    return materialize(stamped.select(*state.by, *_ASSIGNMENT), columnar=True).frame
+    Going outward, a hub is credited with every ring whose nearest point it would reach by then.
+    """
+    by, max_km = state.by, state.rules.max_km
+    sites = hubs.derive(as_sites(hubs.frame, max_km, *by, "hub_pop"))
+    site = [name for name in sites.frame.columns if name != "radius_km"]
+    rings = (
+        candidate_pairs(points, spread_sites(sites, max_km), max_km, by)
+        .withColumn("km", grid.chord_km(POINT, SITE) - SLACK_KM)
+        .groupBy(*site, F.floor(F.col("km") / max_km * HORIZON_RINGS))
+        .agg(F.expr("struct(min(km) AS km, sum(greatest(population, 0)) AS people) AS ring"))
+    )
 
+    def absorb(weight: Column, ring: Column) -> Column:
+        return F.when(ring.km <= state.reach(weight), weight + ring.people).otherwise(weight)
 
-def _frontier(state: Catchments) -> Measured:
-    """Pair the unassigned points with the growing hubs that could ever reach them."""
-    sites = hub_sites(_contenders(state), "max_km", state.by)
-    pairs = pairs_within(_unassigned(state), sites, state.model.max_km, state.by)
-    return materialize(pairs.withColumnRenamed("site_id", "metro_id").select(*state.by, *_PAIR))
+    outward = F.expr("sort_array(collect_list(ring))")
+    horizon = F.aggregate(outward, F.expr("double(hub_pop)"), absorb, state.reach)
+    return rings.groupBy(*site).agg(horizon.alias("radius_km"))
 
 
-def _shrink(frontier: DataFrame, claimed: Measured, state: Catchments) -> Measured:
-    """Drop the pairs whose point is taken or whose hub has stopped growing."""
-    by, hubs = state.by, _contenders(state)
-    growing = hubs.derive(hubs.frame.select(*by, F.col("geonameid").alias("metro_id")))
-    live = join_lookup(frontier, growing, [*by, "metro_id"], "left_semi")
-    taken = claimed.derive(claimed.frame.select(*by, "geonameid"))
-    return materialize(live.join(taken.join_side, [*by, "geonameid"], "left_anti"))
+def _play_out(frontier: DataFrame, state: Catchments) -> Iterator[Catchments]:
+    """Yield the state after each round of a frontier, until the run is finished."""
+    reach = state.reach("hub_pop")
+    impact = F.when(F.col("distance_km") <= reach, state.model.score(reach=reach))
+    best_first = (
+        Window.partitionBy(*state.by, "geonameid")
+        .orderBy(F.desc("impact"), "metro_id")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    is_beaten = (F.row_number().over(best_first) > 1) & (F.count("impact").over(best_first) > 0)
+    gain = F.expr("sum(if(impact IS NULL, NULL, population))")
+    is_open = F.expr("impact IS NULL AND gain IS NOT NULL") & _has_another_round(state)
+    next_round = ("hub_pop + gain AS hub_pop", "iteration_captured + 1 AS iteration_captured")
 
+    is_large = True
+    while True:
+        judged = frontier.withColumn("impact", impact).withColumn("is_beaten", is_beaten)
+        state, played = _close_round(judged.where("NOT is_beaten"), state, is_large)
+        yield state
+        if state.finished:
+            return
+        credited = with_group_values(played, [*state.by, "metro_id"], gain=gain)
+        frontier = credited.where(is_open).selectExpr(*state.by, *_PAIR, *next_round)
+        is_large = not played.fits_task
 
-def _claims(frontier: DataFrame, state: Catchments) -> DataFrame:
-    """Assign the frontier's points as of the coming round; ``is_new`` marks that round's own.
 
-    A point belongs to the hub that reached it first, and among those to the best scoring.
-    """
-    by, ledger = state.by, state.ledger
-    reaches = ledger.frame.selectExpr(
-        *by,
-        "metro_id",
-        "array_append(history.radius_km, radius_km) AS radii",
-        "greatest(array_max(history.radius_km), radius_km) AS widest_km",
-    )
-    first_round = "int(array_position(transform(radii, km -> distance_km <= km), true))"
-    impact = state.model.score("distance_km", F.expr("element_at(radii, iteration_captured)"))
-    earliest_then_best = Window.partitionBy(*by, "geonameid").orderBy(
-        "iteration_captured", -impact, "metro_id"
-    )
-    verdict = named(
-        impact=impact,
-        is_new=F.expr("iteration_captured = size(radii)"),
-        rank=F.row_number().over(earliest_then_best),
-    )
-    return (
-        join_lookup(frontier, ledger.derive(reaches), [*by, "metro_id"])
-        .where("distance_km <= widest_km")
-        .selectExpr("*", f"{first_round} AS iteration_captured")
-        .select(*by, *_PAIR, "iteration_captured", *verdict)
-        .where("rank = 1")
-    )
+def _has_another_round(state: Catchments) -> Column:
+    return F.col("iteration_captured") < state.rules.max_rounds
 
 
-def _close_round(state: Catchments, winners: DataFrame) -> Catchments:
-    """Enter a round's gains in the ledger, and widen the hubs that have another round to go."""
-    hub = [*state.by, "metro_id"]
-    gains = state.seeds.derive(hub_gains(winners, state.by))
-    towns, people = "coalesce(gained_towns, 0)", "coalesce(gained_pop, 0)"
-    entry = f"cast(array(struct(current_pop, radius_km, {towns}, {people})) AS {_HISTORY})"
-    weight, goes_on = F.expr(f"current_pop + {people}"), F.expr("size(history) + 1 < max_rounds")
-    entries = named(
-        radius_km=F.when(goes_on, run_reach(state.model, weight)).otherwise(F.col("radius_km")),
-        current_pop=weight,
-        added_towns=F.expr(f"added_towns + {towns}"),
-        last_win=F.expr("if(gained_towns > 0, size(history) + 1, last_win)"),
-        history=F.expr(f"if(size(history) < max_rounds, concat(history, {entry}), history)"),
+def _close_round(
+    pairs: DataFrame, state: Catchments, is_large: bool
+) -> tuple[Catchments, Measured]:
+    """Store what a round decided, observing on the way whether the run goes on."""
+    played = materialize(
+        pairs.selectExpr(*state.by, *_ASSIGNMENT, "hub_pop"),
+        columnar=is_large,
+        won=F.count("impact"),
+        growing=F.count(F.when(_has_another_round(state), F.col("impact"))),
     )
-    ledger = state.ledger.frame.join(gains.join_side, hub, "left")
-    ledger = measure_ledger(ledger.select(*hub, *RUN_PARAMETERS, *entries))
-    return replace(state, ledger=ledger, round_no=state.round_no + 1)
+    per_hub = winning_pairs([played.frame]).groupBy(*state.by, "metro_id")
+    round_no = state.round_no + 1
+    return replace(
+        state,
+        rounds=(*state.rounds, played.frame),
+        weights=per_hub.agg(F.expr("max(hub_pop) + sum(population) AS hub_pop")),
+        round_no=round_no,
+        productive_rounds=round_no if played.metrics["won"] else state.productive_rounds,
+        finished=not played.metrics["growing"],
+    ), played

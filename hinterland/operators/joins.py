@@ -1,11 +1,12 @@
-"""An equi-join that stays balanced when one key holds a large share of the rows."""
+"""Equi-joins that stay balanced when one key holds a large share of the rows."""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hinterland.functions.columns import named
 from hinterland.runtime import ROWS_PER_TASK, Measured, materialize, measured
 
 # A key outside the heaviest 10,000 holds under 0.01% of the rows, and joins well without salt.
@@ -13,10 +14,12 @@ MOST_SALTED_KEYS = 10_000
 MOST_SALTS = 10_000
 SAMPLED_ROWS_PER_TASK = 50
 RESIDENTS_OF_BUSY_CELL = 50
+# The rows are broadcast in place of the lookup if that is this many times larger.
+FAR_SMALLER = 2
 
 
 def join_lookup(
-    rows: DataFrame,
+    rows: DataFrame | Measured,
     lookup: DataFrame | Measured,
     on: Sequence[str],
     how: str = "inner",
@@ -26,20 +29,25 @@ def join_lookup(
 
     The lookup is measured first and broadcast if it is small. Otherwise each hot key of ``rows``
     is salted in proportion to its size, and only the lookup rows of those keys are copied.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    If the rows are measured too, and far smaller, an inner join broadcasts them instead. ``how``
+    is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
     lookup = measured(lookup)
+    if isinstance(rows, Measured):
+        if how == "inner" and rows.fits_broadcast and rows.size * FAR_SMALLER < lookup.size:
+            return rows.join_side.join(lookup.frame, list(on))
+        rows = rows.frame
     if lookup.fits_broadcast:
-        return rows.join(F.broadcast(lookup.frame), list(on), how)
+        return rows.join(lookup.join_side, list(on), how)
 
     # A hash depends on the type, which the two sides need not share.
     key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
     capacity = math.ceil(ROWS_PER_TASK.get(rows.sparkSession) / fan_out)
     hot = materialize(_hot_keys(rows.select(key_hash.alias("_key_hash")), capacity))
     if not hot.rows:
-        return rows.join(lookup.frame, list(on), how)
+        return rows.join(lookup.join_side, list(on), how)
 
     def with_salt_count(side: DataFrame) -> DataFrame:
         return side.join(F.broadcast(hot.frame), key_hash == F.col("_key_hash"), "left")
@@ -50,16 +58,27 @@ def join_lookup(
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     salted = with_salt_count(rows).select(*rows.columns, own_salt)
     copied = with_salt_count(lookup.frame).select(*lookup.frame.columns, every_salt)
-    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+    return salted.join(lookup.derive(copied).join_side, [*on, "_salt"], how).drop("_salt")
 
 
 def join_cells(
-    visitors: DataFrame, residents: DataFrame | Measured, on: Sequence[str]
+    visitors: DataFrame | Measured, residents: DataFrame | Measured, on: Sequence[str]
 ) -> DataFrame:
     """Pair each visitor with all residents of its grid cell, which makes a cell hot sooner."""
     return join_lookup(visitors, residents, on, fan_out=RESIDENTS_OF_BUSY_CELL)
 
 
+def with_group_values(rows: Measured, by: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Give each row the ``aggregates`` of its group, whose key must not be null.
+
+    A window gathers a group in one task, so it serves only while the whole table would fit one.
+    """
+    if rows.fits_task:
+        group = Window.partitionBy(*by)
+        return rows.frame.withColumns({name: agg.over(group) for name, agg in aggregates.items()})
+    return join_lookup(rows.frame, rows.frame.groupBy(*by).agg(*named(**aggregates)), by)
+
+
 def _hot_keys(hashes: DataFrame, capacity: int) -> DataFrame:
     """Estimate from a sample which keys overfill a task, and how many tasks each one needs."""
     fraction = min(1.0, SAMPLED_ROWS_PER_TASK / capacity)

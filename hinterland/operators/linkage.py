@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hinterland.functions.columns import named, of_largest
+from hinterland.functions.columns import named
 from hinterland.functions.geo import arc_km, haversine_km, is_located
 from hinterland.functions.names import with_one_deletion
 from hinterland.operators import grid
@@ -18,18 +18,19 @@ from hinterland.runtime import Measured, materialize
 _CUBE = ("_cube_x", "_cube_y", "_cube_z")
 
 
-def close_pairs(rows: Measured, max_km: float, alike: str | None = None) -> DataFrame:
-    """The pairs of rows at most ``max_km`` apart, as structs ``one`` and ``other``, lower id first.
+def close_pairs(rows: Measured, usual_km: float, alike: str | None = None) -> DataFrame:
+    """The pairs of rows no farther apart than the sum of their ``extent_km``, about ``usual_km``.
 
+    The rows come as structs: ``one`` has the greater extent, or else the lower id, than ``other``.
     With ``alike``, that text column must also be equal or one edit apart; ``edits`` says which.
     Rows meet within grid cells. In a crowded cell they meet only if their texts become equal by
     deleting at most one character from each, so density alone produces no candidates.
     """
-    edge_km = (4 if alike else 2) * max_km
+    edge_km = 4 * usual_km
     row = F.struct(*rows.frame.columns).alias("row")
     hosts = grid.locate(rows.frame).select(row, grid.cell_of(POINT, edge_km).alias(CELL))
-    travellers = grid.locate(rows.over_all_cores("geonameid"))
-    visitors = grid.cover(travellers, POINT, max_km, edge_km).select(row, CELL)
+    travellers = grid.locate(rows.over_all_cores("geonameid").frame)
+    visitors = grid.cover(travellers, POINT, 2 * F.col("extent_km"), edge_km).select(row, CELL)
 
     lookup, on, counts_here = rows.derive(hosts), [CELL], F.lit(True)
     if alike and (crowded := crowded_cells(lookup, [CELL])):
@@ -40,16 +41,19 @@ def close_pairs(rows: Measured, max_km: float, alike: str | None = None) -> Data
 
     one, other = F.col("one"), F.col("other")
     others = lookup.derive(lookup.frame.select(F.col("row").alias("other"), *on))
+    is_in_order = F.when(one.extent_km == other.extent_km, one.geonameid < other.geonameid)
     pairs = (
         join_cells(visitors.withColumnRenamed("row", "one"), others, on)
-        .where((one.geonameid < other.geonameid) & counts_here)
+        .where(is_in_order.otherwise(one.extent_km > other.extent_km) & counts_here)
         .select("one", "other")
     )
     if alike:
         edits = F.levenshtein(one[alike], other[alike], threshold=1)
         pairs = pairs.withColumn("edits", edits).where(F.col("edits") >= 0)
     distance = haversine_km(one.latitude, one.longitude, other.latitude, other.longitude)
-    return pairs.withColumn("distance_km", distance).where(F.col("distance_km") <= max_km)
+    return pairs.withColumn("distance_km", distance).where(
+        "distance_km <= one.extent_km + other.extent_km"
+    )
 
 
 def _with_variants(rows: DataFrame, crowded: Measured, alike: str) -> DataFrame:
@@ -67,8 +71,8 @@ def _with_variants(rows: DataFrame, crowded: Measured, alike: str) -> DataFrame:
 def link_discs(discs: DataFrame, alike: str | None = None) -> DataFrame:
     """Add a ``component`` shared by all rows that a chain of overlapping discs joins.
 
-    Each row is a disc of the positive radius ``disc_km``. A row that overlaps no other gets null.
-    With ``alike``, overlaps count only between texts that are equal or one edit apart.
+    Each row is a disc of the positive radius ``disc_km``. A row that overlaps no other id gets
+    null. With ``alike``, overlaps count only between texts that are at most one edit apart.
 
     The overlapping pairs themselves are never listed. Rows of one small cube all overlap, so each
     such *clique* is a single node of the graph, and two nodes need just one overlap to be linked.
@@ -81,15 +85,16 @@ def link_discs(discs: DataFrame, alike: str | None = None) -> DataFrame:
         {name: F.when(is_located(), index) for name, index in zip(_CUBE, cube)}
     )
 
-    nodes = materialize(_clique_nodes(members, clique), spread=F.max("spread_km"))
-    links = _possible_links(nodes, most_km, alike)
-    node_ids = nodes.derive(nodes.frame.select(*clique, F.col("geonameid").alias("node"), "size"))
+    usual_km = F.expr("greatest(2 * min(extent_km), max(extent_km) / 2)")
+    nodes = materialize(_clique_nodes(members, clique), usual_km=usual_km)
+    links = _possible_links(nodes, alike)
+    node_ids = nodes.derive(nodes.frame.select(*clique, *named(node="geonameid"), "has_several"))
     edges = links.frame.where("certain").select("a", "b")
     if links.metrics["doubtful"]:
         doubtful = links.derive(links.frame.where("NOT certain").select("a", "b"))
         edges = edges.unionByName(_confirm_links(doubtful, members, node_ids, clique, most_km))
 
-    alone = F.when(F.col("size") > 1, F.col("node"))
+    alone = F.when(F.col("has_several"), F.col("node"))
     labels = (
         node_ids.frame.join(connected_components(edges), "node", "left")
         .select(*clique, F.coalesce("component", alone).alias("component"))
@@ -99,26 +104,33 @@ def link_discs(discs: DataFrame, alike: str | None = None) -> DataFrame:
 
 
 def _clique_nodes(members: DataFrame, clique: list[str]) -> DataFrame:
-    """Stand in for each clique with its widest disc, and say how far the others can be from it."""
-    disc = F.struct("geonameid", "latitude", "longitude", "disc_km", *POINT)
-    return (
+    """Stand in for each clique with its lowest id and its widest disc.
+
+    A disc of ``extent_km`` around the stand-in holds all the discs of the clique.
+    """
+    # One aggregate per column keeps Spark hashing; a struct would make it sort. Both take the
+    # same row, since they are ordered alike.
+    widest = {axis: F.max_by(axis, "disc_km") for axis in ("latitude", "longitude")}
+    extent = F.col("disc_km") + arc_km(grid.span_of_box(POINT)) + SLACK_KM
+    cliques = (
         grid.locate(members)
         .groupBy(*clique)
-        .agg(*named(disc=of_largest(disc, "disc_km"), size=F.count("*")), *grid.bounding_box(POINT))
-        .select("*", "disc.*")
-        .withColumn("spread_km", arc_km(grid.span_of_box(POINT)))
-        .drop("disc", *POINT, *grid.BOX_LOW, *grid.BOX_HIGH)
+        .agg(
+            *named(geonameid=F.min("geonameid"), disc_km=F.max("disc_km"), **widest),
+            F.expr("min(geonameid) < max(geonameid) AS has_several"),
+            *grid.bounding_box(POINT),
+        )
+    )
+    return grid.with_position(cliques).select(
+        *clique, "geonameid", *widest, "disc_km", "has_several", extent.alias("extent_km")
     )
 
 
-def _possible_links(nodes: Measured, most_km: float, alike: str | None) -> Measured:
+def _possible_links(nodes: Measured, alike: str | None) -> Measured:
     """The node pairs ``(a, b)`` that may overlap; it is ``certain`` if their stand-ins do."""
-    search_km = 2 * (most_km + (nodes.metrics["spread"] or 0.0)) + SLACK_KM
     is_certain = F.expr("distance_km <= one.disc_km + other.disc_km")
-    spreads = F.expr("one.spread_km + other.spread_km")
-    is_possible = F.expr("distance_km - one.disc_km - other.disc_km") <= spreads + SLACK_KM
-    stand_ins = nodes.derive(nodes.frame.drop(*_CUBE, "size"))
-    pairs = close_pairs(stand_ins, search_km, alike).where(is_possible)
+    stand_ins = nodes.derive(nodes.frame.drop(*_CUBE, "has_several"))
+    pairs = close_pairs(stand_ins, nodes.metrics["usual_km"] or 1.0, alike)
     return materialize(
         pairs.select(*named(a="one.geonameid", b="other.geonameid", certain=is_certain)),
         doubtful=F.count_if(~F.col("certain")),

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from hinterland.functions.columns import named, of_largest, total
 from hinterland.functions.geo import is_located
 from hinterland.model import DEFAULT_MODEL, CatchmentModel
-from hinterland.operators.assignment import best_hubs, point_positions, seed_hubs
+from hinterland.operators.assignment import point_positions, seed_hubs
 from hinterland.operators.cleaning import MEASURES
+from hinterland.operators.hub_search import HubSearch
 from hinterland.operators.joins import join_lookup
 from hinterland.operators.ordering import with_running_total
 from hinterland.runtime import materialize
@@ -103,10 +104,9 @@ def category_index(
     slotted = join_lookup(hubs.frame, hubs.derive(name_slots(hubs.frame, slots)), ["name"])
     palette = slotted.select(*named(metro_id="geonameid", catchment_name="name"), "slot")
 
-    points = point_positions(places, model)
-    winners = best_hubs(points, hubs, model).select("geonameid", "metro_id")
+    points = HubSearch(hubs, model).best(point_positions(places, model))
     members = hubs.frame.select("geonameid", F.col("geonameid").alias("metro_id")).unionByName(
-        points.select("geonameid").join(winners, "geonameid", "left")
+        points.select("geonameid", "metro_id")
     )
     return join_lookup(members, hubs.derive(palette), ["metro_id"], "left").select(
         "geonameid", "catchment_name", F.coalesce("slot", F.lit(NO_SLOT)).alias("slot")

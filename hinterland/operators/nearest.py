@@ -12,15 +12,19 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hinterland.functions.geo import ANTIPODE_KM, arc_km, is_located
+from hinterland.functions.columns import computed_once
+from hinterland.functions.geo import arc_km, is_located
 from hinterland.operators import grid
 from hinterland.operators.crowding import PART, Level
 from hinterland.operators.grid import CELL, POINT, SITE, SLACK_KM
 from hinterland.operators.joins import join_cells
 from hinterland.operators.spatial import candidate_pairs, distance_to_site, spread_sites
-from hinterland.runtime import Measured, materialize, measured, union_all
+from hinterland.runtime import Measured, frame_of, materialize, measured, union_all
 
-WIDENING_FACTOR = 8
+WIDENING_FACTOR = 4
+# In cells over two radii wide, a point has to look into at most two along each axis.
+RADII_PER_CELL = 3.0
+CELLS_PER_POINT = 8
 
 
 @dataclass(frozen=True)
@@ -51,31 +55,37 @@ def best_sites(
     by: Sequence[str] = (),
     k: int = 1,
     cell_km: float | None = None,
+    keep_unmatched: bool = False,
 ) -> DataFrame:
     """Give each point the ``k`` cheapest sites that reach it; ties go to the lowest ``site_id``.
 
     The result has the columns of both sides, ``distance_km``, ``site_rank`` from 1, and
-    ``sites_found``, the point's number of rows. A point that no site reaches has no row. No radius
-    may exceed ``max_km``. Only rows equal in the ``by`` columns meet, and those columns together
-    with ``key`` must identify a point.
+    ``sites_found``, the point's number of sites. A point that no site reaches has no row, or with
+    ``keep_unmatched`` one row of rank 1 without a site. No radius may exceed ``max_km``. Only rows
+    equal in the ``by`` columns meet, and those columns together with ``key`` must identify a point.
 
-    Cells are twice ``max_km`` wide by default. If ``by`` leaves each group few sites, a larger
-    ``cell_km`` saves work, since a point then seldom has to look beyond its own cell.
+    If ``by`` leaves each group few sites, a ``cell_km`` of many times ``max_km`` saves work, since
+    a point then seldom has to look beyond its own cell.
     """
     if isinstance(points, Measured):
         points = points.over_all_cores(*by, key)
-    level = Level.of(measured(sites), SITE, cell_km or 2.0 * max_km, by)
+    level = Level.of(measured(sites), SITE, max(cell_km or 0.0, RADII_PER_CELL * max_km), by)
     preference = preference or Preference()
-    per_point = Window.partitionBy(*by, key)
-    ranking = per_point.orderBy(preference.cost, "site_id")
-    return (
+    pairs = (
         _candidates(points, level, max_km, preference, key, k)
         .drop(CELL, *POINT, *SITE)
-        .withColumn("distance_km", distance_to_site())
+        .withColumn("distance_km", computed_once(distance_to_site()))
         .where(preference.eligible & (F.col("distance_km") <= preference.limit))
-        .withColumn("site_rank", F.row_number().over(ranking))
-        .where(F.col("site_rank") <= k)
-        .withColumn("sites_found", F.max("site_rank").over(per_point))
+    )
+    if keep_unmatched:
+        pairs = pairs.unionByName(frame_of(points), allowMissingColumns=True)
+
+    per_point, has_site = Window.partitionBy(*by, key), F.isnotnull("site_id")
+    ranking = per_point.orderBy(F.when(has_site, preference.cost).asc_nulls_last(), "site_id")
+    return (
+        pairs.withColumn("site_rank", F.row_number().over(ranking))
+        .where(f"site_rank <= {k} AND (site_id IS NOT NULL OR site_rank = 1)")
+        .withColumn("sites_found", F.count("site_id").over(per_point))
     )
 
 
@@ -88,23 +98,27 @@ def nearest_at_any_distance(
     """
     sites = measured(sites)
     is_complete = F.col("sites_found") == min(k, sites.rows)
+    is_short = ~is_complete & (F.col("site_rank") == 1)
     pending, radius_km, settled = materialize(points.where(is_located())), float(first_km), []
     while True:
         widened = sites.derive(sites.frame.withColumn("radius_km", F.lit(radius_km)))
-        found = materialize(
-            best_sites(pending, widened, radius_km, k=k).where(is_complete),
-            points=F.count_if(F.col("site_rank") == 1),
-        )
-        settled.append(found.frame)
-        if found.metrics["points"] == pending.rows or not sites.rows or radius_km > ANTIPODE_KM:
-            return union_all(settled).drop("radius_km")
-        done = found.frame.where(F.col("site_rank") == 1).select("geonameid")
-        pending = materialize(pending.frame.join(done, "geonameid", "left_anti"))
+        nearest = best_sites(pending, widened, radius_km, k=k, keep_unmatched=True)
+        found = materialize(nearest.drop("radius_km"), short=F.count_if(is_short))
+        settled.append(found.frame.where(is_complete))
+        if not found.metrics["short"]:
+            return union_all(settled).where(F.isnotnull("site_id"))
+        short = found.frame.where(is_short).select(*points.columns)
+        pending = Measured(short, found.metrics["short"], found.content_bytes)
         radius_km *= WIDENING_FACTOR
 
 
 def _candidates(
-    points: DataFrame, level: Level, max_km: float, preference: Preference, key: str, k: int
+    points: DataFrame | Measured,
+    level: Level,
+    max_km: float,
+    preference: Preference,
+    key: str,
+    k: int,
 ) -> DataFrame:
     """Find by branch and bound a few pairs per point that include its best ``k``.
 
@@ -113,19 +127,20 @@ def _candidates(
     """
     sites, by, cell = level.rows, level.by, [*level.by, CELL]
     if level.crowded_cells is None and (spread := spread_sites(sites, max_km)).fits_broadcast:
-        return candidate_pairs(points, spread, max_km, by)
+        return candidate_pairs(frame_of(points), spread, max_km, by)
 
     site = F.struct(*(name for name in sites.frame.columns if name not in cell))
     strongest = F.max_by(site, preference.strength).alias("_strongest")
     thin = partial(_thin_shared_positions, by=by, k=k, preference=preference)
-    probes = grid.cover(grid.locate(points), POINT, max_km, level.edge_km)
-    probes = probes.withColumn("_bound", F.lit(1.0))
+    covering = grid.cover(grid.locate(frame_of(points)), POINT, max_km, level.edge_km)
+    first = covering.withColumn("_bound", F.lit(1.0))
+    probes = points.derive(first, CELLS_PER_POINT) if isinstance(points, Measured) else first
     found = [join_cells(probes, level.sparse_rows(), cell)]
     while level.crowded_cells is not None:
         parts, level = level.split(strongest, thin=thin)
         offered = join_cells(probes, parts, cell).select("*", "_strongest.*")
         opened = _prune_parts(offered, [*by, key], k, preference).withColumn(CELL, F.col(PART))
-        probes = materialize(opened.select(*probes.columns)).over_all_cores(*by, key)
+        probes = materialize(opened.select(*first.columns)).over_all_cores(*by, key)
         found.append(join_cells(probes, level.sparse_rows(), cell))
 
     promising = grid.chord_km(POINT, SITE) <= F.col("_bound") * preference.limit + SLACK_KM

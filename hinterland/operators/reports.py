@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hinterland.functions.columns import named, of_largest, total
@@ -13,8 +13,8 @@ from hinterland.functions.formatting import (
     format_growth,
     km_to_meters,
 )
-from hinterland.operators.assignment import ASSIGNMENT_COLUMNS, attach_hub, best_hubs
-from hinterland.operators.growth import Catchments, run_reach
+from hinterland.operators.assignment import ASSIGNMENT_COLUMNS, attach_hub, best_hubs, hub_gains
+from hinterland.operators.growth import Catchments
 from hinterland.operators.ordering import with_running_total
 from hinterland.runtime import materialize
 
@@ -66,9 +66,20 @@ def _with_assignments(run: Catchments, assignments: DataFrame, how: str) -> Data
 
 def catchment_rounds(run: Catchments) -> DataFrame:
     """Each hub's weight, reach and gains in every round up to the last productive one."""
-    entries = F.posexplode(F.slice("history", 1, run.productive_rounds)).alias("offset", "entry")
-    return run.ledger.frame.select(*run.by, "metro_id", entries).select(
-        *run.by, "metro_id", (F.col("offset") + 1).alias("round_no"), "entry.*"
+    hub, numbers = [*run.by, "metro_id"], list(range(1, run.productive_rounds + 1))
+    round_no = F.explode(F.lit(numbers).cast("array<int>"))
+    every_round = run.seeds.frame.select(
+        *run.by, "population", *named(metro_id="geonameid", round_no=round_no)
+    )
+    assignments = run.assignments.withColumnRenamed("iteration_captured", "round_no")
+    gains = run.seeds.derive(hub_gains(assignments, [*run.by, "round_no"]), len(numbers))
+    so_far = F.sum("gained_pop").over(Window.partitionBy(*hub).orderBy("round_no"))
+    return (
+        every_round.join(gains.join_side, [*hub, "round_no"], "left")
+        .fillna(0, ["gained_towns", "gained_pop"])
+        .withColumn("start_pop", F.col("population") + so_far - F.col("gained_pop"))
+        .withColumn("radius_km", run.reach("start_pop"))
+        .select(*hub, "round_no", "start_pop", "radius_km", "gained_towns", "gained_pop")
     )
 
 
@@ -78,17 +89,16 @@ def catchment_status(run: Catchments) -> DataFrame:
     Only a round that assigns nothing shows that a run has settled.
     """
     points = run.points.groupBy(*run.by).agg(F.count("*").alias("points"))
-    hubs = run.ledger.frame.withColumn("added_pop", F.expr("current_pop - history[0].start_pop"))
     return (
-        hubs.unionByName(points, allowMissingColumns=True)
+        run.standings.unionByName(points, allowMissingColumns=True)
         .groupBy(*run.by)
         .agg(
-            F.count("metro_id").alias("hubs"),
+            F.count("geonameid").alias("hubs"),
             total("points").alias("points"),
             total("added_towns").alias("assigned"),
             total("added_pop").alias("assigned_pop"),
             F.coalesce(F.max("last_win"), F.lit(0)).alias("rounds"),
-            (F.count_if(F.col("last_win") >= F.col("max_rounds")) == 0).alias("converged"),
+            (F.count_if(F.col("last_win") >= run.rules.max_rounds) == 0).alias("converged"),
         )
     )
 
@@ -156,19 +166,11 @@ def assignment_links(run: Catchments) -> DataFrame:
 def catchment_regret(run: Catchments) -> DataFrame:
     """The points locked to a hub early that would choose another under the final reaches."""
     by, model = run.by, run.model
-    final_reaches = run.ledger.join_side.select(
-        *by, *named(geonameid="metro_id", radius_km=run_reach(model, "current_pop"))
-    )
-    positions = run.seeds.frame.select(*by, "geonameid", "latitude", "longitude")
-    hubs = materialize(positions.join(final_reaches, [*by, "geonameid"]))
+    position = (*by, "geonameid", "latitude", "longitude")
+    hubs = materialize(run.hubs.select(*position, run.reach("current_pop").alias("radius_km")))
     own = attach_hub(run.assignments, hubs, by, radius_km="radius_km")
     assigned = _with_assignments(run, own, "inner").select(
-        *by,
-        "geonameid",
-        "latitude",
-        "longitude",
-        "iteration_captured",
-        *named(own_id="metro_id", final_impact=model.score()),
+        *position, "iteration_captured", *named(own_id="metro_id", final_impact=model.score())
     )
     return (
         best_hubs(assigned, hubs, model, by=by)

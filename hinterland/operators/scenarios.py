@@ -11,23 +11,21 @@ from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from hinterland.functions.columns import named
 from hinterland.model import DEFAULT_MODEL, CatchmentModel
 from hinterland.operators import growth
-from hinterland.operators.growth import RUN_PARAMETERS, Catchments
+from hinterland.operators.cleaning import MEASURES
+from hinterland.operators.growth import Catchments, Rules
 from hinterland.operators.reports import catchment_status
 from hinterland.runtime import small_frame, union_all
+from hinterland.schemas import SCENARIOS
 
 log = logging.getLogger(__name__)
 
 SCENARIOS_PER_PAGE = 16
 
-_PARAMETERS = ("threshold", *RUN_PARAMETERS)
-_PARAMETER_SETS = (
-    "array<struct<scenario_id:long, threshold:long, min_km:double, max_km:double, max_rounds:int>>"
-)
-
 
 @dataclass(frozen=True)
 class ScenarioPage:
@@ -111,7 +109,7 @@ def _valid_models(
         rows = remaining.orderBy("scenario_id").take(SCENARIOS_PER_PAGE)
         for row in rows:
             try:
-                model = replace(base, **{name: row[name] for name in _PARAMETERS})
+                model = replace(base, **{name: row[name] for name in Rules._fields})
             except ValueError as problem:
                 log.warning("Skipped invalid scenario %d: %s", row.scenario_id, problem)
             else:
@@ -124,13 +122,15 @@ def _valid_models(
 def _grow_page(
     places: DataFrame, models: Mapping[int, CatchmentModel], base: CatchmentModel
 ) -> ScenarioPage:
-    def parameter_set(scenario_id: int) -> Column:
-        values = (getattr(models[scenario_id], name) for name in _PARAMETERS)
-        return F.struct(F.lit(scenario_id), *map(F.lit, values))
+    ids = F.lit(list(models)).cast("array<long>")
+
+    def per_scenario(parameter: str) -> Column:
+        values = F.lit([getattr(model, parameter) for model in models.values()])
+        typed = values.cast(ArrayType(SCENARIOS[parameter].dataType))
+        return F.map_from_arrays(ids, typed)[F.col("scenario_id")]
 
-    parameter_sets = F.array(*map(parameter_set, models)).cast(_PARAMETER_SETS)
-    columns = ("geonameid", "population", "latitude", "longitude")
-    per_scenario = places.select(*columns, F.inline(parameter_sets))
+    copies = places.select("geonameid", *MEASURES, F.explode(ids).alias("scenario_id"))
     widest = max(models.values(), key=lambda model: model.max_km, default=base)
-    run = growth.finish(growth.start(per_scenario, widest, ["scenario_id"]))
+    rules = Rules(*map(per_scenario, Rules._fields))
+    run = growth.finish(growth.start(copies, widest, ["scenario_id"], rules))
     return ScenarioPage(list(models), run)

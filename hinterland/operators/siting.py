@@ -9,17 +9,20 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hinterland.functions.columns import named
-from hinterland.functions.geo import EARTH_RADIUS_KM, arc_km, haversine_km, is_located
+from hinterland.functions.geo import EARTH_RADIUS_KM, arc_km, haversine_km
 from hinterland.model import DEFAULT_MODEL, CatchmentModel
 from hinterland.operators import grid
-from hinterland.operators.assignment import hub_positions, point_positions
+from hinterland.operators.assignment import point_positions
 from hinterland.operators.competition import uncovered_points
 from hinterland.operators.crowding import PART, Level
-from hinterland.operators.grid import BOX_HIGH, BOX_LOW, CELL, POINT, SITE, SLACK_KM
-from hinterland.operators.joins import join_cells
+from hinterland.operators.grid import CELL, POINT, SITE, SLACK_KM
+from hinterland.operators.joins import join_cells, join_lookup
 from hinterland.operators.spatial import as_sites, distance_to_site
 from hinterland.runtime import Measured, materialize, small_frame, union_all
 
+# Along each edge of a cell. That makes a cell up to three times as wide as the reaches it serves.
+GRAINS_PER_CELL = 24
+
 
 def approx_population_in_reach(
     places: DataFrame, model: CatchmentModel = DEFAULT_MODEL, tolerance: float = 0.1
@@ -38,36 +41,44 @@ def approx_population_in_reach(
     if tolerance <= 0 or flattening <= 0:
         raise ValueError("need a positive tolerance and a reach well short of the antipode")
     grain_km = grid.edge_for_diameter(2 * tolerance * model.min_km * flattening)
-    cell_km = F.expr("shiftleft(2, level)") * float(model.min_km)
-    grains = _grains(located, grain_km, top_level).withColumn(CELL, grid.cell_of(SITE, cell_km))
+    cell_km = F.expr(f"shiftleft({GRAINS_PER_CELL}L, level)") * grain_km
 
     level = F.least(F.floor(F.log2(F.col("radius_km") / model.min_km)), F.lit(top_level))
     chord_km = F.sin(F.col("radius_km") / (2 * EARTH_RADIUS_KM)) * (2 * EARTH_RADIUS_KM)
     seekers = located.select("geonameid", *POINT, model.reach().alias("radius_km")).withColumns(
         {"level": level.cast("int"), "chord_km": chord_km}
     )
-    probes = grid.cover(seekers.withColumn("cell_km", cell_km), POINT, "chord_km", F.col("cell_km"))
+    probes = grid.cover(seekers, POINT, "radius_km", cell_km)
+    coarse_cells = probes.where("level > 0").select("level", CELL).distinct()
     return (
-        join_cells(probes.drop("cell_km"), grains, ["level", CELL])
+        join_cells(probes, _grains(located, grain_km, top_level, coarse_cells), ["level", CELL])
         .where(grid.chord_km(POINT, SITE) <= F.col("chord_km"))
         .groupBy("geonameid", "radius_km")
         .agg(F.sum("population").alias("pop_in_reach"))
     )
 
 
-def _grains(located: DataFrame, finest_km: float, top_level: int) -> DataFrame:
-    """Total the population per cube at each ``level``, placed at the middle of what it holds."""
+def _grains(
+    located: DataFrame, finest_km: float, top_level: int, coarse_cells: DataFrame
+) -> DataFrame:
+    """Total the population per cube at each ``level``, placed at the middle of what it holds.
+
+    Few places reach far, so grains above level 0 are made only in the ``coarse_cells``.
+    """
     indices = ("i", "j", "k")
     cube = named(**dict(zip(indices, grid.cube_of(POINT, finest_km))))
-    finest = located.groupBy(*cube).agg(
-        F.sum("population").alias("population"), *grid.bounding_box(POINT)
-    )
-    middle = ((F.min(low) + F.max(high)) / 2 for low, high in zip(BOX_LOW, BOX_HIGH))
+    cell = (F.expr(f"floor({index} / shiftleft({GRAINS_PER_CELL}L, level))") for index in indices)
+    at_every_level = located.select(
+        "population", *POINT, *cube, F.explode(F.lit(list(range(top_level + 1)))).alias("level")
+    ).withColumn(CELL, F.xxhash64(*cell))
+    wanted = coarse_cells.withColumn("is_wanted", F.lit(True))
+    middle = ((F.min(axis) + F.max(axis)) / 2 for axis in POINT)
     return (
-        finest.withColumn("level", F.explode(F.lit(list(range(top_level + 1)))))
-        .groupBy("level", *(F.expr(f"shiftright({index}, level)") for index in indices))
+        join_lookup(at_every_level, wanted, ["level", CELL], "left")
+        .where("level = 0 OR is_wanted")
+        .groupBy("level", CELL, *(F.expr(f"shiftright({index}, level)") for index in indices))
         .agg(*named(population=F.sum("population"), **dict(zip(SITE, middle))))
-        .select("level", "population", *SITE)
+        .select("level", CELL, "population", *SITE)
     )
 
 
@@ -82,8 +93,7 @@ def greedy_new_hubs(
     A pick changes the gains of overlapping candidates only. So one pass takes all the leading
     candidates that are clear of each other, and then recounts just their neighbours.
     """
-    points = point_positions(places, model)
-    uncovered = uncovered_points(points, hub_positions(places, model), model).where(is_located())
+    points, uncovered = point_positions(places, model), uncovered_points(places, model)
     per_position = uncovered.groupBy("latitude", "longitude").agg(
         *named(towns=F.count("*"), population=F.sum("population"))
     )
@@ -152,5 +162,5 @@ def _is_covered_by(pick: Row) -> Column:
 
 
 def _may_overlap(pick: Row) -> Column:
-    apart_km = grid.chord_km(SITE, [F.lit(pick[axis]) for axis in SITE])
+    apart_km = grid.chord_km(SITE, [f"({pick[axis]}D)" for axis in SITE])
     return apart_km <= F.col("radius_km") + (pick.radius_km + SLACK_KM)

@@ -9,16 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hinterland.functions.columns import ColumnOrName, as_column, named
+from hinterland.functions.columns import ColumnOrName, as_column, computed_once, named
 from hinterland.functions.geo import haversine_km
 from hinterland.operators import grid
 from hinterland.operators.grid import CELL, POINT, SITE, SLACK_KM
 from hinterland.operators.joins import join_cells
 from hinterland.runtime import Measured, materialize, measured
 
-# A ball whose radius is at most a cell's edge touches at most three cells along each axis.
-CELLS_PER_SITE = 27
-
 
 def as_sites(
     places: DataFrame, radius_km: ColumnOrName | float, *kept: str, **extras: ColumnOrName
@@ -38,30 +35,32 @@ def distance_to_site() -> Column:
 
 
 def pairs_within(
-    points: DataFrame, sites: DataFrame | Measured, max_km: float, by: Sequence[str] = ()
+    points: DataFrame, sites: DataFrame | Measured, max_km: Column | float, by: Sequence[str] = ()
 ) -> DataFrame:
     """Pair each point with every site whose radius reaches it, and add ``distance_km``.
 
-    No radius may exceed ``max_km``. Only rows that are equal in the ``by`` columns are paired.
+    No radius may exceed ``max_km``. Only rows that are equal in the ``by`` columns are paired,
+    and ``max_km`` may be an expression of those columns.
     """
     return (
         candidate_pairs(points, spread_sites(measured(sites), max_km), max_km, by)
         .drop(CELL, *POINT, *SITE)
-        .withColumn("distance_km", distance_to_site())
+        .withColumn("distance_km", computed_once(distance_to_site()))
         .where(F.col("distance_km") <= F.col("radius_km"))
     )
 
 
-def spread_sites(sites: Measured, max_km: float) -> Measured:
-    """Copy each site to the cells of edge ``max_km`` that its radius touches."""
-    spread = sites.derive(grid.cover(sites.frame, SITE, "radius_km", max_km), CELLS_PER_SITE)
+def spread_sites(sites: Measured, max_km: Column | float, fineness: int = 1) -> Measured:
+    """Copy each site to the cells of edge ``max_km / fineness`` that its radius touches."""
+    most_cells = (2 * fineness + 1) ** 3
+    spread = sites.derive(grid.cover(sites.frame, SITE, "radius_km", max_km / fineness), most_cells)
     # Most sites touch far fewer cells than the bound, so the true size may allow a broadcast.
     is_worth_measuring = sites.fits_broadcast and not spread.fits_broadcast
     return materialize(spread.frame) if is_worth_measuring else spread
 
 
 def candidate_pairs(
-    points: DataFrame, spread: Measured, max_km: float, by: Sequence[str] = ()
+    points: DataFrame, spread: Measured, max_km: Column | float, by: Sequence[str] = ()
 ) -> DataFrame:
     """Pair points with the :func:`spread_sites` that reach them in a straight line.
 

@@ -22,30 +22,43 @@ def grow_resumably(
 ) -> Catchments:
     """Grow from the last complete round saved in ``folder``, to the end or to ``stop_after``.
 
-    A round appends its assignments and then replaces the ledger of hub weights. Only the second
-    write completes it; a round that was cut short is run again and, being deterministic, stored
-    just once. Every call must be given the same places, and another model is refused.
+    A round appends its assignments, and then the new weights of the hubs that won them. Only the
+    second write completes it; a round that was cut short is run again and, being deterministic,
+    stored just once. Every call must be given the same places, and another model is refused.
     """
     spark = places.sparkSession
-    ledger = StoredTable(spark, f"{folder}/hubs")
+    hubs = StoredTable(spark, f"{folder}/hubs")
     assignments = StoredTable(spark, f"{folder}/assignments")
 
     def as_saved(state: Catchments) -> Catchments:
         saved = assignments.read().where(F.col("iteration_captured") <= state.round_no)
-        return replace(state, winners=(saved,))
+        return replace(state, rounds=(saved,))
 
-    state = growth.start(growth.with_parameters(places, model), model)
-    if round_no := ledger.last_step():
-        log.info("Continuing after round %d", round_no)
-        weights = ledger.read()
-        if (saved_model := weights.schema["history"].metadata["model"]) != repr(model):
-            raise ValueError(f"{folder} holds a run of {saved_model}")
-        state = as_saved(replace(state, ledger=growth.measure_ledger(weights), round_no=round_no))
+    state = growth.start(places, model)
+    if hubs.exists():
+        state = as_saved(_with_saved_weights(state, hubs))
+        log.info("Continuing after round %d", state.round_no)
 
     further_states = growth.advance(state)
     while not state.finished and (stop_after is None or state.round_no < stop_after):
         state = next(further_states)
-        assignments.append(state.latest_assignments, state.round_no)
-        labelled = state.ledger.frame.withMetadata("history", {"model": repr(model)})
-        ledger.replace(labelled, state.round_no)
+        assignments.append(growth.winning_pairs(state.rounds[-1:]), state.round_no)
+        stamp = F.lit(state.round_no).alias("round_no", metadata={"model": repr(model)})
+        hubs.append(state.weights.select("*", stamp), state.round_no)
     return as_saved(state) if state.round_no else state
+
+
+def _with_saved_weights(state: Catchments, hubs: StoredTable) -> Catchments:
+    """Move a run that has just started on to the last round whose weights are saved."""
+    saved, round_no = hubs.read(), hubs.last_step()
+    if (saved_model := saved.schema["round_no"].metadata["model"]) != repr(state.model):
+        raise ValueError(f"{hubs.path} holds a run of {saved_model}")
+    weights = saved.where(F.col("round_no") == round_no).drop("round_no")
+    has_settled = weights.isEmpty()
+    return replace(
+        state,
+        weights=weights,
+        round_no=round_no,
+        productive_rounds=round_no - 1 if has_settled else round_no,
+        finished=has_settled or round_no == state.model.max_rounds,
+    )

@@ -13,6 +13,7 @@ from hinterland.operators.changes import (
     update_by_key,
 )
 from hinterland.operators.cities import ListedCities
+from hinterland.operators.cleaning import drop_copies
 from hinterland.runtime import materialize
 from hinterland.schemas import GAZETTEER, PLACE_COLUMNS, PLACES
 from hinterland.sources.stored import REMOVED, StoredTable
@@ -38,7 +39,7 @@ class GazetteerStore:
             deleted=F.lit(False),
             change_id=F.lit(None).cast("long"),
         )
-        self._table.replace(gazetteer.select(*GAZETTEER.names).distinct().select("*", *no_event))
+        self._table.replace(drop_copies(gazetteer.select(*GAZETTEER.names)).select("*", *no_event))
 
     def merge(self, changes: DataFrame, deletes: DataFrame) -> None:
         """Apply the events of a delivery that are newer than what is stored."""

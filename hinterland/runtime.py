@@ -15,6 +15,8 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 SMALLEST_PARTITION_BYTES = 4 << 20
 HEAVY_ROWS_PER_TASK = 5_000
+# A table of up to this many times the broadcast limit is hashed after a shuffle, not sorted.
+HASHED_BROADCASTS = 8
 
 _WORD = 8
 _VARIABLE_TYPES = (StringType, BinaryType, ArrayType, MapType)
@@ -79,16 +81,24 @@ class Measured:
         return self.size <= BROADCAST_BYTES.get(self.frame.sparkSession)
 
     @property
-    def join_side(self) -> DataFrame:
-        """The frame, marked for broadcast only if its size allows."""
-        return F.broadcast(self.frame) if self.fits_broadcast else self.frame
+    def fits_task(self) -> bool:
+        """Whether one task could take all the rows, so that no key can be too hot."""
+        return self.rows <= ROWS_PER_TASK.get(self.frame.sparkSession)
 
-    def over_all_cores(self, *key: str) -> DataFrame:
-        """The frame for work that is heavy per row: spread by key if it would leave cores idle."""
+    @property
+    def join_side(self) -> DataFrame:
+        """The frame, marked for the cheapest kind of join that its size allows."""
+        if self.fits_broadcast:
+            return F.broadcast(self.frame)
+        fits_memory = self.size <= HASHED_BROADCASTS * BROADCAST_BYTES.get(self.frame.sparkSession)
+        return self.frame.hint("shuffle_hash") if fits_memory else self.frame
+
+    def over_all_cores(self, *key: str) -> "Measured":
+        """The rows for work that is heavy per row: spread by key if it would leave cores idle."""
         cores = self.frame.sparkSession.sparkContext.defaultParallelism
         wanted = min(cores, self.rows // HEAVY_ROWS_PER_TASK)
         is_spread = self.size >= (wanted - 1) * SMALLEST_PARTITION_BYTES
-        return self.frame if is_spread else self.frame.repartition(wanted, *key)
+        return self if is_spread else self.derive(self.frame.repartition(wanted, *key))
 
     def derive(self, frame: DataFrame, copies: int = 1) -> "Measured":
         """Carry the bounds over to a frame that holds each row at most ``copies`` times."""
@@ -128,6 +138,11 @@ def measured(frame: DataFrame | Measured) -> Measured:
     return frame if isinstance(frame, Measured) else materialize(frame)
 
 
+def frame_of(rows: DataFrame | Measured) -> DataFrame:
+    """The rows themselves, whether or not their size is known."""
+    return rows.frame if isinstance(rows, Measured) else rows
+
+
 def _values(data_type: DataType, path: str = "") -> Iterator[tuple[str, DataType]]:
     """The SQL path and type of each value in a row, looking inside structs."""
     if isinstance(data_type, StructType):

@@ -115,7 +115,10 @@ class StoredTable:
         if not self.key:
             raise ValueError("merging needs a table with a key")
         flagged = rows if REMOVED in rows.columns else rows.withColumn(REMOVED, F.lit(False))
-        self._write(flagged, PATCH, step)
+        if self.exists():
+            self._write(flagged, PATCH, step)
+        else:
+            self.replace(flagged.where(~F.col(REMOVED)).drop(REMOVED), step)
         if len(live_versions(self.spark, self.path)) > PATCHES_PER_SNAPSHOT:
             writer = self.read().write.format("parquet")
             publish(self.spark, writer, self.path, SNAPSHOT, self.last_step())
@@ -145,8 +148,13 @@ class StoredTable:
             raise ValueError(f"{self.path} has been merged into, and needs its key to be read")
         schema = StructType([*self._schema, StructField(REMOVED, BooleanType())])
         patches = self.spark.read.schema(schema).parquet(*folders)
-        newest = F.max_by(F.struct(*schema.names), "_metadata.file_path").alias("row")
-        upserts = patches.groupBy(*self.key).agg(newest).select("row.*").where(~F.col(REMOVED))
+        newest = patches
+        if len(folders) > 1:
+            # The key stays outside the struct, so that a reader's filter on it reaches the files.
+            values = F.struct(*(name for name in schema.names if name not in self.key))
+            latest = F.max_by(values, "_metadata.file_path").alias("row")
+            newest = patches.groupBy(*self.key).agg(latest).select(*self.key, "row.*")
+        upserts = newest.where(~F.col(REMOVED)).drop(REMOVED)
         touched = patches.select(*(F.col(name).alias(f"_patched_{name}") for name in self.key))
         same_key = [F.col(name).eqNullSafe(F.col(f"_patched_{name}")) for name in self.key]
-        return rows.join(touched, same_key, "left_anti").unionByName(upserts.drop(REMOVED))
+        return rows.join(touched, same_key, "left_anti").unionByName(upserts)

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from hinterland.functions.columns import named
 from hinterland.model import DEFAULT_MODEL, CatchmentModel
-from hinterland.operators.assignment import best_hubs, hub_positions, point_positions
+from hinterland.operators.assignment import hub_positions, point_positions
 from hinterland.operators.changes import latest_values, update_by_key
 from hinterland.operators.cleaning import MEASURES, filter_inhabited
+from hinterland.operators.hub_search import HubSearch
 from hinterland.operators.joins import join_lookup
-from hinterland.runtime import Measured, materialize, measured, union_all
+from hinterland.runtime import Measured, materialize, union_all
 from hinterland.sources.stored import REMOVED, StoredTable
 from hinterland.streaming.job import StreamJob, result_table
 
@@ -21,12 +22,10 @@ def assign_changes(
     model: CatchmentModel = DEFAULT_MODEL,
 ) -> StreamJob:
     """Append each change of a small inhabited place once, with its best hub or nulls."""
-    hubs, table = measured(hubs), result_table(changes, target)
+    search, table = HubSearch(hubs, model), result_table(changes, target)
 
     def assign(batch: DataFrame, batch_id: int) -> None:
-        points = materialize(batch).frame
-        winners = best_hubs(points.drop("geonameid"), hubs, model, key="change_id")
-        assigned = points.select("change_id", "geonameid").join(winners, "change_id", "left")
+        assigned = search.best(materialize(batch).frame, key="change_id")
         columns = ("change_id", "geonameid", "metro_id", "distance_km", "impact")
         table.append(assigned.select(*columns), batch_id)
 
@@ -48,30 +47,29 @@ def keep_hub_gains(
     corrects, and moves their weight from the old hub's totals to the new one's.
     """
     hubs, points = materialize(hub_positions(places, model)), point_positions(places, model)
+    search = HubSearch(hubs, model)
     totals = result_table(updates, target, ["metro_id"])
     members = StoredTable(places.sparkSession, f"{target}/members", ["geonameid"])
 
     def assigned(rows: DataFrame) -> DataFrame:
-        return best_hubs(rows, hubs, model).select("geonameid", "metro_id", "population")
+        member = ("geonameid", "metro_id", "population", F.isnull("metro_id").alias(REMOVED))
+        return search.best(rows).select(*member)
 
     if not totals.exists():
-        members.replace(assigned(points))
+        members.merge(assigned(points))
         nothing = hubs.frame.select(*named(metro_id="geonameid", population=F.lit(0)))
         totals.replace(_add_up(_entries(nothing, 0), _entries(members.read(), 1)))
 
     def reassign(batch: DataFrame, batch_id: int) -> None:
         values = materialize(batch)
-        ids = values.derive(values.frame.select("geonameid"))
-        corrected = update_by_key(points, values.join_side, touched_only=True)
-        new = materialize(assigned(corrected)).frame
-        old = join_lookup(members.read(), ids, ["geonameid"], "left_semi")
-        moves = materialize(_add_up(_entries(new, 1), _entries(old, -1)))
+        new = materialize(assigned(update_by_key(points, values.join_side, touched_only=True)))
+        old = join_lookup(members.read(), new, ["geonameid"], "left_semi")
+        moves = materialize(_add_up(_entries(new.frame, 1), _entries(old, -1)))
         affected = totals.read().join(moves.join_side, "metro_id", "left_semi")
 
         # The totals go first: they are derived from the members as they were before this batch.
         totals.merge(_add_up(affected, moves.frame), batch_id)
-        changed = ids.frame.join(new, "geonameid", "left")
-        members.merge(changed.withColumn(REMOVED, F.isnull("metro_id")), batch_id)
+        members.merge(new.frame, batch_id)
 
     writer = latest_values(updates, MEASURES).writeStream.outputMode("update")
     return StreamJob(writer.foreachBatch(reassign), target, totals.read)
@@ -80,7 +78,8 @@ def keep_hub_gains(
 def _entries(members: DataFrame, sign: int) -> DataFrame:
     """What the members add to their hubs' totals, or take from them."""
     towns, people = F.lit(sign).cast("long"), F.col("population") * sign
-    return members.select("metro_id", *named(added_towns=towns, added_pop=people))
+    assigned = members.where(F.isnotnull("metro_id"))
+    return assigned.select("metro_id", *named(added_towns=towns, added_pop=people))
 
 
 def _add_up(*entries: DataFrame) -> DataFrame:

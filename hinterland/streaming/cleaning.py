@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hinterland.functions.columns import named, of_largest
+from hinterland.functions.columns import named
 from hinterland.operators.cities import ListedCities
 from hinterland.operators.cleaning import (
     DISTRICT,
+    dedup_by_key,
     drop_incomplete,
     filter_inhabited,
     project_places,
     survives,
 )
 from hinterland.operators.joins import join_lookup
-from hinterland.runtime import materialize
+from hinterland.runtime import Measured, materialize
 from hinterland.schemas import PLACE_COLUMNS
 from hinterland.sources.gazetteer_text import parse_lines
 from hinterland.sources.stored import REMOVED, StoredTable
@@ -36,24 +37,15 @@ def keep_clean(records: DataFrame, cities: ListedCities, target: str) -> StreamJ
     """Keep a table that is, after every batch, the cleaning of all records so far.
 
     A district's anchor can only be displaced by a larger one, so a suppressed place never comes
-    back. The anchors are therefore the only state that is needed beside the result.
+    back. The anchors are therefore the only state that is needed beside the result, and the
+    result is read again only by a batch that brings a new anchor.
     """
-    clean = result_table(records, target, ["geonameid"])
+    clean = result_table(records, target, [*DISTRICT, "geonameid"])
     anchors = StoredTable(records.sparkSession, f"{target}/anchors", DISTRICT)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        contenders = cities.candidates(batch).select(
-            *DISTRICT, *named(anchor_id="geonameid", population="population", touched=F.lit(True))
-        )
-        if anchors.exists():
-            contenders = contenders.unionByName(anchors.read().withColumn("touched", F.lit(False)))
-        current = materialize(
-            contenders.groupBy(*DISTRICT).agg(
-                of_largest("anchor_id", identifier="anchor_id").alias("anchor_id"),
-                *named(population=F.max("population"), touched=F.bool_or("touched")),
-            )
-        )
-        touched = current.frame.where("touched").drop("touched")
+        current = _current_anchors(cities.candidates(batch), anchors)
+        newcomers = current.frame.where("is_new").drop("is_new")
 
         def judged(places: DataFrame, against: DataFrame) -> DataFrame:
             lookup = current.derive(against.select(*DISTRICT, "anchor_id"))
@@ -63,9 +55,21 @@ def keep_clean(records: DataFrame, cities: ListedCities, target: str) -> StreamJ
 
         arrivals = drop_incomplete(project_places(batch))
         changes = judged(arrivals, current.frame).where(~F.col(REMOVED)).distinct()
-        if clean.exists():
-            changes = changes.unionByName(judged(clean.read(), touched).where(F.col(REMOVED)))
+        if current.metrics["new"] and clean.exists():
+            threatened = join_lookup(clean.read(), current.derive(newcomers), DISTRICT, "left_semi")
+            changes = changes.unionByName(judged(threatened, newcomers).where(F.col(REMOVED)))
         clean.merge(changes, batch_id)
-        anchors.merge(touched, batch_id)
+        if current.metrics["new"]:
+            anchors.merge(newcomers, batch_id)
 
     return StreamJob(filter_inhabited(records).writeStream.foreachBatch(absorb), target, clean.read)
+
+
+def _current_anchors(candidates: DataFrame, known: StoredTable) -> Measured:
+    """Each district's anchor among the candidates and the known anchors, and whether it is new."""
+    anchor = named(anchor_id="geonameid", population="population", is_new=F.lit(True))
+    contenders = candidates.select(*DISTRICT, *anchor)
+    if known.exists():
+        contenders = contenders.unionByName(known.read().withColumn("is_new", F.lit(False)))
+    current = dedup_by_key(contenders, DISTRICT, [F.desc("population"), "anchor_id", "is_new"])
+    return materialize(current, new=F.count_if("is_new"))
