@@ -171,7 +171,9 @@ def _parser() -> ArgumentParser:
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("hinterland").getOrCreate()
+    """The running session, or a new one that serves no web page."""
+    builder = SparkSession.builder.appName("hinterland").config("spark.ui.enabled", "false")
+    return builder.getOrCreate()
 
 
 def _model(options: Namespace) -> CatchmentModel:

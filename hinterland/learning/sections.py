@@ -18,15 +18,15 @@ from hinterland.learning.features import (
     name_features,
 )
 from hinterland.model import CatchmentModel
+from hinterland.operators.assignment import attach_hub
 from hinterland.operators.cleaning import (
     MEASURES,
     SECTION_CODE,
     distinct_records,
     is_populated_place,
 )
-from hinterland.operators.nearest import Preference, best_sites
-from hinterland.operators.spatial import as_sites
-from hinterland.runtime import materialize
+from hinterland.operators.hub_search import HubSearch
+from hinterland.runtime import Measured, materialize
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +52,7 @@ def learn_city_sections(gazetteer: DataFrame) -> SectionScores:
     draws it most. Feature codes serve only as the labels of the training records.
     """
     records, held_out = _coded_places(gazetteer), F.col("held_out")
-    features = _features(_common_suffixes(records))
+    features = _features(_common_suffixes(records.frame))
     examples = materialize(
         _with_city(records).select(
             "geonameid",
@@ -80,7 +80,7 @@ def learn_city_sections(gazetteer: DataFrame) -> SectionScores:
     return SectionScores(scored.select("geonameid", "held_out", "is_section", "score"), area)
 
 
-def _coded_places(gazetteer: DataFrame) -> DataFrame:
+def _coded_places(gazetteer: DataFrame) -> Measured:
     coded = gazetteer.where(is_populated_place() & F.isnotnull("feature_code"))
     described = named(
         held_out=is_held_out(),
@@ -90,7 +90,7 @@ def _coded_places(gazetteer: DataFrame) -> DataFrame:
     )
     records = distinct_records(coded, *MEASURES, "admin2_code", *described)
     suffix = F.regexp_extract("key", "[ -]([^ -]+)$", 1)
-    return materialize(records.withColumn("suffix", suffix)).frame
+    return materialize(records.withColumn("suffix", suffix))
 
 
 def _common_suffixes(records: DataFrame) -> list[str]:
@@ -99,17 +99,16 @@ def _common_suffixes(records: DataFrame) -> list[str]:
     return [row.suffix for row in counts.orderBy(F.desc("count"), "suffix").take(SUFFIXES)]
 
 
-def _with_city(records: DataFrame) -> DataFrame:
+def _with_city(records: Measured) -> DataFrame:
     """Add the best scoring city that reaches each record, if any."""
+    cities = records.frame.where(CITY_MODEL.is_hub()).withColumn("radius_km", CITY_MODEL.reach())
+    cities = materialize(cities)
     details = {"city_population": "population", "city_key": "key", "city_district": "admin2_code"}
-    cities = as_sites(records.where(CITY_MODEL.is_hub()), CITY_MODEL.reach(), **details)
-    positions = records.select("geonameid", "latitude", "longitude")
-    best = best_sites(positions, cities, CITY_MODEL.max_km, Preference(cost=-CITY_MODEL.score()))
-    return records.join(best.drop("latitude", "longitude"), "geonameid", "left")
+    return attach_hub(HubSearch(cities, CITY_MODEL).best(records.frame), cities, **details)
 
 
 def _features(suffixes: list[str]) -> dict[str, Column]:
-    near_city = F.col("site_id") != F.col("geonameid")
+    near_city = F.col("metro_id") != F.col("geonameid")
     size = F.log1p(F.greatest("population", F.lit(0)))
 
     def of_city(value: Column) -> Column:

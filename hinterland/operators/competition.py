@@ -1,6 +1,6 @@
 """How hubs compete under their first reach: overlaps, runners-up, shares and gaps."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hinterland.functions.columns import named, precedence
@@ -52,39 +52,38 @@ def nearest_hubs(places: DataFrame, model: CatchmentModel = DEFAULT_MODEL, k: in
 
 
 def contested_points(places: DataFrame, model: CatchmentModel = DEFAULT_MODEL) -> DataFrame:
-    """The points that several hubs reach, each with its winner and its runner-up."""
-    pairs = radius_join(point_positions(places, model), hub_positions(places, model), model)
-    ranking = Window.partitionBy("geonameid").orderBy(F.desc("impact"), "metro_id")
-    all_hubs = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = pairs.select(
+    """The points that several hubs reach, each with its winner and its runner-up.
+
+    The pairs are only counted, which needs no more than a row per point in the shuffle.
+    """
+    points, hubs = point_positions(places, model), materialize(hub_positions(places, model))
+    counted = radius_join(points, hubs, model).groupBy(*points.columns).count()
+    top_two = HubSearch(hubs, model).ranked(counted.where("count > 1"), k=2)
+    winner, rival = (F.get("matches", rank) for rank in (0, 1))
+    return top_two.select(
         "geonameid",
         "population",
-        F.count("*").over(all_hubs).alias("hubs_in_reach"),
-        "metro_id",
-        "impact",
-        F.lead("metro_id").over(ranking).alias("rival_id"),
-        F.lead("impact").over(ranking).alias("rival_impact"),
-        F.row_number().over(ranking).alias("hub_rank"),
+        *named(hubs_in_reach="count", metro_id=winner.metro_id, impact=winner.impact),
+        *named(rival_id=rival.metro_id, rival_impact=rival.impact),
     )
-    return ranked.where("hub_rank = 1 AND hubs_in_reach > 1").drop("hub_rank")
 
 
 def shared_population(places: DataFrame, model: CatchmentModel = DEFAULT_MODEL) -> DataFrame:
-    """Each hub's population if every point were split by score among the hubs that reach it."""
-    hubs = materialize(hub_positions(places, model))
-    share = F.col("impact") / F.sum("impact").over(Window.partitionBy("geonameid"))
-    totals = (
-        radius_join(point_positions(places, model), hubs, model)
-        .withColumn("shared", share * F.col("population"))
-        .groupBy("metro_id")
-        .agg(
-            F.count("*").alias("points_in_reach"),
-            F.sum("population").alias("pop_in_reach"),
-            F.sum("shared").alias("shared_pop"),
-        )
+    """Each hub's population if every point were split by score among the hubs that reach it.
+
+    The pairs are formed twice and summed at once, per point and then per hub, and never shuffled.
+    """
+    points, hubs = point_positions(places, model), materialize(hub_positions(places, model))
+    per_point = radius_join(points, hubs, model).groupBy(*points.columns)
+    reached = per_point.agg(F.sum("impact").alias("total_impact"))
+    per_hub = radius_join(reached, hubs, model).groupBy("metro_id")
+    totals = per_hub.agg(
+        F.count("*").alias("points_in_reach"),
+        F.sum("population").alias("pop_in_reach"),
+        F.sum(F.expr("impact / total_impact * population")).alias("shared_pop"),
     )
     every_hub = hubs.frame.select(F.col("geonameid").alias("metro_id"))
-    return every_hub.join(totals, "metro_id", "left").fillna(0)
+    return every_hub.join(hubs.derive(totals).join_side, "metro_id", "left").fillna(0)
 
 
 def hub_closure_impact(places: DataFrame, model: CatchmentModel = DEFAULT_MODEL) -> DataFrame:

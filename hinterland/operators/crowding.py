@@ -20,13 +20,18 @@ TOLERATED_OVERFLOW = 8
 HEAPED_BELOW = 0.8
 
 
-def crowded_cells(rows: Measured, cell: Sequence[str]) -> Measured | None:
-    """The cells with too many rows to compare each with every visitor; None if there are none."""
+def crowded_cells(
+    rows: Measured, cell: Sequence[str], overflow: int = TOLERATED_OVERFLOW
+) -> Measured | None:
+    """The cells that hold too many rows to compare each with every visitor.
+
+    None unless at least one of them is more than ``overflow`` times too full.
+    """
     capacity = CELL_CAPACITY.get(rows.frame.sparkSession)
-    if rows.rows <= capacity * TOLERATED_OVERFLOW:
+    if rows.rows <= capacity * overflow:
         return None
     counts = rows.frame.groupBy(*cell).agg(F.count("*").alias("_rows"))
-    return _over_capacity(_measure_counts(counts.where(F.col("_rows") > capacity)), *cell)
+    return _over_capacity(_measure_counts(counts.where(F.col("_rows") > capacity)), cell, overflow)
 
 
 @dataclass(frozen=True)
@@ -41,11 +46,16 @@ class Level:
 
     @classmethod
     def of(
-        cls, rows: Measured, axes: Sequence[str], edge_km: float, by: Sequence[str] = ()
+        cls,
+        rows: Measured,
+        axes: Sequence[str],
+        edge_km: float,
+        by: Sequence[str] = (),
+        overflow: int = TOLERATED_OVERFLOW,
     ) -> "Level":
         """The top level. Rows that differ in the ``by`` columns never share a cell."""
         homed = _in_cells(rows, axes, edge_km)
-        return cls(homed, axes, edge_km, by, crowded_cells(homed, [*by, CELL]))
+        return cls(homed, axes, edge_km, by, crowded_cells(homed, [*by, CELL], overflow))
 
     def sparse_rows(self) -> Measured:
         """The rows of the cells that are not split."""
@@ -71,8 +81,8 @@ class Level:
         parts = _measure_counts(
             grouped.agg(F.count("*").alias("_rows"), *grid.bounding_box(axes), *aggregates)
         )
-        is_divisible = part_km > SLACK_KM
-        crowded = _over_capacity(parts, *by, F.col(PART).alias(CELL)) if is_divisible else None
+        as_cell, is_divisible = [*by, F.col(PART).alias(CELL)], part_km > SLACK_KM
+        crowded = _over_capacity(parts, as_cell, TOLERATED_OVERFLOW) if is_divisible else None
         return parts, Level(_in_cells(rows, axes, part_km), axes, part_km, by, crowded)
 
     def _against_crowded(self, how: str) -> DataFrame:
@@ -88,9 +98,11 @@ def _measure_counts(counts: DataFrame) -> Measured:
     return materialize(counts, fullest=F.max("_rows"), over=F.count_if(F.col("_rows") > capacity))
 
 
-def _over_capacity(counts: Measured, *cell: Column | str) -> Measured | None:
+def _over_capacity(
+    counts: Measured, cell: Sequence[Column | str], overflow: int
+) -> Measured | None:
     capacity = CELL_CAPACITY.get(counts.frame.sparkSession)
-    if (counts.metrics["fullest"] or 0) <= capacity * TOLERATED_OVERFLOW:
+    if (counts.metrics["fullest"] or 0) <= capacity * overflow:
         return None
     cells = counts.frame.where(F.col("_rows") > capacity).select(*cell)
     return Measured(cells, counts.metrics["over"], counts.content_bytes)

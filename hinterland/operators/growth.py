@@ -209,7 +209,8 @@ def _frontier(points: DataFrame, hubs: Measured, state: Catchments) -> DataFrame
 def _horizons(points: DataFrame, hubs: Measured, state: Catchments) -> DataFrame:
     """The hubs as sites, each with a radius that its reach can never exceed.
 
-    Going outward, a hub is credited with every ring whose nearest point it would reach by then.
+    Going outward, a hub is credited with every ring, up to the first whose nearest point stays
+    beyond it even then.
     """
     by, max_km = state.by, state.rules.max_km
     sites = hubs.derive(as_sites(hubs.frame, max_km, *by, "hub_pop"))
@@ -218,15 +219,15 @@ def _horizons(points: DataFrame, hubs: Measured, state: Catchments) -> DataFrame
         candidate_pairs(points, spread_sites(sites, max_km), max_km, by)
         .withColumn("km", grid.chord_km(POINT, SITE) - SLACK_KM)
         .groupBy(*site, F.floor(F.col("km") / max_km * HORIZON_RINGS))
-        .agg(F.expr("struct(min(km) AS km, sum(greatest(population, 0)) AS people) AS ring"))
+        .agg(F.expr("min(km) AS km"), F.expr("sum(greatest(population, 0)) AS people"))
     )
 
-    def absorb(weight: Column, ring: Column) -> Column:
-        return F.when(ring.km <= state.reach(weight), weight + ring.people).otherwise(weight)
-
-    outward = F.expr("sort_array(collect_list(ring))")
-    horizon = F.aggregate(outward, F.expr("double(hub_pop)"), absorb, state.reach)
-    return rings.groupBy(*site).agg(horizon.alias("radius_km"))
+    outward = Window.partitionBy(*by, "site_id").orderBy("km")
+    credited = rings.withColumn("weight", F.col("hub_pop") + F.sum("people").over(outward))
+    on_arrival = F.col("weight") - F.col("people")
+    when_stuck = F.min(F.when(F.col("km") > state.reach(on_arrival), on_arrival))
+    horizon = state.reach(F.coalesce(when_stuck, F.max("weight")))
+    return credited.groupBy(*site).agg(horizon.alias("radius_km"))
 
 
 def _play_out(frontier: DataFrame, state: Catchments) -> Iterator[Catchments]:

@@ -99,14 +99,15 @@ class HubSearch:
 
     def _search(self, points: DataFrame, k: int, key: str) -> DataFrame:
         model, identity = self._model, [*self._by, key]
-        positions = points.select(*identity, "latitude", "longitude")
+        stored = materialize(points, columnar=True)
+        positions = stored.derive(stored.frame.select(*identity, "latitude", "longitude"))
         by_score = Preference(cost=-model.score())
         found = best_sites(
             positions, self._sites, model.max_km, by_score, key=key, by=self._by, k=k
         )
         match = self._match(F.col("site_id"), F.col("radius_km"), F.col("distance_km"))
         ranked = found.groupBy(*identity).agg(F.sort_array(F.collect_list(match)).alias("matches"))
-        return points.join(ranked, identity, "left").select(
+        return stored.frame.join(ranked, identity, "left").select(
             *points.columns, F.coalesce("matches", F.array()).alias("matches")
         )
 

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from hinterland.functions.columns import computed_once
 from hinterland.functions.geo import arc_km, is_located
 from hinterland.operators import grid
-from hinterland.operators.crowding import PART, Level
+from hinterland.operators.crowding import PART, TOLERATED_OVERFLOW, Level
 from hinterland.operators.grid import CELL, POINT, SITE, SLACK_KM
 from hinterland.operators.joins import join_cells
 from hinterland.operators.spatial import candidate_pairs, distance_to_site, spread_sites
-from hinterland.runtime import Measured, frame_of, materialize, measured, union_all
+from hinterland.runtime import ROWS_PER_TASK, Measured, frame_of, materialize, measured, union_all
 
 WIDENING_FACTOR = 4
 # In cells over two radii wide, a point has to look into at most two along each axis.
@@ -69,7 +69,8 @@ def best_sites(
     """
     if isinstance(points, Measured):
         points = points.over_all_cores(*by, key)
-    level = Level.of(measured(sites), SITE, max(cell_km or 0.0, RADII_PER_CELL * max_km), by)
+    edge_km = max(cell_km or 0.0, RADII_PER_CELL * max_km)
+    level = Level.of(measured(sites), SITE, edge_km, by, _tolerated_overflow(points))
     preference = preference or Preference()
     pairs = (
         _candidates(points, level, max_km, preference, key, k)
@@ -112,6 +113,14 @@ def nearest_at_any_distance(
         radius_km *= WIDENING_FACTOR
 
 
+def _tolerated_overflow(points: DataFrame | Measured) -> int:
+    """On the top level every site in reach has to be ranked, which only few points can afford."""
+    if not isinstance(points, Measured):
+        return 1
+    spare = ROWS_PER_TASK.get(points.frame.sparkSession) // max(points.rows, 1)
+    return min(max(spare, 1), TOLERATED_OVERFLOW)
+
+
 def _candidates(
     points: DataFrame | Measured,
     level: Level,

@@ -10,8 +10,9 @@ from hinterland import CatchmentModel, assign_once, grow_catchments, seed_hubs,
 from hinterland.operators import reports, scenarios
 from hinterland.operators.assignment import split_by_assignment
 from hinterland.queries import growth_sql
+from hinterland.runtime import CELL_CAPACITY
 from hinterland.sources.tables import read_table
-from tests.support import assert_same_rows, by_id, places_of, run_sql
+from tests.support import assert_same_rows, by_id, places_of, run_sql, settings
 
 KM_PER_DEGREE = 6371 * math.pi / 180
 
@@ -102,6 +103,19 @@ def test_a_point_stays_assigned_when_its_hub_shrinks_away_from_it(spark):
     assert point.iteration_captured == 2 and point.distance_km > run.hubs.first().radius_km
 
 
+def test_growth_carries_no_pair_that_its_hub_could_never_earn(spark):
+    within_max_km = [(i, 1000, 0.0, 0.4 + i / 1000) for i in range(10, 300)]
+    run = grow_catchments(places_of(spark, (1, 200_000), (2, 150_000, 0.0, 0.15), *within_max_km))
+    assert [[pair.geonameid for pair in pairs.collect()] for pairs in run.rounds] == [[2], []]
+
+
+def test_crowded_hubs_are_searched_until_few_enough_keep_growing(spark, awkward_folder):
+    places = read_table(spark, awkward_folder, "places")
+    with settings(spark, {CELL_CAPACITY.key: 2}):
+        searched_first = grow_catchments(places)
+    assert_same_rows(searched_first.assignments, grow_catchments(places).assignments)
+
+
 def test_without_hubs_every_point_stays_unassigned(spark):
     run = grow_catchments(places_of(spark, *FOUR_PLACES), CatchmentModel(threshold=10**9))
     assert [point.metro_id for point in reports.final_points(run).collect()] == [None] * 4

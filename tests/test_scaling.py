@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hinterland.operators.graph import connected_components, summarize_forest
-from hinterland.operators.joins import join_lookup
+from hinterland.operators.joins import join_lookup, with_group_values
 from hinterland.operators.ordering import group_medians, with_previous, with_running_total
 from hinterland.queries import assignment, cleaning, profiles, structure
 from hinterland.runtime import ROWS_PER_TASK, materialize, scratch_path, shared_folder
@@ -59,6 +59,15 @@ def test_a_lookup_is_broadcast_only_while_its_bytes_allow(spark, skewed, plan_of
         assert "Broadcast" not in plan_with_texts_of(1000)
 
 
+def test_group_values_use_a_window_only_while_the_table_fits_a_task(spark, skewed, plan_of):
+    rows = materialize(skewed.dropna())
+    small = with_group_values(rows, ["key"], total=F.sum("id"))
+    with settings(spark, {ROWS_PER_TASK.key: 100}):
+        large = with_group_values(rows, ["key"], total=F.sum("id"))
+    assert "Window" in plan_of(small) and "Window" not in plan_of(large)
+    assert_same_rows(large.select(*small.columns), small)
+
+
 def test_running_totals_continue_across_slices(spark, skewed):
     with settings(spark, UNCOALESCED):
         rows = with_running_total(skewed.dropna(), ["key"], ["id"], "id").collect()
@@ -85,14 +94,16 @@ def test_previous_values_cross_block_boundaries(spark, skewed):
     }
 
 
-def test_components_of_a_long_chain_a_star_and_random_edges(spark):
+@pytest.mark.parametrize("rows_per_task", [0, 200, 10_000])
+def test_components_of_a_long_chain_a_star_and_random_edges(spark, rows_per_task):
     rng = random.Random(2)
     edges = [
         *pairwise(range(500)),
         *((1000, leaf) for leaf in range(1001, 1300)),
         *(tuple(rng.sample(range(2000, 2400), 2)) for _ in range(200)),
     ]
-    labels = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
+    with settings(spark, {ROWS_PER_TASK.key: rows_per_task}):
+        labels = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
     assert partition_of(labels) == partition_of(edges)
     assert len({label.component for label in labels}) == len(partition_of(edges))
 
@@ -155,5 +166,9 @@ def test_cleaning_pushes_its_filter_down_and_never_shuffles_the_places(spark, da
     assert "alternatenames" not in plan and "hashpartitioning" not in plan
 
 
+def test_one_pass_over_few_hubs_never_shuffles_the_points(spark, data_folder, plan_of):
+    assert "hashpartitioning" not in plan_of(assignment.assign_once(spark, data_folder))
+
+
 def test_the_map_sample_trims_each_cell_before_the_shuffle(spark, data_folder, plan_of):
     assert "row_number(), 20, Partial" in plan_of(profiles.map_sample(spark, data_folder))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hinterland.model import CatchmentModel
 from hinterland.operators import grid
+from hinterland.operators.hub_search import HubSearch
 from hinterland.operators.linkage import link_discs
 from hinterland.operators.nearest import best_sites, nearest_at_any_distance
 from hinterland.operators.siting import approx_population_in_reach, totals_within
@@ -78,6 +79,36 @@ def test_best_sites_are_the_nearest(spark, any_crowding, k):
     assert ranked_sites(found) == sorted(expected)
 
 
+def test_unmatched_points_are_kept_once_on_request(spark, any_crowding):
+    points, sites = scatter(3, 200), scatter(4, 300)
+    found = best_sites(
+        places_of(spark, *points, *UNLOCATED),
+        as_sites(places_of(spark, *sites), 5),
+        5,
+        k=2,
+        keep_unmatched=True,
+    ).collect()
+    remote = [point[0] for point in points if nearest_first(point, sites)[0][0] > 5]
+    unmatched = [row for row in found if row.site_id is None]
+    assert sorted(row.geonameid for row in unmatched) == sorted([-1, -2, -3, *remote])
+    assert {(row.site_rank, row.sites_found) for row in unmatched} == {(1, 0)}
+
+
+def test_hubs_are_ranked_by_distance_relative_to_reach(spark, any_crowding):
+    points, hubs = scatter(11, 200), scatter(12, 150)
+    reaching = places_of(spark, *hubs).withColumn("radius_km", F.expr("10D + population % 80"))
+    ranked = by_id(HubSearch(reaching).ranked(places_of(spark, *points, *UNLOCATED), k=3))
+
+    def best_three(point):
+        ratios = sorted((km(point, hub) / (10 + hub[1] % 80), hub[0]) for hub in hubs)
+        return [hub for ratio, hub in ratios[:3] if ratio <= 1]
+
+    assert {i: [match.metro_id for match in row.matches] for i, row in ranked.items()} == {
+        **{point[0]: best_three(point) for point in points},
+        **{point[0]: [] for point in UNLOCATED},
+    }
+
+
 @pytest.mark.parametrize("site_count", [0, 2, 40])
 def test_unbounded_search_reaches_around_the_world(spark, site_count):
     points, sites = scatter(5, 100), scatter(6, site_count)
