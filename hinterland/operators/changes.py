@@ -20,6 +20,7 @@ from hinterland.operators.cleaning import (
     DISTRICT,
     MEASURES,
     dedup_by_key,
+    drop_copies,
     drop_incomplete,
     filter_inhabited,
     is_inhabited,
@@ -56,17 +57,20 @@ def record_history(
     """Each version of each record, valid from ``valid_from`` up to, but not on, ``valid_to``.
 
     Null means since the snapshot, or still valid. Events are first reduced to one per day, which
-    bounds a record's window by the length of the calendar.
+    bounds a record's window by the length of the calendar. The far larger snapshot stays out of
+    that window, and only looks up the day of each record's first event.
     """
-    snapshot = gazetteer.select("geonameid", *columns, F.lit(False).alias("deleted"))
-    dated = events.select("geonameid", *EVENT_ORDER, *columns)
-    daily = last_events(dated, ["file_date"]).unionByName(snapshot.distinct(), True)
+    version = ("geonameid", "valid_from", "valid_to", *columns)
     next_date = F.lead("file_date").over(Window.partitionBy("geonameid").orderBy("file_date"))
-    return (
-        daily.withColumns({"valid_from": F.col("file_date"), "valid_to": next_date})
+    edited = (
+        last_events(events.select("geonameid", *EVENT_ORDER, *columns), ["file_date"])
+        .withColumns({"valid_from": F.col("file_date"), "valid_to": next_date})
         .where("NOT deleted")
-        .select("geonameid", "valid_from", "valid_to", *columns)
     )
+    first_events = events.groupBy("geonameid").agg(F.min("file_date").alias("valid_to"))
+    snapshot = drop_copies(gazetteer.select("geonameid", *columns))
+    original = snapshot.join(materialize(first_events).join_side, "geonameid", "left")
+    return edited.select(*version).unionByName(original, allowMissingColumns=True)
 
 
 def as_of(history: DataFrame, day: Column) -> DataFrame:

@@ -54,8 +54,8 @@ class HubSearch:
 
     def best(self, points: DataFrame, key: str = "geonameid") -> DataFrame:
         """Add the ``MATCH_COLUMNS`` of each point's best hub; they are null if none reaches it."""
-        best = (f"get(matches, 0).{name} AS {name}" for name in MATCH_COLUMNS)
-        return self.ranked(points, 1, key).selectExpr("*", *best).drop("matches")
+        best = {name: F.expr(f"get(matches, 0).{name}") for name in MATCH_COLUMNS}
+        return self.ranked(points, 1, key).withColumns(best).drop("matches")
 
     def winners(self, points: DataFrame, key: str = "geonameid") -> DataFrame:
         """Like :meth:`best`, for just the points that a hub reaches."""

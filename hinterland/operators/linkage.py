@@ -144,9 +144,9 @@ def _confirm_links(
     ends = doubtful.frame.select(F.explode(F.array("a", "b")).alias("node"))
     involved = node_ids.frame.join(ends, "node", "left_semi")
     discs = materialize(
-        join_lookup(members, node_ids.derive(involved), clique).select(
-            "node", "geonameid", "latitude", "longitude", "disc_km"
-        )
+        join_lookup(members, node_ids.derive(involved), clique)
+        .select("node", "geonameid", "latitude", "longitude", "disc_km")
+        .distinct()
     )
     seekers = join_lookup(discs.frame.withColumnRenamed("node", "a"), doubtful, ["a"])
     sites = as_sites(discs.frame, F.col("disc_km") + most_km, b="node", site_km="disc_km")

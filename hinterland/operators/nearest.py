@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hinterland.functions.columns import computed_once
-from hinterland.functions.geo import arc_km, is_located
+from hinterland.functions.geo import ANTIPODE_KM, arc_km, is_located
 from hinterland.operators import grid
 from hinterland.operators.crowding import PART, TOLERATED_OVERFLOW, Level
 from hinterland.operators.grid import CELL, POINT, SITE, SLACK_KM
@@ -98,10 +98,10 @@ def nearest_at_any_distance(
     The search starts within ``first_km`` and widens only for the points that are still short.
     """
     sites = measured(sites)
-    is_complete = F.col("sites_found") == min(k, sites.rows)
-    is_short = ~is_complete & (F.col("site_rank") == 1)
     pending, radius_km, settled = materialize(points.where(is_located())), float(first_km), []
     while True:
+        is_complete = F.col("sites_found") >= (0 if radius_km > ANTIPODE_KM else min(k, sites.rows))
+        is_short = ~is_complete & (F.col("site_rank") == 1)
         widened = sites.derive(sites.frame.withColumn("radius_km", F.lit(radius_km)))
         nearest = best_sites(pending, widened, radius_km, k=k, keep_unmatched=True)
         found = materialize(nearest.drop("radius_km"), short=F.count_if(is_short))

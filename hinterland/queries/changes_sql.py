@@ -1,6 +1,7 @@
 """Expected results of the queries that apply corrections and feeds, in DuckDB's SQL."""
 
 from hinterland.queries.shared_sql import (
+    AFTER_EVENTS,
     EVENTS,
     PLACE_FIELDS,
     RECORDS,
@@ -9,12 +10,7 @@ from hinterland.queries.shared_sql import (
     one_pass,
 )
 
-_CURRENT = f"""
-WITH {RECORDS}, {EVENTS},
-current_records AS (
-    SELECT * FROM records ANTI JOIN last_events USING (geonameid)
-    UNION ALL BY NAME
-    SELECT * EXCLUDE (file_date, deleted, change_id) FROM last_events WHERE NOT deleted)"""
+_CURRENT = f"WITH {AFTER_EVENTS}"
 
 CORRECTED_PLACES = corrected("places")
 

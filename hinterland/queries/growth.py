@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hinterland.operators import growth, outlines, reports, scenarios
+from hinterland.operators import growth, outlines, reports, scenarios, timeline
+from hinterland.operators.changes import as_events
 from hinterland.operators.cleaning import MEASURES, distinct_records, filter_inhabited
 from hinterland.plans import catchments
 from hinterland.plans.resumable import grow_resumably
@@ -66,6 +67,15 @@ def catchment_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.catchment_summary(_run(spark, folder, "name"))
 
 
+def catchments_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The grown hubs of the cleaned gazetteer on the eve of the daily feeds, and after them."""
+    gazetteer, cities = inputs.gazetteer(spark, folder), inputs.cities(spark, folder)
+    events = as_events(*inputs.feeds(spark, folder))
+    span = events.agg(F.date_sub(F.min("file_date"), 1), F.max("file_date")).first()
+    days = [day for day in span if day is not None]
+    return reports.catchment_summary(timeline.catchments_as_of(gazetteer, events, cities, days))
+
+
 def catchment_rounds(spark: SparkSession, folder: str) -> DataFrame:
     """Each hub's weight, reach and gains in every round of growth."""
     return reports.catchment_rounds(_run(spark, folder))

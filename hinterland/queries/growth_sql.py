@@ -1,6 +1,7 @@
 """Expected results of the growth queries, in DuckDB's SQL."""
 
 from hinterland.queries.shared_sql import (
+    AFTER_EVENTS,
     CSV_ROWS,
     IS_INHABITED,
     RECORDS,
@@ -71,9 +72,10 @@ members AS (SELECT *, scenario_id AS run FROM places, valid),
 {_GROWTH}"""
 
 _CAPTURE = "iteration_captured, distance_km, impact"
-_SUMMARY = """
-SELECT geonameid, name, population, added_towns, added_pop, current_pop, growth_pct, radius_km
-FROM final_hubs"""
+_SUMMARY_FIELDS = (
+    "geonameid, name, population, added_towns, added_pop, current_pop, growth_pct, radius_km"
+)
+_SUMMARY = f"SELECT {_SUMMARY_FIELDS} FROM final_hubs"
 
 FINAL_POINTS = f"""
 {_PLACES} SELECT geonameid, name, population, metro_id, metro_name, {_CAPTURE} FROM final_points"""
@@ -101,6 +103,14 @@ UNION ALL SELECT geonameid, 'hub', geonameid, NULL FROM hubs"""
 
 CATCHMENT_SUMMARY = f"{_PLACES} {_SUMMARY}"
 
+CATCHMENTS_BEFORE_AND_AFTER_FEEDS = f"""
+WITH RECURSIVE {AFTER_EVENTS},
+states AS (
+    SELECT *, (SELECT min(file_date) - 1 FROM events) AS day FROM records
+    UNION ALL SELECT *, (SELECT max(file_date) FROM events) FROM current_records),
+{cleaning("states", "day, admin2_code")}, {_grown("clean WHERE day IS NOT NULL", "day")}
+SELECT day, {_SUMMARY_FIELDS} FROM final_hubs"""
+
 CATCHMENT_ROUNDS = f"""
 {_PLACES}
 SELECT metro_id, round_no, start_pop, {reach("start_pop")} AS radius_km, gained_towns, gained_pop

@@ -96,6 +96,13 @@ last_events AS (
     SELECT * FROM events QUALIFY row_number() OVER (
         PARTITION BY geonameid ORDER BY file_date DESC, deleted DESC, change_id DESC) = 1)"""
 
+AFTER_EVENTS = f"""
+{RECORDS}, {EVENTS},
+current_records AS (
+    SELECT * FROM records ANTI JOIN last_events USING (geonameid)
+    UNION ALL BY NAME
+    SELECT * EXCLUDE (file_date, deleted, change_id) FROM last_events WHERE NOT deleted)"""
+
 
 def _integer(text: str, sql_type: str = "BIGINT") -> str:
     return f"if(regexp_full_match({text}, '[+-]?[0-9]+'), try_cast({text} AS {sql_type}), NULL)"

@@ -7,14 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hinterland.functions.columns import ColumnOrName
+from hinterland.operators.cleaning import CLEANING_COLUMNS
 from hinterland.operators.enrichment import gazetteer_hubs
 from hinterland.queries import inputs
 from hinterland.runtime import scratch_path
+from hinterland.schemas import PLACE_COLUMNS
 from hinterland.sources.replay import Inbox, delivery_windows
 from hinterland.sources.tables import read_table
 from hinterland.streaming import assignment, cleaning, feeds
 from hinterland.streaming.job import StreamJob
 
+# A delivery is written out, so it is narrowed to the columns that some job reads.
+_CHANGE_COLUMNS = ("change_id", "file_date", "received_at", "country_code", *PLACE_COLUMNS)
+
 
 def _replay(
     prepare: Callable[..., StreamJob], arrival: ColumnOrName, *archives: DataFrame
@@ -31,10 +36,10 @@ def _replay(
 
 
 def _replay_changes(
-    spark: SparkSession, folder: str, prepare: Callable[..., StreamJob]
+    spark: SparkSession, folder: str, prepare: Callable[..., StreamJob], *others: DataFrame
 ) -> DataFrame:
-    changes = read_table(spark, folder, "gazetteer_changes")
-    return _replay(prepare, F.unix_seconds("received_at"), changes)
+    changes = read_table(spark, folder, "gazetteer_changes").select(*_CHANGE_COLUMNS)
+    return _replay(prepare, F.unix_seconds("received_at"), changes, *others)
 
 
 def stream_inhabited_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +51,8 @@ def stream_inhabited_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def stream_clean_gazetteer(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the clean places current while records arrive in no particular order."""
     prepare = partial(cleaning.keep_clean, cities=inputs.cities(spark, folder))
-    return _replay(prepare, F.hash("geonameid"), inputs.gazetteer(spark, folder))
+    records = inputs.gazetteer(spark, folder).select(*CLEANING_COLUMNS)
+    return _replay(prepare, F.hash("geonameid"), records)
 
 
 def stream_assign_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,8 +69,8 @@ def stream_hub_gains(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_latest_records(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each record's latest state across both feeds."""
-    arrival = F.unix_seconds("received_at")
-    return _replay(feeds.keep_latest_records, arrival, *inputs.feeds(spark, folder))
+    deletes = read_table(spark, folder, "gazetteer_deletes")
+    return _replay_changes(spark, folder, feeds.keep_latest_records, deletes)
 
 
 def stream_daily_change_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,8 @@ from hinterland.runtime import Measured, materialize, union_all
 from hinterland.sources.stored import REMOVED, StoredTable
 from hinterland.streaming.job import StreamJob, result_table
 
+_MEMBER = ("geonameid", "metro_id", "population")
+
 
 def assign_changes(
     changes: DataFrame,
@@ -51,18 +53,15 @@ def keep_hub_gains(
     totals = result_table(updates, target, ["metro_id"])
     members = StoredTable(places.sparkSession, f"{target}/members", ["geonameid"])
 
-    def assigned(rows: DataFrame) -> DataFrame:
-        member = ("geonameid", "metro_id", "population", F.isnull("metro_id").alias(REMOVED))
-        return search.best(rows).select(*member)
-
     if not totals.exists():
-        members.merge(assigned(points))
+        members.replace(search.winners(points).select(*_MEMBER))
         nothing = hubs.frame.select(*named(metro_id="geonameid", population=F.lit(0)))
         totals.replace(_add_up(_entries(nothing, 0), _entries(members.read(), 1)))
 
     def reassign(batch: DataFrame, batch_id: int) -> None:
         values = materialize(batch)
-        new = materialize(assigned(update_by_key(points, values.join_side, touched_only=True)))
+        corrected = search.best(update_by_key(points, values.join_side, touched_only=True))
+        new = materialize(corrected.select(*_MEMBER, F.isnull("metro_id").alias(REMOVED)))
         old = join_lookup(members.read(), new, ["geonameid"], "left_semi")
         moves = materialize(_add_up(_entries(new.frame, 1), _entries(old, -1)))
         affected = totals.read().join(moves.join_side, "metro_id", "left_semi")

@@ -84,6 +84,7 @@ EXPECTED_SQL = {
     growth.catchments_from_csv: growth_sql.CSV_CATCHMENT_SUMMARY,
     growth.gazetteer_to_catchments: growth_sql.GAZETTEER_ROLES,
     growth.catchment_summary: growth_sql.CATCHMENT_SUMMARY,
+    growth.catchments_as_of: growth_sql.CATCHMENTS_BEFORE_AND_AFTER_FEEDS,
     growth.catchment_rounds: growth_sql.CATCHMENT_ROUNDS,
     growth.hub_leaders: growth_sql.HUB_LEADERS,
     growth.place_roles: growth_sql.PLACE_ROLES,

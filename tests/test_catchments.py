@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hinterland import CatchmentModel, assign_once, grow_catchments, seed_hubs, seed_points
 from hinterland.operators import reports, scenarios
 from hinterland.operators.assignment import split_by_assignment
+from hinterland.operators.competition import nearest_hubs
 from hinterland.queries import growth_sql
 from hinterland.runtime import CELL_CAPACITY
 from hinterland.sources.tables import read_table
@@ -71,6 +72,12 @@ def test_an_exact_tie_goes_to_the_lowest_id(spark):
     assert winners[3].metro_id == 1
 
 
+def test_a_remote_point_gets_all_located_hubs_if_there_are_fewer_than_asked_for(spark):
+    places = places_of(spark, (1, 200_000), (2, 200_000, 1.0), (3, 200_000, None), (4, 10, 9.0))
+    nearest = nearest_hubs(places).orderBy("rank_no").collect()
+    assert [(row.geonameid, row.metro_id) for row in nearest] == [(4, 2), (4, 1)]
+
+
 def test_won_population_widens_the_reach(spark):
     places = places_of(
         spark, (1, 200_000), (2, 150_000, 0.0, 0.15), (3, 1000, 0.0, 0.22), (4, 500, 0.0, 1.0)

@@ -6,8 +6,8 @@ import pytest
 
 from hinterland import ListedCities, as_places, clean_gazetteer
 from hinterland.operators import audits, quality
-from hinterland.operators.cleaning import WORLD_DISTRICT
-from hinterland.runtime import INLINE_CITIES
+from hinterland.operators.cleaning import WORLD_DISTRICT, drop_copies
+from hinterland.runtime import BROADCAST_BYTES, INLINE_CITIES
 from tests.support import by_id, gazetteer_of, record, settings
 
 
@@ -81,6 +81,13 @@ def test_records_match_by_name_ascii_name_or_alias(spark, inline_limit):
         assert set(by_id(cities.candidates(gazetteer))) == {1, 2, 3, 7}
 
 
+@pytest.mark.parametrize("broadcast_bytes", [10_000, 0], ids=["few_repeats", "many_repeats"])
+def test_copies_are_dropped_and_single_rows_kept(spark, broadcast_bytes):
+    gazetteer = gazetteer_of(spark, *[record(1, None, math.nan)] * 50, record(2), record(3))
+    with settings(spark, {BROADCAST_BYTES.key: broadcast_bytes}):
+        assert set(by_id(drop_copies(gazetteer))) == {1, 2, 3}
+
+
 def test_checks_count_nulls_as_missing_and_accept_the_exact_share(spark):
     rows = spark.createDataFrame(
         [(1, "a", None), (0, "b", None), (None, "b", None), (9, "b", None)],
