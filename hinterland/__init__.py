@@ -11,6 +11,7 @@ from hinterland.operators.assignment import (
 from hinterland.operators.cities import ListedCities
 from hinterland.operators.cleaning import as_places, clean_gazetteer
 from hinterland.operators.growth import Catchments, grow_catchments
+from hinterland.operators.hub_search import HubSearch
 from hinterland.operators.quality import validate
 from hinterland.operators.scenarios import grow_scenarios
 from hinterland.sources.gazetteer_text import read_gazetteer
@@ -18,6 +19,7 @@ from hinterland.sources.gazetteer_text import read_gazetteer
 __all__ = [
     "CatchmentModel",
     "Catchments",
+    "HubSearch",
     "ListedCities",
     "as_places",
     "assign_once",

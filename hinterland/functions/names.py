@@ -51,7 +51,7 @@ _LETTERS, _PLAIN_LETTERS = _letter_table()
 
 def name_key(name: ColumnOrName) -> Column:
     """The name in lower case without outer spaces; null if nothing is left."""
-    return F.nullif(F.lower(F.trim(name)), F.lit(""))
+    return F.lower(F.nullif(F.trim(name), F.lit("")))
 
 
 def spellings() -> Column:

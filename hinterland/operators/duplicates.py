@@ -25,9 +25,8 @@ _FORM = ("spelling", "words", "is_stem")
 
 
 def _named_places(gazetteer: DataFrame) -> DataFrame:
-    populated = gazetteer.where(is_populated_place() & is_located())
-    keyed = populated.withColumn("key", name_key("asciiname")).where(F.isnotnull("key"))
-    return keyed.select("geonameid", "key", *MEASURES)
+    places = gazetteer.where(is_populated_place() & is_located() & (F.trim("asciiname") != ""))
+    return places.select("geonameid", name_key("asciiname").alias("key"), *MEASURES)
 
 
 def near_duplicate_places(gazetteer: DataFrame, max_km: float = 1.0) -> DataFrame:

@@ -234,20 +234,17 @@ def _play_out(frontier: DataFrame, state: Catchments) -> Iterator[Catchments]:
     """Yield the state after each round of a frontier, until the run is finished."""
     reach = state.reach("hub_pop")
     impact = F.when(F.col("distance_km") <= reach, state.model.score(reach=reach))
-    best_first = (
-        Window.partitionBy(*state.by, "geonameid")
-        .orderBy(F.desc("impact"), "metro_id")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    is_beaten = (F.row_number().over(best_first) > 1) & (F.count("impact").over(best_first) > 0)
+    # A reached point keeps just its best pair. The pairs of any other point tie, and all stay.
+    best_first = F.desc("impact"), F.expr("if(impact IS NULL, NULL, metro_id)")
+    rank = F.rank().over(Window.partitionBy(*state.by, "geonameid").orderBy(*best_first))
     gain = F.expr("sum(if(impact IS NULL, NULL, population))")
     is_open = F.expr("impact IS NULL AND gain IS NOT NULL") & _has_another_round(state)
     next_round = ("hub_pop + gain AS hub_pop", "iteration_captured + 1 AS iteration_captured")
 
     is_large = True
     while True:
-        judged = frontier.withColumn("impact", impact).withColumn("is_beaten", is_beaten)
-        state, played = _close_round(judged.where("NOT is_beaten"), state, is_large)
+        ranked = frontier.withColumn("impact", impact).withColumn("rank", rank)
+        state, played = _close_round(ranked.where("rank = 1"), state, is_large)
         yield state
         if state.finished:
             return

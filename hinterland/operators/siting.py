@@ -33,7 +33,6 @@ def approx_population_in_reach(
     Places are merged into *grains* that are small against the reach, with one grain size for each
     doubling of it, so a place adds up a bounded number of grains however dense its surroundings.
     """
-    located = grid.locate(places.where(F.col("population") > 0))
     top_level = math.floor(math.log2(model.max_km / model.min_km))
 
     # A chord shrinks against its arc with distance, and the error that it may have shrinks too.
@@ -43,6 +42,10 @@ def approx_population_in_reach(
     grain_km = grid.edge_for_diameter(2 * tolerance * model.min_km * flattening)
     cell_km = F.expr(f"shiftleft({GRAINS_PER_CELL}L, level)") * grain_km
 
+    inhabited = grid.locate(places.where(F.col("population") > 0))
+    stored = materialize(inhabited.select("geonameid", "population", *POINT))
+    located = stored.over_all_cores("geonameid").frame
+
     level = F.least(F.floor(F.log2(F.col("radius_km") / model.min_km)), F.lit(top_level))
     chord_km = F.sin(F.col("radius_km") / (2 * EARTH_RADIUS_KM)) * (2 * EARTH_RADIUS_KM)
     seekers = located.select("geonameid", *POINT, model.reach().alias("radius_km")).withColumns(
@@ -50,8 +53,9 @@ def approx_population_in_reach(
     )
     probes = grid.cover(seekers, POINT, "radius_km", cell_km)
     coarse_cells = probes.where("level > 0").select("level", CELL).distinct()
+    grains = _grains(stored.frame, grain_km, top_level, coarse_cells)
     return (
-        join_cells(probes, _grains(located, grain_km, top_level, coarse_cells), ["level", CELL])
+        join_cells(probes, grains, ["level", CELL])
         .where(grid.chord_km(POINT, SITE) <= F.col("chord_km"))
         .groupBy("geonameid", "radius_km")
         .agg(F.sum("population").alias("pop_in_reach"))

@@ -46,7 +46,7 @@ def grow_and_store(
 
     hubs = store("hubs", run.hubs)
     points = store("points", reports.final_points(run))
-    leaders = store_report("leaders", reports.hub_leaders(run.hubs))
+    leaders = store_report("leaders", reports.hub_leaders(hubs))
     (status,) = store_report("status", reports.catchment_status(run))
 
     if not status.hubs:

@@ -8,7 +8,9 @@ from hinterland.functions.columns import named
 from hinterland.model import DEFAULT_MODEL
 from hinterland.operators import assignment, competition, enrichment, maps, reports
 from hinterland.operators.changes import latest_values, update_by_key
+from hinterland.operators.hub_search import HubSearch
 from hinterland.queries import inputs
+from hinterland.schemas import PLACE_COLUMNS
 from hinterland.sources.tables import read_table
 
 
@@ -79,8 +81,8 @@ def assign_once(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_by_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """The points that one pass leaves without a hub."""
-    points = update_by_key(seed_points(spark, folder), best_hub(spark, folder))
-    return assignment.split_by_assignment(points)[1].drop(*assignment.ASSIGNMENT_COLUMNS)
+    points = HubSearch(seed_hubs(spark, folder)).best(seed_points(spark, folder))
+    return assignment.split_by_assignment(points)[1].select(*PLACE_COLUMNS)
 
 
 def apply_gains(spark: SparkSession, folder: str) -> DataFrame:

@@ -122,7 +122,8 @@ def materialize(frame: DataFrame, *, columnar: bool = False, **metrics: Column)
     )
     if columnar:
         path = scratch_path(spark, "stage")
-        observed.write.parquet(path)
+        # Ids and coordinates seldom repeat, so building dictionaries for them is wasted time.
+        observed.write.option("parquet.enable.dictionary", False).parquet(path)
         stored = spark.read.schema(frame.schema).parquet(path)
     else:
         shared_folder(spark)
