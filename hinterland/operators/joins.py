@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hinterland.functions.columns import named
-from hinterland.runtime import ROWS_PER_TASK, Measured, materialize, measured
+from hinterland.runtime import ROWS_PER_TASK, Measured, frame_of, materialize, measured
 
 # A key outside the heaviest 10,000 holds under 0.01% of the rows, and joins well without salt.
 MOST_SALTED_KEYS = 10_000
@@ -28,9 +28,10 @@ def join_lookup(
     """Join skewed ``rows`` to a ``lookup`` that has about ``fan_out`` rows for a busy key.
 
     The lookup is measured first and broadcast if it is small. Otherwise each hot key of ``rows``
-    is salted in proportion to its size, and only the lookup rows of those keys are copied.
-    If the rows are measured too, and far smaller, an inner join broadcasts them instead. ``how``
-    is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    is salted in proportion to its size, and only the lookup rows of those keys are copied. Finding
+    those keys reads the rows once more, so they are stored first unless they are measured already.
+    If they are, and far smaller, an inner join broadcasts them instead. ``how`` is ``inner``,
+    ``left``, ``left_semi`` or ``left_anti``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
@@ -38,10 +39,10 @@ def join_lookup(
     if isinstance(rows, Measured):
         if how == "inner" and rows.fits_broadcast and rows.size * FAR_SMALLER < lookup.size:
             return rows.join_side.join(lookup.frame, list(on))
-        rows = rows.frame
     if lookup.fits_broadcast:
-        return rows.join(lookup.join_side, list(on), how)
+        return frame_of(rows).join(lookup.join_side, list(on), how)
 
+    rows = rows.frame if isinstance(rows, Measured) else materialize(rows, columnar=True).frame
     # A hash depends on the type, which the two sides need not share.
     key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
     capacity = math.ceil(ROWS_PER_TASK.get(rows.sparkSession) / fan_out)
