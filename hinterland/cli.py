@@ -12,6 +12,7 @@ from hinterland.model import DEFAULT_MODEL, CatchmentModel
 from hinterland.operators.cities import ListedCities
 from hinterland.operators.cleaning import DISTRICT, WORLD_DISTRICT
 from hinterland.plans import catchments, ingest
+from hinterland.plans.consolidation import consolidate_places
 from hinterland.plans.quality_gate import run_quality_gate
 from hinterland.plans.sync import GazetteerStore
 from hinterland.queries.catalog import all_queries
@@ -53,9 +54,14 @@ def _clean(options: Namespace) -> None:
     ingest.export_clean_places(_session(), *paths, _cities(options), options.district)
 
 
+def _consolidate(options: Namespace) -> None:
+    """Merge the places files of several senders, each read by its header, into one CSV export."""
+    consolidate_places(_session(), options.sources, options.target)
+
+
 def _validate(options: Namespace) -> int:
     """Clean raw gazetteer files and check the result; the exit status is 1 if a check fails."""
-    verdict = run_quality_gate(_session(), options.source, _cities(options))
+    verdict = run_quality_gate(_session(), options.source, _cities(options), options.district)
     verdict.results.show(truncate=False)
     return CHECKS_FAILED if verdict.passed is False else 0
 
@@ -131,6 +137,7 @@ def _parser() -> ArgumentParser:
     command(_ingest, "source", "target")
     command(_screen, "source", "target")
     clean = command(_clean, "source", "target")
+    command(_consolidate, "target").add_argument("--sources", nargs="+", required=True)
     validate = command(_validate, "source")
     grow = command(_grow, "source", "target")
     build = command(_build, "source", "target")
@@ -140,11 +147,10 @@ def _parser() -> ArgumentParser:
     query = command(_query, "name", "folder")
     command(_list)
 
-    for needs_cities in (clean, validate, build):
-        needs_cities.add_argument(
+    for cleans in (clean, validate, build):
+        cleans.add_argument(
             "--cities", required=True, help="a .csv or Parquet table of city_name and alias"
         )
-    for cleans in (clean, build):
         cleans.add_argument(
             "--by-country",
             dest="district",

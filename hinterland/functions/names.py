@@ -1,6 +1,7 @@
 """Place names reduced to forms under which different spellings meet."""
 
 import unicodedata
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,10 +22,10 @@ _STROKED_BASES = "sadotdhilo"
 _SILENT = "".join(map(chr, range(0x300, 0x370))) + "'’ʼъь"
 
 # Spellings on which romanisations differ, and what stands for them: plain ones, then patterns.
-_RESPELLINGS = (("ph", "f"), ("x", "ks"), ("w", "v"), ("j", "i"), ("y", "i"))
+_RESPELLINGS = (("ph", "f"), ("x", "ks"), ("q", "k"), ("w", "v"), ("j", "i"), ("y", "i"))
 _SOUND_PATTERNS = (
     ("(s)(?:hch|ch|z)|t?(c)[hz]|([sztk])h|i+(?=[aeou])", "$1$2$3"),
-    ("t[sz]|[chq]", "k"),
+    ("t[sz]", "c"),
     (r"(\p{L})\1+", "$1"),
     (r"[^\p{L}\p{N}]+", " "),
 )
@@ -67,6 +68,21 @@ def with_one_deletion(text: ColumnOrName) -> Column:
     return F.array_distinct(F.transform(positions, lambda at: F.overlay(text, F.lit(""), at, 1)))
 
 
+def romanise(name: ColumnOrName, letters: Mapping[str, str]) -> Column:
+    """The name in lower case, with each of the ``letters`` replaced by its text of any length.
+
+    An elided article, as in ``D'Aby``, becomes a word of its own.
+    """
+    # Longer texts go in by way of a private-use character each, so no rule sees another's output.
+    longer = sorted({text for text in letters.values() if len(text) != 1})
+    marks = {text: chr(0xE000 + number) for number, text in enumerate(longer)}
+    latin = F.regexp_replace(F.lower(name), r"^(\p{L})['’ʼ]", "$1 ")
+    latin = F.translate(latin, "".join(letters), "".join(marks.get(t, t) for t in letters.values()))
+    for text, mark in marks.items():
+        latin = F.replace(latin, F.lit(mark), F.lit(text))
+    return latin
+
+
 def sound_skeleton(name: ColumnOrName) -> Column:
     """The name's words in plain Latin letters, blind to script, accents and romanisation.
 

@@ -9,6 +9,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
@@ -21,12 +22,12 @@ Ring = list[Vertex]
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def corners_to_wkt(corners: Column, unit_degrees: float) -> Column:
-    """Trace ``[x, y, weight]`` corners, in units east of 180°W and north of the south pole."""
+def corners_to_wkt(corners: Column) -> Column:
+    """Trace an array of ``[longitude, latitude, weight]`` corners, which may be empty."""
 
     @F.pandas_udf("string")
     def trace(shapes: pd.Series) -> pd.Series:
-        return shapes.map(lambda shape: _as_wkt(trace_polygons(shape), unit_degrees))
+        return shapes.map(_as_wkt)
 
     return trace(corners)
 
@@ -80,11 +81,19 @@ def _encloses(ring: Ring, x: float, y: float) -> bool:
     return crossings % 2 == 1
 
 
-def _as_wkt(polygons: list[list[Ring]], unit_degrees: float) -> str:
+def _as_wkt(corners: Sequence[Sequence[float]]) -> str:
+    """Trace the ranks of the coordinates, which is exact, and write the coordinates in full."""
+    if not len(corners):
+        return "MULTIPOLYGON EMPTY"
+    *axes, weights = np.vstack(corners).T
+    (xs, columns), (ys, rows) = (np.unique(axis, return_inverse=True) for axis in axes)
+    xs, ys = ([np.format_float_positional(v, trim="-") for v in values] for values in (xs, ys))
+
     def listed(items: Iterable[str]) -> str:
         return f"({', '.join(items)})"
 
     def in_degrees(ring: Ring) -> str:
-        return listed(f"{x * unit_degrees - 180:.7f} {y * unit_degrees - 90:.7f}" for x, y in ring)
+        return listed(f"{xs[column]} {ys[row]}" for column, row in ring)
 
+    polygons = trace_polygons(zip(columns, rows, weights))
     return "MULTIPOLYGON " + listed(listed(map(in_degrees, rings)) for rings in polygons)

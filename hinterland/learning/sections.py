@@ -5,12 +5,13 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hinterland.functions.columns import named
 from hinterland.functions.names import name_key
 from hinterland.learning.features import (
+    HOLD_OUT_EVERY,
     assemble,
     indicator,
     is_held_out,
@@ -26,15 +27,17 @@ from hinterland.operators.cleaning import (
     is_populated_place,
 )
 from hinterland.operators.hub_search import HubSearch
+from hinterland.operators.joins import join_lookup
 from hinterland.runtime import Measured, materialize
 
 log = logging.getLogger(__name__)
 
 # Towns of this size can have sections, and are looked for within their usual reach.
 CITY_MODEL = CatchmentModel(threshold=20_000)
-SUFFIXES = 16
 RIDGE = 1e-3
-MOST_ITERATIONS = 20
+# The fit ends once a step improves the loss by less than this share, however many steps that takes.
+TOLERANCE = 1e-6
+_UNLIMITED = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -52,9 +55,9 @@ def learn_city_sections(gazetteer: DataFrame) -> SectionScores:
     draws it most. Feature codes serve only as the labels of the training records.
     """
     records, held_out = _coded_places(gazetteer), F.col("held_out")
-    features = _features(_common_suffixes(records.frame))
+    features = _features()
     examples = materialize(
-        _with_city(records).select(
+        join_lookup(_with_city(records), _suffix_counts(records.frame), ["suffix", "fold"]).select(
             "geonameid",
             "held_out",
             "is_section",
@@ -67,7 +70,7 @@ def learn_city_sections(gazetteer: DataFrame) -> SectionScores:
     training_share = examples.metrics["training_share"] or 0.0
     score = F.lit(training_share)
     if 0 < training_share < 1:
-        regression = LogisticRegression(regParam=RIDGE, maxIter=MOST_ITERATIONS)
+        regression = LogisticRegression(regParam=RIDGE, tol=TOLERANCE, maxIter=_UNLIMITED)
         model = regression.fit(assemble(examples.frame.where(~held_out), list(features)))
         score = 1 / (1 + F.exp(-linear_term(model, list(features))))
     scored = examples.frame.withColumn("score", score)
@@ -90,13 +93,20 @@ def _coded_places(gazetteer: DataFrame) -> Measured:
     )
     records = distinct_records(coded, *MEASURES, "admin2_code", *described)
     suffix = F.regexp_extract("key", "[ -]([^ -]+)$", 1)
-    return materialize(records.withColumn("suffix", suffix))
+    fold = F.pmod("geonameid", F.lit(HOLD_OUT_EVERY))
+    return materialize(records.withColumns({"suffix": F.coalesce(suffix, F.lit("")), "fold": fold}))
 
 
-def _common_suffixes(records: DataFrame) -> list[str]:
-    """The last words that most names share, such as North or Harbour."""
-    counts = records.where(F.col("suffix") != "").groupBy("suffix").count()
-    return [row.suffix for row in counts.orderBy(F.desc("count"), "suffix").take(SUFFIXES)]
+def _suffix_counts(records: DataFrame) -> DataFrame:
+    """For every last word, such as North or Harbour, its training sections and other records.
+
+    Each fold is told the counts of the other folds, so that no record sees its own label.
+    """
+    labels = {"suffix_sections": F.col("is_section"), "suffix_others": ~F.col("is_section")}
+    counts = {name: F.count_if(label & ~F.col("held_out")) for name, label in labels.items()}
+    all_folds = Window.partitionBy("suffix")
+    elsewhere = {name: F.sum(name).over(all_folds) - F.col(name) for name in counts}
+    return records.groupBy("suffix", "fold").agg(*named(**counts)).withColumns(elsewhere)
 
 
 def _with_city(records: Measured) -> DataFrame:
@@ -107,16 +117,19 @@ def _with_city(records: Measured) -> DataFrame:
     return attach_hub(HubSearch(cities, CITY_MODEL).best(records.frame), cities, **details)
 
 
-def _features(suffixes: list[str]) -> dict[str, Column]:
+def _features() -> dict[str, Column]:
     near_city = F.col("metro_id") != F.col("geonameid")
     size = F.log1p(F.greatest("population", F.lit(0)))
+    has_suffix = indicator(F.col("suffix") != "")
 
     def of_city(value: Column) -> Column:
         return F.when(near_city, value).otherwise(0.0)
 
     return {
         **{name: F.col(name) for name in name_features()},
-        **{f"suffix_{no}": indicator(F.col("suffix") == word) for no, word in enumerate(suffixes)},
+        "has_suffix": has_suffix,
+        "log_suffix_sections": has_suffix * F.log1p("suffix_sections"),
+        "log_suffix_others": has_suffix * F.log1p("suffix_others"),
         "has_population": indicator(F.col("population") > 0),
         "log_population": size,
         "log_population_squared": size**2,

@@ -1,5 +1,6 @@
 """Place free-standing hub sites near the people they serve: weighted k-means on the sphere."""
 
+import itertools
 import logging
 from dataclasses import dataclass
 
@@ -14,10 +15,8 @@ from hinterland.runtime import materialize, small_frame
 log = logging.getLogger(__name__)
 
 AXES = ("x", "y", "z")
-SAMPLE_SIZE = 2_000
-SEEDINGS = 8
-# Positions closer than about this many Earth radii, under a millimetre, are one position.
-RESOLUTION_DIGITS = 10
+# Positions within this squared distance in Earth radii, under a millimetre, are one position.
+_SAME_POSITION = 1e-20
 
 
 @dataclass(frozen=True)
@@ -37,8 +36,8 @@ def learn_hub_sites(
     """Find ``count`` sites with a low sum of population times squared distance to the nearest.
 
     Lloyd's algorithm runs over all places until another step would save less than the share
-    ``tolerance``. It starts from the better of a seeding on a fixed-size sample and the most
-    populous places, so the result is never worse than simply using the largest cities.
+    ``tolerance``. It starts from the better of a k-means++ seeding over all places and the most
+    populous ones, so the result is never worse than simply using the largest cities.
     """
     located = places.where((F.col("population") > 0) & is_located())
     position = named(**dict(zip(AXES, unit_vector())))
@@ -63,7 +62,7 @@ def learn_hub_sites(
 
 def _refine(vectors: DataFrame, current: _Partition, tolerance: float) -> _Partition:
     """Every step lowers the cost: an idle site moves to the worst served place, others to means."""
-    negligible = current.populations.sum() * 100.0**-RESOLUTION_DIGITS
+    negligible = current.populations.sum() * _SAME_POSITION
     while True:
         if not current.counts.all():
             sites = current.sites.copy()
@@ -103,38 +102,24 @@ def _partition(vectors: DataFrame, sites: np.ndarray) -> _Partition:
 
 
 def _seed_sites(vectors: DataFrame, count: int, seed: int) -> np.ndarray:
-    """Choose starting sites on a priority sample of the positions (Duffield et al., 2007)."""
-    steps = [F.rint(F.col(axis) * 10.0**RESOLUTION_DIGITS).alias(f"{axis}_step") for axis in AXES]
-    luck = (F.pmod(F.xxhash64(F.lit(seed), "geonameid"), F.lit(2**53)) + 1) / 2**53
-    sample = np.array(
-        vectors.groupBy(*steps)
-        .agg(
-            *named(geonameid=F.min("geonameid"), weight=F.sum("population")),
-            *(F.min(axis).alias(axis) for axis in AXES),
-        )
-        .select(*AXES, "weight", (F.col("weight") / luck).alias("priority"))
-        .orderBy(F.desc("priority"))
-        .take(max(SAMPLE_SIZE, count))
-    )
-    positions, weights = sample[:, :3], sample[:, 3]
-    if len(sample) <= count:
-        return positions
-    if len(sample) == SAMPLE_SIZE:
-        weights = np.maximum(weights, sample[-1, 4])
-    random = np.random.default_rng(seed)
-    attempts = (_spread_out(positions, weights, count, random) for _ in range(SEEDINGS))
-    return min(attempts, key=lambda attempt: attempt[0])[1]
-
-
-def _spread_out(
-    positions: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007); gives the cost and the chosen sites."""
-    costs, chosen = weights * 4.0, []
-    for _ in range(count):
-        trials = positions[random.choice(len(positions), size=SEEDINGS, p=costs / costs.sum())]
-        outcomes = np.minimum(costs, weights * ((trials[:, None] - positions) ** 2).sum(axis=2))
-        best = outcomes.sum(axis=1).argmin()
-        costs = outcomes[best]
-        chosen.append(trials[best])
-    return costs.sum(), np.array(chosen)
+    """Draw each site from all places in proportion to their cost (Arthur and Vassilvitskii, 2007).
+
+    One pass draws several places by a race with exponential waiting times. Each is accepted with
+    the share of its cost that the sites accepted before it have left, so few passes are needed.
+    """
+    sites, random = np.empty((0, len(AXES))), np.random.default_rng(seed)
+    for draw in itertools.count():
+        # Before the first site, every place counts as a whole diameter away.
+        costed = vectors.withColumn("cost", F.col("population") * 4.0)
+        if len(sites):
+            costed = _with_nearest(vectors, sites)
+        square = F.col("cost") / F.col("population")
+        luck = (F.pmod(F.xxhash64(F.lit(seed), F.lit(draw), "geonameid"), F.lit(2**53)) + 1) / 2**53
+        waits = costed.where(square > _SAME_POSITION).orderBy(-F.log(luck) / F.col("cost"))
+        drawn = waits.select(*AXES, square).take(count)
+        for *position, before in drawn:
+            now = ((sites - position) ** 2).sum(axis=1).min(initial=before)
+            if len(sites) < count and now > max(_SAME_POSITION, random.random() * before):
+                sites = np.vstack([sites, position])
+        if len(sites) == count or not drawn:
+            return sites

@@ -85,26 +85,42 @@ def listed_city_coverage(gazetteer: DataFrame, cities: ListedCities) -> DataFram
     return every_city.fillna(0, [*ways, "matches", "districts"])
 
 
-def top_listed_places(places: DataFrame, cities: ListedCities, k: int = 10) -> DataFrame:
-    """The ``k`` most populous rows whose ``name`` is listed, numbered by ``rank_no``."""
-    order = precedence().desc(), F.asc_nulls_last("admin2_code"), F.col("name")
-    top = cities.flag_names(places).where("is_listed").orderBy(*order).limit(k)
-    rank_no = F.row_number().over(Window.orderBy(*order)).alias("rank_no")
-    return top.select(rank_no, "geonameid", "name", "admin2_code", "population")
-
+def top_listed_places(
+    places: DataFrame,
+    cities: ListedCities,
+    k: int = 10,
+    district: Sequence[str] = DISTRICT,
+    copies_once: bool = False,
+) -> DataFrame:
+    """The ``k`` most populous rows whose ``name`` is listed, numbered by ``rank_no``.
 
-def anchor_conflicts(places: DataFrame, cities: ListedCities, k: int = 10) -> DataFrame:
-    """For each of the ``k`` largest listed cities, count its district's rows with another id.
+    With ``copies_once`` a repeated row counts once. Only listed rows are shuffled for that.
+    """
+    columns = ("geonameid", "name", *district, "population")
+    listed = cities.flag_names(places).where("is_listed").select(*columns)
+    order = precedence().desc(), *map(F.asc_nulls_last, district), F.col("name")
+    top = (listed.distinct() if copies_once else listed).orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank_no"), *columns)
+
+
+def anchor_conflicts(
+    places: DataFrame,
+    cities: ListedCities,
+    k: int = 10,
+    district: Sequence[str] = DISTRICT,
+    copies_once: bool = False,
+) -> DataFrame:
+    """For each of the :func:`top_listed_places`, count its district's rows with another id.
 
-    After cleaning there should be none.
+    After cleaning there should be none. The rows of other districts never reach a shuffle.
     """
-    top = materialize(top_listed_places(places, cities, k))
-    others = places.select("admin2_code", F.col("geonameid").alias("other_id"))
+    top = materialize(top_listed_places(places, cities, k, district, copies_once))
+    others = places.select(*district, F.col("geonameid").alias("other_id"))
     counts = (
-        join_lookup(others, top, DISTRICT)
+        join_lookup(others, top, district)
         .where(F.col("other_id") != F.col("geonameid"))
         .groupBy("rank_no")
-        .agg(F.count("*").alias("conflicts"))
+        .agg((F.count_distinct if copies_once else F.count)("other_id").alias("conflicts"))
     )
     return top.frame.join(top.derive(counts).join_side, "rank_no", "left").fillna(0, ["conflicts"])
 

@@ -1,16 +1,23 @@
 """How hubs compete under their first reach: overlaps, runners-up, shares and gaps."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hinterland.functions.columns import named, precedence
-from hinterland.functions.geo import haversine_km, is_located
+from hinterland.functions.coverage import COMMON_TOTALS, common_totals
+from hinterland.functions.geo import EARTH_RADIUS_KM, haversine_km, is_located
 from hinterland.model import DEFAULT_MODEL, CatchmentModel
+from hinterland.operators import grid
 from hinterland.operators.assignment import hub_positions, point_positions, radius_join
+from hinterland.operators.grid import CELL, POINT, SITE
 from hinterland.operators.hub_search import HubSearch
+from hinterland.operators.joins import join_lookup
 from hinterland.operators.nearest import nearest_at_any_distance
 from hinterland.operators.spatial import as_sites, pairs_within
-from hinterland.runtime import materialize
+from hinterland.runtime import CELL_CAPACITY, ROWS_PER_TASK, materialize
+
+# A tile pairs two blocks of hubs, each about this many times the capacity of a cell.
+CELLS_PER_BLOCK = 16
 
 
 def distance_matrix(
@@ -54,11 +61,16 @@ def nearest_hubs(places: DataFrame, model: CatchmentModel = DEFAULT_MODEL, k: in
 def contested_points(places: DataFrame, model: CatchmentModel = DEFAULT_MODEL) -> DataFrame:
     """The points that several hubs reach, each with its winner and its runner-up.
 
-    The pairs are only counted, which needs no more than a row per point in the shuffle.
+    Where hubs are few, a point reads all that from its cell. Otherwise the pairs are counted first,
+    which needs no more than a row per point in the shuffle.
     """
     points, hubs = point_positions(places, model), materialize(hub_positions(places, model))
-    counted = radius_join(points, hubs, model).groupBy(*points.columns).count()
-    top_two = HubSearch(hubs, model).ranked(counted.where("count > 1"), k=2)
+    search = HubSearch(hubs, model)
+    if (matched := search.every_match(points)) is not None:
+        top_two = matched.withColumn("count", F.size("matches").cast("long")).where("count > 1")
+    else:
+        counted = radius_join(points, hubs, model).groupBy(*points.columns).count()
+        top_two = search.ranked(counted.where("count > 1"), k=2)
     winner, rival = (F.get("matches", rank) for rank in (0, 1))
     return top_two.select(
         "geonameid",
@@ -71,13 +83,17 @@ def contested_points(places: DataFrame, model: CatchmentModel = DEFAULT_MODEL) -
 def shared_population(places: DataFrame, model: CatchmentModel = DEFAULT_MODEL) -> DataFrame:
     """Each hub's population if every point were split by score among the hubs that reach it.
 
-    The pairs are formed twice and summed at once, per point and then per hub, and never shuffled.
+    Pairs are never shuffled. Where hubs are few, a point reads all of its own from its cell.
+    Otherwise they are formed twice and summed at once, per point and then per hub.
     """
     points, hubs = point_positions(places, model), materialize(hub_positions(places, model))
-    per_point = radius_join(points, hubs, model).groupBy(*points.columns)
-    reached = per_point.agg(F.sum("impact").alias("total_impact"))
-    per_hub = radius_join(reached, hubs, model).groupBy("metro_id")
-    totals = per_hub.agg(
+    if (matched := HubSearch(hubs, model).every_match(points)) is not None:
+        total = "aggregate(matches, 0D, (sum, hub) -> sum + hub.impact) AS total_impact"
+        pairs = matched.selectExpr("*", total).selectExpr("*", "inline(matches)")
+    else:
+        per_point = radius_join(points, hubs, model).groupBy(*points.columns)
+        pairs = radius_join(per_point.agg(F.sum("impact").alias("total_impact")), hubs, model)
+    totals = pairs.groupBy("metro_id").agg(
         F.count("*").alias("points_in_reach"),
         F.sum("population").alias("pop_in_reach"),
         F.sum(F.expr("impact / total_impact * population")).alias("shared_pop"),
@@ -108,27 +124,56 @@ def hub_reach_overlaps(places: DataFrame, model: CatchmentModel = DEFAULT_MODEL)
         .where("metro_id < site_id AND distance_km <= km + other_km")
         .select("metro_id", F.col("site_id").alias("other_id"), "distance_km")
     )
-    common = _common_points(radius_join(point_positions(places, model), hubs, model))
+    common = _common_points(point_positions(places, model), hubs.frame, model.max_km)
     return overlaps.join(common, ["metro_id", "other_id"], "left").fillna(0)
 
 
-def _common_points(pairs: DataFrame) -> DataFrame:
-    """Total the points per pair of hubs.
+def _common_points(points: DataFrame, hubs: DataFrame, edge_km: float) -> DataFrame:
+    """Total the points per pair of hubs, without listing the hubs or pairs of any point.
 
-    Points reached by the same hubs are first merged into one zone, so hub pairs are formed per
-    zone of the map and not per point. All hubs of a zone overlap, so each pair formed is wanted.
+    Only grid cells that several hubs reach take part. Each is cut into tiles of a slice of its
+    points and two blocks of its hubs, and a tile is summed by matrix products.
     """
-    zones = (
-        pairs.groupBy("geonameid", "population")
-        .agg(F.sort_array(F.collect_list("metro_id")).alias("hubs"))
-        .where(F.size("hubs") > 1)
-        .groupBy("hubs")
-        .agg(*named(towns=F.count("*"), population=F.sum("population")))
+    spark = points.sparkSession
+    block_size, slice_size = CELLS_PER_BLOCK * CELL_CAPACITY.get(spark), ROWS_PER_TASK.get(spark)
+    sites = grid.cover(as_sites(hubs, "radius_km"), SITE, "radius_km", edge_km)
+    shared = sites.groupBy(CELL).count().where("count > 1")
+    shared = shared.select(CELL, F.ceil(F.col("count") / max(block_size, 1)).alias("blocks"))
+    inside = materialize(join_lookup(grid.in_cells(points, edge_km), shared, [CELL]), columnar=True)
+    slices = F.ceil(F.count("*") / max(slice_size, 1)).alias("slices")
+    cells = materialize(inside.frame.groupBy(CELL, "blocks").agg(slices))
+
+    def up_to(count: str, first: Column | int = 0) -> Column:
+        return F.explode(F.sequence(F.lit(first), F.col(count) - 1))
+
+    def on_unit_sphere(axes: grid.Position) -> list[Column]:
+        return [(F.col(axis) / EARTH_RADIUS_KM).alias(name) for axis, name in zip(axes, "xyz")]
+
+    tile = (CELL, "slice", "low", "high")
+    tiled_points = (
+        join_lookup(inside.derive(inside.frame.drop("blocks")), cells, [CELL])
+        .withColumn("slice", F.pmod(F.xxhash64("geonameid"), "slices"))
+        .withColumn("low", up_to("blocks"))
+        .withColumn("high", up_to("blocks", F.col("low")))
+        .select(*tile, "population", *on_unit_sphere(POINT))
+    )
+    own = F.pmod(F.xxhash64("site_id"), "blocks")
+    tiled_hubs = (
+        join_lookup(sites, cells, [CELL])
+        .withColumn("slice", up_to("slices"))
+        .withColumn("other", up_to("blocks"))
+        .withColumns({"low": F.least(own, "other"), "high": F.greatest(own, "other")})
+        .select(
+            *tile,
+            *on_unit_sphere(SITE),
+            *named(site_id=F.col("site_id").cast("long"), side=(own > F.col("low")).cast("int")),
+            F.cos(F.col("radius_km") / EARTH_RADIUS_KM).alias("least_cosine"),
+        )
     )
-    later_hubs = F.slice("hubs", F.col("position") + 2, F.size("hubs"))
     return (
-        zones.select("*", F.posexplode("hubs").alias("position", "metro_id"))
-        .select("metro_id", F.explode(later_hubs).alias("other_id"), "towns", "population")
+        tiled_points.groupBy(*tile)
+        .cogroup(tiled_hubs.groupBy(*tile))
+        .applyInArrow(common_totals, COMMON_TOTALS)
         .groupBy("metro_id", "other_id")
-        .agg(*named(common_towns=F.sum("towns"), common_pop=F.sum("population")))
+        .agg(*named(common_towns=F.sum("common_towns"), common_pop=F.sum("common_pop")))
     )

@@ -1,28 +1,16 @@
 """Find places that a gazetteer holds more than once under different ids."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hinterland.functions.columns import ColumnOrName, computed_once, named, of_largest
+from hinterland.functions.columns import of_largest
 from hinterland.functions.geo import is_located
-from hinterland.functions.names import name_key, sound_skeleton, spellings
-from hinterland.operators.cleaning import (
-    MEASURES,
-    dedup_by_key,
-    distinct_records,
-    is_populated_place,
-)
-from hinterland.operators.joins import join_lookup, with_group_values
+from hinterland.functions.names import name_key
+from hinterland.operators.cleaning import MEASURES, distinct_records, is_populated_place
+from hinterland.operators.joins import with_group_values
 from hinterland.operators.linkage import close_pairs, link_discs
-from hinterland.operators.nearest import Preference, best_sites
-from hinterland.operators.spatial import as_sites
 from hinterland.runtime import materialize
 
-# How two spellings can agree, from the most telling way to the least, with the trust in each.
-EVIDENCE = {"same_spelling": 1.0, "transliteration": 0.9, "word_order": 0.8, "prefix": 0.6}
-
-_FORM = ("spelling", "words", "is_stem")
-
 
 def _named_places(gazetteer: DataFrame) -> DataFrame:
     places = gazetteer.where(is_populated_place() & is_located() & (F.trim("asciiname") != ""))
@@ -45,99 +33,3 @@ def duplicate_place_groups(gazetteer: DataFrame, max_km: float = 1.0) -> DataFra
     members = materialize(linked.select("geonameid", "population", "component").distinct())
     group = {"survivor_id": of_largest("geonameid"), "group_size": F.count("*")}
     return with_group_values(members, ["component"], **group).select("geonameid", *group)
-
-
-def match_across_scripts(
-    gazetteer: DataFrame, max_km: float = 2.0, least_prefixed_names: int = 20
-) -> DataFrame:
-    """Link each record to an earlier one nearby that is the same place under another spelling.
-
-    Two records of one feature class match if any of their spellings have the same words, whatever
-    the script, romanisation or word order, or if one merely adds a generic prefix to the other.
-    A word is generic once it leads ``least_prefixed_names`` different names. Two different
-    prefixes, as in Upper and Lower, keep records apart.
-
-    Each record gets only its best match among lower ids, so a heap of copies yields a chain and
-    not all of its pairs. The spellings that agree are given in lower case, and ``score`` is the
-    trust in that ``evidence``, halved at ``max_km``.
-    """
-    records = gazetteer.where(is_located() & F.isnotnull("feature_class"))
-    forms = materialize(_name_forms(records)).frame
-    stems = materialize(_without_generic_prefix(forms, least_prefixed_names))
-
-    def in_channel(rows: DataFrame, channel: str) -> DataFrame:
-        block = F.xxhash64(F.lit(channel), "feature_class", "key").alias("block")
-        return rows.select("geonameid", "latitude", "longitude", block, *_FORM)
-
-    # A whole name looks for whole names and for stems; a stem looks for whole names only.
-    stem_keys = stems.derive(stems.frame.select("key").distinct())
-    sought_by_stems = join_lookup(forms, stem_keys, ["key"], "left_semi")
-    seekers = in_channel(forms, "whole").unionByName(in_channel(stems.frame, "stem"))
-    sought = in_channel(forms.unionByName(stems.frame), "whole").unionByName(
-        in_channel(sought_by_stems, "stem")
-    )
-
-    sites = as_sites(sought, max_km, "block", **{f"match_{column}": column for column in _FORM})
-    earlier = Preference(
-        eligible=F.col("site_id") < F.col("geonameid"), strength=F.bitwise_not("site_id")
-    )
-    matches = best_sites(seekers, sites, max_km, earlier, by=["block"], cell_km=32 * max_km)
-    best_first = [F.desc("score"), "match_id", "spelling", "match_spelling"]
-    return dedup_by_key(_score_matches(matches, max_km), ["geonameid"], best_first)
-
-
-def _word_set(words: ColumnOrName) -> Column:
-    """A hash of the words that ignores their order."""
-    return F.xxhash64(F.sort_array(F.split(words, " ")))
-
-
-def _name_forms(records: DataFrame) -> DataFrame:
-    """A record's first spelling for each ``key``, its set of words, with the first word apart."""
-    record = ("geonameid", "feature_class", "latitude", "longitude")
-    words = F.expr("skeletons[position]")
-    stem = _word_set(F.substr(words, F.instr(words, " ") + 1))
-    return (
-        records.select(*record, F.array_distinct(F.transform(spellings(), name_key)).alias("texts"))
-        .withColumn("skeletons", computed_once(F.transform("texts", sound_skeleton)))
-        .withColumn("keys", computed_once(F.transform("skeletons", _word_set)))
-        .select("*", F.posexplode("keys").alias("position", "key"))
-        .where((words != "") & F.expr("array_position(keys, key) = position + 1"))
-        .select(
-            *record,
-            *named(key="key", spelling=F.expr("texts[position]"), words=F.xxhash64(words)),
-            *named(is_stem=F.lit(False), prefix=F.substring_index(words, " ", 1)),
-            F.when(~F.array_contains("keys", stem), stem).alias("stem"),
-        )
-    )
-
-
-def _without_generic_prefix(forms: DataFrame, least_prefixed_names: int) -> DataFrame:
-    """The forms that start with a generic word, keyed by the rest of their words."""
-    prefixed = forms.where(F.isnotnull("stem"))
-    generic = (
-        prefixed.groupBy("prefix")
-        .agg(F.count_distinct("stem").alias("names"))
-        .where(F.col("names") >= least_prefixed_names)
-    )
-    stems = join_lookup(prefixed, generic, ["prefix"], "left_semi")
-    first = dedup_by_key(stems, ["geonameid", "stem"], ["spelling"])
-    return first.withColumns({"key": F.col("stem"), "is_stem": F.lit(True)})
-
-
-def _score_matches(matches: DataFrame, max_km: float) -> DataFrame:
-    evidence = (
-        F.when(F.col("is_stem") | F.col("match_is_stem"), "prefix")
-        .when(F.col("spelling") == F.col("match_spelling"), "same_spelling")
-        .when(F.col("words") == F.col("match_words"), "transliteration")
-        .otherwise("word_order")
-    )
-    trust = F.create_map(*(F.lit(item) for pair in EVIDENCE.items() for item in pair))[evidence]
-    return matches.select(
-        "geonameid",
-        F.col("site_id").alias("match_id"),
-        "spelling",
-        "match_spelling",
-        "distance_km",
-        evidence.alias("evidence"),
-        (trust * (1 - F.col("distance_km") / (2 * max_km))).alias("score"),
-    )

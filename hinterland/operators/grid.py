@@ -48,6 +48,12 @@ def locate(frame: DataFrame, axes: Sequence[str] = POINT) -> DataFrame:
     return with_position(frame.where(is_located()), axes)
 
 
+def in_cells(frame: DataFrame, edge_km: Column | float) -> DataFrame:
+    """The located rows with their own ``CELL``. A ``POINT`` that they carry is not worked out again."""
+    located = frame if POINT[0] in frame.columns else locate(frame)
+    return located.withColumn(CELL, cell_of(POINT, edge_km))
+
+
 def cube_of(axes: Position, edge_km: Column | float) -> list[Column]:
     """The three indices of the cube that holds a position."""
     return [F.floor(F.expr(axis) / edge_km) for axis in axes]

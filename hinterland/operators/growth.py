@@ -8,8 +8,9 @@ and an assignment is final. The places are joined by distance twice, however man
 * The second lists the *frontier*: the pairs of a hub and a point within its horizon.
 
 A round settles the points that a hub now reaches, and hands on the pairs of the others. Only a hub
-that has just won can win again, so the frontier shrinks fast. While hubs stand so close that it
-would be vast, rounds are best-hub searches instead.
+that has just won can win again, so the frontier shrinks fast. Where hubs stand so close that it
+would be vast, the points around them are set apart. Those alone take part by a best-hub search in
+each round, until the crowd has thinned.
 """
 
 from collections import deque
@@ -25,11 +26,12 @@ from hinterland.functions.reach import growth_pct, reach_km
 from hinterland.model import DEFAULT_MODEL, CatchmentModel
 from hinterland.operators import grid
 from hinterland.operators.assignment import attach_hub
-from hinterland.operators.grid import POINT, SITE, SLACK_KM
+from hinterland.operators.crowding import crowded_cells
+from hinterland.operators.grid import CELL, POINT, SITE, SLACK_KM
 from hinterland.operators.hub_search import HubSearch
-from hinterland.operators.joins import with_group_values
+from hinterland.operators.joins import join_lookup, with_group_values
 from hinterland.operators.spatial import as_sites, candidate_pairs, pairs_within, spread_sites
-from hinterland.runtime import CELL_CAPACITY, Measured, materialize, union_all
+from hinterland.runtime import Measured, materialize, union_all
 
 # A horizon is worked out from the people in this many rings around the hub.
 HORIZON_RINGS = 32
@@ -67,6 +69,7 @@ class Catchments:
         weights: The ``hub_pop`` after the last round of each ``metro_id`` that won in it.
         productive_rounds: The last round in which any hub won a point, or 0.
         finished: Whether every group has had a round that assigned nothing, or reached its cap.
+        reachable: If known, a part of the points that includes all that a hub could ever win.
     """
 
     model: CatchmentModel
@@ -79,6 +82,7 @@ class Catchments:
     round_no: int = 0
     productive_rounds: int = 0
     finished: bool = False
+    reachable: DataFrame | None = None
 
     def reach(self, weight: ColumnOrName) -> Column:
         """The reach of a weight under the rules of its row's group."""
@@ -145,13 +149,29 @@ def start(
 
 def advance(state: Catchments) -> Iterator[Catchments]:
     """Yield the state after each further round, until the run is finished."""
-    while not state.finished:
-        points, hubs = _unassigned(state), _contenders(state)
-        if not _are_crowded(hubs, state):
-            yield from _play_out(_frontier(points, hubs, state), state)
-            return
-        state, _ = _close_round(_search_winners(points, hubs, state), state, is_large=True)
+    if state.finished:
+        return
+    points, hubs = _unassigned(state), _contenders(state)
+    sparse, paired, searched = hubs, points, None
+    if crowded := _crowded_cells(hubs, state):
+        sparse, paired, searched = _set_crowds_apart(points, hubs, crowded, state)
+    frontier, is_large = _pairs(paired, sparse.derive(_horizons(points, sparse, state)), state), True
+
+    while True:
+        decided = [_best_pairs(frontier, state)]
+        if searched:
+            decided.append(_search_winners(searched.frame, hubs, state))
+        state, played = _close_round(decided, state, is_large)
         yield state
+        if state.finished:
+            return
+        frontier, is_large = _open_pairs(played, state), not played.fits_task
+        if searched:
+            won, hubs = winning_pairs([played.frame]), _contenders(state)
+            searched = materialize(searched.frame.join(won, [*state.by, "geonameid"], "left_anti"))
+            if not (searched.rows and _crowded_cells(hubs, state)):
+                released = _pairs(searched.frame, _at_greatest_reach(hubs, state), state)
+                frontier, searched = frontier.unionByName(released), None
 
 
 def finish(state: Catchments) -> Catchments:
@@ -166,7 +186,9 @@ def winning_pairs(rounds: Sequence[DataFrame]) -> DataFrame:
 
 def _unassigned(state: Catchments) -> DataFrame:
     point = [*state.by, "geonameid"]
-    points = state.points.select(*point, "population", "latitude", "longitude")
+    points = state.reachable
+    if points is None:
+        points = state.points.select(*point, "population", "latitude", "longitude")
     return points.join(state.assignments, point, "left_anti") if state.rounds else points
 
 
@@ -181,13 +203,25 @@ def _contenders(state: Catchments) -> Measured:
     return materialize(going_on.join(weights.join_side, hub))
 
 
-def _are_crowded(hubs: Measured, state: Catchments) -> bool:
-    """Whether a frontier could pair some points with too many hubs."""
-    capacity = CELL_CAPACITY.get(hubs.frame.sparkSession)
-    if hubs.rows <= capacity:
-        return False
-    cells = grid.locate(hubs.frame).groupBy(*state.by, grid.cell_of(POINT, 2 * state.rules.max_km))
-    return not cells.count().where(F.col("count") > capacity).isEmpty()
+def _crowded_cells(hubs: Measured, state: Catchments) -> Measured | None:
+    """The cells whose hubs are too many to pair each point around with all of them."""
+    homed = hubs.derive(grid.in_cells(hubs.frame, 2 * state.rules.max_km))
+    return crowded_cells(homed, [*state.by, CELL], overflow=1)
+
+
+def _set_crowds_apart(
+    points: DataFrame, hubs: Measured, crowded: Measured, state: Catchments
+) -> tuple[Measured, DataFrame, Measured]:
+    """The hubs outside crowded cells, the points that only they could reach, and the other points."""
+    cell, max_km = [*state.by, CELL], state.rules.max_km
+
+    def split(rows: DataFrame, cells: Measured) -> Iterator[DataFrame]:
+        return (join_lookup(rows, cells, cell, how).drop(CELL) for how in ("left_semi", "left_anti"))
+
+    crowd, sparse = split(grid.in_cells(hubs.frame, 2 * max_km), crowded)
+    around = materialize(grid.cover(crowd, POINT, max_km, max_km).select(*cell).distinct())
+    near, far = split(grid.in_cells(points, max_km), around)
+    return hubs.derive(sparse.drop(*POINT)), far, materialize(near.drop(*POINT))
 
 
 def _search_winners(points: DataFrame, hubs: Measured, state: Catchments) -> DataFrame:
@@ -197,23 +231,25 @@ def _search_winners(points: DataFrame, hubs: Measured, state: Catchments) -> Dat
     return weighed.withColumn("iteration_captured", F.lit(state.round_no + 1))
 
 
-def _frontier(points: DataFrame, hubs: Measured, state: Catchments) -> DataFrame:
+def _pairs(points: DataFrame, sites: Measured, state: Catchments) -> DataFrame:
     """Pair the points with the hubs that could ever reach them, ready for the coming round."""
-    horizons = hubs.derive(_horizons(points, hubs, state))
-    pairs = pairs_within(points, horizons, state.rules.max_km, state.by)
-    return pairs.withColumns(
-        {"metro_id": F.col("site_id"), "iteration_captured": F.lit(state.round_no + 1)}
+    pairs = pairs_within(points, sites, state.rules.max_km, state.by)
+    return pairs.withColumnRenamed("site_id", "metro_id").select(
+        *state.by, *_PAIR, "hub_pop", F.lit(state.round_no + 1).alias("iteration_captured")
     )
 
 
+def _at_greatest_reach(hubs: Measured, state: Catchments) -> Measured:
+    return hubs.derive(as_sites(hubs.frame, state.rules.max_km, *state.by, "hub_pop"))
+
+
 def _horizons(points: DataFrame, hubs: Measured, state: Catchments) -> DataFrame:
     """The hubs as sites, each with a radius that its reach can never exceed.
 
     Going outward, a hub is credited with every ring, up to the first whose nearest point stays
     beyond it even then.
     """
-    by, max_km = state.by, state.rules.max_km
-    sites = hubs.derive(as_sites(hubs.frame, max_km, *by, "hub_pop"))
+    by, max_km, sites = state.by, state.rules.max_km, _at_greatest_reach(hubs, state)
     site = [name for name in sites.frame.columns if name != "radius_km"]
     rings = (
         candidate_pairs(points, spread_sites(sites, max_km), max_km, by)
@@ -230,27 +266,22 @@ def _horizons(points: DataFrame, hubs: Measured, state: Catchments) -> DataFrame
     return credited.groupBy(*site).agg(horizon.alias("radius_km"))
 
 
-def _play_out(frontier: DataFrame, state: Catchments) -> Iterator[Catchments]:
-    """Yield the state after each round of a frontier, until the run is finished."""
+def _best_pairs(frontier: DataFrame, state: Catchments) -> DataFrame:
+    """A reached point keeps just its best pair. The pairs of any other point tie, and all stay."""
     reach = state.reach("hub_pop")
     impact = F.when(F.col("distance_km") <= reach, state.model.score(reach=reach))
-    # A reached point keeps just its best pair. The pairs of any other point tie, and all stay.
     best_first = F.desc("impact"), F.expr("if(impact IS NULL, NULL, metro_id)")
     rank = F.rank().over(Window.partitionBy(*state.by, "geonameid").orderBy(*best_first))
+    return frontier.withColumn("impact", impact).withColumn("rank", rank).where("rank = 1")
+
+
+def _open_pairs(played: Measured, state: Catchments) -> DataFrame:
+    """The next frontier: the unsettled pairs of the hubs that have just won."""
     gain = F.expr("sum(if(impact IS NULL, NULL, population))")
     is_open = F.expr("impact IS NULL AND gain IS NOT NULL") & _has_another_round(state)
     next_round = ("hub_pop + gain AS hub_pop", "iteration_captured + 1 AS iteration_captured")
-
-    is_large = True
-    while True:
-        ranked = frontier.withColumn("impact", impact).withColumn("rank", rank)
-        state, played = _close_round(ranked.where("rank = 1"), state, is_large)
-        yield state
-        if state.finished:
-            return
-        credited = with_group_values(played, [*state.by, "metro_id"], gain=gain)
-        frontier = credited.where(is_open).selectExpr(*state.by, *_PAIR, *next_round)
-        is_large = not played.fits_task
+    credited = with_group_values(played, [*state.by, "metro_id"], gain=gain)
+    return credited.where(is_open).selectExpr(*state.by, *_PAIR, *next_round)
 
 
 def _has_another_round(state: Catchments) -> Column:
@@ -258,11 +289,11 @@ def _has_another_round(state: Catchments) -> Column:
 
 
 def _close_round(
-    pairs: DataFrame, state: Catchments, is_large: bool
+    decided: Sequence[DataFrame], state: Catchments, is_large: bool
 ) -> tuple[Catchments, Measured]:
     """Store what a round decided, observing on the way whether the run goes on."""
     played = materialize(
-        pairs.selectExpr(*state.by, *_ASSIGNMENT, "hub_pop"),
+        union_all(pairs.selectExpr(*state.by, *_ASSIGNMENT, "hub_pop") for pairs in decided),
         columnar=is_large,
         won=F.count("impact"),
         growing=F.count(F.when(_has_another_round(state), F.col("impact"))),

@@ -52,6 +52,10 @@ class HubSearch:
         """
         return self._look_up(points, k) if self._lists else self._search(points, k, key)
 
+    def every_match(self, points: DataFrame) -> DataFrame | None:
+        """Like :meth:`ranked`, for all hubs in reach; None if a point could have too many."""
+        return self._lists and self._look_up(points, self._lists.metrics["longest"] or 1)
+
     def best(self, points: DataFrame, key: str = "geonameid") -> DataFrame:
         """Add the ``MATCH_COLUMNS`` of each point's best hub; they are null if none reaches it."""
         best = {name: F.expr(f"get(matches, 0).{name}") for name in MATCH_COLUMNS}

@@ -4,98 +4,109 @@ Catchments interlock, because a point stays with the hub that reached it first,
 overlap. The map is cut into tiles instead, and each tile has one owner:
 
 * a tile whose places all belong to one catchment goes to that catchment;
-* a tile with places of several catchments is quartered until they are apart;
-* an empty tile goes to the hub that would win a place at its centre, if there is one.
+* a tile with places of several catchments is quartered until they are apart. If they still are not
+  at the smallest size, it is cut between their very coordinates;
+* an empty tile within ``MARGIN_KM`` of a place goes to that place's catchment;
+* any other empty tile goes to the hub that would win a place at its centre, if there is one.
 
 A tile is ``(shift, x, y)``: a square of ``2 ** shift`` units whose corner is at ``x << shift``
 units east of 180°W and ``y << shift`` units north of the south pole.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hinterland.functions.columns import named, total
-from hinterland.functions.geo import (
-    EARTH_RADIUS_KM,
-    direction_of,
-    is_located,
-    is_out_of_range,
-    unit_vector,
-)
+from hinterland.functions.geo import EARTH_RADIUS_KM, direction_of, is_located, unit_vector
 from hinterland.functions.polygons import corners_to_wkt
 from hinterland.operators.assignment import best_hubs
 from hinterland.operators.growth import Catchments
 from hinterland.operators.joins import join_lookup
-from hinterland.runtime import materialize
+from hinterland.runtime import materialize, union_all
 
-# A whole tile can be quartered this often, which brings the default size below one metre.
-DEPTH = 14
+MARGIN_KM = 3.0
+# A power of two, so that tile edges are exact. Such a tile is under 5 km across, so the margin of a
+# place never takes ground more than 10 km from it.
+TILE_DEGREES = 2.0**-5
+# A whole tile is this many quarterings above the smallest, which is about 20 cm wide.
+WHOLE = 14
 
+_UNIT = TILE_DEGREES / 2**WHOLE
+_HALF_DIAGONAL_KM = EARTH_RADIUS_KM * math.radians(TILE_DEGREES) / math.sqrt(2)
 _TILE = ["shift", "x", "y"]
 
 
-def catchment_outlines(run: Catchments, tiles_per_degree: int = 8) -> DataFrame:
+def catchment_outlines(run: Catchments) -> DataFrame:
     """Give each catchment a WKT multipolygon that holds its places and overlaps no other.
 
-    Shapes are cut at longitude 180. Where places of different catchments share a spot, the lowest
-    hub id gets it and the others count theirs as ``places_outside``; a catchment left without any
-    ground has a null ``outline``.
+    It also holds all ground within ``MARGIN_KM`` of them that is over 10 km from the places of
+    other catchments. Shapes are cut at longitude 180. Where places of different catchments have
+    the same coordinates, the lowest hub id gets the spot and the others count theirs as
+    ``places_outside``; a catchment left without any ground has an empty ``outline``.
     """
     if run.by:
         raise ValueError("outlines need a run whose catchments all compete with each other")
-    unit = 1 / (tiles_per_degree << DEPTH)
-    spots = materialize(_spots(run, unit)).frame
-    tiles = _owned_tiles(run, spots.where("is_held"), unit)
-
+    spots = materialize(_spots(run)).frame
     counts = spots.groupBy("metro_id").agg(
         F.sum("count").alias("places"),
         total(F.when(~F.col("is_held"), F.col("count"))).alias("places_outside"),
     )
     names = run.seeds.frame.select(F.col("geonameid").alias("metro_id"), "name")
-    return names.join(counts, "metro_id").join(_dissolve(tiles, unit), "metro_id", "left")
+    shapes = _dissolve(_owned_boxes(run, spots.where("is_held")))
+    outline = corners_to_wkt(F.coalesce("corners", F.array()))
+    outlined = names.join(counts, "metro_id").join(shapes, "metro_id", "left")
+    return outlined.fillna(0, ["area_km2"]).withColumn("outline", outline).drop("corners")
+
+
+def _on_map() -> list[Column]:
+    """The ``lat`` and ``lon`` in range. Only a position beyond a pole is subject to rounding."""
+    lat, lon = F.col("latitude"), F.col("longitude")
+    turned = F.when(F.abs(lon) > 180, lon - 360 * F.rint(lon / 360)).otherwise(lon)
+    return [
+        F.when(F.abs(lat) > 90, over_the_pole).otherwise(plain).alias(name)
+        for over_the_pole, plain, name in zip(
+            direction_of(*unit_vector()), (lat, turned), ("lat", "lon")
+        )
+    ]
 
 
-def _spots(run: Catchments, unit: float) -> DataFrame:
-    """Count each catchment's places per smallest tile; ``is_held`` if it gets that tile."""
-    position = ("latitude", "longitude")
-    hubs = run.seeds.frame.where(is_located()).select(*named(metro_id="geonameid"), *position)
-    points = run.points.join(run.assignments, "geonameid").select("metro_id", *position)
-    lat, lon = (
-        F.when(is_out_of_range(), wrapped).otherwise(F.col(given))
-        for wrapped, given in zip(direction_of(*unit_vector()), position)
-    )
+def _spots(run: Catchments) -> DataFrame:
+    """Count each catchment's places per position, with its smallest tile and if it ``is_held``."""
+    hubs = run.seeds.frame.where(is_located()).select(*named(metro_id="geonameid"), *_on_map())
+    points = run.points.join(run.assignments, "geonameid").select("metro_id", *_on_map())
 
-    def index(degrees: Column, extent: int) -> Column:
-        return F.least(F.floor((degrees + extent / 2) / unit), F.lit(round(extent / unit) - 1))
+    def index(degrees: str, extent: int) -> Column:
+        units = round(extent / _UNIT)
+        return F.least(F.floor(F.col(degrees) / _UNIT) + units // 2, F.lit(units - 1))
 
-    holder = F.min("metro_id").over(Window.partitionBy("x", "y"))
-    return (
-        hubs.unionByName(points)
-        .groupBy("metro_id", *named(x=index(lon, 360), y=index(lat, 180)))
-        .count()
-        .withColumn("is_held", F.col("metro_id") == holder)
-    )
+    is_held = F.col("metro_id") == F.min("metro_id").over(Window.partitionBy("lat", "lon"))
+    counted = hubs.unionByName(points).groupBy("metro_id", "lat", "lon").count()
+    return counted.withColumns({"x": index("lon", 360), "y": index("lat", 180), "is_held": is_held})
 
 
-def _owned_tiles(run: Catchments, spots: DataFrame, unit: float) -> DataFrame:
-    """Disjoint tiles, each with the ``metro_id`` of its owner."""
+def _owned_boxes(run: Catchments, spots: DataFrame) -> DataFrame:
+    """Disjoint boxes in degrees, each with the ``metro_id`` of its owner."""
     hubs = materialize(run.hubs.select("geonameid", "latitude", "longitude", "radius_km"))
-    whole = materialize(_occupancy(spots, [DEPTH]))
+    whole = materialize(_occupancy(spots, [WHOLE]))
     disputed = whole.frame.where("is_mixed").select(*named(whole_x="x", whole_y="y"))
-    in_whole = spots.withColumns({f"whole_{axis}": F.shiftright(axis, DEPTH) for axis in "xy"})
+    in_whole = spots.withColumns({f"whole_{axis}": F.shiftright(axis, WHOLE) for axis in "xy"})
     in_disputed = join_lookup(in_whole, whole.derive(disputed), disputed.columns, "left_semi")
-    occupied = whole.frame.unionByName(materialize(_occupancy(in_disputed, range(DEPTH))).frame)
+    occupied = whole.frame.unionByName(materialize(_occupancy(in_disputed, range(WHOLE))).frame)
 
-    quarters = occupied.where("is_mixed").selectExpr("*", "explode(array(0, 1, 2, 3)) AS quarter")
-    candidates = _tiles_in_reach(hubs.frame, unit * 2**DEPTH).unionByName(
-        quarters.selectExpr(
-            "shift - 1 AS shift", "2 * x + quarter % 2 AS x", "2 * y + quarter DIV 2 AS y"
-        )
+    around = _tiles_around(spots, F.lit(MARGIN_KM + _HALF_DIAGONAL_KM))
+    margins = materialize(around.join(whole.frame, _TILE, "left_anti")).frame
+
+    circles = hubs.frame.where(is_located()).select("*", *_on_map(), *named(metro_id="geonameid"))
+    quarters = occupied.where("is_mixed AND shift > 0").selectExpr("*", "explode(sequence(0, 3)) AS n")
+    candidates = _tiles_around(circles, F.col("radius_km")).select(*_TILE).unionByName(
+        quarters.selectExpr("shift - 1 AS shift", "2 * x + n % 2 AS x", "2 * y + n DIV 2 AS y")
     )
-    empty = candidates.join(occupied, _TILE, "left_anti").select(
+    taken = occupied.select(*_TILE).unionByName(margins.select(*_TILE))
+    empty = candidates.join(taken, _TILE, "left_anti").select(
         F.struct(*_TILE).alias("tile"),
-        (F.expr("(y + 0.5D) * shiftleft(1, shift)") * unit - 90).alias("latitude"),
-        (F.expr("(x + 0.5D) * shiftleft(1, shift)") * unit - 180).alias("longitude"),
+        *named(latitude=_degrees("y + 0.5D") - 90, longitude=_degrees("x + 0.5D") - 180),
     )
     claimed = best_hubs(empty, hubs, run.model, key="tile").select("tile.*", "metro_id")
 
@@ -106,9 +117,42 @@ def _owned_tiles(run: Catchments, spots: DataFrame, unit: float) -> DataFrame:
         .withColumns({f"up_{axis}": F.shiftright(axis, 1) for axis in "xy"})
         .join(parents, parents.columns, "left_semi")
     )
-    owned = [*_TILE, "metro_id"]
-    undisputed = whole.frame.where("NOT is_mixed").select(*owned)
-    return claimed.unionByName(undisputed).unionByName(settled.select(*owned))
+    owned = (claimed, margins, whole.frame.where("NOT is_mixed"), settled)
+    boxes = union_all(tiles.select("metro_id", *_edges()) for tiles in owned)
+    smallest = occupied.where("is_mixed AND shift = 0").select(*_TILE)
+    return boxes.unionByName(_cut_between(spots.join(smallest, ["x", "y"])))
+
+
+def _degrees(index: str) -> Column:
+    return F.expr(f"({index}) * shiftleft(1, shift)") * _UNIT
+
+
+def _edges() -> list[Column]:
+    return named(
+        west=_degrees("x") - 180,
+        east=_degrees("x + 1") - 180,
+        south=_degrees("y") - 90,
+        north=_degrees("y + 1") - 90,
+    )
+
+
+def _cut_between(spots: DataFrame) -> DataFrame:
+    """Give each spot a box of its tile: a strip for each longitude, cut again for each latitude."""
+
+    def halfway(low: Column, high: Column) -> Column:
+        middle = (low + high) / 2
+        return F.when(middle == low, high).otherwise(middle)
+
+    def cut(rows: DataFrame, within: list[str], axis: str, low: str, high: str) -> DataFrame:
+        along, own = Window.partitionBy(*within).orderBy(axis), F.col(axis)
+        before, after = F.lag(own).over(along), F.lead(own).over(along)
+        edges = {low: halfway(before, own), high: halfway(own, after)}
+        return rows.withColumns({name: F.coalesce(edge, name) for name, edge in edges.items()})
+
+    strip = ["x", "y", "lon"]
+    strips = cut(spots.select(*strip, *_edges()).distinct(), ["x", "y"], "lon", "west", "east")
+    boxes = cut(spots.join(strips, strip), strip, "lat", "south", "north")
+    return boxes.select("metro_id", "west", "east", "south", "north")
 
 
 def _occupancy(spots: DataFrame, shifts: range | list[int]) -> DataFrame:
@@ -120,45 +164,45 @@ def _occupancy(spots: DataFrame, shifts: range | list[int]) -> DataFrame:
     )
 
 
-def _tiles_in_reach(hubs: DataFrame, degrees: float) -> DataFrame:
-    """The whole tiles whose centre some hub may reach, found row by row of the map."""
-    lat, lon = direction_of(*unit_vector())
-    angle = F.degrees(F.col("radius_km") / EARTH_RADIUS_KM)
-    circles = hubs.where(is_located()).select(*named(lat=lat, lon=lon, angle=angle))
+def _tiles_around(circles: DataFrame, radius_km: Column) -> DataFrame:
+    """The whole tiles whose centre a circle may hold, each with the lowest such ``metro_id``.
 
-    def indices(centre: Column, half_width: Column) -> Column:
-        ends = (F.floor(end / degrees) for end in (centre - half_width, centre + half_width))
-        return F.explode(F.sequence(*ends))
+    A circle becomes a run of tiles in each row of the map, and equal runs are expanded once.
+    """
+    angle, columns = radius_km / EARTH_RADIUS_KM, round(360 / TILE_DEGREES)
 
-    hub_lat, row_lat = F.radians("lat"), F.radians((F.col("y") + 0.5) * degrees - 90)
+    def ends(centre: Column, half_width: Column) -> list[Column]:
+        return [F.floor((centre + sign * F.degrees(half_width)) / TILE_DEGREES) for sign in (-1, 1)]
+
+    own_lat, row_lat = F.radians("lat"), F.radians((F.col("y") + 0.5) * TILE_DEGREES - 90)
     cosine = F.try_divide(
-        F.cos(F.radians("angle")) - F.sin(hub_lat) * F.sin(row_lat), F.cos(hub_lat) * F.cos(row_lat)
+        F.cos(angle) - F.sin(own_lat) * F.sin(row_lat), F.cos(own_lat) * F.cos(row_lat)
     )
-    half_width = F.degrees(F.acos(F.least(F.greatest(cosine, F.lit(-1.0)), F.lit(1.0))))
+    half_width = F.acos(F.least(F.greatest(cosine, F.lit(-1.0)), F.lit(1.0)))
+    first, last = ends(F.when(cosine > -1, F.col("lon")).otherwise(0) + 180, half_width)
+    owner = F.min("metro_id").alias("metro_id")
     return (
-        circles.withColumn("y", indices(F.col("lat") + 90, F.col("angle")))
-        .where(F.col("y").between(0, round(180 / degrees) - 1))
-        .withColumn("x", indices(F.col("lon") + 180, half_width))
-        .select(*named(shift=F.lit(DEPTH), x=F.pmod("x", F.lit(round(360 / degrees)))), "y")
-        .distinct()
+        circles.withColumn("y", F.explode(F.sequence(*ends(F.col("lat") + 90, angle))))
+        .where(F.col("y").between(0, columns // 2 - 1))
+        .groupBy("y", *named(first=first, last=last))
+        .agg(owner)
+        .withColumn("x", F.explode(F.sequence("first", "last")))
+        .groupBy(F.pmod("x", F.lit(columns)).alias("x"), "y")
+        .agg(owner)
+        .withColumn("shift", F.lit(WHOLE))
     )
 
 
-def _dissolve(tiles: DataFrame, unit: float) -> DataFrame:
-    """Merge each owner's tiles. Only the corners of its outline ever meet in one row."""
-    corners = tiles.selectExpr("*", "stack(4, 0, 0, 0, 1, 1, 0, 1, 1) AS (east, north)").selectExpr(
-        "metro_id",
-        "shiftleft(x + east, shift) AS x",
-        "shiftleft(y + north, shift) AS y",
-        "if(east = north, 1, -1) AS weight",
-    )
-    lam, phi = F.radians(F.col("x") * unit), F.radians(F.col("y") * unit - 90)
-    area = F.sum(F.col("weight") * lam * F.sin(phi)) * EARTH_RADIUS_KM**2
+def _dissolve(boxes: DataFrame) -> DataFrame:
+    """Merge each owner's boxes. Only the ``corners`` of its outline ever meet in one row."""
+    height = "2 * cos(radians(north + south) / 2) * sin(radians(north - south) / 2)"
+    area = F.expr(f"radians(east - west) * {height}") * EARTH_RADIUS_KM**2
+    corners = "stack(4, west, south, 1, east, north, 1, west, north, -1, east, south, -1)"
+    on_outline = F.when(F.col("weight") != 0, F.array("lon", "lat", "weight"))
     return (
-        corners.groupBy("metro_id", "x", "y")
-        .agg(F.sum("weight").alias("weight"))
-        .where("weight != 0")
+        boxes.selectExpr("*", f"{corners} AS (lon, lat, weight)")
+        .groupBy("metro_id", "lon", "lat")
+        .agg(*named(weight=F.sum("weight"), area_km2=F.sum(area / 4)))
         .groupBy("metro_id")
-        .agg(*named(area_km2=area, corners=F.collect_list(F.array("x", "y", "weight"))))
-        .select("metro_id", "area_km2", corners_to_wkt(F.col("corners"), unit).alias("outline"))
+        .agg(*named(area_km2=F.sum("area_km2"), corners=F.collect_list(on_outline)))
     )

@@ -103,6 +103,19 @@ def catchment_status(run: Catchments) -> DataFrame:
     )
 
 
+def stored_status(hubs: DataFrame, points: DataFrame, max_rounds: int) -> DataFrame:
+    """The :func:`catchment_status` of an ungrouped run, from its final hubs and points alone."""
+    gains = hubs.select("added_towns", "added_pop")
+    rounds = F.coalesce(F.max("iteration_captured"), F.lit(0))
+    return gains.unionByName(points.select("iteration_captured"), allowMissingColumns=True).agg(
+        F.count("added_towns").alias("hubs"),
+        F.count_if(F.isnull("added_towns")).alias("points"),
+        total("added_towns").alias("assigned"),
+        total("added_pop").alias("assigned_pop"),
+        *named(rounds=rounds, converged=rounds < max_rounds),
+    )
+
+
 def hub_leaders(hubs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The top hub by each of the ``METRIC_FORMATS``; ties go to the lowest id."""
 

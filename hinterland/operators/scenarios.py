@@ -1,7 +1,8 @@
 """Grow catchments under many parameter sets, and compare the outcomes.
 
 Scenarios share their passes over the places: a page of them grows as one run in which
-``scenario_id`` is part of every key.
+``scenario_id`` is part of every key. A place is located once for the page, and copied only for the
+scenarios that have a hub near it.
 """
 
 import logging
@@ -15,11 +16,13 @@ from pyspark.sql.types import ArrayType
 
 from hinterland.functions.columns import named
 from hinterland.model import DEFAULT_MODEL, CatchmentModel
-from hinterland.operators import growth
+from hinterland.operators import grid, growth
 from hinterland.operators.cleaning import MEASURES
+from hinterland.operators.grid import CELL, POINT
 from hinterland.operators.growth import Catchments, Rules
+from hinterland.operators.joins import join_lookup
 from hinterland.operators.reports import catchment_status
-from hinterland.runtime import small_frame, union_all
+from hinterland.runtime import materialize, small_frame, union_all
 from hinterland.schemas import SCENARIOS
 
 log = logging.getLogger(__name__)
@@ -132,5 +135,16 @@ def _grow_page(
     copies = places.select("geonameid", *MEASURES, F.explode(ids).alias("scenario_id"))
     widest = max(models.values(), key=lambda model: model.max_km, default=base)
     rules = Rules(*map(per_scenario, Rules._fields))
-    run = growth.finish(growth.start(copies, widest, ["scenario_id"], rules))
-    return ScenarioPage(list(models), run)
+    run = growth.start(copies, widest, ["scenario_id"], rules)
+    return ScenarioPage(list(models), growth.finish(replace(run, reachable=_reachable(places, run))))
+
+
+def _reachable(places: DataFrame, run: Catchments) -> DataFrame:
+    """Each point with its position, once for every scenario in which a hub can reach its cell."""
+    edge_km = run.model.max_km
+    cells = grid.cover(grid.locate(run.seeds.frame), POINT, run.rules.max_km, edge_km)
+    in_play = cells.groupBy(CELL).agg(F.collect_set("scenario_id").alias("scenario_id"))
+    homed = grid.in_cells(places.select("geonameid", *MEASURES), edge_km)
+    located = materialize(join_lookup(homed, in_play, [CELL]).drop(CELL), columnar=True).frame
+    copies = located.withColumn("scenario_id", F.explode("scenario_id"))
+    return copies.where(F.col("population") < run.rules.threshold)

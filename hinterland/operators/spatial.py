@@ -66,7 +66,6 @@ def candidate_pairs(
 
     A point stays in its own cell, so every pair is found once and the points are not multiplied.
     """
-    homed = grid.locate(points).withColumn(CELL, grid.cell_of(POINT, max_km))
-    return join_cells(homed, spread, [*by, CELL]).where(
+    return join_cells(grid.in_cells(points, max_km), spread, [*by, CELL]).where(
         grid.chord_km(POINT, SITE) <= F.col("radius_km") + SLACK_KM
     )

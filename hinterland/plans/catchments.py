@@ -47,7 +47,7 @@ def grow_and_store(
     hubs = store("hubs", run.hubs)
     points = store("points", reports.final_points(run))
     leaders = store_report("leaders", reports.hub_leaders(hubs))
-    (status,) = store_report("status", reports.catchment_status(run))
+    (status,) = store_report("status", reports.stored_status(hubs, points, model.max_rounds))
 
     if not status.hubs:
         log.warning("No place has %d people, so there are no hubs", model.threshold)

@@ -4,8 +4,9 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hinterland.operators.cities import ListedCities
 from hinterland.operators.cleaning import (
@@ -23,6 +24,8 @@ from hinterland.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
 
+COUNTRY_FOLDER = "country"
+
 
 @dataclass(frozen=True)
 class Screening:
@@ -43,9 +46,23 @@ class Export:
 
 def ingest_gazetteer(spark: SparkSession, source: str, target: str) -> StoredTable:
     """Store raw files as a typed table partitioned by country, so later jobs need not parse."""
-    table = StoredTable(spark, target, schema=GAZETTEER)
-    table.replace(read_gazetteer(spark, source), partition_by=["country_code"])
-    return table
+    folder = _country_folder(F.col("country_code"))
+    records = read_gazetteer(spark, source).withColumn(COUNTRY_FOLDER, folder)
+    StoredTable(spark, target).replace(records, partition_by=[COUNTRY_FOLDER])
+    return StoredTable(spark, target, schema=GAZETTEER)
+
+
+def read_country(spark: SparkSession, target: str, country_code: str | None) -> DataFrame:
+    """The ingested records with that code, or with none. Only their folder is read."""
+    schema, code = StructType(GAZETTEER.fields[:]), F.lit(country_code).cast("string")
+    records = StoredTable(spark, target, schema=schema.add(COUNTRY_FOLDER, "string")).read()
+    in_folder = records.where(F.col(COUNTRY_FOLDER) == _country_folder(code))
+    return in_folder.where(F.col("country_code").eqNullSafe(code)).drop(COUNTRY_FOLDER)
+
+
+def _country_folder(code: Column) -> Column:
+    """A field can hold any text, so missing codes and those unfit for a path share one folder."""
+    return F.when(code.rlike(r"\A[A-Z0-9]{2}\z"), code).otherwise("other")
 
 
 def screen_lines(lines: DataFrame, target: str) -> Screening:

@@ -1,12 +1,14 @@
 """The validation job: clean raw files, and check that the result can be trusted."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from hinterland.operators.audits import anchor_conflicts
 from hinterland.operators.cities import ListedCities
+from hinterland.operators.cleaning import DISTRICT
 from hinterland.operators.quality import validate_places
 from hinterland.plans.ingest import clean_files
 from hinterland.runtime import small_frame
@@ -41,9 +43,15 @@ class Verdict:
     passed: bool | None
 
 
-def audit_anchors(places: DataFrame, cities: ListedCities, k: int = 10) -> AnchorAudit:
+def audit_anchors(
+    places: DataFrame,
+    cities: ListedCities,
+    k: int = 10,
+    district: Sequence[str] = DISTRICT,
+    copies_once: bool = False,
+) -> AnchorAudit:
     """Check that the ``k`` largest listed cities are alone in their districts; log the others."""
-    counted = anchor_conflicts(places, cities, k)
+    counted = anchor_conflicts(places, cities, k, district, copies_once)
     rows = sorted(counted.collect(), key=lambda city: city.rank_no)
     frame = small_frame(places.sparkSession, rows, counted.schema)
     audit = AnchorAudit(frame, [city for city in rows if city.conflicts])
@@ -55,15 +63,17 @@ def audit_anchors(places: DataFrame, cities: ListedCities, k: int = 10) -> Ancho
     return audit
 
 
-def run_quality_gate(spark: SparkSession, source: str, cities: ListedCities) -> Verdict:
+def run_quality_gate(
+    spark: SparkSession, source: str, cities: ListedCities, district: Sequence[str] = DISTRICT
+) -> Verdict:
     """Run the four place checks and the anchor audit on the cleaned files, whichever fail."""
     if not exists(spark, source):
         log.warning("Skipped the quality gate: nothing at %s", source)
         return Verdict(small_frame(spark, [], _RESULTS), None)
 
-    places = clean_files(spark, source, cities)
+    places = clean_files(spark, source, cities, district)
     checks = validate_places(places, cities).drop("missing_count").collect()
-    audit = audit_anchors(places, cities)
+    audit = audit_anchors(places, cities, district=district)
     row_count = checks[0].element_count
     results = [*checks, ("anchor_conflicts", row_count, audit.conflicts, audit.passed)]
     passed = all(success for *_, success in results)

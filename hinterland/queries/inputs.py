@@ -28,6 +28,15 @@ def cities(spark: SparkSession, folder: str) -> ListedCities:
     return ListedCities(read_table(spark, folder, "listed_cities"))
 
 
+def generic_words(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "generic_words")
+
+
+def letter_map(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The Latin text for each letter; there is one rule per character at most."""
+    return dict(read_table(spark, folder, "letter_map").where("length(letter) = 1").collect())
+
+
 def feeds(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The modification feed and the deletion feed."""
     changes = read_table(spark, folder, "gazetteer_changes")

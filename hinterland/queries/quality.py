@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hinterland.operators import audits, quality
-from hinterland.operators.cleaning import distinct_records, filter_inhabited
+from hinterland.operators.cleaning import filter_inhabited
 from hinterland.plans.quality_gate import audit_anchors, run_quality_gate
 from hinterland.queries import inputs
 
@@ -41,19 +41,16 @@ def raw_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
     return quality.validate_places(gazetteer, cities, ["country_code"])
 
 
-def _inhabited_records(spark: SparkSession, folder: str) -> DataFrame:
-    inhabited = filter_inhabited(inputs.gazetteer(spark, folder))
-    return distinct_records(inhabited, "name", "admin2_code", "population")
-
-
 def top_listed_places(spark: SparkSession, folder: str) -> DataFrame:
     """Rank the ten most populous inhabited records that bear a listed city's name."""
-    return audits.top_listed_places(_inhabited_records(spark, folder), inputs.cities(spark, folder))
+    inhabited = filter_inhabited(inputs.gazetteer(spark, folder))
+    return audits.top_listed_places(inhabited, inputs.cities(spark, folder), copies_once=True)
 
 
 def anchor_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Count, before cleaning, the other places in the districts of the ten largest cities."""
-    return audit_anchors(_inhabited_records(spark, folder), inputs.cities(spark, folder)).cities
+    inhabited = filter_inhabited(inputs.gazetteer(spark, folder))
+    return audit_anchors(inhabited, inputs.cities(spark, folder), copies_once=True).cities
 
 
 def gazetteer_quality_gate(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hinterland.operators import clusters, duplicates, siting
+from hinterland.operators import clusters, divisions, duplicates, name_matching, siting
 from hinterland.queries import inputs
 
 
@@ -17,8 +17,14 @@ def duplicate_place_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def match_places_across_scripts(spark: SparkSession, folder: str) -> DataFrame:
-    """The records that repeat a nearby one in another script, spelling or word order."""
-    return duplicates.match_across_scripts(inputs.gazetteer(spark, folder))
+    """The groups of nearby records that differ in script, spelling, prefix or word order only."""
+    rules = inputs.generic_words(spark, folder), inputs.letter_map(spark, folder)
+    return name_matching.match_across_scripts(inputs.gazetteer(spark, folder), *rules)
+
+
+def link_admin_divisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record with the named administrative division that it belongs to."""
+    return divisions.link_admin_divisions(inputs.gazetteer(spark, folder))
 
 
 def hub_conurbations(spark: SparkSession, folder: str) -> DataFrame:

@@ -108,3 +108,24 @@ picks AS (
         GROUP BY pick_no, candidate HAVING gain > 0
         QUALIFY row_number() OVER (ORDER BY gain DESC, candidate) = 1))
 SELECT * EXCLUDE (covered) FROM picks WHERE pick_no > 0"""
+
+DIVISION_LINKS = """
+WITH records AS (
+    SELECT DISTINCT geonameid, name, admin1_code,
+        [country_code, admin1_code, admin2_code, admin3_code, admin4_code] AS codes,
+        if(feature_class = 'A', list_position(['ADM1', 'ADM2', 'ADM3', 'ADM4'], feature_code), NULL)
+            AS own_level
+    FROM gazetteer),
+paths AS (
+    SELECT *, codes[:level + 1] AS path FROM records, (VALUES (1), (2), (3), (4)) AS levels(level)
+    WHERE admin1_code <> '00' AND list_count(codes[:level + 1]) = level + 1),
+divisions AS (
+    SELECT path, min(geonameid) AS parent_id, first(name ORDER BY geonameid) AS parent_name
+    FROM paths WHERE level = own_level GROUP BY path),
+ancestry AS (
+    SELECT geonameid, level, parent_id, parent_name FROM paths JOIN divisions USING (path)
+    WHERE level < coalesce(own_level, 5))
+SELECT geonameid, count(level)::INTEGER AS ancestors,
+    first(parent_id ORDER BY level DESC) AS parent_id,
+    first(parent_name ORDER BY level DESC) AS parent_name, max(level) AS parent_level
+FROM records LEFT JOIN ancestry USING (geonameid) GROUP BY geonameid"""

@@ -4,6 +4,8 @@ import math
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, field, replace
 from functools import cached_property, reduce
 from typing import Any
@@ -13,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from hinterland.sources.files import temporary_folder
+
 SMALLEST_PARTITION_BYTES = 4 << 20
 HEAVY_ROWS_PER_TASK = 5_000
 # A table of up to this many times the broadcast limit is hashed after a shuffle, not sorted.
@@ -20,6 +24,7 @@ HASHED_BROADCASTS = 8
 
 _WORD = 8
 _VARIABLE_TYPES = (StringType, BinaryType, ArrayType, MapType)
+_PASSING_FOLDER: ContextVar[str | None] = ContextVar("passing_folder", default=None)
 
 
 @dataclass(frozen=True)
@@ -57,7 +62,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """Name a new, unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_PASSING_FOLDER.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def passing_stages(spark: SparkSession) -> Iterator[None]:
+    """Release all that is materialized inside the block at its end, as a stream's batch must."""
+    with temporary_folder(spark, shared_folder(spark), "batch") as folder:
+        token = _PASSING_FOLDER.set(folder)
+        try:
+            yield
+        finally:
+            _PASSING_FOLDER.reset(token)
 
 
 @dataclass(frozen=True)
@@ -120,7 +136,7 @@ def materialize(frame: DataFrame, *, columnar: bool = False, **metrics: Column)
         F.expr(f"sum({_content_bytes(frame.schema)}) AS content_bytes"),
         *(metric.alias(name) for name, metric in metrics.items()),
     )
-    if columnar:
+    if columnar or _PASSING_FOLDER.get():
         path = scratch_path(spark, "stage")
         # Ids and coordinates seldom repeat, so building dictionaries for them is wasted time.
         observed.write.option("parquet.enable.dictionary", False).parquet(path)

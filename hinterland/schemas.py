@@ -77,6 +77,10 @@ PLACE_UPDATES = StructType(_fields(update_id=_LONG, updated_at=TimestampType())
 
 LISTED_CITIES = StructType(_fields(city_name=_TEXT, alias=_TEXT))
 
+LETTER_MAP = StructType(_fields(letter=_TEXT, latin=_TEXT))
+
+GENERIC_WORDS = StructType(_fields(word=_TEXT))
+
 SCENARIOS = StructType(
     _fields(
         scenario_id=_LONG,

@@ -1,4 +1,8 @@
-"""Look at paths on whichever file system Spark would use for them."""
+"""Work with paths on whichever file system Spark would use for them."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,3 +24,35 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """Make a folder under a new name inside ``parent``, and remove that folder afterwards."""
+    path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
+def install_file(spark: SparkSession, finished: str, path: str) -> None:
+    """Make a finished file of the same file system the contents of ``path``, without a copy."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    file_system, location = _resolve(spark, path)
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(hadoop.Path(finished), location, options)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a short text the contents of a file."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()

@@ -19,12 +19,12 @@ from hinterland.schemas import GAZETTEER
 
 def read_gazetteer_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a file, or all files below a folder, as rows of ``file_name`` and ``line``."""
-    return _as_lines(spark.read.text(path, recursiveFileLookup=True))
+    return _as_lines(spark.read.text(path, lineSep="\n", recursiveFileLookup=True))
 
 
 def stream_gazetteer_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Like :func:`read_gazetteer_lines`, but as a stream of the files that arrive in a folder."""
-    return _as_lines(spark.readStream.text(folder, recursiveFileLookup=True))
+    return _as_lines(spark.readStream.text(folder, lineSep="\n", recursiveFileLookup=True))
 
 
 def read_gazetteer(spark: SparkSession, path: str) -> DataFrame:
@@ -58,7 +58,9 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 
 
 def _as_lines(text: DataFrame) -> DataFrame:
-    return text.select("_metadata.file_name", F.col("value").alias("line"))
+    """A carriage return belongs to the line end only just before it; elsewhere it is text."""
+    line = r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"
+    return text.selectExpr("_metadata.file_name", line)
 
 
 def _is_blank() -> Column:

@@ -1,6 +1,8 @@
 """Places as CSV: the exchange format between cleaning and the catchment jobs."""
 
+import csv
 import logging
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,15 +15,25 @@ from hinterland.functions.numbers import parse_integer
 from hinterland.operators.cleaning import coerce_numeric, dedup_by_key, drop_incomplete
 from hinterland.runtime import small_frame
 from hinterland.schemas import PLACE_COLUMNS, PLACES
-from hinterland.sources.files import exists
-from hinterland.sources.stored import live_versions, publish
+from hinterland.sources.files import child_names, exists, install_file, temporary_folder, write_text
 
 log = logging.getLogger(__name__)
 
 FILE_ORDER = "file_order"
+REQUIRED_COLUMNS = ("geonameid", "population", "latitude", "longitude")
 
 # RFC 4180 quoting, under which backslashes and outer spaces are ordinary text.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_PART_NAME = re.compile(r"places-\d{6,}\.csv")
+_NUMBER = re.compile(r"[+-]?[\d.]+")
+
+
+class MissingColumns(ValueError):
+    """A file's header lacks ``columns`` without which its rows are no places."""
+
+    def __init__(self, path: str, columns: Sequence[str]) -> None:
+        super().__init__(f"{path} lacks the columns {', '.join(columns)}")
+        self.columns = columns
 
 
 @dataclass(frozen=True)
@@ -33,19 +45,37 @@ class PlacesFile:
 
 
 def write_places(places: DataFrame, path: str) -> str:
-    """Export CSV files with a header, superseding any earlier export; returns their folder."""
-    writer = places.write.format("csv").options(header=True, **_DIALECT)
-    return publish(places.sparkSession, writer, path)
+    """Export CSV files with a header directly into the folder ``path``, which is returned.
+
+    The executors write the parts, which then take the fixed names ``places-000000.csv`` and so on.
+    A rerun thereby replaces the old export, and leaves only the header in parts that it does not
+    need. The folder itself is never cleared: one that holds other visible files is refused. A job
+    that stops while the finished parts take their names has to be run again.
+    """
+    spark = places.sparkSession
+    earlier = {name for name in child_names(spark, path) if not name.startswith(("_", "."))}
+    if others := sorted(name for name in earlier if not _PART_NAME.fullmatch(name)):
+        raise ValueError(f"{path} holds {others[0]}, which is no part of an export")
+
+    with temporary_folder(spark, path, "_staging") as staging:
+        places.write.mode("append").options(header=True, **_DIALECT).csv(staging)
+        finished = (name for name in child_names(spark, staging) if name.startswith("part-"))
+        parts = {f"places-{number:06d}.csv": name for number, name in enumerate(finished)}
+        for name, part in parts.items():
+            install_file(spark, f"{staging}/{part}", f"{path}/{name}")
+    for name in earlier - parts.keys():
+        write_text(spark, f"{path}/{name}", ",".join(places.columns) + "\n")
+    return path
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType | None = PLACES) -> DataFrame:
     """Read well-formed CSV files that each have a header, such as those of :func:`write_places`.
 
-    Without a schema, names come from the header and types are inferred. That takes a further
-    pass, and turns a code like ``0201`` into a number.
+    A header that differs from the schema is an error. Without a schema, names come from the header
+    and types are inferred. That takes a further pass, and turns a code like ``0201`` into a number.
     """
     reader = spark.read.options(header=True, multiLine=True, inferSchema=not schema, **_DIALECT)
-    return reader.csv(_current_files(spark, path), schema)
+    return reader.csv(path, schema, enforceSchema=False)
 
 
 def split_line(line: ColumnOrName, columns: Sequence[str] = PLACE_COLUMNS) -> Column:
@@ -56,12 +86,30 @@ def split_line(line: ColumnOrName, columns: Sequence[str] = PLACE_COLUMNS) -> Co
 def read_place_text(
     spark: SparkSession, path: str, columns: Sequence[str] = PLACE_COLUMNS
 ) -> DataFrame:
-    """Read every non-blank line as text fields, headers included, with its ``FILE_ORDER``."""
+    """Read every non-blank line as text fields, headers included, with its ``FILE_ORDER``.
+
+    ``path`` is one sender's file, or a folder of its parts. Its header says where the ``columns``
+    stand: unknown ones are ignored and absent ones are null, but without a required one this raises
+    :class:`MissingColumns`. A later header in another order fails the read. A file that starts
+    without a header is taken to have just the ``columns``.
+    """
+    header = _header(spark, path) or list(columns)
+    if missing := [name for name in REQUIRED_COLUMNS if name in columns and name not in header]:
+        raise MissingColumns(path, missing)
+    positions = [f"_{position}" for position in range(len(header))]
+    fields = {name: F.col(positions[header.index(name)]) for name in columns if name in header}
+
+    names_in_line = F.array_size(F.array_intersect(F.array(*positions), F.lit(header)))
+    is_misplaced = F.greatest(*(field != name for name, field in fields.items()), F.lit(False))
+    is_header = F.lit("geonameid").isin(*map(F.col, positions)) & (names_in_line > 2)
     order = F.struct(
         "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
     )
-    lines = spark.read.options(**_DIALECT).csv(_current_files(spark, path), _as_text(columns))
-    return lines.withColumn(FILE_ORDER, order)
+    refusal = F.raise_error(f"{path} has headers that differ").cast("boolean")
+    lines = spark.read.options(**_DIALECT).csv(path, _as_text(positions))
+    checked = lines.where(F.when(is_header & is_misplaced, refusal).otherwise(True))
+    texts = (fields.get(name, F.lit(None).cast("string")).alias(name) for name in columns)
+    return checked.select(*texts, order.alias(FILE_ORDER))
 
 
 def read_place_rows(
@@ -99,7 +147,11 @@ def _as_text(columns: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in columns])
 
 
-def _current_files(spark: SparkSession, path: str) -> str:
-    """The latest export below ``path``, or else the path itself."""
-    versions = live_versions(spark, path)
-    return versions[-1].path if versions else path
+def _header(spark: SparkSession, path: str) -> list[str] | None:
+    """The fields of the first line that is not blank, unless a number shows it to be data."""
+    lines = spark.read.text(path).where(F.trim("value") != "")
+    for file in sorted(lines.inputFiles()):
+        if first := lines.where(F.col("_metadata.file_name") == file.rpartition("/")[2]).first():
+            fields = [name.strip() for name in next(csv.reader([first.value.lstrip("\ufeff")]))]
+            return None if any(map(_NUMBER.fullmatch, fields)) else fields
+    return None

@@ -6,44 +6,62 @@ readers are not disturbed by a writer. Nothing is ever deleted: :func:`supersede
 what the owner may clear away. An output must have one writer at a time.
 """
 
+import math
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from hinterland.operators.joins import join_lookup
+from hinterland.runtime import Measured, materialize
 from hinterland.sources.files import child_names, exists
 
 SNAPSHOT, APPEND, PATCH = "snapshot", "append", "patch"
 REMOVED = "_removed"
 PATCHES_PER_SNAPSHOT = 16
+APPENDS_PER_COMPACTION = 16
+# A lookup by id hands the files this many ranges at most; the join after them is exact.
+ID_RANGES = 32
 
-_FOLDER_NAME = re.compile(rf"(\d{{9}})-({SNAPSHOT}|{APPEND}|{PATCH})(?:-step(\d+))?")
+_FOLDER_NAME = re.compile(rf"(\d{{9}})-({SNAPSHOT}|{APPEND}|{PATCH})(?:-step(\d+))?(?:-from(\d+))?")
 
 
 @dataclass(frozen=True)
 class Version:
-    """One write to an output. ``step`` is the caller's own number for it, such as a batch id."""
+    """One write to an output, which stands in for all versions from the number ``first`` on.
+
+    ``step`` is the caller's own number for it, such as a batch id.
+    """
 
     path: str
     number: int
     kind: str
     step: int | None
+    first: int
+
+    @property
+    def tier(self) -> int:
+        """About how often the rows of an append have been compacted."""
+        return int(math.log(self.number - self.first + 1, APPENDS_PER_COMPACTION))
 
 
 def _all_versions(spark: SparkSession, root: str) -> list[Version]:
     matches = filter(None, map(_FOLDER_NAME.fullmatch, child_names(spark, root)))
-    return [Version(f"{root}/{m[0]}", int(m[1]), m[2], m[3] and int(m[3])) for m in matches]
+    return [
+        Version(f"{root}/{m[0]}", int(m[1]), m[2], m[3] and int(m[3]), int(m[4] or m[1]))
+        for m in matches
+    ]
 
 
 def _live_newest_first(spark: SparkSession, root: str) -> Iterator[Version]:
+    covered_from = math.inf
     for version in reversed(_all_versions(spark, root)):
-        if exists(spark, f"{version.path}/_SUCCESS"):
+        if version.number < covered_from and exists(spark, f"{version.path}/_SUCCESS"):
             yield version
-            if version.kind == SNAPSHOT:
-                return
+            covered_from = 0 if version.kind == SNAPSHOT else version.first
 
 
 def live_versions(spark: SparkSession, root: str) -> list[Version]:
@@ -54,7 +72,8 @@ def live_versions(spark: SparkSession, root: str) -> list[Version]:
 def superseded_folders(spark: SparkSession, root: str) -> list[str]:
     """The folders that no new reader will need."""
     live = live_versions(spark, root)
-    return [v.path for v in _all_versions(spark, root) if live and v.number < live[0].number]
+    older = (v for v in _all_versions(spark, root) if live and v.number < live[-1].number)
+    return [version.path for version in older if version not in live]
 
 
 def publish(
@@ -63,19 +82,39 @@ def publish(
     root: str,
     kind: str = SNAPSHOT,
     step: int | None = None,
+    first: int | None = None,
 ) -> str:
     """Run a prepared writer into the next folder of an output, and return that folder."""
     number = max((version.number for version in _all_versions(spark, root)), default=0) + 1
     folder = f"{root}/{number:09d}-{kind}" + ("" if step is None else f"-step{step}")
+    folder += "" if first is None else f"-from{first}"
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(folder)
     return folder
 
 
+@dataclass(frozen=True)
+class IdSet:
+    """The distinct values of an integer column, and a condition on a few ranges that hold them."""
+
+    ids: Measured
+    within_ranges: Column
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str) -> "IdSet":
+        bounds = {"low": F.min(column), "high": F.max(column)}
+        ids = materialize(rows.select(column).dropna().distinct(), **bounds)
+        width = ((ids.metrics["high"] or 0) - (ids.metrics["low"] or 0)) // (ID_RANGES - 1) + 1
+        ranges = ids.frame.groupBy(F.expr(f"{column} DIV {width}")).agg(*bounds.values()).collect()
+        within = " OR ".join(f"{column} >= {low} AND {column} <= {high}" for _, low, high in ranges)
+        return cls(ids, F.expr(within or "false"))
+
+
 class StoredTable:
     """A Parquet table that can be replaced, and either appended to or merged into by ``key``.
 
     Writes may carry a rising ``step``. One whose step is already stored is skipped, which makes
-    the replay of a streaming batch harmless.
+    the replay of a streaming batch harmless. A table ``sorted_by`` an integer id is stored in ranges
+    of it, so that :meth:`rows_of` reads little more than the rows that are asked for.
     """
 
     def __init__(
@@ -84,8 +123,10 @@ class StoredTable:
         path: str,
         key: Sequence[str] = (),
         schema: StructType | None = None,
+        sorted_by: str | None = None,
     ) -> None:
         self.spark, self.path, self.key, self._schema = spark, path, list(key), schema
+        self.sorted_by = sorted_by
 
     def exists(self) -> bool:
         return any(_live_newest_first(self.spark, self.path))
@@ -104,8 +145,19 @@ class StoredTable:
         self._write(rows, SNAPSHOT, step, partition_by)
 
     def append(self, rows: DataFrame, step: int | None = None) -> None:
-        """Add ``rows`` to the table."""
+        """Add ``rows`` to the table.
+
+        The newest appends are compacted once enough of them are of one tier. So the folders to
+        read, and the times that a row is rewritten, grow only with the logarithm of the appends.
+        """
         self._write(rows, APPEND, step)
+        while True:
+            newest = live_versions(self.spark, self.path)[-APPENDS_PER_COMPACTION:]
+            alike = [v.path for v in newest if v.kind == APPEND and v.tier <= newest[-1].tier]
+            if len(alike) < APPENDS_PER_COMPACTION:
+                return
+            writer = self._writer(self.spark.read.schema(rows.schema).parquet(*alike), spread=True)
+            publish(self.spark, writer, self.path, APPEND, self.last_step(), newest[0].first)
 
     def merge(self, rows: DataFrame, step: int | None = None) -> None:
         """Insert or overwrite ``rows``, one per key; those flagged ``REMOVED`` delete their key.
@@ -120,7 +172,7 @@ class StoredTable:
         else:
             self.replace(flagged.where(~F.col(REMOVED)).drop(REMOVED), step)
         if len(live_versions(self.spark, self.path)) > PATCHES_PER_SNAPSHOT:
-            writer = self.read().write.format("parquet")
+            writer = self._writer(self.read(), spread=True)
             publish(self.spark, writer, self.path, SNAPSHOT, self.last_step())
 
     def read(self) -> DataFrame:
@@ -135,11 +187,26 @@ class StoredTable:
         rows = self.spark.read.schema(self._schema).parquet(*whole).select(*self._schema.names)
         return self._patched(rows, patches) if patches else rows
 
+    def rows_of(self, wanted: IdSet) -> DataFrame:
+        """The rows with those ids. Parquet skips the row groups and pages between their ranges."""
+        nearby = self.read().where(wanted.within_ranges)
+        found = join_lookup(nearby, wanted.ids, wanted.ids.frame.columns, "left_semi")
+        return found.select(*nearby.columns)
+
+    def _writer(self, rows: DataFrame, spread: bool) -> DataFrameWriter:
+        """With ``spread``, files get disjoint ranges of ids, for which the rows are read twice."""
+        if not self.sorted_by:
+            return rows.write.format("parquet")
+        ranged = rows.repartitionByRange(self.sorted_by) if spread else rows
+        writer = ranged.sortWithinPartitions(self.sorted_by).write.format("parquet")
+        # A dictionary would have to be read whole for the sake of one page.
+        return writer.option("parquet.enable.dictionary", False)
+
     def _write(
         self, rows: DataFrame, kind: str, step: int | None, partition_by: Sequence[str] = ()
     ) -> None:
         if not self.has_step(step):
-            writer = rows.write.format("parquet").partitionBy(*partition_by)
+            writer = self._writer(rows, spread=kind == SNAPSHOT).partitionBy(*partition_by)
             publish(self.spark, writer, self.path, kind, step)
             self._schema = rows.drop(REMOVED).schema
 

@@ -13,6 +13,8 @@ TABLE_SCHEMAS = {
     "place_lines": schemas.LINES,
     "place_updates": schemas.PLACE_UPDATES,
     "listed_cities": schemas.LISTED_CITIES,
+    "letter_map": schemas.LETTER_MAP,
+    "generic_words": schemas.GENERIC_WORDS,
     "scenarios": schemas.SCENARIOS,
 }
 

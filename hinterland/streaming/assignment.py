@@ -9,12 +9,11 @@ from hinterland.operators.assignment import hub_positions, point_positions
 from hinterland.operators.changes import latest_values, update_by_key
 from hinterland.operators.cleaning import MEASURES, filter_inhabited
 from hinterland.operators.hub_search import HubSearch
-from hinterland.operators.joins import join_lookup
 from hinterland.runtime import Measured, materialize, union_all
-from hinterland.sources.stored import REMOVED, StoredTable
-from hinterland.streaming.job import StreamJob, result_table
+from hinterland.sources.stored import IdSet, StoredTable
+from hinterland.streaming.job import StreamJob, for_each_batch, result_table
 
-_MEMBER = ("geonameid", "metro_id", "population")
+_POINT = ("geonameid", *MEASURES)
 
 
 def assign_changes(
@@ -37,7 +36,7 @@ def assign_changes(
         .select("change_id", "geonameid", "latitude", "longitude")
         .dropDuplicates(["change_id"])
     )
-    return StreamJob(unseen.writeStream.foreachBatch(assign), target, table.read)
+    return StreamJob(for_each_batch(unseen, assign), target, table.read)
 
 
 def keep_hub_gains(
@@ -46,32 +45,34 @@ def keep_hub_gains(
     """Keep each hub's totals current while corrections move its points or change their size.
 
     Hubs, and who is a point, are fixed by ``places``. A batch reassigns only the points that it
-    corrects, and moves their weight from the old hub's totals to the new one's.
+    corrects, and moves their weight from the old hub's totals to the new one's. The points are
+    stored once in ranges of their id, so a batch reads only around the ids that it holds.
     """
-    hubs, points = materialize(hub_positions(places, model)), point_positions(places, model)
+    hubs = materialize(hub_positions(places, model))
     search = HubSearch(hubs, model)
-    totals = result_table(updates, target, ["metro_id"])
-    members = StoredTable(places.sparkSession, f"{target}/members", ["geonameid"])
+    totals = result_table(updates, target, ["metro_id"], sorted_by="metro_id")
+    points = StoredTable(places.sparkSession, f"{target}/points", _POINT[:1], sorted_by="geonameid")
+
+    def assigned(rows: DataFrame) -> DataFrame:
+        return materialize(search.best(rows).select(*_POINT, "metro_id"), columnar=True).frame
 
     if not totals.exists():
-        members.replace(search.winners(points).select(*_MEMBER))
+        points.replace(assigned(point_positions(places, model)))
         nothing = hubs.frame.select(*named(metro_id="geonameid", population=F.lit(0)))
-        totals.replace(_add_up(_entries(nothing, 0), _entries(members.read(), 1)))
+        totals.replace(_add_up(_entries(nothing, 0), _entries(points.read(), 1)))
 
     def reassign(batch: DataFrame, batch_id: int) -> None:
         values = materialize(batch)
-        corrected = search.best(update_by_key(points, values.join_side, touched_only=True))
-        new = materialize(corrected.select(*_MEMBER, F.isnull("metro_id").alias(REMOVED)))
-        old = join_lookup(members.read(), new, ["geonameid"], "left_semi")
-        moves = materialize(_add_up(_entries(new.frame, 1), _entries(old, -1)))
-        affected = totals.read().join(moves.join_side, "metro_id", "left_semi")
-
-        # The totals go first: they are derived from the members as they were before this batch.
-        totals.merge(_add_up(affected, moves.frame), batch_id)
-        members.merge(new.frame, batch_id)
-
-    writer = latest_values(updates, MEASURES).writeStream.outputMode("update")
-    return StreamJob(writer.foreachBatch(reassign), target, totals.read)
+        old = materialize(points.rows_of(IdSet.of(values.frame, "geonameid"))).frame
+        new = assigned(update_by_key(old.select(*_POINT), values.join_side))
+        moves = _add_up(_entries(new, 1), _entries(old, -1))
+
+        # The totals go first: they are derived from the points as they were before this batch.
+        totals.merge(_add_up(totals.rows_of(IdSet.of(moves, "metro_id")), moves), batch_id)
+        points.merge(new, batch_id)
+
+    writer = for_each_batch(latest_values(updates, MEASURES), reassign)
+    return StreamJob(writer.outputMode("update"), target, totals.read)
 
 
 def _entries(members: DataFrame, sign: int) -> DataFrame:

@@ -18,7 +18,7 @@ from hinterland.runtime import Measured, materialize
 from hinterland.schemas import PLACE_COLUMNS
 from hinterland.sources.gazetteer_text import parse_lines
 from hinterland.sources.stored import REMOVED, StoredTable
-from hinterland.streaming.job import StreamJob, result_table
+from hinterland.streaming.job import StreamJob, for_each_batch, result_table
 
 
 def ingest_inhabited(lines: DataFrame, target: str) -> StreamJob:
@@ -62,7 +62,7 @@ def keep_clean(records: DataFrame, cities: ListedCities, target: str) -> StreamJ
         if current.metrics["new"]:
             anchors.merge(newcomers, batch_id)
 
-    return StreamJob(filter_inhabited(records).writeStream.foreachBatch(absorb), target, clean.read)
+    return StreamJob(for_each_batch(filter_inhabited(records), absorb), target, clean.read)
 
 
 def _current_anchors(candidates: DataFrame, known: StoredTable) -> Measured:

@@ -8,10 +8,9 @@ from hinterland.functions.geo import is_out_of_range
 from hinterland.model import DEFAULT_MODEL, CatchmentModel
 from hinterland.operators.changes import EVENT_ORDER, as_events, hub_versions, threshold_crossings
 from hinterland.operators.cleaning import MEASURES
-from hinterland.operators.joins import join_lookup
 from hinterland.runtime import materialize
-from hinterland.sources.stored import REMOVED, StoredTable
-from hinterland.streaming.job import StreamJob, result_table, upsert_job
+from hinterland.sources.stored import REMOVED, IdSet, StoredTable
+from hinterland.streaming.job import StreamJob, for_each_batch, result_table, upsert_job
 
 SECONDS_PER_HOUR = 3600
 
@@ -54,25 +53,26 @@ def flag_threshold_crossings(
     """Keep a table of the edits that promote a place to a hub or demote it.
 
     A late change can land between any two versions, so all versions are logged. A batch works out
-    afresh the flags of the records that it touches, and withdraws those that no longer hold.
+    afresh the flags of the records that it touches, and withdraws those that no longer hold. The
+    gazetteer is read once. It, the log and the flags are stored in ranges of the records' ids, so a
+    batch reads only around the ids that it holds.
     """
-    flags = result_table(changes, target, ["change_id"])
-    log = StoredTable(changes.sparkSession, f"{target}/versions")
-    snapshot = hub_versions(gazetteer, model)
+    flags = result_table(changes, target, ["change_id"], sorted_by="geonameid")
+    snapshot, log = (
+        StoredTable(changes.sparkSession, f"{target}/{name}", sorted_by="geonameid")
+        for name in ("snapshot", "versions")
+    )
+    if not snapshot.exists():
+        snapshot.replace(hub_versions(gazetteer, model))
 
     def reflag(batch: DataFrame, batch_id: int) -> None:
         log.append(batch, batch_id)
-        ids = materialize(batch.select("geonameid").distinct())
-
-        def touched(rows: DataFrame) -> DataFrame:
-            return join_lookup(rows, ids, ["geonameid"], "left_semi")
-
-        crossings = materialize(threshold_crossings(touched(snapshot), touched(log.read())))
+        ids = IdSet.of(batch, "geonameid")
+        crossings = materialize(threshold_crossings(snapshot.rows_of(ids), log.rows_of(ids)))
         patch = crossings.frame.withColumn(REMOVED, F.lit(False))
         if flags.exists():
-            stale = touched(flags.read()).join(crossings.join_side, "change_id", "left_anti")
+            stale = flags.rows_of(ids).join(crossings.join_side, "change_id", "left_anti")
             patch = patch.unionByName(stale.withColumn(REMOVED, F.lit(True)))
         flags.merge(patch, batch_id)
 
-    writer = hub_versions(changes, model).writeStream.foreachBatch(reflag)
-    return StreamJob(writer, target, flags.read)
+    return StreamJob(for_each_batch(hub_versions(changes, model), reflag), target, flags.read)

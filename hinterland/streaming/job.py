@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from hinterland.runtime import passing_stages
 from hinterland.sources.stored import StoredTable
 
 
@@ -31,8 +32,20 @@ class StreamJob:
         self.start(availableNow=True).awaitTermination()
 
 
-def result_table(stream: DataFrame, target: str, key: Sequence[str] = ()) -> StoredTable:
-    return StoredTable(stream.sparkSession, f"{target}/result", key)
+def result_table(
+    stream: DataFrame, target: str, key: Sequence[str] = (), sorted_by: str | None = None
+) -> StoredTable:
+    return StoredTable(stream.sparkSession, f"{target}/result", key, sorted_by=sorted_by)
+
+
+def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Hand each batch to ``handle``, and release its intermediate results once it is done."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with passing_stages(batch.sparkSession):
+            handle(batch, batch_id)
+
+    return stream.writeStream.foreachBatch(run)
 
 
 def upsert_job(aggregates: DataFrame, target: str, key: Sequence[str]) -> StreamJob:

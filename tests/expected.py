@@ -109,6 +109,7 @@ EXPECTED_SQL = {
     streams.stream_hub_threshold_crossings: streams_sql.THRESHOLD_CROSSINGS,
     structure.near_duplicate_places: structure_sql.DUPLICATE_PAIRS,
     structure.duplicate_place_groups: structure_sql.DUPLICATE_GROUPS,
+    structure.link_admin_divisions: structure_sql.DIVISION_LINKS,
     structure.hub_conurbations: structure_sql.CONURBATIONS,
     structure.place_hierarchy: structure_sql.PLACE_HIERARCHY,
     structure.uncovered_clusters: structure_sql.UNCOVERED_CLUSTERS,

@@ -4,51 +4,7 @@ import pytest
 
 from hinterland.operators import duplicates
 from hinterland.runtime import CELL_CAPACITY
-from tests.support import by_id, gazetteer_of, record, settings
-
-# A name, the name of a record 100 m away, and the evidence on which the two should match.
-LABELLED_PAIRS = [
-    ("Aby", " ABY", "same_spelling"),
-    ("Moskva", "Москва", "transliteration"),
-    ("Žukovo", "Zhukovo", "transliteration"),
-    ("Lake Ek", "Ek, Lake", "word_order"),
-    ("Нижний Лом", "Lom Nizhniy", "word_order"),
-    ("Borg", "Upper Borg", "prefix"),
-    ("Lower Dal", "Dal", "prefix"),
-    ("Upper Vik", "Lower Vik", None),
-    ("Strand", "Rare Strand", None),
-    ("Holm", "Hamn", None),
-    ("--", "??", None),
-    (None, None, None),
-]
-
-
-def test_names_match_across_script_word_order_and_prefix(spark):
-    records = [
-        record(2 * no + side, 5, float(no), 179.9995 + 0.001 * side, name=pair[side])
-        for no, pair in enumerate(LABELLED_PAIRS)
-        for side in (0, 1)
-    ]
-    found = duplicates.match_across_scripts(gazetteer_of(spark, *records), least_prefixed_names=2)
-    assert {i: (row.match_id, row.evidence) for i, row in by_id(found).items()} == {
-        2 * no + 1: (2 * no, evidence)
-        for no, (_, _, evidence) in enumerate(LABELLED_PAIRS)
-        if evidence
-    }
-
-
-def test_a_match_needs_the_same_class_and_nearness_and_may_use_alternate_names(spark):
-    gazetteer = gazetteer_of(
-        spark,
-        *[record(1, name="Aby")] * 2,
-        record(2, name="Aby", feature_class="S"),
-        record(3, 5, 0.1, name="Aby"),
-        record(4, 5, None, name="Aby"),
-        record(5, 5, 0.009, name="Other", alternatenames=",Else, Аби"),
-    )
-    (match,) = duplicates.match_across_scripts(gazetteer).collect()
-    assert (match.geonameid, match.match_id, match.spelling) == (5, 1, "аби")
-    assert match.score == pytest.approx(0.9 * 0.75, abs=0.001)
+from tests.support import gazetteer_of, record, settings
 
 
 @pytest.mark.parametrize("capacity", [1000, 0], ids=["sparse", "crowded"])

@@ -1,6 +1,7 @@
 """Batch jobs and their command line: what they store, what they report, and how they rerun."""
 
 import logging
+import re
 from datetime import date
 from pathlib import Path
 
@@ -11,6 +12,7 @@ from hinterland import CatchmentModel, ListedCities, clean_gazetteer, grow_catch
 from hinterland.cli import main
 from hinterland.operators.changes import as_events, as_of, record_history
 from hinterland.plans import ingest, sync
+from hinterland.plans.catchments import grow_and_store
 from hinterland.plans.quality_gate import audit_anchors
 from hinterland.plans.resumable import grow_resumably
 from hinterland.queries import changes_sql, inputs
@@ -90,6 +92,39 @@ def test_the_gate_passes_fails_or_skips(tmp_path, caplog, capsys, run):
     assert "Skipped the quality gate" in caplog.text
 
 
+def test_the_gate_checks_a_dump_of_two_countries_as_it_is_cleaned(spark, tmp_path, capsys, run):
+    abroad = record(6, 900, 40.0, admin2_code="01", admin1_code="1", country_code="BB")
+    at_home = (place | {"admin1_code": "1"} for place in RECORDS[:2])
+    (tmp_path / "two.txt").write_text("\n".join(map(dump_line, [*at_home, abroad])))
+    assert run("validate {}/two.txt --cities {}/cities.csv --by-country") == 0
+    assert "|anchor_conflicts|2|0|true|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_no_field_breaks_ingest_and_one_country_is_read_from_its_own_folder(spark, tmp_path, capsys):
+    # Broken fields, made up for the test.
+    odd = [record(6, country_code="x/" * 150), record(7, name="one\rline", country_code="BB")]
+    (tmp_path / "dump.txt").write_bytes("\r\n".join(map(dump_line, RECORDS + odd)).encode())
+    target = str(tmp_path / "typed")
+    table = ingest.ingest_gazetteer(spark, str(tmp_path / "dump.txt"), target)
+    assert_same_rows(table.read(), gazetteer_of(spark, *RECORDS, *odd))
+    for code, ids in {"07": {1, 2, 3}, None: {4, 5}, "x/" * 150: {6}}.items():
+        assert set(by_id(ingest.read_country(spark, target, code))) == ids
+    ingest.read_country(spark, target, "BB").explain("formatted")
+    assert re.search(r"PartitionFilters: .*country#\d+ = BB", capsys.readouterr().out)
+
+
+def test_files_of_several_senders_become_one_export(spark, tmp_path, caplog, run):
+    (tmp_path / "a.csv").write_text("geonameid,name,latitude,longitude\n1,Refused,0,0")
+    (tmp_path / "b.csv").write_text("longitude,latitude,population,geonameid\n3,2,50,1\n3,2,,2")
+    (tmp_path / "c.csv").write_text("geonameid,population,latitude,longitude\n1,7\n2,7\n3,7")
+    assert run("consolidate {}/out --sources {}/c.csv {}/a.csv {}/b.csv") == 0
+    assert run("consolidate {}/out --sources {}/a.csv") == 2
+    rows = spark.read.csv(str(tmp_path / "out"), header=True)
+    kept = rows.select("geonameid", "population", "latitude", "file_name").collect()
+    assert sorted(kept) == [("1", "50", "2.0", "b.csv"), ("3", "7", None, "c.csv")]
+    assert "a.csv lacks the columns population" in caplog.text
+
+
 def test_bad_input_is_reported_with_an_exit_status(caplog, run):
     assert run("grow {}/absent.csv {}/out") == 2
     assert run("regrow {}/out --min-km 100") == 2
@@ -133,6 +168,12 @@ def three_rounds(spark):
     return places_of(spark, *rows, (5, 5, 9.0, 9.0))
 
 
+@pytest.mark.parametrize("max_rounds", [3, 19])
+def test_the_stored_status_is_that_of_the_run(tmp_path, three_rounds, max_rounds):
+    outcome = grow_and_store(three_rounds, str(tmp_path), CatchmentModel(max_rounds=max_rounds))
+    assert outcome.status == (1, 4, 3, 240_005, 3, max_rounds > 3)
+
+
 @pytest.mark.parametrize("stop_after", [1, 3])
 def test_a_resumed_run_equals_an_unbroken_one(tmp_path, three_rounds, stop_after):
     stopped = grow_resumably(three_rounds, str(tmp_path), stop_after=stop_after)

@@ -61,6 +61,12 @@ def test_sections_are_recognised_without_peeking(spark, data_folder):
     assert column_by_id(again, "score") == pytest.approx(column_by_id(learned.scores, "score"))
 
 
+def test_every_suffix_informs_the_model_however_many_there_are(spark):
+    codes = ("PPL", "PPLX")
+    rows = (record(i, name=f"Aby end{i // 10}", feature_code=codes[i // 10 % 2]) for i in range(2000))
+    assert learn_city_sections(gazetteer_of(spark, *rows)).area_under_roc > 0.99
+
+
 def test_models_give_usable_values_for_odd_rows(spark, awkward_folder):
     gazetteer = inputs.gazetteer(spark, awkward_folder)
     sizes = column_by_id(learn_missing_population(gazetteer).predictions, "predicted_population")
@@ -111,3 +117,10 @@ def test_few_positions_get_one_site_each(spark):
         (1, 2, 12),
         (90, 1, 2),
     ]
+
+
+def test_seeding_finds_light_remote_places_beside_a_heavy_crowd(spark):
+    crowd = [(i, 100_000, i / 1e9, 0.0) for i in range(5_000)]
+    remote = [(10_000 + no, 1, 10.0 * no, 90.0) for no in range(4)]
+    sites = learn_hub_sites(places_of(spark, *crowd, *remote), count=5).collect()
+    assert sorted(site.place_count for site in sites) == [1, 1, 1, 1, 5_000]

@@ -8,17 +8,25 @@ import pytest
 
 from hinterland import grow_catchments
 from hinterland.operators.outlines import catchment_outlines
-from tests.support import by_id, places_of, winding_number
+from tests.support import by_id, great_circle_km, places_of, winding_number
 
-# Tiles include their south and west edges, which the text of an outline rounds by less than this.
-NUDGE = 1e-7
+# Tiles include their south and west edges, so a place is looked up just beside them.
+NUDGE = 1e-12
 
 
 def rings_of(wkt):
-    rings = re.findall(r"\(([^()]+)\)", wkt or "")
+    rings = re.findall(r"\(([^()]+)\)", wkt)
     return [[tuple(map(float, vertex.split())) for vertex in ring.split(",")] for ring in rings]
 
 
+def moved(latitude, longitude, km, bearing):
+    phi, arc = math.radians(latitude), km / 6371
+    height = math.sin(phi) * math.cos(arc) + math.cos(phi) * math.sin(arc) * math.cos(bearing)
+    east = math.sin(bearing) * math.sin(arc) * math.cos(phi)
+    turn = math.atan2(east, math.cos(arc) - math.sin(phi) * height)
+    return math.degrees(math.asin(height)), longitude + math.degrees(turn)
+
+
 def test_interlocking_catchments_get_disjoint_outlines_that_hold_their_places(spark):
     rng = random.Random(1)
 
@@ -45,10 +53,22 @@ def test_interlocking_catchments_get_disjoint_outlines_that_hold_their_places(sp
     assert all(len(holders(*position())) <= 1 for _ in range(300))
     assert holders(40.0, 0.0) == []
 
+    for geonameid, owner in owners.items():
+        ground = moved(*rows[geonameid][2:], km=2.999, bearing=rng.uniform(0, math.tau))
+        rivals = (rows[other][2:] for other in owners if owners[other] != owner)
+        if all(great_circle_km(*ground, *rival) > 10 for rival in rivals):
+            assert holders(*ground) == [owner]
+
 
-def test_a_lone_hub_gets_its_reach_and_a_twin_on_the_same_spot_gets_nothing(spark):
-    run = grow_catchments(places_of(spark, (1, 10**6, 50.0, 10.0), (2, 10**6, 50.0, 10.0)))
+def test_only_a_twin_on_the_very_same_spot_gets_no_ground(spark):
+    close = [(3, 7.1, 3.1), (4, 7.1 + 1e-10, 3.1), (5, 7.1, 3.1 + 1e-10), (6, 7.1 + 4e-6, 3.1)]
+    hubs = [(1, 50.0, 10.0), (2, 50.0, 10.0), *close]
+    run = grow_catchments(places_of(spark, *((hub, 10**6, *position) for hub, *position in hubs)))
     outlines = by_id(catchment_outlines(run), "metro_id")
     assert outlines[1].area_km2 == pytest.approx(math.pi * 49.99414**2, rel=0.05)
-    assert outlines[1].outline.startswith("MULTIPOLYGON (((") and outlines[1].places_outside == 0
-    assert (outlines[2].outline, outlines[2].places_outside) == (None, 1)
+    assert outlines[1].outline.startswith("MULTIPOLYGON (((")
+    assert (outlines[2].outline, outlines[2].area_km2) == ("MULTIPOLYGON EMPTY", 0)
+    assert {hub: row.places_outside for hub, row in outlines.items() if row.places_outside} == {2: 1}
+    for hub, latitude, longitude in close:
+        shapes = ((other, rings_of(row.outline)) for other, row in outlines.items())
+        assert [h for h, rings in shapes if winding_number(rings, longitude, latitude)] == [hub]

@@ -1,20 +1,24 @@
 """The building blocks that keep large, skewed tables balanced, and the plans that they yield."""
 
 import random
+import re
 import statistics
 from itertools import accumulate, pairwise
 from pathlib import Path
 from unittest.mock import Mock
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hinterland import grow_catchments
+from hinterland.operators import audits, competition, growth
 from hinterland.operators.graph import connected_components, summarize_forest
 from hinterland.operators.joins import join_lookup, with_group_values
 from hinterland.operators.ordering import group_medians, with_previous, with_running_total
-from hinterland.queries import assignment, cleaning, profiles, structure
+from hinterland.queries import assignment, cleaning, inputs, profiles, structure
 from hinterland.runtime import ROWS_PER_TASK, materialize, scratch_path, shared_folder
-from tests.support import assert_same_rows, by_id, partition_of, settings
+from tests.support import assert_same_rows, by_id, on_sphere, partition_of, places_of, settings
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
@@ -147,7 +151,7 @@ def test_only_a_local_session_may_leave_the_shared_folder_out():
         assignment.radius_join,
         assignment.assign_once,
         assignment.distance_matrix,
-        assignment.hub_reach_overlaps,
+        assignment.contested_points,
         assignment.nearest_inhabited_place,
         cleaning.listed_city_coverage,
         profiles.approx_population_in_reach,
@@ -172,3 +176,45 @@ def test_one_pass_over_few_hubs_never_shuffles_the_points(spark, data_folder, pl
 
 def test_the_map_sample_trims_each_cell_before_the_shuffle(spark, data_folder, plan_of):
     assert "row_number(), 20, Partial" in plan_of(profiles.map_sample(spark, data_folder))
+
+
+def test_the_anchor_audit_keeps_ten_districts_before_any_shuffle(spark, data_folder, plan_of):
+    tables = inputs.gazetteer(spark, data_folder), inputs.cities(spark, data_folder)
+    tree = plan_of(audits.anchor_conflicts(*tables, copies_once=True)).partition("Scan parquet")[0]
+    assert re.findall(r"\b(?:Exchange|BroadcastHashJoin)\b", tree)[-1] == "BroadcastHashJoin"
+
+
+def test_overlaps_of_many_hubs_on_one_spot_equal_brute_force(spark, plan_of):
+    rng = np.random.default_rng(4)
+    sizes = np.concatenate([rng.integers(200_000, 400_000, 800), rng.integers(0, 9_000, 19_200)])
+    positions = rng.uniform(0, 0.4, (20_000, 2))
+    vectors = np.array([on_sphere(*position) for position in positions])
+    reaches = 10 + 80 * (1 - np.exp(-sizes[:800] / 1_443_000))
+    distances = (2 * 6371 * np.arcsin(np.linalg.norm(vectors - hub, axis=1) / 2) for hub in vectors)
+    reached = np.array([km[800:] <= reach for reach, km in zip(reaches, distances)], float)
+
+    places = places_of(spark, *zip(range(20_000), sizes.tolist(), *positions.T.tolist()))
+    overlaps = competition.hub_reach_overlaps(places)
+    found = overlaps.toArrow().to_pandas()
+
+    assert not any(step in plan_of(overlaps) for step in ("CartesianProduct", "NestedLoop"))
+    for column, weights in (("common_towns", 1), ("common_pop", sizes[800:])):
+        expected = np.triu(reached * weights @ reached.T, 1)
+        assert (found[column] == expected[found.metro_id, found.other_id]).all()
+        assert found[column].sum() == expected.sum()
+
+
+def test_a_remote_heap_of_hubs_sends_only_its_own_points_to_the_search(spark, monkeypatch):
+    heap = [(i, 200_000, -40.0, i / 1e4) for i in range(70)] + [(70, 5, -40.1), (71, 5, -40.5)]
+    chain = [(100, 200_000), (101, 150_000, 0.0, 0.15), (102, 90_000, 0.0, 0.22)]
+    searched, search = [], growth._search_winners
+
+    def spy(points, *others):
+        searched.append(set(by_id(points)))
+        return search(points, *others)
+
+    monkeypatch.setattr(growth, "_search_winners", spy)
+    run = grow_catchments(places_of(spark, *heap, *chain))
+    assert searched == [{70, 71}]
+    assigned = run.assignments.select("geonameid", "metro_id", "iteration_captured").collect()
+    assert sorted(assigned) == [(70, 0, 1), (101, 100, 1), (102, 100, 2)]

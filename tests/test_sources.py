@@ -40,10 +40,33 @@ def test_csv_round_trip_keeps_awkward_text_and_a_rerun_replaces_it(spark, tmp_pa
     for places in (frame(spark, rows, PLACES).repartition(3), frame(spark, rows[:2], PLACES)):
         folder = places_csv.write_places(places, target)
         assert_same_rows(places_csv.read_export(spark, target), places)
+    plainly = spark.read.csv(target, header=True, recursiveFileLookup=True)
+    assert sorted(row.geonameid for row in plainly.collect()) == ["0", "1"]
     assert all(part.read_text().startswith(HEADER) for part in Path(folder).glob("*.csv"))
     assert places_csv.read_export(spark, target, schema=None).first().admin2_code == 7
 
 
+def test_an_export_refuses_a_folder_with_other_files(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text("keep me")
+    with pytest.raises(ValueError, match="notes.csv"):
+        places_csv.write_places(frame(spark, [record(1)], PLACES), str(tmp_path))
+    assert [path.read_text() for path in tmp_path.iterdir()] == ["keep me"]
+
+
+def test_columns_are_found_by_their_header_or_the_file_is_refused(spark, tmp_path):
+    def read(*lines):
+        (tmp_path / "sent in.csv").write_text("\n".join(lines))
+        return places_csv.read_place_rows(spark, str(tmp_path / "sent in.csv")).collect()
+
+    reordered = "\ufeffnote,geonameid,name,latitude,longitude,population", "x,1,Stad,52.2,21.0,1700000"
+    (place,) = read(*reordered, reordered[0])
+    assert place[:8] == (1, "Stad", 1_700_000, 52.2, 21.0, None, None, None)
+    with pytest.raises(places_csv.MissingColumns, match="geonameid, population"):
+        read("id,name,latitude,longitude", "1,Stad,52.2,21.0")
+    with pytest.raises(SPARK_ERRORS, match="headers that differ"):
+        read(HEADER, "2,Aby,5", *reordered)
+
+
 def test_the_first_row_of_an_id_wins_even_if_the_file_is_read_in_pieces(spark, tmp_path):
     lines = [HEADER, "0,first lacks a population,", *(f"{n % 10},x,{n}" for n in range(1, 3000))]
     (tmp_path / "places.csv").write_text("\n".join([*lines, HEADER]))
@@ -106,6 +129,16 @@ def test_a_replayed_step_is_skipped_also_after_compaction(spark, tmp_path, monke
     assert len(superseded_folders(spark, str(tmp_path))) == 3
 
 
+def test_appends_are_compacted_in_tiers_without_losing_or_repeating_a_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "APPENDS_PER_COMPACTION", 3)
+    table = StoredTable(spark, str(tmp_path))
+    for step in [*range(9), 8, 9]:
+        table.append(spark.range(step, step + 1, numPartitions=1), step)
+    assert [version.tier for version in stored.live_versions(spark, str(tmp_path))] == [2, 0]
+    assert sorted(row.id for row in table.read().collect()) == list(range(10))
+    assert len(superseded_folders(spark, str(tmp_path))) == 12
+
+
 def test_replacing_a_table_leaves_other_files_alone(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileNotFoundError):

@@ -6,9 +6,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hinterland import ListedCities, schemas, seed_hubs
+from hinterland.runtime import shared_folder
+from hinterland.sources.files import child_names
 from hinterland.sources.stored import StoredTable
 from hinterland.streaming import assignment, cleaning, feeds
-from tests.support import by_id, frame, gazetteer_of, places_of, record
+from tests.support import by_id, frame, gazetteer_of, places_of, record, settings
 
 
 class Feed:
@@ -108,3 +110,38 @@ def test_a_late_change_takes_over_the_flag_of_a_newer_one(spark, tmp_path):
         (20, "demoted", 250_000),
         (30, "promoted", None),
     ]
+
+
+@pytest.mark.parametrize(
+    ("job", "schema", "edit"),
+    [
+        (assignment.keep_hub_gains, schemas.PLACE_UPDATES, lambda i: update(i, 1, i, population=9)),
+        (feeds.flag_threshold_crossings, schemas.GAZETTEER_CHANGES, lambda i: change(i, 1, record(i))),
+    ],
+    ids=["hub gains", "threshold crossings"],
+)
+def test_a_batch_of_one_row_reads_little_and_leaves_no_stages(spark, tmp_path, job, schema, edit):
+    def bytes_read():
+        file_systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(statistics.getBytesRead() for statistics in file_systems)
+
+    def deliver(geonameid):
+        frame(spark, [edit(geonameid)], schema).write.mode("append").parquet(inbox)
+
+    source, inbox, target = (str(tmp_path / name) for name in ("source", "inbox", "target"))
+    columns = ["id AS geonameid", "if(id = 0, 300000, pmod(xxhash64(id), 200000)) AS population"]
+    columns += ["rand(1) * 60 AS latitude", "rand(2) * 60 AS longitude"]
+    columns += ["'P' AS feature_class", "'PPL' AS feature_code"]
+    spark.range(1_000_000).selectExpr(*columns).write.parquet(source)
+    deliver(5)
+    stream = job(spark.readStream.schema(schema).parquet(inbox), spark.read.parquet(source), target)
+
+    # Vectored reads would go past the file system's counters.
+    with settings(spark, {"parquet.hadoop.vectored.io.enabled": False}):
+        stream.catch_up()
+        deliver(654_321)
+        before, stages = bytes_read(), child_names(spark, shared_folder(spark))
+        stream.catch_up()
+    stored = sum(file.stat().st_size for file in (tmp_path / "target").rglob("*.parquet"))
+    assert 0 < bytes_read() - before < stored / 10
+    assert child_names(spark, shared_folder(spark)) == stages
