@@ -1,9 +1,9 @@
 """Perplexity under a class-based bigram model (Brown and others, 1992).
 
 The chance of a word is that of its class after the previous word's class, times that of the word
-within its class. Exchange clustering finds the classes. The most frequent words move one by one.
-The others are too rare to be placed by their own neighbours, and move in groups that share an
-ending; that also gives a class to a word that was never seen.
+within its class. Exchange clustering finds the classes; see ``word_classes``. A common word moves
+on its own. The others are too rare to be placed by their own neighbours, and move in groups that
+share an ending; that also gives a class to a word that was never seen.
 
 The vocabulary is a table with the exact count of every training word, however many there are.
 Tasks carry the counts of the common words, which are the hot keys, and the rest are joined.
@@ -17,13 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hinterland.llm.corpus import LARGE_CHUNK_BYTES, documents, map_texts, tally
-from hinterland.llm.exchange import class_bigrams, exchange_clustering
-from hinterland.llm.ragged import Ragged, lower_case_words, mix, strings, utf8_bytes
+from hinterland.llm.corpus import LARGE_CHUNK_BYTES, documents, map_texts, most_frequent
+from hinterland.llm.ragged import Ragged, lower_case_words, mix, pack_rows, strings, utf8_bytes
+from hinterland.llm.word_classes import PSEUDO_COUNT, WordClasses, fit_word_classes
 from hinterland.operators.joins import join_lookup
-from hinterland.runtime import Measured, materialize
+from hinterland.runtime import Measured, materialize, passing_stages
 
-PSEUDO_COUNT = 0.5
 ENDING_BYTES = 3
 # Longer words are always joined, which bounds the bytes that tasks carry.
 LONGEST_CARRIED_WORD = 64
@@ -49,71 +48,69 @@ class Lexicon:
     def look_up(self, words: Ragged) -> tuple[np.ndarray, np.ndarray]:
         """The unit of each word, and its count, which is 0 unless it is a common word."""
         ranks = pc.index_in(strings(words), self.words).fill_null(len(self.words)).to_numpy()
-        own_units = 1 + self.endings + ranks
-        units = np.where(ranks < self.single_words, own_units, _ending_units(words, self.endings))
+        units, grouped = 1 + self.endings + ranks, np.flatnonzero(ranks >= self.single_words)
+        units[grouped] = _ending_units(words.take(grouped), self.endings)
         return units, np.append(self.counts, 0)[ranks]
 
 
-@dataclass(frozen=True)
-class WordClasses:
-    """The class of each unit, and the base-10 logarithms that score a sequence of classes."""
-
-    of_unit: np.ndarray
-    log_transitions: np.ndarray
-    log_sizes: np.ndarray
-
-    def log_chances(self, units: Ragged) -> np.ndarray:
-        """Each text's log probability, but for the smoothed counts of its words."""
-        before, after = _bigrams(Ragged(units.offsets, self.of_unit[units.values]))
-        steps = self.log_transitions - self.log_sizes
-        return after.sums(steps[before.values, after.values])
-
-
 @dataclass(frozen=True)
 class ClassModel:
-    """``tokens`` and ``distinct_tokens`` count the end of a text as a token."""
+    """The ``count`` of each ``word`` in the vocabulary, and the classes of the lexicon's units."""
 
     vocabulary: Measured
     lexicon: Lexicon
     classes: WordClasses
-    texts: int
-    tokens: int
-    distinct_tokens: int
+
+    @property
+    def texts(self) -> int:
+        return int(self.classes.pairs[0].sum())
+
+    @property
+    def tokens(self) -> int:
+        """The words of all training texts, and the end of each."""
+        return int(self.classes.pairs.sum())
+
+    @property
+    def distinct_tokens(self) -> int:
+        return self.vocabulary.rows + (self.texts > 0)
 
 
 def fit_class_model(
     docs: DataFrame,
     class_count: int = 48,
-    single_words: int = 1500,
-    endings: int = 500,
+    seed_words: int = 1000,
+    endings: int = 1000,
     carried_words: int = 200_000,
+    least_count: int = 5,
 ) -> ClassModel:
     """Learn from every word of ``docs``: those between ASCII white space, with A to Z lowered.
 
-    Spark counts the bigrams of the whole corpus, and the clustering works on that square table of
-    ``single_words + endings`` units. ``carried_words`` changes the plan and not the scores. A null
-    text is empty, and repeated rows count each time.
+    Tasks carry the ``carried_words`` most frequent words. Each of them that occurs ``least_count``
+    times is given a class of its own choice, and the first ``seed_words`` start the clustering. A
+    null text is empty, and repeated rows count each time.
     """
-    if min(class_count, endings) < 1 or not 0 <= single_words <= carried_words:
-        raise ValueError("classes and endings must be positive, and single words be carried")
+    if min(class_count, endings) < 1 or min(seed_words, carried_words) < 0:
+        raise ValueError("classes and endings must be positive, and numbers of words not negative")
     training = documents(docs)
     vocabulary = _count_words(training, endings)
-    common = vocabulary.frame.where(F.octet_length("word") <= LONGEST_CARRIED_WORD)
-    common = _most_frequent(common, carried_words)
-    words = common["word"].combine_chunks().cast(pa.large_string())
-    lexicon = Lexicon(words, common["count"].to_numpy(), min(single_words, len(words)), endings)
-
-    # The distinct words of each unit. A single word has left the group of its ending.
-    members = np.zeros(lexicon.unit_count, np.int64)
-    members[1 + endings :] = 1
+    short = vocabulary.frame.where(F.octet_length("word") <= LONGEST_CARRIED_WORD)
+    common = most_frequent(short, carried_words, "word")
+    words, counts = common["word"].combine_chunks(), common["count"].to_numpy()
+    left_endings = common["ending"].to_numpy()[counts >= least_count]
+    lexicon = Lexicon(words.cast(pa.large_string()), counts, len(left_endings), endings)
+
+    # A single word has left the group of its ending, but unless it is a seed it starts out there.
+    unit_words = np.repeat([0, 1], [1 + endings, lexicon.single_words])
     for unit, count in vocabulary.frame.groupBy("ending").count().collect():
-        members[unit] = count
-    np.subtract.at(members, common["ending"].to_numpy()[: lexicon.single_words], 1)
+        unit_words[unit] = count
+    np.subtract.at(unit_words, left_endings, 1)
+    seed_of_unit = np.arange(lexicon.unit_count)
+    seed_of_unit[1 + endings + seed_words :] = left_endings[seed_words:]
 
-    bigrams = _count_bigrams(training, lexicon)
-    classes, texts = _fit_classes(bigrams, members, class_count), int(bigrams[0].sum())
-    counts = vocabulary.derive(vocabulary.frame.select("word", "count"))
-    return ClassModel(counts, lexicon, classes, texts, int(bigrams.sum()), counts.rows + (texts > 0))
+    with passing_stages(docs.sparkSession):
+        encoded = materialize(_encode(training, lexicon)).frame
+        classes = fit_word_classes(encoded, seed_of_unit, unit_words, class_count)
+    return ClassModel(vocabulary.derive(vocabulary.frame.drop("ending")), lexicon, classes)
 
 
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -157,13 +154,6 @@ def _ending_units(words: Ragged, endings: int) -> np.ndarray:
     return 1 + (mix(packed) % np.uint64(endings)).astype(np.int32)
 
 
-def _bigrams(words: Ragged) -> tuple[Ragged, Ragged]:
-    """The first and second members of each text's bigrams, with 0 as its start and its end."""
-    offsets = words.offsets + np.arange(len(words) + 1)
-    after = Ragged(offsets, np.insert(words.values, words.offsets[1:], 0))
-    return after.previous(0), after
-
-
 def _count_words(training: DataFrame, endings: int) -> Measured:
     def count(chunk: pa.RecordBatch) -> dict:
         words, counts = strings(lower_case_words(chunk["text"])[1]).value_counts().flatten()
@@ -174,40 +164,14 @@ def _count_words(training: DataFrame, endings: int) -> Measured:
     return materialize(totals, columnar=True)
 
 
-def _most_frequent(words: DataFrame, most: int) -> pa.Table:
-    """The top words in order. Counts by magnitude set a floor first, so that few rows are sorted."""
-    magnitudes = words.groupBy(F.length(F.bin("count")) - 1).count().collect()
-    floor, above = 0, 0
-    for magnitude, count in sorted(magnitudes, reverse=True):
-        if above < most:
-            floor, above = 1 << magnitude, above + count
-    top = words.where(F.col("count") >= floor).orderBy(F.desc("count"), "word").limit(most)
-    return top.toArrow()
-
+def _encode(training: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The texts as packed ``units``, which the rounds of clustering read far faster than words."""
 
-def _count_bigrams(training: DataFrame, lexicon: Lexicon) -> np.ndarray:
-    size = lexicon.unit_count
-
-    def cells(chunk: pa.RecordBatch) -> np.ndarray:
+    def encode(chunk: pa.RecordBatch) -> dict:
         texts, words = lower_case_words(chunk["text"])
-        before, after = _bigrams(Ragged(texts.offsets, lexicon.look_up(words)[0]))
-        return before.values * size + after.values
-
-    return tally(training, cells, size * size, LARGE_CHUNK_BYTES).reshape(size, size)
-
-
-def _fit_classes(bigrams: np.ndarray, members: np.ndarray, class_count: int) -> WordClasses:
-    """Transitions lean on the classes' own frequencies, and each class has room for a new word."""
-    size = class_count + 1
-    of_unit = exchange_clustering(bigrams, class_count)
-    pairs = class_bigrams(bigrams, of_unit, size)
-    totals = pairs.sum(axis=0)
-    frequencies = (totals + PSEUDO_COUNT) * (np.bincount(of_unit, minlength=size) > 0)
-    transitions = pairs + size * frequencies / frequencies.sum()
-    transitions /= transitions.sum(axis=1, keepdims=True)
-    sizes = totals + PSEUDO_COUNT * (np.bincount(of_unit, members, size) + 1)
-    sizes[0] = 1
-    return WordClasses(of_unit, np.log10(transitions.clip(np.finfo(float).tiny)), np.log10(sizes))
+        return {"units": pack_rows(Ragged(texts.offsets, lexicon.look_up(words)[0]))}
+
+    return map_texts(training, encode, "units binary", LARGE_CHUNK_BYTES)
 
 
 def _score_common_words(texts: DataFrame, lexicon: Lexicon, classes: WordClasses) -> DataFrame:

@@ -20,6 +20,8 @@ CHUNK_BYTES = 1 << 19
 LARGE_CHUNK_BYTES = 1 << 22
 # What a row counts for beside its text, which bounds the rows of a chunk.
 _ROW_BYTES = 64
+# Keeps the shortlist of a small sample from falling short by chance.
+_SPARE_LOTS = 100
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -35,20 +37,20 @@ def in_fold(folds: int, fold: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
 
-def labelled(
-    docs: DataFrame, labels: DataFrame, column: str, most_rows: int | None = None
-) -> DataFrame:
+def labelled(docs: DataFrame, labels: DataFrame, column: str, most_ids: int) -> DataFrame:
     """The documents that have a 0 or 1 in that column of ``labels``, with it as their ``label``.
 
-    Of conflicting labels, 1 wins. ``most_rows`` bounds the result by a sample that depends on the
-    ids alone; the texts are read only after it is drawn.
+    Of conflicting labels, 1 wins. Beyond ``most_ids`` the result is a sample that depends on the
+    ids alone. The texts are read only after it is drawn, so they need no shuffle.
     """
     known = labels.select("doc_id", F.col(column).cast("int").alias("label"))
     known = known.where("label IN (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
-    if most_rows is not None:
-        known = known.join(documents(docs).select("doc_id"), "doc_id", "left_semi")
-        known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
-    return documents(docs).join(materialize(known).join_side, "doc_id")
+    known = materialize(known.join(documents(docs).select("doc_id"), "doc_id", "left_semi"))
+    if known.rows > most_ids:
+        lot = F.pmod(F.xxhash64("doc_id"), F.lit(known.rows))
+        shortlist = known.frame.where(lot < 2 * most_ids + _SPARE_LOTS)
+        known = materialize(shortlist.orderBy(lot, "doc_id").limit(most_ids))
+    return documents(docs).join(known.join_side, "doc_id")
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -57,6 +59,20 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.where("doc_id IS NOT NULL").join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
 
 
+def most_frequent(counted: DataFrame, most: int, *tie_order: str) -> pa.Table:
+    """The ``most`` rows with the greatest ``count``, in order, from a stored table.
+
+    A histogram of the counts' magnitudes sets a floor first, so that few rows are sorted.
+    """
+    magnitudes = counted.groupBy(F.length(F.bin("count")) - 1).count().collect()
+    floor, above = 0, 0
+    for magnitude, rows in sorted(magnitudes, reverse=True):
+        if above < most:
+            floor, above = 1 << magnitude, above + rows
+    top = counted.where(F.col("count") >= floor).orderBy(F.desc("count"), *tie_order)
+    return (top.limit(most) if above > most else top).toArrow()
+
+
 def map_texts(
     rows: DataFrame,
     function: Callable[[pa.RecordBatch], Mapping[str, Any]],
@@ -68,33 +84,24 @@ def map_texts(
     arrow_schema = to_arrow_schema(schema)
 
     def convert(batches: Batches) -> Batches:
-        for chunk in _chunks(batches, chunk_bytes):
+        for chunk in chunks(batches, "text", chunk_bytes):
             yield pa.RecordBatch.from_pydict(function(chunk), arrow_schema)
 
-    return _decodable(rows).mapInArrow(convert, schema)
+    return decodable(rows).mapInArrow(convert, schema)
 
 
-def tally(
-    rows: DataFrame,
-    cells_of: Callable[[pa.RecordBatch], np.ndarray],
-    size: int,
-    chunk_bytes: int = CHUNK_BYTES,
-) -> np.ndarray:
-    """Count over all texts how often ``cells_of`` names each number below ``size``."""
+def decodable(rows: DataFrame) -> DataFrame:
+    """Spark lets a ``text`` hold any bytes; broken ones become the replacement character."""
+    return rows.withColumn("text", F.make_valid_utf8("text"))
 
-    def count(batches: Batches) -> Batches:
-        counts = np.zeros(size, np.int64)
-        for chunk in _chunks(batches, chunk_bytes):
-            np.add.at(counts, cells_of(chunk), 1)
-        cells = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": cells.astype(np.int32), "count": counts[cells]})
 
-    partial = _decodable(rows).mapInArrow(count, "cell int, count long")
-    filled = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
-    totals = np.zeros(size, np.int64)
-    for batch in filled.to_batches():
-        totals[batch["cell"].to_numpy()] = batch["count"].to_numpy()
-    return totals
+def chunks(batches: Batches, column: str, chunk_bytes: int = CHUNK_BYTES) -> Batches:
+    """Cut batches into runs of rows that have about ``chunk_bytes`` in that column."""
+    for batch in filter(len, batches):
+        ends = np.cumsum(pc.binary_length(batch[column]).to_numpy() + _ROW_BYTES, dtype=np.int64)
+        cuts = np.flatnonzero(np.diff(ends // chunk_bytes)) + 1
+        for start, end in pairwise([0, *cuts, len(batch)]):
+            yield batch.slice(start, end - start)
 
 
 def whole_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
@@ -108,16 +115,3 @@ def whole_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
         held.append(batch.slice(last_group))
     if held:
         yield pa.concat_batches(held)
-
-
-def _decodable(rows: DataFrame) -> DataFrame:
-    """Spark lets a string hold any bytes; broken ones become the replacement character."""
-    return rows.withColumn("text", F.make_valid_utf8("text"))
-
-
-def _chunks(batches: Batches, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES, dtype=np.int64)
-        cuts = np.flatnonzero(np.diff(ends // chunk_bytes)) + 1
-        for start, end in pairwise([0, *cuts, len(batch)]):
-            yield batch.slice(start, end - start)

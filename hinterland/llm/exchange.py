@@ -1,4 +1,4 @@
-"""Exchange clustering of words into classes (Kneser and Ney, 1993)."""
+"""Exchange clustering on a table of bigram counts, one word at a time (Kneser and Ney, 1993)."""
 
 import numpy as np
 

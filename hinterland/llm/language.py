@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hinterland.llm.corpus import LARGE_CHUNK_BYTES, documents, map_texts
+from hinterland.llm.corpus import LARGE_CHUNK_BYTES, documents, map_texts, most_frequent
 from hinterland.llm.ragged import Ragged, utf8_bytes
 from hinterland.runtime import materialize
 
@@ -101,25 +101,25 @@ def fit_languages(docs: DataFrame, order: int = 3, max_nodes: int = 4_000_000) -
         texts = (chunk["text"].filter(pc.equal(chunk["lang"], lang)) for lang in languages)
         grams, counts = zip(*(np.unique_counts(_grams(own, order).values) for own in texts))
         owners = np.repeat(np.arange(len(languages)), [len(own) for own in grams])
-        return {"lang": languages.take(owners), "gram": np.hstack(grams), "n": np.hstack(counts)}
+        found = {"gram": np.hstack(grams), "count": np.hstack(counts)}
+        return {"lang": languages.take(owners), **found}
 
     training = documents(docs, F.col("lang").cast("string")).where("lang IS NOT NULL")
     suffixes = F.array(*(F.col("gram").bitwiseAND(_mask(n + 1)) for n in range(order + 1)))
     nodes = materialize(
-        map_texts(training, count, "lang string, gram long, n long", LARGE_CHUNK_BYTES)
+        map_texts(training, count, "lang string, gram long, count long", LARGE_CHUNK_BYTES)
         .groupBy("lang", "gram")
-        .agg(F.sum("n").alias("n"))
-        .select("lang", F.explode(suffixes).alias("node"), "n")
+        .agg(F.sum("count").alias("count"))
+        .select("lang", F.explode(suffixes).alias("node"), "count")
         .groupBy("lang", "node")
-        .agg(F.sum("n").alias("n"))
+        .agg(F.sum("count").alias("count"))
     )
     # A node's shorter suffix is at least as frequent and a smaller number, so it stays as well.
-    most_frequent = nodes.frame.orderBy(F.desc("n"), "node", "lang").limit(max_nodes)
-    table = (most_frequent if nodes.rows > max_nodes else nodes.frame).toArrow().sort_by("node")
+    table = most_frequent(nodes.frame, max_nodes, "node", "lang").sort_by("node")
     trees = {}
     for lang in sorted(table["lang"].unique().to_pylist()):
         own = table.filter(pc.equal(table["lang"], lang))
-        trees[lang] = ContextTree.of(own["node"].to_numpy(), own["n"].to_numpy())
+        trees[lang] = ContextTree.of(own["node"].to_numpy(), own["count"].to_numpy())
     return LanguageModel(order, trees)
 
 

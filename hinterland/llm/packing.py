@@ -17,11 +17,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hinterland.llm.corpus import LARGE_CHUNK_BYTES, documents, map_texts
-from hinterland.llm.ragged import Ragged, offsets_of, ranges, strings
+from hinterland.llm.ragged import Ragged, offsets_of, pack_rows, ranges
 from hinterland.llm.tokens import Encoder
 from hinterland.runtime import ROWS_PER_TASK, materialize, small_frame
 
-_ID_BYTES = 4
 _PLACEMENT = ("sequence_id", "offset")
 _SLOTS = "size long, first_rank long, end_rank long, in_each long, first_sequence long, at long"
 
@@ -49,19 +48,18 @@ def cut_documents(
 
     def cut(chunk: pa.RecordBatch) -> dict:
         tokens = encoder.encode(chunk["text"])
-        ids = np.insert(tokens.values, tokens.offsets[1:], end_id).astype("<u4", copy=False)
+        ids = np.insert(tokens.values, tokens.offsets[1:], end_id)
         totals = tokens.lengths + 1
         counts = -(-totals // capacity)
         piece = ranges(np.zeros_like(counts), counts)
         end = np.repeat(totals - (counts - 1) * capacity, counts) + piece * capacity
         length = end.clip(max=capacity)
-        data = Ragged(offsets_of(length * _ID_BYTES), ids.view(np.uint8))
         return {
             "doc_id": np.repeat(chunk["doc_id"].to_numpy(), counts),
             "piece": piece,
             "start": end - length,
             "length": length,
-            "ids": strings(data).cast(pa.binary()),
+            "ids": pack_rows(Ragged(offsets_of(length), ids)),
         }
 
     schema = "doc_id long, piece int, start long, length long, ids binary"

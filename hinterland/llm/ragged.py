@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 _BASE = 0x9E3779B97F4A7C15
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
+_PACKED = np.dtype("<u4")
+
 
 @dataclass(frozen=True)
 class Rows:
@@ -162,6 +164,17 @@ def strings(data: Ragged) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(data), *buffers)
 
 
+def pack_rows(numbers: Ragged) -> pa.Array:
+    """Each row as one binary value of little-endian unsigned 32-bit numbers."""
+    data = numbers.values.astype(_PACKED, copy=False).view(np.uint8)
+    return strings(Ragged(numbers.offsets * _PACKED.itemsize, data)).cast(pa.binary())
+
+
+def unpack_rows(packed: pa.Array) -> Ragged:
+    data = utf8_bytes(packed)
+    return Ragged(data.offsets // _PACKED.itemsize, data.values.view(_PACKED))
+
+
 def is_blank(symbols: np.ndarray) -> np.ndarray:
     """Flag ASCII white space: the space, and tab to carriage return."""
     return (symbols == 0x20) | ((symbols >= 0x09) & (symbols <= 0x0D))

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from hinterland.llm.boosting import prior_log_odds, sigmoid
-from hinterland.llm.corpus import documents, labelled, map_texts, tally
+from hinterland.llm.corpus import decodable, documents, labelled, map_texts
 from hinterland.llm.ragged import Ragged, code_points, distinct
+from hinterland.llm.tally import tally
 from hinterland.runtime import materialize
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -88,15 +89,16 @@ def fit_toxicity(
     grams: CharacterGrams = CharacterGrams(),
     significance: float = 22.0,
     ridge: float = 1.0,
+    max_training_rows: int = 200_000,
 ) -> ToxicityModel:
-    """Learn from all labelled documents.
+    """Learn from a sample of at most ``max_training_rows`` labelled documents.
 
     An n-gram counts if its likelihood-ratio statistic exceeds ``significance``. ``ridge`` is the
     precision of the weights' prior. Null labels are ignored and repeated rows count each time. If
     nothing tells the classes apart, every text gets the smoothed share of toxic labels: 0.5 if
     there are none.
     """
-    training = labelled(docs, labels, label)
+    training = labelled(docs, labels, label, max_training_rows)
     holders, totals = _document_counts(training, grams)
     features, ratios = _log_count_ratios(holders, totals, significance)
     naive_bayes = ToxicityModel(grams, prior_log_odds(totals[1], totals.sum()), features, ratios)
@@ -130,7 +132,7 @@ def _document_counts(training: DataFrame, grams: CharacterGrams) -> tuple[np.nda
         present, labels = grams.counts(chunk["text"])[0], chunk["label"].to_numpy()
         return np.concatenate([labels, 2 * (present.values + 1) + present.spread(labels)])
 
-    counts = tally(training, cells, 2 * (grams.buckets + 1)).reshape(-1, 2)
+    counts = tally(decodable(training), "text", cells, (grams.buckets + 1, 2))
     return counts[1:], counts[0]
 
 
