@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hinterland.llm.boosting import Condition, fit_boosted_trees, sigmoid, sigmoid_sql
-from hinterland.llm.corpus import documents, labelled, without
+from hinterland.llm.corpus import documents, labelled
 from hinterland.llm.text_statistics import STATISTICS, with_statistics
 
 TREE_DEPTHS = (2, 3, 4) * 8
@@ -88,9 +88,14 @@ def score_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
 
 
 def drop_low_quality(docs: DataFrame, model: RuleEnsemble, threshold: float = 0.7) -> DataFrame:
-    """Keep the documents that score ``threshold`` or more. A model without rules rejects none."""
-    is_rejected = (F.col("score") < threshold) & F.lit(bool(model.rules))
-    return without(docs, score_quality(docs, model).where(is_rejected))
+    """Keep the documents that score ``threshold`` or more, in one pass and without a shuffle.
+
+    All columns come back unchanged. A model without rules rejects no document.
+    """
+    rows = documents(docs, F.struct("*").alias("row"))
+    if model.rules:
+        rows = with_statistics(rows).where(model.score >= threshold)
+    return rows.select("row.*")
 
 
 def lasso_logistic(

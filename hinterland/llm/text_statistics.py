@@ -5,8 +5,9 @@ import unicodedata
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hinterland.llm.corpus import map_texts
+from hinterland.llm.corpus import chunks
 from hinterland.llm.ragged import Ragged, code_points, distinct
 
 STATISTICS = (
@@ -33,15 +34,20 @@ _HASH_BITS = np.uint64(44)
 
 
 def with_statistics(rows: DataFrame) -> DataFrame:
-    """Replace a ``text`` that is not null by its ``STATISTICS``. A share of nothing is 0."""
-    kept = rows.drop("text", *STATISTICS)
-    names = kept.columns
+    """Replace a ``text`` that is not null by its ``STATISTICS``. A share of nothing is 0.
 
-    def measure(chunk: pa.RecordBatch) -> dict:
-        return {name: chunk[name] for name in names} | _statistics(chunk["text"])
+    Only the texts go to Python; the other columns wait in the JVM.
+    """
 
-    fields = [*kept.dtypes, *((name, "double") for name in STATISTICS)]
-    return map_texts(rows, measure, ", ".join(f"`{name}` {kind}" for name, kind in fields))
+    @F.arrow_udf(", ".join(f"{name} double" for name in STATISTICS))
+    def measure(texts: pa.Array) -> pa.Array:
+        parts = chunks([pa.record_batch({"text": texts})], "text")
+        measured = [pa.record_batch(_statistics(part["text"])) for part in parts]
+        return pa.concat_batches(measured).to_struct_array()
+
+    # The mark keeps the optimizer from copying the call into every rule that filters on it.
+    statistics = measure.asNondeterministic()(F.make_valid_utf8("text"))
+    return rows.drop(*STATISTICS).withColumn("text", statistics).select("*", "text.*").drop("text")
 
 
 def _statistics(texts: pa.Array) -> dict[str, np.ndarray]:

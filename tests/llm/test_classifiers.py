@@ -2,10 +2,18 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from hinterland.llm.boosting import fit_boosted_trees, sigmoid
+from hinterland.llm.boosting import Condition, fit_boosted_trees, sigmoid
 from hinterland.llm.corpus import documents, labelled
-from hinterland.llm.quality import drop_low_quality, fit_quality, lasso_logistic, score_quality
+from hinterland.llm.quality import (
+    Rule,
+    RuleEnsemble,
+    drop_low_quality,
+    fit_quality,
+    lasso_logistic,
+    score_quality,
+)
 from hinterland.llm.text_statistics import STATISTICS, with_statistics
 from hinterland.llm.toxicity import fit_toxicity, score_toxicity
 from hinterland.runtime import small_frame
@@ -63,6 +71,18 @@ def test_a_few_rules_tell_unseen_junk_from_prose(spark):
     assert scores[9001] == scores[9002]
 
 
+def test_rules_filter_in_one_pass_and_leave_the_rows_as_they_are(spark):
+    few_words = RuleEnsemble(-5.0, (Rule((Condition("words", False, 4.0),), 10.0),))
+    docs = corpus(spark, ODD_ROWS).withColumn("with.dot", F.create_map(F.lit(1), "text"))
+
+    kept = drop_low_quality(docs, few_words)
+
+    assert kept.dtypes == docs.dtypes
+    assert kept.collect() == [row for row in docs.collect() if row.doc_id not in (9004, 9005, None)]
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+
+
 def test_unseen_forms_of_an_insult_are_toxic_even_at_the_end_of_a_long_text(spark):
     # "Grumph" is an insult made up for the test.
     rows = [(n, prose(n, 60) + (f" Grumph{prose(n, 1)}" if n % 4 == 0 else "")) for n in range(300)]
