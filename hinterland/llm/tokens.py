@@ -20,6 +20,8 @@ BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 
 # Beyond Latin, Greek and Cyrillic, libraries with other Unicode versions may split differently.
 _UNSETTLED_CHARACTER = r"[^\x00-\x{04FF}]"
+# On a far longer word, or run of spaces, tiktoken is slow or overflows its stack.
+_LONGEST_SETTLED_WORD = 1_000
 _SEPARATOR = "\uffff"
 _TEXTS_PER_CALL = 256
 
@@ -48,6 +50,7 @@ class Encoder:
 
     def _encode_words(self, words: pa.Array) -> Ragged:
         unsettled = np.asarray(pc.match_substring_regex(words, _UNSETTLED_CHARACTER))
+        unsettled |= pc.binary_length(words).to_numpy() > _LONGEST_SETTLED_WORD
         common = self._encode_settled(words.filter(~unsettled))
         if not unsettled.any():
             return common

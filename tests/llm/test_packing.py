@@ -54,6 +54,11 @@ def test_both_agree_on_every_token_of_the_vocabulary_and_every_common_character(
     assert encoded(encoder, texts) == [ids_of(text) for text in texts]
 
 
+def test_a_huge_word_or_run_of_spaces_is_encoded_like_any_other(encoder, ids_of):
+    texts = ["ab" * 100_000, f"before{' ' * 1_100_000}after"]
+    assert encoded(encoder, texts) == [ids_of(text) for text in texts]
+
+
 def test_another_kind_of_tokenizer_encodes_whole_texts():
     path, text = tokenizer_file("word_bpe_49k.json"), "Lower case,  and no   spaces"
     expected = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
