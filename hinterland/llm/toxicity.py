@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from hinterland.llm.boosting import prior_log_odds, sigmoid
 from hinterland.llm.corpus import decodable, documents, labelled, map_texts
-from hinterland.llm.ragged import Ragged, code_points, distinct
+from hinterland.llm.ragged import Ragged, code_points
 from hinterland.llm.tally import tally
 from hinterland.runtime import materialize
 
@@ -31,7 +31,7 @@ _ITERATIONS = 10_000
 class CharacterGrams:
     """Lower-cased character n-grams of these ``sizes``, hashed to ``bits`` bits."""
 
-    sizes: tuple[int, ...] = (4, 5, 6)
+    sizes: tuple[int, ...] = (3, 4, 5, 6)
     bits: int = 21
 
     @property
