@@ -3,7 +3,8 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
 input tables. All but the last give documents back, with their columns unchanged. A row without a
 ``doc_id`` is no document and goes at once, a null text counts as empty, and an empty table passes
-through every stage.
+through every stage. Texts are read whole, however long. Only the two stages that drop copies merge
+a repeated row; the others treat each of its copies alike.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,12 +26,12 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of near duplicates."""
+    """Keep the least id of each group of near duplicates, once. Blank texts form one group."""
     return simhash.drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark."""
+    """Drop the documents that hold an item of the benchmark. Empty texts and items match nothing."""
     benchmark = queries.read_corpus_table(spark, sf_dir, "benchmark")
     return decontamination.drop_contaminated(docs, benchmark)
 

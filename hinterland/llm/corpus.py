@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hinterland.runtime import materialize
+from hinterland.runtime import Measured, materialize, measured
 
 # Small enough that the working arrays of a chunk stay in the processor's cache.
 CHUNK_BYTES = 1 << 19
@@ -53,12 +53,27 @@ def labelled(docs: DataFrame, labels: DataFrame, column: str, most_ids: int) ->
     return documents(docs).join(known.join_side, "doc_id")
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+def without(docs: DataFrame, rejected: DataFrame | Measured) -> DataFrame:
     """The documents, with all their columns, whose ``doc_id`` is not among the rejected."""
-    ids = materialize(rejected.select("doc_id")).join_side
+    ids = measured(rejected).join_side
     return docs.where("doc_id IS NOT NULL").join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
 
 
+def one_per_group(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """Drop the ``members`` of groups that are not ``kept``, and the further rows of a kept id.
+
+    Only ids that come several times among the members have their texts shuffled for that.
+    """
+    per_id = members.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
+    affected = materialize(per_id.where("n > 1 OR NOT kept"), repeated=F.count_if("kept"))
+    others = without(docs, affected)
+    if not affected.metrics["repeated"]:
+        return others
+    ids = affected.derive(affected.frame.where("kept")).join_side
+    repeated = docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_semi")
+    return others.union(repeated.dropDuplicates(["doc_id"]))
+
+
 def most_frequent(counted: DataFrame, most: int, *tie_order: str) -> pa.Table:
     """The ``most`` rows with the greatest ``count``, in order, from a stored table.
 
@@ -70,7 +85,7 @@ def most_frequent(counted: DataFrame, most: int, *tie_order: str) -> pa.Table:
         if above < most:
             floor, above = 1 << magnitude, above + rows
     top = counted.where(F.col("count") >= floor).orderBy(F.desc("count"), *tie_order)
-    return (top.limit(most) if above > most else top).toArrow()
+    return (top.limit(most) if above >= most else top).toArrow()
 
 
 def map_texts(

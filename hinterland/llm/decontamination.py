@@ -90,8 +90,8 @@ def flag_contaminated(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, min_match: int = 4, threshold: float = 0.6
 ) -> DataFrame:
-    """Keep the documents that match no item."""
-    return without(docs, benchmark_matches(docs, benchmark, min_match, threshold))
+    """Keep the documents that match no item, with all their columns and repeated rows."""
+    return without(docs, benchmark_matches(docs, benchmark, min_match, threshold).select("doc_id"))
 
 
 def _tokens(texts: pa.Array) -> tuple[Ragged, Spans]:

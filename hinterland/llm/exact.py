@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hinterland.llm.corpus import documents, in_fold, without
+from hinterland.llm.corpus import documents, in_fold, one_per_group
 from hinterland.llm.fuse_filter import FuseFilter
 from hinterland.operators.joins import join_lookup
 from hinterland.runtime import ROWS_PER_TASK, Measured, materialize, union_all
@@ -124,14 +124,7 @@ def as_batches(docs: DataFrame, count: int = 2) -> list[DataFrame]:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """Keep one row of each group of equal texts, also where the row itself is repeated."""
-    copies = materialize(exact_duplicates(as_batches(docs)).where("group_size > 1")).frame
-    repeated = materialize(copies.where("kept").groupBy("doc_id").count().where("count > 1"))
-    kept = without(docs, copies.where("NOT kept"))
-    if not repeated.rows:
-        return kept
-    ids = repeated.join_side
-    once = kept.join(ids, kept["doc_id"] == ids["doc_id"], "left_semi").dropDuplicates(["doc_id"])
-    return without(kept, repeated.frame).union(once)
+    return one_per_group(docs, exact_duplicates(as_batches(docs)).where("group_size > 1"))
 
 
 def _normalised() -> Column:

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hinterland.llm.corpus import Batches, documents, map_texts, whole_groups, without
+from hinterland.llm.corpus import Batches, documents, map_texts, one_per_group, whole_groups
 from hinterland.llm.links import LINKS, first_of_groups, spanning_links
 from hinterland.llm.ragged import Ragged, lower_case_words, offsets_of
 from hinterland.operators.joins import join_lookup
@@ -51,9 +51,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
+    """Keep one row of each group of near duplicates: that with the least id, once."""
     grouped = near_duplicates(docs, shingle_words, max_distance)
-    return without(docs, grouped.where("doc_id != component_id"))
+    return one_per_group(docs, grouped.selectExpr("doc_id", "doc_id = component_id AS kept"))
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
@@ -161,7 +161,8 @@ def _links(nodes: Measured, max_distance: int) -> DataFrame:
 
     steps = F.array(*(F.lit(step).cast("long") for step in ball.steps.tolist()))
     return (
-        nodes.frame.select("node", _fold_column(F.col("node"), ball.bucket_bits).alias("home"))
+        nodes.over_all_cores("node")
+        .frame.select("node", _fold_column(F.col("node"), ball.bucket_bits).alias("home"))
         .select("node", "home", F.explode(steps).alias("step"))
         .selectExpr("node", "home ^ step AS bucket")
         .repartition("bucket")

@@ -12,7 +12,8 @@ import pytest
 from hinterland.llm.class_model import fit_class_model, score_texts
 from hinterland.llm.corpus import in_fold
 from hinterland.llm.exchange import exchange_clustering
-from hinterland.llm.ragged import utf8_bytes
+from hinterland.llm.ragged import Ragged, pack_rows, utf8_bytes
+from hinterland.llm.word_classes import fit_word_classes
 from tests.llm.support import (
     ODD_ROWS,
     WORDS,
@@ -41,6 +42,26 @@ def test_exchange_clustering_recovers_the_parts_of_speech():
     assert classes[0] == 0 and sorted(map(list, found)) == [[1], [2], [3]]
 
 
+def test_words_that_are_no_seeds_move_to_the_class_of_their_part_of_speech(spark):
+    docs = corpus(spark, [(n, " ".join(sentences(n))) for n in range(50)])
+    model = fit_class_model(docs, class_count=3, seed_words=20, endings=1)
+    units = (model.lexicon.look_up(utf8_bytes(pa.array(part)))[0] for part in PARTS_OF_SPEECH)
+    assert sorted(list({*model.classes.of_unit[part]}) for part in units) == [[1], [2], [3]]
+
+
+def test_units_that_start_in_the_wrong_class_are_all_moved_in_the_rounds_on_spark(spark):
+    units = np.array([1 + WORDS.index(word) for seed in range(50) for word in sentences(seed)])
+    packed = pack_rows(Ragged(np.arange(51) * len(sentences(0)), units))
+    parts = np.repeat([0, 1, 2, 3], [1, *map(len, PARTS_OF_SPEECH)])
+    seeds = np.where(np.arange(31) % 4 == 3, parts % 3 + 1, parts)
+
+    encoded = spark.createDataFrame(pa.table({"units": packed}))
+    classes = fit_word_classes(encoded, seeds, np.sign(parts), 3)
+
+    assert len({*zip(parts, classes.of_unit)}) == len({*classes.of_unit}) == 4
+    assert classes.pairs.sum() == len(units) + 50
+
+
 def test_scores_match_brute_force_for_carried_joined_and_unseen_words(spark, large_scale):
     rows = [(n, " ".join(sentences(n)) + f" Only{n}" * 60) for n in range(60)] + ODD_ROWS
     docs = corpus(spark, rows)

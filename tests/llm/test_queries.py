@@ -1,12 +1,14 @@
 """The ready-made corpus queries and the pipeline, on the sample tables and on odd ones."""
 
 import hashlib
+from collections import Counter
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from hinterland.llm import queries, queries_sql
@@ -118,3 +120,22 @@ def test_each_stage_drops_what_it_is_for_and_keeps_the_columns(spark, tmp_path):
         assert docs.dtypes == columns and sorted(row.doc_id for row in docs.collect()) == sorted(left)
 
     assert {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()} == set(left)
+
+
+@pytest.mark.parametrize(
+    ("stage", "dropped"),
+    [
+        (corpus_pipeline.keep_good_quality, []),
+        (corpus_pipeline.drop_exact_copies, [9001, 9002, 9006]),
+        (corpus_pipeline.drop_near_copies, [9002, 9003, 9006]),
+        (corpus_pipeline.drop_benchmark_leaks, []),
+    ],
+)
+def test_each_filter_takes_odd_rows_as_its_own_input(spark, data_folder, stage, dropped):
+    # The last text is corrupted for the test: its bytes are no UTF-8.
+    broken = corpus(spark, [(9008, "")]).withColumn("text", F.expr("string(X'61FFC320E2')"))
+    docs = corpus(spark, ODD_ROWS).union(broken)
+    kept = stage(spark, docs, data_folder)
+    assert kept.dtypes == docs.dtypes and kept.exceptAll(docs).isEmpty()
+    gone = docs.exceptAll(kept).select("doc_id").collect()
+    assert Counter(row.doc_id for row in gone) == Counter([None, *dropped])
