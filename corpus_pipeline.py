@@ -31,16 +31,18 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark. Empty texts and items match nothing."""
+    """Drop the documents that hold an item of the benchmark. An empty text matches nothing."""
     benchmark = queries.read_corpus_table(spark, sf_dir, "benchmark")
     return decontamination.drop_contaminated(docs, benchmark)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its token ids, their checksum and its place in a sequence."""
+    """Give each piece of a document its token ids, their checksum and its place in a sequence."""
     packed = packing.pack_documents(docs, queries.END_OF_DOCUMENT, queries.SEQUENCE_TOKENS)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
+    return packed.select(
+        "doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids"
+    )
 
 
 STAGES = [
@@ -53,7 +55,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, handing over through Parquet in the shared folder."""
+    """Apply all stages to the documents, handing over through Parquet in the shared folder."""
     docs = queries.read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
         path = scratch_path(spark, name)

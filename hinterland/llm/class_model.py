@@ -114,7 +114,7 @@ def fit_class_model(
 
 
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
-    """Give each ``doc_id`` the base-10 log probability of its text as ``score``, and ``perplexity``.
+    """Give each ``doc_id`` its text's base-10 log probability as ``score``, and ``perplexity``.
 
     ``base_score`` is the same under a unigram model with the same smoothing. ``n_tokens`` counts
     the words and the end of the text, and ``n_known`` those seen in training. A null or blank text

@@ -50,8 +50,8 @@ def benchmark_matches(
     """Every ``doc_id`` and ``item_id`` whose tiles cover ``threshold`` of the item or more.
 
     A row also has the ``coverage``, and the ``tiles`` as code-point spans of the document. Texts
-    that are null or shorter than ``min_match`` tokens match nothing. Repeated rows give a pair once.
-    Documents without an id, and other columns, are ignored; an item may lack its id.
+    that are null or shorter than ``min_match`` tokens match nothing. Repeated rows give a pair
+    once. Documents without an id, and other columns, are ignored; an item may lack its id.
     """
     if min_match < 1 or not 0 < threshold <= 1:
         raise ValueError("min_match must be positive, and threshold above 0 and at most 1")

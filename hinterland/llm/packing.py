@@ -38,9 +38,9 @@ def cut_documents(
     """Give each document's tokens, then ``end_id``, as pieces of at most ``capacity``.
 
     Only a longer document is cut, and only its first piece may be short. A row has ``doc_id``,
-    ``piece``, ``start``, ``length`` and the ``ids`` as little-endian unsigned 32-bit numbers. A null
-    or empty text is the end token alone. A repeated row gives its pieces each time; rows without
-    an id and other columns are ignored.
+    ``piece``, ``start``, ``length`` and the ``ids`` as little-endian unsigned 32-bit numbers. A
+    null or empty text is the end token alone. A repeated row gives its pieces each time; rows
+    without an id and other columns are ignored.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")

@@ -17,7 +17,7 @@ CONTEXT_CHARACTERS = 32
 
 
 class Generator(NamedTuple):
-    """A ``pattern`` is tried on the texts that have its ``clue``. A match that ``is_valid`` is sure."""
+    """A ``pattern`` is tried on the texts with its ``clue``. A match that ``is_valid`` is sure."""
 
     kind: str
     clue: str
@@ -54,13 +54,18 @@ GENERATORS = (
     Generator(
         "email",
         "spelled",
-        rf"(?<!{_MAILBOX}){_MAILBOX}{{1,64}}+{_AT}(?:[A-Za-z0-9-]{{1,63}}+{_DOT}){{1,4}}[a-z]{{2,12}}\b",
+        rf"(?<!{_MAILBOX}){_MAILBOX}{{1,64}}+{_AT}"
+        rf"(?:[A-Za-z0-9-]{{1,63}}+{_DOT}){{1,4}}[a-z]{{2,12}}\b",
     ),
     Generator("ip", "assignment", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){3,7}[0-9A-Fa-f]{1,4}(?![\w:])"),
     Generator("card", "digit", r"[0-9](?<!\w.)[0-9]{3}(?:[ ./-]?[0-9]{4}){3}\b"),
     Generator("phone", "digit", r"[(0-9](?<!\w.)[0-9]{1,4}\)?(?:[ ./-]?[0-9]{2,4}){2,4}\b"),
     Generator("national_id", "digit", r"[0-9](?<!\w.)[0-9]{2}[ -]?[0-9]{2}[ -]?[0-9]{4}\b"),
-    Generator("bank_account", "digit", r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?\b"),
+    Generator(
+        "bank_account",
+        "digit",
+        r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?\b",
+    ),
     Generator("birth_date", "digit", r"[0-9](?<!\w.)[0-9]{0,3}[./-][0-9]{1,2}[./-][0-9]{2,4}\b"),
     Generator("secret", "digit", r"(?<![\w-])(?=[\w-]{16})(?![0-9-]{16})[A-Za-z_-]*+[0-9][\w-]*+"),
     Generator("secret", "assignment", r"""(?<=[=:] ?["']?)[^\s"',;=]{6,}+"""),

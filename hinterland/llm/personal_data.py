@@ -50,7 +50,7 @@ class SpanModel:
 def fit_span_model(
     annotated: DataFrame, precision: float = 0.98, max_training_rows: int = 50_000
 ) -> SpanModel:
-    """Learn from documents whose ``spans`` list the ``kind``, ``start`` and ``end`` of personal data.
+    """Learn from texts whose ``spans`` list the ``kind``, ``start`` and ``end`` of personal data.
 
     The trees are fitted on a sample of at most ``max_training_rows`` candidates. A kind's threshold
     is the lowest, from 0.5 up, at which held-out candidates reach ``precision``. A kind that never
@@ -86,7 +86,7 @@ def fit_span_model(
 
 
 def personal_spans(docs: DataFrame, model: SpanModel) -> DataFrame:
-    """One row per span: the ``TEXT_KEY``, ``kind``, ``start``, ``end``, ``is_base``, ``probability``.
+    """Each span's ``TEXT_KEY``, ``kind``, ``start``, ``end``, ``is_base``, ``probability``.
 
     Positions are code points, ends exclusive. Base spans all stay, even where kinds overlap. A
     selected span that lies within a base span is dropped. Selected spans that overlap are united
@@ -145,12 +145,12 @@ def _kind_number() -> Column:
 
 
 def _platt_scaling(log_odds: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept that fit held-out labels best, under a weak pull to change nothing."""
+    """The slope and intercept that fit held-out labels best, under a weak pull to 1 and 0."""
     design, neutral = np.column_stack([log_odds, np.ones(len(labels))]), np.array([1.0, 0.0])
 
     def loss(scaling: np.ndarray) -> float:
-        scaled = design @ scaling
-        return (np.logaddexp(0, scaled) - labels * scaled).sum() + ((scaling - neutral) ** 2).sum() / 2
+        scaled, pull = design @ scaling, ((scaling - neutral) ** 2).sum() / 2
+        return (np.logaddexp(0, scaled) - labels * scaled).sum() + pull
 
     scaling, step = neutral, np.ones(2)
     while np.abs(step).max() > 1e-6:

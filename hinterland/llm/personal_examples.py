@@ -1,7 +1,7 @@
 """Annotated sentences for a corpus that has no annotations of its own. Every value is made up.
 
-In a format, ``#`` stands for a digit, ``%`` for a hexadecimal digit, and ``?`` and ``^`` for a small
-and a capital letter.
+In a format, ``#`` stands for a digit, ``%`` for a hexadecimal digit, and ``?`` and ``^`` for a
+small and a capital letter.
 """
 
 from collections.abc import Sequence
@@ -24,15 +24,19 @@ EVIDENT = {
 # Formats that are personal only after a cue.
 AMBIGUOUS = {
     "email": ("???? at ??????.com",),
-    "card": ("################", "#### #### #### ####", "####-####-####-####", "####.####.####.####"),
+    "card": ("#" * 16, "#### #### #### ####", "####-####-####-####", "####.####.####.####"),
     "phone": ("##########", "### ### ####", "###-####", "0## ########", "0###/######"),
     "national_id": ("#########", "### ## ####"),
     "birth_date": ("19##-0#-1#", "1#.0#.19##", "#/2#/19##"),
     "secret": ("%" * 18, "%" * 32, "%" * 40, "%" * 64, "??????#", "^????##!??"),
 }
 # Formats that are never personal.
-HARMLESS = ("#", "##", "###", "19##", "#####", "19##-20##", "#.#.#", "###.##", "9##.7##.#.##", "+# ##")
-FILLERS = ("", "and so", "as you can see", "Please note", "that is all.", "und dann", "voici", "y luego")
+HARMLESS = (
+    "#", "##", "###", "19##", "#####", "19##-20##", "#.#.#", "###.##", "9##.7##.#.##", "+# ##",
+)
+FILLERS = (
+    "", "and so", "as you can see", "Please note", "that is all.", "und dann", "voici", "y luego",
+)
 LINKS = (" ", " ", ": ", " is ", "=", ' = "', " number ", " me on ")
 SYMBOLS = {
     "#": "0123456789",

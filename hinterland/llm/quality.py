@@ -101,7 +101,7 @@ def drop_low_quality(docs: DataFrame, model: RuleEnsemble, threshold: float = 0.
 def lasso_logistic(
     flags: np.ndarray, labels: np.ndarray, penalty: float
 ) -> tuple[float, np.ndarray]:
-    """The intercept and weights that minimise mean log loss plus ``penalty`` times the weights' size.
+    """The intercept and weights with the least mean log loss plus ``penalty`` times their L1 norm.
 
     Accelerated proximal gradient steps with restarts, on the distinct rows of ``flags``.
     """

@@ -81,7 +81,7 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """The place of each piece of each document in a training sequence, with a checksum of its ids."""
+    """The place of each piece of a document in a training sequence, with a checksum of its ids."""
     docs = read_corpus_table(spark, folder)
     pieces = packing.cut_documents(docs, END_OF_DOCUMENT, SEQUENCE_TOKENS)
     summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
@@ -109,7 +109,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's personal spans, with counts and a digest of those that strict patterns find."""
+    """Each document's personal spans, with counts and a digest of the strict patterns' finds."""
     model = personal_data.fit_span_model(annotated_sentences(spark))
     found = personal_data.find_personal_data(read_corpus_table(spark, folder), model)
 

@@ -9,7 +9,7 @@ from hinterland.functions.columns import named
 
 
 def merge_overlaps(rows: DataFrame, text_key: Sequence[str], **summaries: Column) -> DataFrame:
-    """Unite the rows of ``start`` and ``end`` that overlap in one text, with ``summaries`` of them."""
+    """Unite the rows of ``start`` and ``end`` that overlap in one text, adding ``summaries``."""
     in_order = Window.partitionBy(*text_key).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(F.col("start") >= reached, F.lit(True))

@@ -58,7 +58,8 @@ def _longest_match(ours: _Tokens, theirs: _Tokens, least: int, most: int) -> int
 
 
 def _mark_matches(ours: _Tokens, theirs: _Tokens, length: int) -> list[Tile]:
-    (starts, hashes), (others, other_hashes) = ours.free_windows(length), theirs.free_windows(length)
+    starts, hashes = ours.free_windows(length)
+    others, other_hashes = theirs.free_windows(length)
     shared, places, tiles = np.isin(other_hashes, hashes), defaultdict(deque), []
     for other, value in zip(others[shared].tolist(), other_hashes[shared].tolist()):
         places[value].append(other)

@@ -41,7 +41,7 @@ class CharacterGrams:
     def counts(
         self, texts: pa.Array, wanted: np.ndarray | None = None
     ) -> tuple[Ragged, np.ndarray]:
-        """The distinct n-grams of each text, or those flagged in ``wanted``, and their frequency."""
+        """The distinct n-grams of each text, or those flagged in ``wanted``, with counts."""
         text = code_points(texts).translate(lambda c: ord(" " if c.isspace() else c.lower()[0]))
         row_keys = np.arange(len(text) + 1) << self.bits
         owners, found = text.spread(row_keys[:-1]), []
