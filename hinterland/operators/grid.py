@@ -49,7 +49,7 @@ def locate(frame: DataFrame, axes: Sequence[str] = POINT) -> DataFrame:
 
 
 def in_cells(frame: DataFrame, edge_km: Column | float) -> DataFrame:
-    """The located rows with their own ``CELL``. A ``POINT`` that they carry is not worked out again."""
+    """The located rows with their own ``CELL``. A ``POINT`` that they carry is reused."""
     located = frame if POINT[0] in frame.columns else locate(frame)
     return located.withColumn(CELL, cell_of(POINT, edge_km))
 

@@ -155,7 +155,8 @@ def advance(state: Catchments) -> Iterator[Catchments]:
     sparse, paired, searched = hubs, points, None
     if crowded := _crowded_cells(hubs, state):
         sparse, paired, searched = _set_crowds_apart(points, hubs, crowded, state)
-    frontier, is_large = _pairs(paired, sparse.derive(_horizons(points, sparse, state)), state), True
+    horizons = sparse.derive(_horizons(points, sparse, state))
+    frontier, is_large = _pairs(paired, horizons, state), True
 
     while True:
         decided = [_best_pairs(frontier, state)]
@@ -212,11 +213,12 @@ def _crowded_cells(hubs: Measured, state: Catchments) -> Measured | None:
 def _set_crowds_apart(
     points: DataFrame, hubs: Measured, crowded: Measured, state: Catchments
 ) -> tuple[Measured, DataFrame, Measured]:
-    """The hubs outside crowded cells, the points that only they could reach, and the other points."""
+    """The hubs outside crowded cells, the points that only they could reach, and the rest."""
     cell, max_km = [*state.by, CELL], state.rules.max_km
 
     def split(rows: DataFrame, cells: Measured) -> Iterator[DataFrame]:
-        return (join_lookup(rows, cells, cell, how).drop(CELL) for how in ("left_semi", "left_anti"))
+        for how in ("left_semi", "left_anti"):
+            yield join_lookup(rows, cells, cell, how).drop(CELL)
 
     crowd, sparse = split(grid.in_cells(hubs.frame, 2 * max_km), crowded)
     around = materialize(grid.cover(crowd, POINT, max_km, max_km).select(*cell).distinct())

@@ -99,7 +99,8 @@ def _owned_boxes(run: Catchments, spots: DataFrame) -> DataFrame:
     margins = materialize(around.join(whole.frame, _TILE, "left_anti")).frame
 
     circles = hubs.frame.where(is_located()).select("*", *_on_map(), *named(metro_id="geonameid"))
-    quarters = occupied.where("is_mixed AND shift > 0").selectExpr("*", "explode(sequence(0, 3)) AS n")
+    divisible = occupied.where("is_mixed AND shift > 0")
+    quarters = divisible.selectExpr("*", "explode(sequence(0, 3)) AS n")
     candidates = _tiles_around(circles, F.col("radius_km")).select(*_TILE).unionByName(
         quarters.selectExpr("shift - 1 AS shift", "2 * x + n % 2 AS x", "2 * y + n DIV 2 AS y")
     )

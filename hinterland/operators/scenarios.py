@@ -136,7 +136,8 @@ def _grow_page(
     widest = max(models.values(), key=lambda model: model.max_km, default=base)
     rules = Rules(*map(per_scenario, Rules._fields))
     run = growth.start(copies, widest, ["scenario_id"], rules)
-    return ScenarioPage(list(models), growth.finish(replace(run, reachable=_reachable(places, run))))
+    located = replace(run, reachable=_reachable(places, run))
+    return ScenarioPage(list(models), growth.finish(located))
 
 
 def _reachable(places: DataFrame, run: Catchments) -> DataFrame:

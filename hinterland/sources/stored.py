@@ -113,8 +113,8 @@ class StoredTable:
     """A Parquet table that can be replaced, and either appended to or merged into by ``key``.
 
     Writes may carry a rising ``step``. One whose step is already stored is skipped, which makes
-    the replay of a streaming batch harmless. A table ``sorted_by`` an integer id is stored in ranges
-    of it, so that :meth:`rows_of` reads little more than the rows that are asked for.
+    the replay of a streaming batch harmless. A table ``sorted_by`` an integer id is stored in
+    ranges of it, so that :meth:`rows_of` reads little more than the rows that are asked for.
     """
 
     def __init__(
