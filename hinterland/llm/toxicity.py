@@ -2,8 +2,8 @@
 
 One pass counts how many toxic and how many other documents hold each hashed n-gram. The log ratio
 of those counts scales the n-gram's damped frequency in a text, and Spark's logistic regression
-learns the weights. N-grams whose counts differ no more than chance would are given the ratio 0, so
-that a long text does not add up noise.
+learns the weights. N-grams whose rates differ little, or no more than chance would, are given the
+ratio 0, so that a long text does not add up noise.
 """
 
 from collections.abc import Iterator
@@ -20,7 +20,7 @@ from hinterland.llm.boosting import prior_log_odds, sigmoid
 from hinterland.llm.corpus import decodable, documents, labelled, map_texts
 from hinterland.llm.ragged import Ragged, code_points
 from hinterland.llm.tally import tally
-from hinterland.runtime import materialize
+from hinterland.runtime import passing_stages, scratch_path
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # Far more than the optimiser needs to reach its tolerance, which is what ends the fit.
@@ -88,19 +88,21 @@ def fit_toxicity(
     label: str = "toxic",
     grams: CharacterGrams = CharacterGrams(),
     significance: float = 22.0,
+    least_factor: float = 2.0,
     ridge: float = 1.0,
     max_training_rows: int = 200_000,
 ) -> ToxicityModel:
     """Learn from a sample of at most ``max_training_rows`` labelled documents.
 
-    An n-gram counts if its likelihood-ratio statistic exceeds ``significance``. ``ridge`` is the
-    precision of the weights' prior. Null labels are ignored and repeated rows count each time. If
-    nothing tells the classes apart, every text gets the smoothed share of toxic labels: 0.5 if
-    there are none.
+    An n-gram counts if its likelihood-ratio statistic exceeds ``significance``, and it is
+    ``least_factor`` times as common under one label as under the other; among many documents, even
+    a trifling difference is significant. ``ridge`` is the precision of the weights' prior. Null
+    labels are ignored and repeated rows count each time. If nothing tells the classes apart, every
+    text gets the smoothed share of toxic labels: 0.5 if there are none.
     """
     training = labelled(docs, labels, label, max_training_rows)
     holders, totals = _document_counts(training, grams)
-    features, ratios = _log_count_ratios(holders, totals, significance)
+    features, ratios = _log_count_ratios(holders, totals, significance, least_factor)
     naive_bayes = ToxicityModel(grams, prior_log_odds(totals[1], totals.sum()), features, ratios)
     if not len(features):
         return naive_bayes
@@ -108,7 +110,13 @@ def fit_toxicity(
     regression = LogisticRegression(
         regParam=ridge / float(totals.sum()), standardization=False, maxIter=_ITERATIONS, tol=1e-4
     )
-    fitted = regression.fit(materialize(_scaled_vectors(training, naive_bayes)).frame)
+    spark = docs.sparkSession
+    with passing_stages(spark):
+        path = scratch_path(spark, "examples")
+        _scaled_vectors(training, naive_bayes).write.parquet(path)
+        # Every iteration is a job, so the examples take one wave of tasks.
+        examples = spark.read.parquet(path).coalesce(spark.sparkContext.defaultParallelism)
+        fitted = regression.fit(examples)
     return ToxicityModel(grams, fitted.intercept, features, ratios * fitted.coefficients.toArray())
 
 
@@ -137,7 +145,7 @@ def _document_counts(training: DataFrame, grams: CharacterGrams) -> tuple[np.nda
 
 
 def _log_count_ratios(
-    holders: np.ndarray, totals: np.ndarray, significance: float
+    holders: np.ndarray, totals: np.ndarray, significance: float, least_factor: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams that go with a label, and the log ratio of their smoothed rates under each."""
 
@@ -149,7 +157,9 @@ def _log_count_ratios(
     apart = log_likelihood(clean, totals[0]) + log_likelihood(toxic, totals[1])
     features = seen[2 * (apart - log_likelihood(clean + toxic, totals.sum())) > significance]
     rates = holders[features] / totals + 1 / max(totals.sum(), 1)
-    return features, np.log(rates[:, 1] / rates[:, 0])
+    ratios = np.log(rates[:, 1] / rates[:, 0])
+    is_telling = np.abs(ratios) >= np.log(least_factor)
+    return features[is_telling], ratios[is_telling]
 
 
 def _scaled_vectors(training: DataFrame, naive_bayes: ToxicityModel) -> DataFrame:

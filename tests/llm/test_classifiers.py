@@ -1,6 +1,7 @@
 """Quality and toxicity on made-up texts whose class is known."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,6 +98,15 @@ def test_unseen_forms_of_an_insult_are_toxic_even_at_the_end_of_a_long_text(spar
     assert {row.doc_id for row in result if row.score >= 0.7} == {*range(0, 300, 4), 400}
 
 
+def test_a_slight_difference_is_no_feature_however_many_documents_show_it(spark):
+    # "Grumph" is an insult made up for the test. "Well" is in 60% of toxic texts and 40% of others.
+    known = {n: n % 2 for n in range(4_000)}
+    rows = [(n, "well" * (n % 5 < 2 + known[n]) + " " * 6 + "grumph" * known[n]) for n in known]
+    model = fit_toxicity(corpus(spark, rows), labels_of(spark, "toxic", known))
+    harmless, insult = model.terms(pa.array(["well", "grumph"]))[0].lengths
+    assert harmless == 0 < insult
+
+
 @pytest.mark.parametrize(("known", "share"), [({}, 0.5), ({1: 1, 2: 1, 3: 1}, 0.875)])
 def test_labels_of_one_class_or_none_give_every_text_their_share(spark, known, share):
     docs = corpus(spark, [(n, prose(n, 10)) for n in range(5)])
