@@ -2,6 +2,7 @@
 
 import itertools
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +16,7 @@ from hinterland.runtime import materialize, small_frame
 log = logging.getLogger(__name__)
 
 AXES = ("x", "y", "z")
+RUNNERS_PER_SITE = 16
 # Positions within this squared distance in Earth radii, under a millimetre, are one position.
 _SAME_POSITION = 1e-20
 
@@ -104,22 +106,34 @@ def _partition(vectors: DataFrame, sites: np.ndarray) -> _Partition:
 def _seed_sites(vectors: DataFrame, count: int, seed: int) -> np.ndarray:
     """Draw each site from all places in proportion to their cost (Arthur and Vassilvitskii, 2007).
 
-    One pass draws several places by a race with exponential waiting times. Each is accepted with
-    the share of its cost that the sites accepted before it have left, so few passes are needed.
+    All places run a race with exponential waiting times, and a pass fetches those that lead it.
     """
-    sites, random = np.empty((0, len(AXES))), np.random.default_rng(seed)
+    sites = []
     for draw in itertools.count():
         # Before the first site, every place counts as a whole diameter away.
         costed = vectors.withColumn("cost", F.col("population") * 4.0)
-        if len(sites):
-            costed = _with_nearest(vectors, sites)
+        if sites:
+            costed = _with_nearest(vectors, np.array(sites))
         square = F.col("cost") / F.col("population")
         luck = (F.pmod(F.xxhash64(F.lit(seed), F.lit(draw), "geonameid"), F.lit(2**53)) + 1) / 2**53
-        waits = costed.where(square > _SAME_POSITION).orderBy(-F.log(luck) / F.col("cost"))
-        drawn = waits.select(*AXES, square).take(count)
-        for *position, before in drawn:
-            now = ((sites - position) ** 2).sum(axis=1).min(initial=before)
-            if len(sites) < count and now > max(_SAME_POSITION, random.random() * before):
-                sites = np.vstack([sites, position])
-        if len(sites) == count or not drawn:
-            return sites
+        wait = (-F.log(luck) / F.col("cost")).alias("wait")
+        race = costed.where(square > _SAME_POSITION).select(*AXES, square, wait).orderBy("wait")
+        if leaders := race.take(RUNNERS_PER_SITE * count):
+            sites += itertools.islice(_finishers(np.array(leaders)), count - len(sites))
+        if len(sites) == count or not leaders:
+            return np.array(sites)
+
+
+def _finishers(leaders: np.ndarray) -> Iterator[np.ndarray]:
+    """The positions that finish in turn, for as long as no place outside the leaders could.
+
+    Each finisher lowers the cost of those near it, which stretches the rest of their wait.
+    """
+    positions, (squares, waits) = leaders[:, : len(AXES)], leaders[:, len(AXES) :].T
+    horizon = waits.max()
+    while (now := waits.min(initial=np.inf)) <= horizon:
+        yield (finisher := positions[waits.argmin()])
+        lowered = np.minimum(squares, ((positions - finisher) ** 2).sum(axis=1))
+        runs_on = lowered > _SAME_POSITION
+        waits = now + (waits - now)[runs_on] * squares[runs_on] / lowered[runs_on]
+        positions, squares = positions[runs_on], lowered[runs_on]
