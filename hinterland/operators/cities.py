@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from hinterland.functions.columns import named
 from hinterland.operators.joins import join_lookup
-from hinterland.runtime import INLINE_CITIES, Measured, materialize, small_frame, union_all
+from hinterland.runtime import (
+    INLINE_CITIES,
+    Measured,
+    lasting_stages,
+    materialize,
+    small_frame,
+    union_all,
+)
 from hinterland.schemas import LISTED_CITIES
 
 # Aliases are looked up by this many leading characters, and then checked in full.
@@ -72,7 +79,8 @@ class ListedCities:
     @cached_property
     def _table(self) -> Measured:
         keyed = self.frame.withColumn("_key", F.left("alias", F.lit(ALIAS_KEY_LENGTH)))
-        return materialize(keyed, key_lengths=F.collect_set(F.length("_key")))
+        with lasting_stages():
+            return materialize(keyed, key_lengths=F.collect_set(F.length("_key")))
 
     def _flag_equal(self, records: DataFrame, column: str, flag: str) -> DataFrame:
         if self._is_short:

@@ -33,8 +33,7 @@ def join_lookup(
     If they are, and far smaller, an inner join broadcasts them instead. ``how`` is ``inner``,
     ``left``, ``left_semi`` or ``left_anti``.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join would repeat the copied lookup rows")
+    _refuse_outer_lookup(how)
     lookup = measured(lookup)
     if isinstance(rows, Measured):
         if how == "inner" and rows.fits_broadcast and rows.size * FAR_SMALLER < lookup.size:
@@ -43,12 +42,20 @@ def join_lookup(
         return frame_of(rows).join(lookup.join_side, list(on), how)
 
     rows = rows.frame if isinstance(rows, Measured) else materialize(rows, columnar=True).frame
+    return join_salted(rows, lookup, on, how, fan_out)
+
+
+def join_salted(
+    rows: DataFrame, lookup: Measured, on: Sequence[str], how: str = "inner", fan_out: int = 1
+) -> DataFrame:
+    """The shuffled form of :func:`join_lookup`, for a lookup that grows with the stored rows."""
+    _refuse_outer_lookup(how)
     # A hash depends on the type, which the two sides need not share.
     key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
     capacity = math.ceil(ROWS_PER_TASK.get(rows.sparkSession) / fan_out)
     hot = materialize(_hot_keys(rows.select(key_hash.alias("_key_hash")), capacity))
     if not hot.rows:
-        return rows.join(lookup.join_side, list(on), how)
+        return rows.join(lookup.shuffle_side, list(on), how)
 
     def with_salt_count(side: DataFrame) -> DataFrame:
         return side.join(F.broadcast(hot.frame), key_hash == F.col("_key_hash"), "left")
@@ -59,7 +66,7 @@ def join_lookup(
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     salted = with_salt_count(rows).select(*rows.columns, own_salt)
     copied = with_salt_count(lookup.frame).select(*lookup.frame.columns, every_salt)
-    return salted.join(lookup.derive(copied).join_side, [*on, "_salt"], how).drop("_salt")
+    return salted.join(lookup.derive(copied).shuffle_side, [*on, "_salt"], how).drop("_salt")
 
 
 def join_cells(
@@ -80,6 +87,11 @@ def with_group_values(rows: Measured, by: Sequence[str], **aggregates: Column) -
     return join_lookup(rows.frame, rows.frame.groupBy(*by).agg(*named(**aggregates)), by)
 
 
+def _refuse_outer_lookup(how: str) -> None:
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join would repeat the copied lookup rows")
+
+
 def _hot_keys(hashes: DataFrame, capacity: int) -> DataFrame:
     """Estimate from a sample which keys overfill a task, and how many tasks each one needs."""
     fraction = min(1.0, SAMPLED_ROWS_PER_TASK / capacity)

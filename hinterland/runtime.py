@@ -4,7 +4,7 @@ import math
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field, replace
 from functools import cached_property, reduce
@@ -69,11 +69,22 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def passing_stages(spark: SparkSession) -> Iterator[None]:
     """Release all that is materialized inside the block at its end, as a stream's batch must."""
     with temporary_folder(spark, shared_folder(spark), "batch") as folder:
-        token = _PASSING_FOLDER.set(folder)
-        try:
+        with _stages_in(folder):
             yield
-        finally:
-            _PASSING_FOLDER.reset(token)
+
+
+def lasting_stages() -> AbstractContextManager[None]:
+    """Keep what is materialized inside the block, also within :func:`passing_stages`."""
+    return _stages_in(None)
+
+
+@contextmanager
+def _stages_in(passing_folder: str | None) -> Iterator[None]:
+    token = _PASSING_FOLDER.set(passing_folder)
+    try:
+        yield
+    finally:
+        _PASSING_FOLDER.reset(token)
 
 
 @dataclass(frozen=True)
@@ -104,8 +115,11 @@ class Measured:
     @property
     def join_side(self) -> DataFrame:
         """The frame, marked for the cheapest kind of join that its size allows."""
-        if self.fits_broadcast:
-            return F.broadcast(self.frame)
+        return F.broadcast(self.frame) if self.fits_broadcast else self.shuffle_side
+
+    @property
+    def shuffle_side(self) -> DataFrame:
+        """The frame, marked for the cheapest kind of join that does not broadcast it."""
         fits_memory = self.size <= HASHED_BROADCASTS * BROADCAST_BYTES.get(self.frame.sparkSession)
         return self.frame.hint("shuffle_hash") if fits_memory else self.frame
 
