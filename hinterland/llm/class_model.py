@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from hinterland.llm.corpus import LARGE_CHUNK_BYTES, documents, map_texts, most_frequent
 from hinterland.llm.ragged import Ragged, lower_case_words, mix, pack_rows, strings, utf8_bytes
 from hinterland.llm.word_classes import PSEUDO_COUNT, WordClasses, fit_word_classes
-from hinterland.operators.joins import join_lookup
+from hinterland.operators.joins import join_salted
 from hinterland.runtime import Measured, materialize, passing_stages
 
 ENDING_BYTES = 3
@@ -123,12 +123,11 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     """
     partial = _score_common_words(documents(docs), model.lexicon, model.classes)
     numbered = partial.withColumn("row", F.monotonically_increasing_id())
-    stored = materialize(numbered, columnar=True, rare=F.sum(F.array_size("rare")))
+    stored = materialize(numbered, columnar=True).frame
 
-    rare = stored.frame.select("row", F.explode("rare").alias("word"))
-    rare = Measured(rare, stored.metrics["rare"] or 0, stored.content_bytes)
+    rare = stored.select("row", F.explode("rare").alias("word"))
     # Each rare word has been scored as unseen, so only those in the vocabulary need a correction.
-    corrections = join_lookup(rare, model.vocabulary, ["word"]).groupBy("row").agg(
+    corrections = join_salted(rare, model.vocabulary, ["word"]).groupBy("row").agg(
         F.count("*").alias("rare_known"),
         F.sum(F.log10(F.col("count") / PSEUDO_COUNT + 1)).alias("rare_gain"),
     )
@@ -137,7 +136,7 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     log_total = float(np.log10(model.tokens + PSEUDO_COUNT * (model.distinct_tokens + 1)))
     log_ends = float(np.log10(model.texts + PSEUDO_COUNT))
     score = log_counts + F.col("log_classes")
-    return stored.frame.drop("rare").join(corrections, "row", "left").select(
+    return stored.drop("rare").join(corrections, "row", "left").select(
         "doc_id",
         "n_tokens",
         F.expr(f"n_common + coalesce(rare_known, 0) + {int(model.texts > 0)} AS n_known"),
