@@ -22,9 +22,9 @@ _STROKED_BASES = "sadotdhilo"
 _SILENT = "".join(map(chr, range(0x300, 0x370))) + "'’ʼъь"
 
 # Spellings on which romanisations differ, and what stands for them: plain ones, then patterns.
-_RESPELLINGS = (("ph", "f"), ("x", "ks"), ("q", "k"), ("w", "v"), ("j", "i"), ("y", "i"))
+_RESPELLINGS = {"ph": "f", "kh": "h", "x": "ks", "q": "k", "w": "v", "j": "i", "y": "i"}
 _SOUND_PATTERNS = (
-    ("(s)(?:hch|ch|z)|t?(c)[hz]|([sztk])h|i+(?=[aeou])", "$1$2$3"),
+    ("(s)(?:hch|ch|z)|t?(c)[hz]|([szt])h|i+(?=[aeou])", "$1$2$3"),
     ("t[sz]", "c"),
     (r"(\p{L})\1+", "$1"),
     (r"[^\p{L}\p{N}]+", " "),
@@ -89,7 +89,7 @@ def sound_skeleton(name: ColumnOrName) -> Column:
     ``Москва``, ``Moskva`` and ``Moskwa`` all become ``moskva``. Other scripts stay as they are.
     """
     skeleton = F.translate(F.lower(name), _LETTERS + _SILENT, _PLAIN_LETTERS)
-    for spelling, letters in _RESPELLINGS:
+    for spelling, letters in _RESPELLINGS.items():
         skeleton = F.replace(skeleton, F.lit(spelling), F.lit(letters))
     for pattern, letter in _SOUND_PATTERNS:
         skeleton = F.regexp_replace(skeleton, pattern, letter)
