@@ -7,7 +7,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +18,7 @@ from hinterland.runtime import Measured, materialize, measured
 CHUNK_BYTES = 1 << 19
 # For work that gains from meeting the same words many times in one chunk.
 LARGE_CHUNK_BYTES = 1 << 22
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # What a row counts for beside its text, which bounds the rows of a chunk.
 _ROW_BYTES = 64
 # Keeps the shortlist of a small sample from falling short by chance.
@@ -101,10 +102,23 @@ def map_texts(
     def convert(batches: Batches) -> Batches:
         for chunk in chunks(batches, "text", chunk_bytes):
             yield pa.RecordBatch.from_pydict(function(chunk), arrow_schema)
+        # The worker outlives the task, and NumPy cannot reuse what Arrow's pool holds on to.
+        pa.default_memory_pool().release_unused()
 
+    bound_batches(rows.sparkSession)
     return decodable(rows).mapInArrow(convert, schema)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session send Python one large chunk at a time, unless it has a limit of its own.
+
+    A batch is held outside the heap by both the JVM and the worker, and Spark's default lets one
+    grow to tens of megabytes of text. A longer text still travels whole.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, LARGE_CHUNK_BYTES)
+
+
 def decodable(rows: DataFrame) -> DataFrame:
     """Spark lets a ``text`` hold any bytes; broken ones become the replacement character."""
     return rows.withColumn("text", F.make_valid_utf8("text"))

@@ -21,6 +21,8 @@ from hinterland.llm.ragged import Ragged, offsets_of, pack_rows, ranges
 from hinterland.llm.tokens import Encoder
 from hinterland.runtime import ROWS_PER_TASK, materialize, small_frame
 
+# Encoding a chunk takes working arrays of over twenty times its size.
+_ENCODED_CHUNK_BYTES = LARGE_CHUNK_BYTES // 2
 _PLACEMENT = ("sequence_id", "offset")
 _SLOTS = "size long, first_rank long, end_rank long, in_each long, first_sequence long, at long"
 
@@ -63,7 +65,7 @@ def cut_documents(
         }
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return map_texts(documents(docs), cut, schema, 2 * LARGE_CHUNK_BYTES)
+    return map_texts(documents(docs), cut, schema, _ENCODED_CHUNK_BYTES)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hinterland.llm.corpus import chunks
+from hinterland.llm.corpus import bound_batches, chunks
 from hinterland.llm.ragged import Ragged, code_points, distinct
 
 STATISTICS = (
@@ -45,6 +45,7 @@ def with_statistics(rows: DataFrame) -> DataFrame:
         measured = [pa.record_batch(_statistics(part["text"])) for part in parts]
         return pa.concat_batches(measured).to_struct_array()
 
+    bound_batches(rows.sparkSession)
     # The mark keeps the optimizer from copying the call into every rule that filters on it.
     statistics = measure.asNondeterministic()(F.make_valid_utf8("text"))
     return rows.drop(*STATISTICS).withColumn("text", statistics).select("*", "text.*").drop("text")
