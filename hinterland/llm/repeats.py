@@ -1,57 +1,44 @@
 """Remove text that the corpus repeats, keeping its first occurrence.
 
 Whole paragraphs are matched by MinHash bands, which tolerates small edits; see ``paragraphs``.
-A passage that is pasted into the middle of different paragraphs, or that spans several short ones,
-leaves no two paragraphs similar. For those, MinHash is also taken over every stretch of
-``min_words`` words, as one band of one long shingle. Equal stretches always collide, and
-neighbouring stretches mostly share their minimum, so few rows are shuffled.
+Verbatim repeats that ignore the bounds of paragraphs are found too; see ``passages``.
 """
 
-from functools import reduce
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hinterland.llm.corpus import documents, map_texts
-from hinterland.llm.minhash import Banding, folded_words
+from hinterland.llm.corpus import documents
+from hinterland.llm.minhash import Banding
 from hinterland.llm.paragraphs import repeated_paragraphs
-from hinterland.llm.ragged import Ragged
+from hinterland.llm.passages import repeated_passages
 from hinterland.llm.spans import merge_overlaps, replace_spans
-from hinterland.operators.joins import join_lookup
 from hinterland.runtime import materialize
 
 
-def repeated_spans(
-    docs: DataFrame, min_words: int = 50, banding: Banding = Banding(), slack_words: int = 14
-) -> DataFrame:
-    """The spans to remove, as ``doc_id``, ``start``, ``end`` and the earliest ``source_id``.
+def repeated_spans(docs: DataFrame, min_words: int = 50, banding: Banding = Banding()) -> DataFrame:
+    """The spans to remove, as ``doc_id``, ``start``, ``end`` and the ``source_id`` that they repeat.
 
     Of similar lines with ``min_words`` words or more, the first by id and position stays. A passage
-    of that length which an earlier document holds word for word is always found too, and removed
-    but for at most ``slack_words`` at either end. Nothing shorter than ``min_words - slack_words``
-    is ever removed. Case and the kind of white space don't matter, and words are compared by
-    64-bit hashes.
+    of that length which an earlier document holds word for word goes too, from its first word to
+    its last. Nothing shorter is ever removed. Case and the kind of white space don't matter, and
+    words are compared by 64-bit hashes. Overlapping spans become one, with the least source.
     """
-    if not 0 <= slack_words < min_words:
-        raise ValueError("slack_words must be at least 0 and less than min_words")
+    if min_words < 1:
+        raise ValueError("min_words must be positive")
     texts = documents(docs)
     paragraphs = materialize(repeated_paragraphs(texts, min_words, banding)).frame
-    passages = _repeated_passages(texts, min_words - slack_words, slack_words + 1)
+    passages = repeated_passages(texts, min_words)
     return merge_overlaps(paragraphs.union(passages), ["doc_id"], source_id=F.min("source_id"))
 
 
-def remove_repeats(
-    docs: DataFrame, min_words: int = 50, banding: Banding = Banding(), slack_words: int = 14
-) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_words: int = 50, banding: Banding = Banding()) -> DataFrame:
     """Give each ``doc_id`` its ``text`` without the ``repeated_spans``.
 
     ``removed`` lists those spans, and ``n_removed`` and ``removed_chars`` total them. A null text
     comes back empty. A repeated row comes back repeated, and is no repeat of itself; rows without
     an id and other columns are ignored.
     """
-    spans = repeated_spans(docs, min_words, banding, slack_words)
+    spans = repeated_spans(docs, min_words, banding)
     removals = spans.groupBy("doc_id").agg(
         F.sort_array(F.collect_list(F.struct("start", "end", "source_id"))).alias("removed"),
         F.expr("sum(end - start) AS removed_chars"),
@@ -63,45 +50,3 @@ def remove_repeats(
         F.expr("coalesce(removed, array()) AS removed"),
         replace_spans(F.col("text"), F.col("removed"), lambda _: F.lit("")).alias("text"),
     )
-
-
-def _repeated_passages(texts: DataFrame, shingle_words: int, stretch: int) -> DataFrame:
-    """The shingles that are least among ``stretch`` in a row, here and in an earlier document."""
-
-    def sign(chunk: pa.RecordBatch) -> dict:
-        text, words = folded_words(chunk["text"])
-        windows = words.windows(shingle_words)
-        shingles = text.hashes(words).hashes(windows)
-        least = _sliding_minima(shingles, stretch)
-        owners = shingles.owners[least]
-        starts, ends = words.starts[windows.starts[least]], words.ends[windows.ends[least] - 1]
-        return {
-            "doc_id": chunk["doc_id"].take(owners),
-            "start": starts - text.offsets[owners],
-            "size": ends - starts,
-            "bucket": shingles.values[least].view(np.int64),
-        }
-
-    signed = map_texts(texts, sign, "doc_id long, start int, size int, bucket long")
-    signed = materialize(signed, columnar=True)
-    sources = (
-        signed.frame.groupBy("bucket")
-        .agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
-        .where("source_id < last_id")
-        .drop("last_id")
-    )
-    repeats = join_lookup(signed, sources, ["bucket"]).where("doc_id > source_id")
-    return repeats.selectExpr("doc_id", "start", "start + size AS end", "source_id")
-
-
-def _sliding_minima(hashes: Ragged, stretch: int) -> np.ndarray:
-    """The positions whose hash is least in some ``stretch`` consecutive ones of their row."""
-
-    def slide(function: np.ufunc, values: np.ndarray, padding: tuple[int, int]) -> np.ndarray:
-        padded = np.pad(values, padding)
-        return reduce(function, (padded[step : step + len(values)] for step in range(stretch)))
-
-    whole = hashes.windows(stretch).starts
-    minima = np.zeros_like(hashes.values)
-    minima[whole] = slide(np.minimum, hashes.values, (0, stretch - 1))[whole]
-    return np.flatnonzero(slide(np.maximum, minima, (stretch - 1, 0)) == hashes.values)

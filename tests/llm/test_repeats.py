@@ -1,6 +1,7 @@
 """Repeated paragraphs and passages go, and everything else stays."""
 
 import random
+import re
 from itertools import combinations
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from hinterland.llm.corpus import documents
 from hinterland.llm.minhash import Banding
 from hinterland.llm.paragraphs import WORDS_PER_BLOCK, repeated_paragraphs
+from hinterland.llm.passages import repeated_passages
 from hinterland.llm.repeats import remove_repeats
 from tests.llm.support import (
     ODD_ROWS,
@@ -52,8 +54,31 @@ def test_paragraph_groups_match_a_comparison_of_all_pairs(spark, block_words):
     assert 3 < len(set(firsts.values())) and len(removed) > 50
 
 
+@pytest.mark.parametrize("min_words", [3, 50])
+def test_passages_match_a_comparison_of_all_windows(spark, min_words):
+    chance, stock = random.Random(2), prose(0, 400).split() + ["la"] * 90
+
+    def excerpt() -> str:
+        first = chance.randrange(len(stock))
+        return " ".join(stock[first : first + chance.randrange(2 * min_words + 5)])
+
+    rows = [(n, chance.choice([" ", "\n", " 😀  "]).join(excerpt() for _ in range(n % 5))) for n in range(80)]
+    rows += [(100, rows[9][1]), rows[14], *ODD_ROWS]
+    expected, holders = set(), {}
+    for doc_id, text in sorted(identified(rows)):
+        words = list(re.finditer(r"\S+", text))
+        for window in zip(*(words[at:] for at in range(min_words))):
+            if holders.setdefault(tuple(word[0] for word in window), doc_id) < doc_id:
+                expected |= {(doc_id, at) for at in range(window[0].start(), window[-1].end())}
+
+    found = repeated_passages(documents(corpus(spark, rows)), min_words).collect()
+
+    assert {(row.doc_id, at) for row in found for at in range(row.start, row.end)} == expected
+    assert len({doc_id for doc_id, _ in expected}) > 20
+
+
 def test_repeats_are_cut_out_and_clean_text_is_left_alone(spark):
-    paragraph, passage, short = prose(1, 60), prose(2, 50), prose(3, 35)
+    paragraph, passage, short = prose(1, 60), prose(2, 50), prose(3, 49)
     folded = passage.upper().replace("A ", "A\n")
     rows = [
         (1, f"{paragraph}\n{prose(10, 80)} {passage} {prose(11, 70)}\n{short}"),
@@ -73,6 +98,6 @@ def test_repeats_are_cut_out_and_clean_text_is_left_alone(spark):
     assert found[2].text == f"😀 {prose(12, 20)}\n\n{prose(13, 20)}"
     for doc_id, pasted in ((3, passage), (4, folded)):
         ((start, end, source_id),), text = found[doc_id].removed, texts[doc_id]
-        assert source_id == 1 and text[start:end] in pasted and len(text[start:end].split()) >= 36
+        assert source_id == 1 and text[start:end] == pasted
         assert found[doc_id].text == text[:start] + text[end:]
         assert found[doc_id].removed_chars == end - start
