@@ -6,9 +6,9 @@ of one long shingle: the window's *anchor*. Equal windows always collide, and ne
 mostly share their anchor, so few rows are shuffled.
 
 Collisions are verified in two steps. An anchor's *context* is all the windows around it; if an
-earlier document has the same context, all of it is a repeat. Only where equal anchors have different
-contexts, as at the two ends of a pasted passage, is the text read again and compared window by
-window. The result is that of comparing all windows of the corpus.
+earlier document has the same context, all of it is a repeat. Only where equal anchors have
+different contexts, as at the two ends of a pasted passage, is the text read again and compared
+window by window. The result is that of comparing all windows of the corpus.
 """
 
 from functools import reduce

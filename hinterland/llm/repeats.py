@@ -16,7 +16,7 @@ from hinterland.runtime import materialize
 
 
 def repeated_spans(docs: DataFrame, min_words: int = 50, banding: Banding = Banding()) -> DataFrame:
-    """The spans to remove, as ``doc_id``, ``start``, ``end`` and the ``source_id`` that they repeat.
+    """The spans to remove, as ``doc_id``, ``start``, ``end`` and the ``source_id`` they repeat.
 
     Of similar lines with ``min_words`` words or more, the first by id and position stays. A passage
     of that length which an earlier document holds word for word goes too, from its first word to

@@ -20,7 +20,7 @@ from tests.llm.support import (
     least_reachable,
     prose,
 )
-from tests.support import settings
+from tests.support import LARGE_SCALE_SETTINGS, settings
 
 
 def jaccard(one: str, other: str) -> float:
@@ -54,8 +54,10 @@ def test_paragraph_groups_match_a_comparison_of_all_pairs(spark, block_words):
     assert 3 < len(set(firsts.values())) and len(removed) > 50
 
 
-@pytest.mark.parametrize("min_words", [3, 50])
-def test_passages_match_a_comparison_of_all_windows(spark, min_words):
+@pytest.mark.parametrize(
+    ("min_words", "plan"), [(3, {}), (50, {}), (50, LARGE_SCALE_SETTINGS)], ids=["short", "long", "shuffled"]
+)
+def test_passages_match_a_comparison_of_all_windows(spark, min_words, plan):
     chance, stock = random.Random(2), prose(0, 400).split() + ["la"] * 90
 
     def excerpt() -> str:
@@ -71,7 +73,8 @@ def test_passages_match_a_comparison_of_all_windows(spark, min_words):
             if holders.setdefault(tuple(word[0] for word in window), doc_id) < doc_id:
                 expected |= {(doc_id, at) for at in range(window[0].start(), window[-1].end())}
 
-    found = repeated_passages(documents(corpus(spark, rows)), min_words).collect()
+    with settings(spark, plan):
+        found = repeated_passages(documents(corpus(spark, rows)), min_words).collect()
 
     assert {(row.doc_id, at) for row in found for at in range(row.start, row.end)} == expected
     assert len({doc_id for doc_id, _ in expected}) > 20
