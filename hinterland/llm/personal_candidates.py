@@ -29,12 +29,14 @@ _MAILBOX = "[A-Za-z0-9._%+-]"
 _OCTET = "0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _AT = r"(?: ?[\[(](?:at|AT)[\])] ?| @ | at )"
 _DOT = r"(?: ?[\[(](?:dot|DOT)[\])] ?| dot |\.)"
+_DOMAIN_PART = rf"[A-Za-z0-9-]{{1,63}}+{_DOT}"
 
+# A clue only saves time, so every match of a generator must imply its clue.
 CLUES = {
     "digit": "text RLIKE '[0-9]'",
     "at_sign": "contains(text, '@')",
     "assignment": "contains(text, '=') OR contains(text, ':')",
-    "spelled": r"text RLIKE '[ (\\[](?:@ |(?:at|AT)[)\\]]|dot[ )\\]])'",
+    "spelled": f"text RLIKE r'{_AT}{_DOMAIN_PART}'",
 }
 GENERATORS = (
     Generator(
@@ -55,7 +57,7 @@ GENERATORS = (
         "email",
         "spelled",
         rf"(?<!{_MAILBOX}){_MAILBOX}{{1,64}}+{_AT}"
-        rf"(?:[A-Za-z0-9-]{{1,63}}+{_DOT}){{1,4}}[a-z]{{2,12}}\b",
+        rf"(?:{_DOMAIN_PART}){{1,4}}[a-z]{{2,12}}\b",
     ),
     Generator("ip", "assignment", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){3,7}[0-9A-Fa-f]{1,4}(?![\w:])"),
     Generator("card", "digit", r"[0-9](?<!\w.)[0-9]{3}(?:[ ./-]?[0-9]{4}){3}\b"),

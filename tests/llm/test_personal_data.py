@@ -2,11 +2,14 @@
 
 import random
 import re
+from itertools import product
 
 import pytest
 
+from hinterland.llm.corpus import documents
+from hinterland.llm.personal_candidates import CLUES, candidate_spans
 from hinterland.llm.personal_data import find_personal_data, fit_span_model
-from hinterland.llm.personal_examples import annotated_sentences
+from hinterland.llm.personal_examples import AMBIGUOUS, EVIDENT, SYMBOLS, annotated_sentences
 from tests.llm.support import ODD_ROWS, assert_one_row_each, corpus, identified
 
 
@@ -80,6 +83,34 @@ def test_format_and_context_decide_about_the_other_candidates(spark, model):
     assert [row.redacted for row in result.collect()] == [new or old for old, new in cases.items()]
 
 
+def test_clues_hide_no_candidate(spark, monkeypatch):
+    ats = (" at ", " @ ", "[at]", " [AT] ", "(at)", " (AT)")
+    dots = (".", " dot ", "[dot]", " [DOT] ", "(DOT)", "(dot) ")
+    forms = [form for forms in (*EVIDENT.values(), *AMBIGUOUS.values()) for form in forms]
+    forms += [f"????{at}?????{dot}com" for at, dot in product(ats, dots)]
+    chance = random.Random(0)
+    values = ["".join(chance.choice(SYMBOLS.get(c, c)) for c in form) for form in forms]
+    texts = [lead + value for value in values for lead in ("", "=")]
+    docs = documents(corpus(spark, list(enumerate(texts))))
+
+    gated = sorted(candidate_spans(docs).collect())
+    for clue in CLUES:
+        monkeypatch.setitem(CLUES, clue, "true")
+
+    assert gated == sorted(candidate_spans(docs).collect())
+    assert {row.doc_id // 2 for row in gated} == set(range(len(values)))
+
+
+def test_an_address_with_a_plain_at_is_redacted_after_a_cue(spark, model):
+    cases = {
+        "email: jane at example.com": "email: [EMAIL]",
+        "write to jane at example [DOT] com": "write to [EMAIL]",
+        "have a look at example.com today": None,
+    }
+    result = find_personal_data(corpus(spark, list(enumerate(cases))), model).sort("doc_id")
+    assert [row.redacted for row in result.collect()] == [new or old for old, new in cases.items()]
+
+
 def test_huge_runs_neither_overflow_the_stack_nor_take_quadratic_time(spark, model):
     runs = ["a" * 300_000, "7" * 300_000, "7 " * 30_000, "x@" + "y." * 30_000 + "z", "-" * 300_000]
     rows = [(n, f"{run} key: end@example.org") for n, run in enumerate(runs)]
