@@ -1,7 +1,10 @@
 """Paragraphs that repeat, exactly or nearly, by MinHash banding.
 
-Equal paragraphs become one node. Nodes that collide in a band are compared by exact Jaccard
-similarity, and the links form components, of which only the first paragraph stays.
+Every line is a *piece*, however short. Short lines that follow each other without a blank one are
+also joined into paragraphs, which are pieces too: they tolerate an edit that one short line cannot.
+
+Equal pieces become one node. Nodes that collide in a band are compared by exact Jaccard similarity,
+and the links form components, in which all pieces but the first are repeats.
 
 A bucket is checked in tiles of bounded size. A crowded one is first cut into blocks that each meet
 the bucket's earliest paragraph, which joins a family of near copies in linear time. Only members
@@ -20,7 +23,8 @@ from pyspark.sql import functions as F
 from hinterland.llm.corpus import Batches, map_texts, whole_groups
 from hinterland.llm.links import LINKS, first_of_groups, spanning_links
 from hinterland.llm.minhash import Banding, folded_words
-from hinterland.llm.ragged import Ragged, Spans, offsets_of, ranges
+from hinterland.llm.ragged import Ragged, Rows, Spans, offsets_of, ranges
+from hinterland.llm.spans import merge_overlaps
 from hinterland.operators.graph import connected_components
 from hinterland.operators.joins import join_lookup
 from hinterland.runtime import Measured, Setting, materialize
@@ -29,83 +33,154 @@ WORDS_PER_BLOCK = Setting("spark.hinterland.wordsPerBlock", 50_000)
 
 
 def repeated_paragraphs(texts: DataFrame, min_words: int, banding: Banding) -> DataFrame:
-    """The ``doc_id``, ``start`` and ``end`` of each paragraph to remove, and its ``source_id``.
+    """The ``doc_id``, ``start`` and ``end`` of each run of lines to remove, and its ``source_id``.
 
-    A paragraph is a line of at least ``min_words`` words. The source holds the one that stays.
+    A run is adjacent pieces that each repeat an earlier one, with at least ``min_words`` words in
+    all. The source holds the first occurrence of its longest piece.
     """
-    paragraphs = materialize(_sign_paragraphs(texts, min_words, banding), columnar=True)
-    place = F.struct("doc_id", "line")
-    nodes = materialize(
-        paragraphs.frame.groupBy("node", "words").agg(
-            F.min(place).alias("first"), F.count("*").alias("copies")
-        )
+    pieces = materialize(_sign_pieces(texts, min_words, banding), columnar=True)
+    place = F.struct("doc_id", "line", "last_line")
+    copied = materialize(
+        pieces.frame.groupBy("node")
+        .agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+        .where("copies > 1")
     )
-    members = materialize(_bucket_members(paragraphs, nodes))
-    firsts = first_of_groups(nodes.frame, _links(members, _node_texts(texts, members), banding))
-    located = paragraphs.derive(paragraphs.frame.drop("buckets"))
-    return (
-        join_lookup(located, firsts, ["node"])
-        .where(place != F.col("first"))
-        .select("doc_id", "start", "end", F.col("first.doc_id").alias("source_id"))
+    nodes = (
+        join_lookup(pieces, copied, ["node"], "left")
+        .withColumn("first", F.coalesce("first", place))
+        .where(place == F.col("first"))
+    )
+    members = materialize(_bucket_members(pieces.derive(nodes), min_words))
+    candidates = (
+        copied.frame.union(members.frame.select("node", "first", F.lit(1)))
+        .groupBy("node", "first")
+        .agg(F.max("copies").alias("copies"))
+    )
+    firsts = first_of_groups(candidates, _links(members, _node_texts(texts, members), banding))
+    located = join_lookup(pieces.derive(pieces.frame.drop("buckets")), firsts, ["node"])
+    # Joined lines can share a group with one of their own, of which they are no repeat.
+    return _long_runs(located.where("first.doc_id < doc_id OR first.last_line < line"), min_words)
+
+
+def _long_runs(repeats: DataFrame, min_words: int) -> DataFrame:
+    # Each piece reaches one word further, so that it overlaps its neighbour.
+    in_words = repeats.selectExpr(
+        "doc_id",
+        "struct(start, end, words, first.doc_id AS source_id) AS piece",
+        "word AS start",
+        "word + words + 1 AS end",
+    )
+    runs = merge_overlaps(
+        in_words,
+        ["doc_id"],
+        since=F.min("piece.start"),
+        until=F.max("piece.end"),
+        source_id=F.expr("min_by(piece.source_id, struct(-piece.words, piece.source_id))"),
+    )
+    return runs.where(F.col("end") - F.col("start") > min_words).selectExpr(
+        "doc_id", "since AS start", "until AS end", "source_id"
     )
 
 
-def _sign_paragraphs(texts: DataFrame, min_words: int, banding: Banding) -> DataFrame:
+def _sign_pieces(texts: DataFrame, min_words: int, banding: Banding) -> DataFrame:
     def sign(chunk: pa.RecordBatch) -> dict:
         text, words = folded_words(chunk["text"])
         is_break = text.values == ord("\n")
         lines, breaks = text.runs(~is_break), np.flatnonzero(is_break)
         first, after = np.searchsorted(words.starts, [lines.starts, lines.ends])
-        is_long = after - first >= min_words
-        first, after, owners = first[is_long], after[is_long], lines.owners[is_long]
+        has_words = after > first
+        first, after, owners = first[has_words], after[has_words], lines.owners[has_words]
+        numbers = np.searchsorted(breaks, words.starts[first])
+        numbers -= np.searchsorted(breaks, text.offsets[owners])
+
+        opens = (np.diff(owners, prepend=-1) > 0) | (np.diff(numbers, prepend=0) > 1)
+        blocks = Rows(np.append(np.flatnonzero(opens), len(opens)))
+        joined = _join_lines(blocks.runs(after - first < min_words), first, after, min_words)
+        top, bottom = (np.append(np.arange(len(first)), side) for side in joined)
+        first, after, owners = first[top], after[bottom], owners[top]
 
         bounds = offsets_of(after - first)
         hashes = Ragged(bounds, text.hashes(words).values[ranges(first, after - first)])
         whole = Spans(np.arange(len(bounds)), bounds[:-1], bounds[1:])
-        origins, starts = text.offsets[owners], words.starts[first]
-        buckets = banding.buckets(hashes).ravel()
+        origins, buckets = text.offsets[owners], banding.buckets(hashes).ravel()
         return {
             "doc_id": chunk["doc_id"].take(owners),
-            "line": np.searchsorted(breaks, starts) - np.searchsorted(breaks, origins),
-            "start": starts - origins,
+            "line": numbers[top],
+            "last_line": numbers[bottom],
+            "start": words.starts[first] - origins,
             "end": words.ends[after - 1] - origins,
+            "word": first - words.offsets[owners],
             "words": after - first,
             "node": hashes.hashes(whole).values.view(np.int64),
             "buckets": pa.ListArray.from_arrays(whole.offsets * banding.bands, buckets),
         }
 
-    place = "doc_id long, line int, start int, end int"
+    place = "doc_id long, line int, last_line int, start int, end int, word int"
     return map_texts(texts, sign, f"{place}, words long, node long, buckets array<long>")
 
 
-def _bucket_members(paragraphs: Measured, nodes: Measured) -> DataFrame:
-    """The nodes of each bucket that has several. Of buckets with the same nodes, one is enough."""
-    banded = paragraphs.frame.select("node", F.explode("buckets").alias("bucket"))
-    is_shared = (F.min("node") < F.max("node")).alias("is_shared")
+def _join_lines(short: Spans, first: np.ndarray, after: np.ndarray, min_words: int) -> np.ndarray:
+    """The top and the bottom lines of the paragraphs that stretches of ``short`` lines make.
+
+    A paragraph ends once it has ``min_words`` words, unless the rest is too short for another.
+    """
+    joined = []
+    for top, end in zip(short.starts, short.ends):
+        while top < end and after[end - 1] - first[top] >= min_words:
+            bottom = after.searchsorted(first[top] + min_words)
+            if after[end - 1] - after[bottom] < min_words:
+                bottom = end - 1
+            joined.append((top, bottom))
+            top = bottom + 1
+    return np.array(joined, np.int64).reshape(-1, 2).T
+
+
+def _bucket_members(nodes: Measured, min_words: int) -> DataFrame:
+    """The nodes of each bucket that has several. Of buckets with the same nodes, one is enough.
+
+    Lines meet lines, and paragraphs meet paragraphs. A long line is both.
+    """
+    banded = nodes.frame.selectExpr(
+        "node",
+        "words",
+        "first",
+        "line = last_line AS is_line",
+        f"words >= {min_words} AS is_paragraph",
+        "explode(buckets) AS bucket",
+    )
+    is_shared = F.expr("count_if(is_line) > 1 OR count_if(is_paragraph) > 1 AS is_shared")
     shared = banded.groupBy("bucket").agg(is_shared).where("is_shared").select("bucket")
-    bounded = Measured(banded, paragraphs.content_bytes // 8, 0)
-    members = materialize(join_lookup(bounded, shared, ["bucket"], "left_semi").distinct())
+    bounded = Measured(banded, nodes.content_bytes // 8, 0)
+    apart = "array_compact(array(if(is_line, bucket, NULL), if(is_paragraph, ~bucket, NULL)))"
+    members = materialize(
+        join_lookup(bounded, shared, ["bucket"], "left_semi")
+        .selectExpr("node", "words", "first", f"explode({apart}) AS bucket")
+        .distinct(),
+        columnar=True,
+    )
     different = (
         members.frame.groupBy("bucket")
         .agg(F.count("*").alias("size"), F.bit_xor("node").alias("content"))
+        .where("size > 1")
         .groupBy("size", "content")
         .agg(F.min("bucket").alias("bucket"))
         .select("bucket")
     )
-    return join_lookup(members, different, ["bucket"], "left_semi").join(nodes.frame, "node")
+    return join_lookup(members, different, ["bucket"], "left_semi")
 
 
 def _node_texts(texts: DataFrame, members: Measured) -> DataFrame:
-    """Fetch the text of each colliding node from its first paragraph."""
+    """Fetch the text of each colliding node from its first piece."""
     wanted = members.frame.groupBy("first.doc_id").agg(
-        F.collect_set(F.struct("node", "first.line")).alias("wanted")
+        F.collect_set(F.struct("node", "first.line", "first.last_line")).alias("wanted")
     )
+    text = "array_join(slice(lines, p.line + 1, p.last_line - p.line + 1), ' ')"
     found = (
         texts.join(materialize(wanted).join_side, "doc_id")
         .selectExpr("wanted", r"split(text, '\n') AS lines")
-        .selectExpr("inline(transform(wanted, p -> struct(p.node, get(lines, p.line) AS text)))")
+        .selectExpr(f"inline(transform(wanted, p -> struct(p.node, {text} AS text)))")
     )
-    return materialize(found.where("text IS NOT NULL").distinct(), columnar=True).frame
+    return materialize(found.where("text != ''").distinct(), columnar=True).frame
 
 
 def _links(members: Measured, node_texts: DataFrame, banding: Banding) -> DataFrame:

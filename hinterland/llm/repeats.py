@@ -18,10 +18,11 @@ from hinterland.runtime import materialize
 def repeated_spans(docs: DataFrame, min_words: int = 50, banding: Banding = Banding()) -> DataFrame:
     """The spans to remove, as ``doc_id``, ``start``, ``end`` and the ``source_id`` they repeat.
 
-    Of similar lines with ``min_words`` words or more, the first by id and position stays. A passage
-    of that length which an earlier document holds word for word goes too, from its first word to
-    its last. Nothing shorter is ever removed. Case and the kind of white space don't matter, and
-    words are compared by 64-bit hashes. Overlapping spans become one, with the least source.
+    Of similar lines or paragraphs, the first by id and position stays. The others go where they
+    have ``min_words`` words or more, alone or with the repeats next to them. A passage of that
+    length which an earlier document holds word for word goes too, from its first word to its last.
+    Nothing shorter is ever removed. Case and the kind of white space don't matter, and words are
+    compared by 64-bit hashes. Overlapping spans become one, with the least source.
     """
     if min_words < 1:
         raise ValueError("min_words must be positive")

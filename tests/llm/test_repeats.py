@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -104,3 +104,30 @@ def test_repeats_are_cut_out_and_clean_text_is_left_alone(spark):
         assert source_id == 1 and text[start:end] == pasted
         assert found[doc_id].text == text[:start] + text[end:]
         assert found[doc_id].removed_chars == end - start
+
+
+def test_edited_passages_in_short_lines_go_and_shorter_repeats_stay(spark):
+    def broken(text: str, *cuts: int) -> str:
+        return "\n".join(" ".join(text.split()[a:b]) for a, b in pairwise([0, *cuts, None]))
+
+    run, whole, wrapped, short = prose(1, 50), prose(2, 96), prose(3, 70), prose(4, 49)
+    gone = {
+        5: broken(edited(run, 24), 25, 47).replace("\n", "\n\n"),
+        6: broken(edited(whole, 25, 46), 25, 73, 75),
+        7: broken(edited(wrapped, 35), *range(10, 70, 10)),
+        9: f"{short} {prose(5, 2)}",
+    }
+    rows = [
+        (1, f"{prose(10, 30)}\n{broken(run, 25, 47)}"),
+        (2, broken(whole, 25, 73, 75)),
+        (3, wrapped),
+        (4, f"{short}\n{prose(11, 2)}"),
+        (5, f"😀 {prose(12, 9)}\n{gone[5]}\n{prose(13, 9)}"),
+        (8, f"{prose(14, 30)}\n{short}\n{prose(15, 30)}"),
+        *((n, gone[n]) for n in (6, 7, 9)),
+    ]
+
+    removed = repeated_paragraphs(documents(corpus(spark, rows)), 50, Banding()).collect()
+
+    found = sorted((r.doc_id, dict(rows)[r.doc_id][r.start : r.end], r.source_id) for r in removed)
+    assert found == [(5, gone[5], 1), (6, gone[6], 2), (7, gone[7], 3), (9, gone[9], 4)]
