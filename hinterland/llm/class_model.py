@@ -6,10 +6,11 @@ on its own. The others are too rare to be placed by their own neighbours, and mo
 share an ending; that also gives a class to a word that was never seen.
 
 The vocabulary is a table with the exact count of every training word, however many there are.
-Tasks carry the counts of the common words, which are the hot keys, and the rest are joined.
+Tasks carry the counts and classes of the most frequent words, which are the hot keys, and the rest
+are joined. While they are clustered, joined words are told apart by 64-bit hashes.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +18,27 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hinterland.llm.corpus import LARGE_CHUNK_BYTES, documents, map_texts, most_frequent
-from hinterland.llm.ragged import Ragged, lower_case_words, mix, pack_rows, strings, utf8_bytes
+from hinterland.llm.corpus import (
+    LARGE_CHUNK_BYTES,
+    Batches,
+    chunks,
+    documents,
+    map_texts,
+    most_frequent,
+)
+from hinterland.llm.ragged import (
+    Ragged,
+    Spans,
+    lower_case_words,
+    mix,
+    pack_rows,
+    strings,
+    unpack_rows,
+    utf8_bytes,
+)
 from hinterland.llm.word_classes import PSEUDO_COUNT, WordClasses, fit_word_classes
-from hinterland.operators.joins import join_salted
-from hinterland.runtime import Measured, materialize, passing_stages
+from hinterland.operators.joins import join_lookup, join_salted
+from hinterland.runtime import Measured, lasting_stages, materialize, passing_stages
 
 ENDING_BYTES = 3
 # Longer words are always joined, which bounds the bytes that tasks carry.
@@ -55,7 +72,10 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class ClassModel:
-    """The ``count`` of each ``word`` in the vocabulary, and the classes of the lexicon's units."""
+    """The ``count`` of each ``word`` in the vocabulary, and the classes of the lexicon's units.
+
+    A word that chose its class without being carried has it as its ``home`` in the vocabulary.
+    """
 
     vocabulary: Measured
     lexicon: Lexicon
@@ -85,32 +105,39 @@ def fit_class_model(
 ) -> ClassModel:
     """Learn from every word of ``docs``: those between ASCII white space, with A to Z lowered.
 
-    Tasks carry the ``carried_words`` most frequent words. Each of them that occurs ``least_count``
-    times is given a class of its own choice, and the first ``seed_words`` start the clustering. A
-    null text is empty, and repeated rows count each time.
+    Each word that occurs ``least_count`` times is given a class of its own choice, and the first
+    ``seed_words`` start the clustering. Tasks carry those seeds, and the ``carried_words`` most
+    frequent words, which changes only the plan. A null text is empty, and repeated rows count each
+    time.
     """
     if min(class_count, endings) < 1 or min(seed_words, carried_words) < 0:
         raise ValueError("classes and endings must be positive, and numbers of words not negative")
     training = documents(docs)
     vocabulary = _count_words(training, endings)
     short = vocabulary.frame.where(F.octet_length("word") <= LONGEST_CARRIED_WORD)
-    common = most_frequent(short, carried_words, "word")
+    common = most_frequent(short, max(carried_words, seed_words), "word")
     words, counts = common["word"].combine_chunks(), common["count"].to_numpy()
     left_endings = common["ending"].to_numpy()[counts >= least_count]
     lexicon = Lexicon(words.cast(pa.large_string()), counts, len(left_endings), endings)
 
+    joined = materialize(_joined_words(vocabulary.frame, lexicon, least_count))
+
     # A single word has left the group of its ending, but unless it is a seed it starts out there.
     unit_words = np.repeat([0, 1], [1 + endings, lexicon.single_words])
-    for unit, count in vocabulary.frame.groupBy("ending").count().collect():
+    grouped = vocabulary.frame.where(F.col("count") < least_count)
+    for unit, count in grouped.groupBy("ending").count().collect():
         unit_words[unit] = count
-    np.subtract.at(unit_words, left_endings, 1)
     seed_of_unit = np.arange(lexicon.unit_count)
     seed_of_unit[1 + endings + seed_words :] = left_endings[seed_words:]
 
     with passing_stages(docs.sparkSession):
         encoded = materialize(_encode(training, lexicon)).frame
-        classes = fit_word_classes(encoded, seed_of_unit, unit_words, class_count)
-    return ClassModel(vocabulary.derive(vocabulary.frame.drop("ending")), lexicon, classes)
+        neighbours = materialize(_neighbours(encoded, joined, endings)) if joined.rows else None
+        units = encoded.select("units")
+        classes = fit_word_classes(units, seed_of_unit, unit_words, class_count, neighbours)
+        with lasting_stages():
+            vocabulary = _with_homes(vocabulary, joined, classes.homes)
+    return ClassModel(vocabulary, lexicon, replace(classes, homes=None))
 
 
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -125,17 +152,20 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     numbered = partial.withColumn("row", F.monotonically_increasing_id())
     stored = materialize(numbered, columnar=True).frame
 
-    rare = stored.select("row", F.explode("rare").alias("word"))
+    rare = stored.select("row", F.inline("rare"))
+    move = F.struct("position", "before", "shown", "after", "home")
     # Each rare word has been scored as unseen, so only those in the vocabulary need a correction.
     corrections = join_salted(rare, model.vocabulary, ["word"]).groupBy("row").agg(
         F.count("*").alias("rare_known"),
         F.sum(F.log10(F.col("count") / PSEUDO_COUNT + 1)).alias("rare_gain"),
+        F.collect_list(F.when(F.col("home") != F.col("shown"), move)).alias("moves"),
     )
+    corrections = _score_moves(corrections, model.classes.log_steps)
 
     log_counts = F.col("log_counts") + F.coalesce("rare_gain", F.lit(0.0))
     log_total = float(np.log10(model.tokens + PSEUDO_COUNT * (model.distinct_tokens + 1)))
     log_ends = float(np.log10(model.texts + PSEUDO_COUNT))
-    score = log_counts + F.col("log_classes")
+    score = log_counts + F.col("log_classes") + F.coalesce("class_gain", F.lit(0.0))
     return stored.drop("rare").join(corrections, "row", "left").select(
         "doc_id",
         "n_tokens",
@@ -163,14 +193,103 @@ def _count_words(training: DataFrame, endings: int) -> Measured:
     return materialize(totals, columnar=True)
 
 
+def _keys(words: Ragged) -> np.ndarray:
+    whole = Spans(np.arange(len(words) + 1), words.offsets[:-1], words.offsets[1:])
+    return words.hashes(whole).values.view(np.int64)
+
+
+def _around(rows: Ragged, positions: np.ndarray) -> list[np.ndarray]:
+    """The values before, at and after these positions, with 0 beyond the ends of a row."""
+    padded = np.insert(rows.values, rows.offsets, 0)
+    at = positions + rows.offsets.searchsorted(positions, "right")
+    return [padded[at + step] for step in (-1, 0, 1)]
+
+
+def _joined_words(vocabulary: DataFrame, lexicon: Lexicon, least_count: int) -> DataFrame:
+    """Each ``word`` that chooses its own class but is not carried, with its ``key``."""
+    count, word = F.col("count"), F.col("word")
+    chosen = vocabulary.where(count >= least_count)
+    if len(lexicon.words):
+        least, last = int(lexicon.counts[-1]), lexicon.words[-1].as_py()
+        is_rarer = (count < least) | ((count == least) & (word > last))
+        chosen = chosen.where(is_rarer | (F.octet_length(word) > LONGEST_CARRIED_WORD))
+
+    def keyed(chunk: pa.RecordBatch) -> dict:
+        return {"word": chunk["text"], "key": _keys(utf8_bytes(chunk["text"]))}
+
+    return map_texts(chosen.select(word.alias("text")), keyed, "word string, key long")
+
+
 def _encode(training: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """The texts as packed ``units``, which the rounds of clustering read far faster than words."""
+    """The texts as packed ``units``, which the rounds of clustering read far faster than words.
+
+    ``keys`` tells apart the words that show as the unit of their ending.
+    """
 
     def encode(chunk: pa.RecordBatch) -> dict:
         texts, words = lower_case_words(chunk["text"])
-        return {"units": pack_rows(Ragged(texts.offsets, lexicon.look_up(words)[0]))}
+        units = lexicon.look_up(words)[0]
+        grouped = np.flatnonzero(units <= lexicon.endings)
+        halves = _keys(words.take(grouped)).view(np.uint32)
+        return {
+            "units": pack_rows(Ragged(texts.offsets, units)),
+            "keys": pack_rows(Ragged(2 * grouped.searchsorted(texts.offsets), halves)),
+        }
+
+    return map_texts(training, encode, "units binary, keys binary", LARGE_CHUNK_BYTES)
+
+
+def _neighbours(encoded: DataFrame, joined: Measured, endings: int) -> DataFrame:
+    """Count what stands on either side of each joined word."""
+    names = ["before", "unit", "after", "before_key", "key", "after_key"]
+
+    def surround(batches: Batches) -> Batches:
+        for chunk in chunks(batches, "units"):
+            units = unpack_rows(chunk["units"])
+            grouped = np.flatnonzero(units.values <= endings)
+            keys = np.zeros(len(units.values), np.int64)
+            keys[grouped] = unpack_rows(chunk["keys"]).values.view(np.int64)
+            shown = _around(Ragged(units.offsets, units.values.astype(np.int32)), grouped)
+            yield pa.record_batch([*shown, *_around(Ragged(units.offsets, keys), grouped)], names)
+
+    schema = ", ".join(f"{name} {'long' if 'key' in name else 'int'}" for name in names)
+    wanted = joined.derive(joined.frame.select("key"))
+    sides = "stack(2, 0, after, nullif(after_key, 0), 1, before, nullif(before_key, 0))"
+    return (
+        join_lookup(encoded.mapInArrow(surround, schema), wanted, ["key"], "left_semi")
+        .selectExpr("key", "unit", f"{sides} AS (side, neighbour, other)")
+        .repartition("key", "side")
+        .groupBy("key", "unit", "side", "neighbour", "other")
+        .agg(F.count("*").cast("int").alias("count"))
+        .sortWithinPartitions("key")
+    )
+
+
+def _with_homes(vocabulary: Measured, joined: Measured, homes: Measured | None) -> Measured:
+    words = vocabulary.frame.drop("ending")
+    if homes is None:
+        return vocabulary.derive(words.withColumn("home", F.lit(None).cast("int")))
+    chosen = joined.derive(joined.frame.join(homes.join_side, "key").drop("key"))
+    return materialize(words.join(chosen.shuffle_side, "word", "left"), columnar=True)
+
+
+def _score_moves(rows: DataFrame, steps: np.ndarray) -> DataFrame:
+    """Turn the ``moves`` of a text's words, from their ending's class, into its ``class_gain``."""
+
+    def score(batches: Batches) -> Batches:
+        for batch in filter(len, batches):
+            moves = batch["moves"]
+            owners = np.repeat(np.arange(len(moves)), moves.value_lengths().to_numpy())
+            position, before, shown, after, home = (x.to_numpy() for x in moves.flatten().flatten())
+            follows = (np.diff(position, prepend=0) == 1) & (np.diff(owners, prepend=-1) == 0)
+            into = steps[np.where(follows, np.roll(home, 1), before), home] - steps[before, shown]
+            # The step between two words that both moved is counted with the second.
+            out = np.where(np.roll(follows, -1), 0, steps[home, after] - steps[shown, after])
+            gains = pa.array(np.bincount(owners, into + out, len(moves)), pa.float64())
+            yield batch.drop_columns("moves").append_column("class_gain", gains)
 
-    return map_texts(training, encode, "units binary", LARGE_CHUNK_BYTES)
+    schema = rows.drop("moves").withColumn("class_gain", F.lit(0.0)).schema.toNullable()
+    return rows.withColumn("moves", F.sort_array("moves")).mapInArrow(score, schema)
 
 
 def _score_common_words(texts: DataFrame, lexicon: Lexicon, classes: WordClasses) -> DataFrame:
@@ -179,14 +298,21 @@ def _score_common_words(texts: DataFrame, lexicon: Lexicon, classes: WordClasses
         units, counts = lexicon.look_up(words)
         rare = np.flatnonzero(counts == 0)
         rare_offsets = np.searchsorted(rare, rows.offsets)
+        shown = _around(Ragged(rows.offsets, classes.of_unit[units].astype(np.int16)), rare)
+        position = (rare - np.repeat(rows.offsets[:-1], np.diff(rare_offsets))).astype(np.int32)
+        listed = pa.StructArray.from_arrays(
+            [strings(words).take(rare), position, *shown],
+            ["word", "position", "before", "shown", "after"],
+        )
         return {
             "doc_id": chunk["doc_id"],
             "n_tokens": rows.lengths + 1,
             "n_common": rows.lengths - np.diff(rare_offsets),
             "log_counts": rows.sums(np.log10(counts + PSEUDO_COUNT)),
             "log_classes": classes.log_chances(Ragged(rows.offsets, units)),
-            "rare": pa.ListArray.from_arrays(rare_offsets, strings(words).take(rare)),
+            "rare": pa.ListArray.from_arrays(rare_offsets, listed),
         }
 
     sums = "n_tokens long, n_common long, log_counts double, log_classes double"
-    return map_texts(texts, score, f"doc_id long, {sums}, rare array<string>", LARGE_CHUNK_BYTES)
+    rare = "array<struct<word string, position int, before short, shown short, after short>>"
+    return map_texts(texts, score, f"doc_id long, {sums}, rare {rare}", LARGE_CHUNK_BYTES)

@@ -23,14 +23,15 @@ _PARTS = "block long, cells array<short>, counts array<int>"
 def tally(
     rows: DataFrame,
     column: str,
-    cells_of: Callable[[pa.RecordBatch], np.ndarray],
+    cells_of: Callable[[pa.RecordBatch], np.ndarray | tuple[np.ndarray, np.ndarray]],
     shape: tuple[int, int],
     summarize: Callable[[np.ndarray], np.ndarray] = np.asarray,
 ) -> np.ndarray:
     """Fill a table of that ``shape`` from chunks of the rows, which are sized by ``column``.
 
-    ``cells_of`` numbers the cells line by line. ``summarize`` turns finished lines into as many
-    lines of integers while they are still in their task, so the counts need never be gathered.
+    ``cells_of`` numbers the cells line by line, and may add a weight for each, also a negative one.
+    ``summarize`` turns finished lines into as many lines of integers while they are still in their
+    task, so the counts need never be gathered.
     """
     height, width = shape
     if width > GREATEST_WIDTH:
@@ -41,11 +42,13 @@ def tally(
     def count(batches: Batches) -> Batches:
         counts, entered = np.zeros(height * width, np.int32), 0
         for cells in map(cells_of, chunks(batches, column)):
-            if entered + len(cells) > CELLS_PER_PART:
+            cells, weights = cells if isinstance(cells, tuple) else (cells, np.int32(1))
+            amount = int(np.abs(weights).sum()) if weights.ndim else len(cells)
+            if entered + amount > CELLS_PER_PART:
                 yield _filled_cells(counts, block_cells)
                 counts[:] = entered = 0
-            np.add.at(counts, cells, np.int32(1))
-            entered += len(cells)
+            np.add.at(counts, cells, weights)
+            entered += amount
         yield _filled_cells(counts, block_cells)
 
     def add_up(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,7 +70,7 @@ def tally(
 
 
 def _filled_cells(counts: np.ndarray, block_cells: int) -> pa.RecordBatch:
-    filled = np.flatnonzero(counts > 0)
+    filled = np.flatnonzero(counts != 0)
     blocks, cells = np.divmod(filled, block_cells)
     bounds = np.append(np.flatnonzero(np.diff(blocks, prepend=-1)), len(filled))
     lists = (pa.ListArray.from_arrays(bounds, x) for x in (cells.astype(np.int16), counts[filled]))

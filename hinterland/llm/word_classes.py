@@ -5,31 +5,47 @@ with 0 for the boundary of a text. First the units are merged into a few thousan
 exchanged one at a time on the table of their bigrams. Then all units are exchanged side by side
 (after Uszkoreit and Brants, 2008): Spark counts the classes around each unit, and the unit moves to
 the class under which those neighbours are likeliest.
+
+A word that tasks do not carry is *joined*: the texts show the unit of its group, and its own class
+is kept in a table. It moves by the same rule, and its bigrams are taken off that unit's counts.
 """
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from hinterland.llm.corpus import Batches, whole_groups
 from hinterland.llm.exchange import class_bigrams, exchange_clustering
-from hinterland.llm.ragged import Ragged, unpack_rows
+from hinterland.llm.ragged import Ragged, pack_rows, unpack_rows
 from hinterland.llm.tally import tally
+from hinterland.operators.joins import join_lookup
+from hinterland.runtime import Measured, materialize
 
 PSEUDO_COUNT = 0.5
 # A round that lowers the training perplexity by less than this share is the last.
 TOLERANCE = 0.02
 
+_HOMES = "key long, home int"
+_PLACED = ("unit", "home", "side", "neighbour", "other_home", "count")
+
 
 @dataclass(frozen=True)
 class WordClasses:
-    """The class ``of_unit``, the ``pairs`` of classes in the corpus, and the words in each unit."""
+    """The class ``of_unit``, the ``pairs`` of classes in the corpus, and the words in each unit.
+
+    ``homes`` has the class of each joined word's ``key``, and ``joined_words`` counts them by class.
+    """
 
     of_unit: np.ndarray
     pairs: np.ndarray
     unit_words: np.ndarray
+    joined_words: np.ndarray | int = 0
+    homes: Measured | None = None
 
     @cached_property
     def log_steps(self) -> np.ndarray:
@@ -38,10 +54,12 @@ class WordClasses:
         Transitions lean on the classes' own frequencies, and each class has room for a new word.
         """
         size, totals = len(self.pairs), self.pairs.sum(axis=0)
-        frequencies = (totals + PSEUDO_COUNT) * (np.bincount(self.of_unit, minlength=size) > 0)
+        is_used = np.bincount(self.of_unit, minlength=size) + self.joined_words > 0
+        frequencies = (totals + PSEUDO_COUNT) * is_used
         transitions = self.pairs + size * frequencies / frequencies.sum()
         transitions /= transitions.sum(axis=1, keepdims=True)
-        sizes = totals + PSEUDO_COUNT * (np.bincount(self.of_unit, self.unit_words, size) + 1)
+        words = np.bincount(self.of_unit, self.unit_words, size) + self.joined_words
+        sizes = totals + PSEUDO_COUNT * (words + 1)
         sizes[0] = 1
         return np.log10(transitions.clip(np.finfo(float).tiny)) - np.log10(sizes)
 
@@ -57,16 +75,30 @@ class WordClasses:
 
 
 def fit_word_classes(
-    encoded: DataFrame, seed_of_unit: np.ndarray, unit_words: np.ndarray, class_count: int
+    encoded: DataFrame,
+    seed_of_unit: np.ndarray,
+    unit_words: np.ndarray,
+    class_count: int,
+    neighbours: Measured | None = None,
 ) -> WordClasses:
-    """Cluster the packed ``units`` of a stored table. Class 0 is the boundary alone."""
+    """Cluster the packed ``units`` of a stored table. Class 0 is the boundary alone.
+
+    ``neighbours`` has the ``key`` and ``unit`` of each joined word, and the ``count`` of each
+    ``neighbour`` unit after it (``side`` 0) or before it (1). If the neighbour is a joined word
+    too, ``other`` is its key.
+    """
     size = class_count + 1
     bigrams = _count_pairs(encoded, seed_of_unit, seed_of_unit.max() + 1)
     of_seed = exchange_clustering(bigrams, class_count)
     classes = WordClasses(of_seed[seed_of_unit], class_bigrams(bigrams, of_seed, size), unit_words)
+    placed = None
+    if neighbours:
+        classes, placed = _settle(classes, neighbours, _first_homes(neighbours, classes.of_unit))
     while True:
-        of_unit = _exchange_all(encoded, classes)
-        moved = WordClasses(of_unit, _count_pairs(encoded, of_unit, size), unit_words)
+        moved = replace(classes, of_unit=_exchange_all(encoded, classes, placed))
+        if neighbours:
+            moved, placed = _settle(moved, neighbours, _exchange_joined(placed, classes))
+        moved = replace(moved, pairs=_count_pairs(encoded, moved.of_unit, size, placed))
         if moved.perplexity > (1 - TOLERANCE) * classes.perplexity:
             # Units that move at once can spoil each other's gain.
             return min(classes, moved, key=lambda each: each.perplexity)
@@ -80,7 +112,9 @@ def _bigrams(words: Ragged) -> tuple[Ragged, Ragged]:
     return after.previous(0), after
 
 
-def _count_pairs(encoded: DataFrame, group_of_unit: np.ndarray, size: int) -> np.ndarray:
+def _count_pairs(
+    encoded: DataFrame, group_of_unit: np.ndarray, size: int, placed: DataFrame | None = None
+) -> np.ndarray:
     """How often each group of units follows each other."""
 
     def cells(chunk: pa.RecordBatch) -> np.ndarray:
@@ -88,10 +122,19 @@ def _count_pairs(encoded: DataFrame, group_of_unit: np.ndarray, size: int) -> np
         before, after = _bigrams(Ragged(units.offsets, group_of_unit[units.values]))
         return before.values * size + after.values
 
-    return tally(encoded, "units", cells, (size, size))
+    def corrections(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        unit, home, side, neighbour, other_home, count = _placed_columns(chunk)
+        own, shown = group_of_unit[unit], group_of_unit[neighbour]
+        first, second = np.append(home, own), np.append(_actual(other_home, shown), shown)
+        # A bigram of two joined words is listed under both.
+        count = count * ((side == 0) | (other_home == 0))
+        pairs = np.where(np.tile(side, 2), second * size + first, first * size + second)
+        return pairs, np.append(count, -count)
+
+    return _tally_both(encoded, cells, placed, corrections, (size, size))
 
 
-def _exchange_all(encoded: DataFrame, classes: WordClasses) -> np.ndarray:
+def _exchange_all(encoded: DataFrame, classes: WordClasses, placed: DataFrame | None) -> np.ndarray:
     """The best class of every unit while all others stay. One that never occurs keeps its own."""
     of_unit, steps, size = classes.of_unit, classes.log_steps, len(classes.pairs)
 
@@ -100,9 +143,103 @@ def _exchange_all(encoded: DataFrame, classes: WordClasses) -> np.ndarray:
         followers, leaders = 2 * first * size, (2 * second + 1) * size
         return np.concatenate([followers + of_unit[second], leaders + of_unit[first]])
 
+    def corrections(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        unit, home, side, neighbour, other_home, count = _placed_columns(chunk)
+        own, facing = (2 * unit + side) * size, (2 * neighbour + 1 - side) * size
+        seen = count * (other_home == 0)
+        cells = [own + of_unit[neighbour], facing + of_unit[unit], facing + home]
+        return np.concatenate(cells), np.concatenate([-count, -seen, seen])
+
     def best_class(counts: np.ndarray) -> np.ndarray:
-        fits = counts @ np.vstack([steps.T, steps])[:, 1:]
-        return (1 + fits.argmax(axis=1, keepdims=True)) * counts.any(axis=1, keepdims=True)
+        return (_likeliest(counts, steps) * counts.any(axis=1))[:, None]
 
-    best = tally(encoded, "units", neighbours, (len(of_unit), 2 * size), best_class).ravel()
+    shape = (len(of_unit), 2 * size)
+    best = _tally_both(encoded, neighbours, placed, corrections, shape, best_class).ravel()
     return np.where((best > 0) & (of_unit > 0), best, of_unit)
+
+
+def _exchange_joined(placed: DataFrame, classes: WordClasses) -> DataFrame:
+    """The best class of every joined word while all others stay."""
+    of_unit, steps, size = classes.of_unit, classes.log_steps, len(classes.pairs)
+
+    def summarize(batches: Batches) -> Batches:
+        for batch in filter(len, batches):
+            _, _, side, neighbour, other_home, count = _placed_columns(batch)
+            keys, at = np.unique(batch["key"].to_numpy(), return_inverse=True)
+            counts = np.zeros((len(keys), 2 * size), np.int32)
+            np.add.at(counts, (at, side * size + _actual(other_home, of_unit[neighbour])), count)
+            rows, cells = np.nonzero(counts)
+            entries = np.column_stack([cells, counts[rows, cells]]).ravel()
+            packed = pack_rows(Ragged(2 * rows.searchsorted(np.arange(len(keys) + 1)), entries))
+            yield pa.record_batch({"key": keys, "entries": packed})
+
+    def choose(batches: Batches) -> Batches:
+        for batch in whole_groups(batches, "key"):
+            keys, at = np.unique(batch["key"].to_numpy(), return_inverse=True)
+            entries, counts = unpack_rows(batch["entries"]), np.zeros((len(keys), 2 * size))
+            cells, amounts = entries.values.reshape(-1, 2).T
+            np.add.at(counts, (entries.spread(at)[::2], cells), amounts.astype(float))
+            yield pa.record_batch({"key": keys, "home": _likeliest(counts, steps).astype(np.int32)})
+
+    parts = placed.mapInArrow(summarize, "key long, entries binary")
+    return parts.repartition("key").sortWithinPartitions("key").mapInArrow(choose, _HOMES)
+
+
+def _likeliest(counts: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    return 1 + (counts @ np.vstack([steps.T, steps])[:, 1:]).argmax(axis=1)
+
+
+def _first_homes(neighbours: Measured, of_unit: np.ndarray) -> DataFrame:
+    """Each joined word starts in the class of its group."""
+
+    def look_up(batches: Batches) -> Batches:
+        for batch in batches:
+            homes = of_unit[batch["unit"].to_numpy()].astype(np.int32)
+            yield pa.record_batch({"key": batch["key"], "home": homes})
+
+    units = neighbours.frame.groupBy("key").agg(F.min("unit").alias("unit"))
+    return units.mapInArrow(look_up, _HOMES)
+
+
+def _settle(
+    classes: WordClasses, neighbours: Measured, chosen: DataFrame
+) -> tuple[WordClasses, DataFrame]:
+    """Put the joined words into their ``chosen`` classes, and add those to the ``neighbours``."""
+    homes, joined_words = materialize(chosen), np.zeros(len(classes.pairs), np.int64)
+    for home, count in homes.frame.groupBy("home").count().collect():
+        joined_words[home] = count
+    others = homes.derive(homes.frame.toDF("other", "other_home"))
+    own = neighbours.derive(join_lookup(neighbours, homes, ["key"]))
+    both = join_lookup(own, others, ["other"], "left").fillna({"other_home": 0})
+    placed = materialize(both.select("key", *_PLACED), columnar=True).frame
+    return replace(classes, joined_words=joined_words, homes=homes), placed
+
+
+def _placed_columns(batch: pa.RecordBatch) -> list[np.ndarray]:
+    return [batch[name].to_numpy() for name in _PLACED]
+
+
+def _actual(homes: np.ndarray, shown: np.ndarray) -> np.ndarray:
+    return np.where(homes > 0, homes, shown)
+
+
+def _tally_both(
+    encoded: DataFrame,
+    cells_of: Callable[[pa.RecordBatch], np.ndarray],
+    placed: DataFrame | None,
+    corrections: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]],
+    shape: tuple[int, int],
+    summarize: Callable[[np.ndarray], np.ndarray] = np.asarray,
+) -> np.ndarray:
+    """Tally the texts together with the corrections for their joined words."""
+    if placed is None:
+        return tally(encoded, "units", cells_of, shape, summarize)
+
+    def weighted(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        plain = cells_of(chunk.filter(chunk["count"].is_null()))
+        cells, weights = corrections(chunk.filter(chunk["count"].is_valid()))
+        return np.append(plain, cells), np.append(np.ones(len(plain), np.int32), weights)
+
+    joined = placed.select(F.lit(b"").alias("units"), *_PLACED)
+    rows = encoded.unionByName(joined, allowMissingColumns=True)
+    return tally(rows, "units", weighted, shape, summarize)

@@ -74,6 +74,7 @@ def test_scores_match_brute_force_for_carried_joined_and_unseen_words(spark, lar
     every_word = sorted({word for _, text in identified(rows) for word in ascii_words(text)})
     units, _ = model.lexicon.look_up(utf8_bytes(pa.array(every_word)))
     class_of = dict(zip(every_word, model.classes.of_unit[units])) | {None: 0}
+    class_of |= {r.word.encode(): r.home for r in model.vocabulary.frame.collect() if r.home}
     pairs = Counter(p for w in training for p in pairwise(map(class_of.get, [None, *w, None])))
     sizes, members = Counter(map(class_of.get, counts.elements())), Counter(map(class_of.get, counts))
 
@@ -93,6 +94,14 @@ def test_scores_match_brute_force_for_carried_joined_and_unseen_words(spark, lar
         assert (row.base_score, row.score) == pytest.approx((base, score), rel=1e-9)
 
 
+def test_scores_do_not_depend_on_how_many_words_are_carried(spark):
+    rows = [(n, " ".join([*sentences(n), f"once{n}", "long" * 20, WORDS[n % 30]])) for n in range(50)]
+    docs = corpus(spark, [*rows, (50, "")])
+    models = (fit_class_model(docs, 4, 8, 2, carried_words=words) for words in (1_000, 0))
+    carried, joined = ([r.score for r in score_texts(docs, m).sort("doc_id").collect()] for m in models)
+    assert joined == pytest.approx(carried, rel=1e-9)
+
+
 def test_a_model_without_training_rows_gives_finite_scores(spark):
     (row,) = score_texts(corpus(spark, [(1, "two words")]), fit_class_model(corpus(spark, []))).collect()
     assert (row.n_tokens, row.n_known) == (3, 0) and math.isfinite(row.score + row.base_score)
