@@ -5,6 +5,9 @@ the longest context that has seen it, after an escape from each longer one. An e
 of the context's distinct bytes (method C), and bytes that a longer context would have coded are
 excluded. The statistics are frozen while scoring, so the code length of a text is exact and
 independent of other texts. The language with the shortest code wins.
+
+No node is pruned. Trees that are too large for a task stay in a table: tasks then carry the code
+lengths of the common grams, and the other grams are joined.
 """
 
 from collections.abc import Mapping
@@ -13,12 +16,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hinterland.llm.corpus import LARGE_CHUNK_BYTES, documents, map_texts, most_frequent
+from hinterland.functions.columns import named
+from hinterland.llm.corpus import LARGE_CHUNK_BYTES, Batches, documents, map_texts, most_frequent
 from hinterland.llm.ragged import Ragged, utf8_bytes
-from hinterland.runtime import materialize
+from hinterland.operators.joins import join_lookup, join_salted, with_group_values
+from hinterland.runtime import Measured, materialize
 
 UNDETERMINED = "und"
 GREATEST_ORDER = 6
@@ -28,6 +33,9 @@ GREATEST_ORDER = 6
 _SYMBOL_BITS = 9
 _START = 257
 _SCORED_CHUNK_BYTES = LARGE_CHUNK_BYTES // 2
+# The terms of a gram are added as whole numbers, so that their order cannot break a tie.
+_STEPS_PER_BIT = 1 << 44
+_DECISIONS = "doc_id long, lang_pred string, score double, bits double"
 
 
 @dataclass(frozen=True)
@@ -75,23 +83,23 @@ class ContextTree:
 
 @dataclass(frozen=True)
 class LanguageModel:
+    """The table of all ``nodes`` of the ``languages``, and ``trees`` of the most frequent ones."""
+
     order: int
+    languages: tuple[str, ...]
+    nodes: Measured
     trees: Mapping[str, ContextTree]
 
-    def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """The bits that each language needs for each text. A gram is looked up once per batch."""
-        grams = _grams(texts, self.order)
-        encoded = pa.array(grams.values).dictionary_encode()
-        kinds, kind_at = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
-        bits = (tree.bits(kinds, self.order).take(kind_at) for tree in self.trees.values())
-        return np.array([grams.sums(per_byte) for per_byte in bits])
+    @property
+    def carried_nodes(self) -> int:
+        return sum(len(tree.nodes) for tree in self.trees.values())
 
 
 def fit_languages(docs: DataFrame, order: int = 3, max_nodes: int = 4_000_000) -> LanguageModel:
     """Count contexts of up to ``order`` bytes in all documents whose ``lang`` is not null.
 
-    ``max_nodes`` bounds the model that tasks receive. Beyond it the rarest nodes are pruned, and
-    their bytes are coded by an escape to a shorter context. Repeated rows count each time.
+    ``max_nodes`` bounds what tasks receive, which changes the plan of scoring but not its result.
+    Repeated rows count each time.
     """
     if not 0 <= order <= GREATEST_ORDER:
         raise ValueError(f"order must lie between 0 and {GREATEST_ORDER}")
@@ -105,7 +113,7 @@ def fit_languages(docs: DataFrame, order: int = 3, max_nodes: int = 4_000_000) -
         return {"lang": languages.take(owners), **found}
 
     training = documents(docs, F.col("lang").cast("string")).where("lang IS NOT NULL")
-    suffixes = F.array(*(F.col("gram").bitwiseAND(_mask(n + 1)) for n in range(order + 1)))
+    suffixes = F.array(*_suffixes(order))
     nodes = materialize(
         map_texts(training, count, "lang string, gram long, count long", LARGE_CHUNK_BYTES)
         .groupBy("lang", "gram")
@@ -120,7 +128,10 @@ def fit_languages(docs: DataFrame, order: int = 3, max_nodes: int = 4_000_000) -
     for lang in sorted(table["lang"].unique().to_pylist()):
         own = table.filter(pc.equal(table["lang"], lang))
         trees[lang] = ContextTree.of(own["node"].to_numpy(), own["count"].to_numpy())
-    return LanguageModel(order, trees)
+    languages = list(trees)
+    if len(table) < nodes.rows:
+        languages = sorted(row.lang for row in nodes.frame.select("lang").distinct().collect())
+    return LanguageModel(order, tuple(languages), nodes, trees)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -130,22 +141,131 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``und`` with score 0 and null bits. Ties go to the language that sorts first. A repeated row
     comes back repeated; rows without an id and other columns, ``lang`` too, are ignored.
     """
-    names = pa.array([*model.trees, UNDETERMINED])
+    if model.carried_nodes < model.nodes.rows:
+        return _identify_by_joins(documents(docs), model)
+    order, languages, trees = model.order, model.languages, model.trees
 
     def identify(chunk: pa.RecordBatch) -> dict:
         texts = chunk["text"]
-        bits = model.code_lengths(texts) if model.trees else np.zeros((1, len(texts)))
-        is_decided = np.asarray(pc.match_substring_regex(texts, r"\pL")) & bool(model.trees)
-        shortest = bits.min(axis=0)
+        bits = _code_lengths(texts, trees, order) if trees else np.zeros((1, len(texts)))
+        return _decide(chunk["doc_id"], _has_letter(texts), bits, languages)
+
+    return map_texts(documents(docs), identify, _DECISIONS, _SCORED_CHUNK_BYTES)
+
+
+def _has_letter(texts: pa.Array) -> pa.Array:
+    return pc.match_substring_regex(texts, r"\pL")
+
+
+def _decide(ids: pa.Array, has_letter: pa.Array, bits: np.ndarray, languages: tuple) -> dict:
+    names, shortest = pa.array([*languages, UNDETERMINED]), bits.min(axis=0)
+    is_decided = np.asarray(has_letter) & bool(languages)
+    return {
+        "doc_id": ids,
+        "lang_pred": names.take(np.where(is_decided, bits.argmin(axis=0), len(names) - 1)),
+        "score": is_decided / np.exp2(shortest - bits).sum(axis=0),
+        "bits": pa.array(shortest, mask=~is_decided),
+    }
+
+
+def _code_lengths(texts: pa.Array, trees: Mapping[str, ContextTree], order: int) -> np.ndarray:
+    """The bits that each language needs for each text. A gram is looked up once per batch."""
+    grams = _grams(texts, order)
+    encoded = pa.array(grams.values).dictionary_encode()
+    kinds, kind_at = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+    return np.array([grams.sums(tree.bits(kinds, order).take(kind_at)) for tree in trees.values()])
+
+
+def _identify_by_joins(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    order, languages, width = model.order, model.languages, len(model.languages)
+    terms = materialize(_terms(model.nodes, order), columnar=True)
+    chosen = texts.sparkSession.createDataFrame(pa.table({"gram": _common_grams(model)}))
+    carried = _gram_bits(chosen, terms, model).toArrow().sort_by("gram")
+    common = carried["gram"].to_numpy()
+    common_bits = pc.list_flatten(carried["bits"]).to_numpy().reshape(-1, width).T
+
+    def code_common(chunk: pa.RecordBatch) -> dict:
+        grams = _grams(chunk["text"], order)
+        at, is_common = _find(common, grams.values)
+        bits = np.array([grams.sums(own[at] * is_common) for own in common_bits])
+        rare = np.flatnonzero(~is_common)
         return {
             "doc_id": chunk["doc_id"],
-            "lang_pred": names.take(np.where(is_decided, bits.argmin(axis=0), len(names) - 1)),
-            "score": is_decided / np.exp2(shortest - bits).sum(axis=0),
-            "bits": pa.array(shortest, mask=~is_decided),
+            "has_letter": _has_letter(chunk["text"]),
+            "bits": pa.ListArray.from_arrays(np.arange(len(grams) + 1) * width, bits.T.ravel()),
+            "rare": pa.ListArray.from_arrays(rare.searchsorted(grams.offsets), grams.values[rare]),
         }
 
-    schema = "doc_id long, lang_pred string, score double, bits double"
-    return map_texts(documents(docs), identify, schema, _SCORED_CHUNK_BYTES)
+    def decide(batches: Batches) -> Batches:
+        for batch in filter(len, batches):
+            bits = batch["bits"].flatten().to_numpy().reshape(-1, width).T
+            yield pa.record_batch(_decide(batch["doc_id"], batch["has_letter"], bits, languages))
+
+    schema = "doc_id long, has_letter boolean, bits array<double>, rare array<long>"
+    partial = map_texts(texts, code_common, schema, _SCORED_CHUNK_BYTES)
+    numbered = partial.withColumn("row", F.monotonically_increasing_id())
+    stored = materialize(numbered, columnar=True).frame
+    rare = stored.select("row", F.explode("rare").alias("gram"))
+    rare_bits = materialize(_gram_bits(rare.select("gram").distinct(), terms, model), columnar=True)
+    sums = F.array(*(F.sum(F.col("bits")[n]) for n in range(width)))
+    rest = join_salted(rare, rare_bits, ["gram"]).groupBy("row").agg(sums.alias("rest"))
+    total = "coalesce(zip_with(bits, rest, (a, b) -> a + b), bits) AS bits"
+    coded = stored.join(rest, "row", "left").selectExpr("doc_id", "has_letter", total)
+    return coded.mapInArrow(decide, _DECISIONS)
+
+
+def _common_grams(model: LanguageModel) -> np.ndarray:
+    """As many frequent grams as fit the room of the trees, and 0, which is no gram."""
+    nodes, counts = (
+        np.concatenate([[0], *(getattr(tree, name) for tree in model.trees.values())])
+        for name in ("nodes", "counts")
+    )
+    ranked = nodes[np.argsort(-counts, kind="stable")]
+    grams = pa.array(ranked[ranked > _mask(model.order)]).unique().to_numpy()
+    return np.append(grams[: model.carried_nodes // len(model.languages)], 0)
+
+
+def _terms(nodes: Measured, order: int) -> DataFrame:
+    """The ``steps`` that each node and context adds to the code of a gram that ends in it.
+
+    A context adds the cost of escaping from it. A node takes that back, and puts its own code in
+    place of its shorter suffix's. The ``key`` is the node, or the context negated.
+    """
+    node, context = F.col("node"), ["lang", "context"]
+    masks = map(_mask, range(order, -1, -1))
+    shorter = F.coalesce(*(F.when(node > mask, node.bitwiseAND(mask)) for mask in masks))
+    places = {"context": F.shiftright(node, _SYMBOL_BITS), "shorter": shorter}
+    sums = {"whole": F.sum(F.col("count") + 1), "escapes": F.count("*")}
+    placed = nodes.derive(nodes.frame.withColumns(places))
+    summed = materialize(with_group_values(placed, context, **sums))
+
+    above = summed.frame.select("lang", *named(shorter="node", above="count", whole_above="whole"))
+    linked = materialize(join_lookup(summed, summed.derive(above), ["lang", "shorter"], "left"))
+    escape = "log2(whole / escapes * coalesce(1 - excluded / whole_above, 256 - escapes))"
+    own = f"log2(whole / count) - {escape} - coalesce(log2(whole_above / above), 0)"
+    return (
+        with_group_values(linked, context, excluded=F.sum("above"))
+        .selectExpr("lang", f"stack(2, node, {own}, -context, {escape}) AS (key, bits)")
+        .selectExpr("lang", "key", f"bigint(rint(bits * {_STEPS_PER_BIT})) AS steps")
+        .distinct()
+    )
+
+
+def _gram_bits(grams: DataFrame, terms: Measured, model: LanguageModel) -> DataFrame:
+    """The ``bits`` that the last byte of each ``gram`` takes in every language."""
+    nodes = _suffixes(model.order)
+    keys = F.array(*nodes, *(-F.shiftright(node, _SYMBOL_BITS) for node in nodes))
+    keyed = grams.select("gram", F.explode(keys).alias("key"))
+    steps = (F.sum(F.when(F.col("lang") == lang, F.col("steps"))) for lang in model.languages)
+    return (
+        join_lookup(keyed, terms, ["key"], fan_out=len(model.languages))
+        .groupBy("gram")
+        .agg(F.array(*(total / _STEPS_PER_BIT for total in steps)).alias("bits"))
+    )
+
+
+def _suffixes(order: int) -> list[Column]:
+    return [F.col("gram").bitwiseAND(_mask(n + 1)) for n in range(order + 1)]
 
 
 def _mask(symbols: int) -> int:

@@ -66,6 +66,22 @@ def test_a_pruned_tree_is_still_a_code_and_ties_go_to_the_first_language(spark):
     assert {row[1:3] for row in identify_languages(docs, model).collect()} == {("aa", 0.5)}
 
 
+def test_a_small_language_keeps_its_code_when_tasks_cannot_carry_its_nodes(spark):
+    rows = [(0, prose(0, 3_000)), (1, prose(1, 12).translate(OTHER_LETTERS))]
+    rows += [(n, prose(n, 25).translate(OTHER_LETTERS if n % 2 else {})) for n in range(2, 10)]
+    docs = corpus(spark, rows + ODD_ROWS, lang=["aa", "bb"] + [None] * (8 + len(ODD_ROWS)))
+
+    carried, joined = (
+        identify_languages(docs, model).sort("doc_id").collect()
+        for model in (fit_languages(docs), fit_languages(docs, max_nodes=200))
+    )
+
+    assert [row[:2] for row in joined] == [row[:2] for row in carried]
+    assert {row.lang_pred for row in joined} == {"aa", "bb", "und"}
+    for found, expected in zip(joined, carried):
+        assert found == expected or found[2:] == pytest.approx(expected[2:], rel=1e-9)
+
+
 def test_a_model_without_languages_decides_nothing(spark):
     docs = corpus(spark, [(1, "some words")], lang=[None])
     assert identify_languages(docs, fit_languages(docs)).collect() == [(1, "und", 0.0, None)]
