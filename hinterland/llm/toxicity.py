@@ -2,8 +2,9 @@
 
 One pass counts how many toxic and how many other documents hold each hashed n-gram. The log ratio
 of those counts scales the n-gram's damped frequency in a text, and Spark's logistic regression
-learns the weights. N-grams whose rates differ little, or no more than chance would, are given the
-ratio 0, so that a long text does not add up noise.
+learns the weights. So that a long text does not add up noise, n-grams whose rates differ little are
+given the ratio 0, and a ratio shrinks the more easily chance would explain it. The shrunken n-grams
+share one weight in the regression, which would hardly converge on so many tiny columns.
 """
 
 from collections.abc import Iterator
@@ -94,15 +95,21 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from a sample of at most ``max_training_rows`` labelled documents.
 
-    An n-gram counts if its likelihood-ratio statistic exceeds ``significance``, and it is
-    ``least_factor`` times as common under one label as under the other; among many documents, even
-    a trifling difference is significant. ``ridge`` is the precision of the weights' prior. Null
-    labels are ignored and repeated rows count each time. If nothing tells the classes apart, every
-    text gets the smoothed share of toxic labels: 0.5 if there are none.
+    An n-gram of several documents counts if it is ``least_factor`` times as common under one label
+    as under the other; among many documents, even a trifling difference is significant. It counts
+    in full once its likelihood-ratio statistic reaches ``significance``, and gradually less below
+    that. ``ridge`` is the precision of the weights' prior. Null labels are ignored and repeated
+    rows count each time. If nothing tells the classes apart, every text gets the smoothed share of
+    toxic labels: 0.5 if there are none.
     """
     training = labelled(docs, labels, label, max_training_rows)
     holders, totals = _document_counts(training, grams)
-    features, ratios = _log_count_ratios(holders, totals, significance, least_factor)
+    features, ratios, statistics = _log_count_ratios(holders, totals, least_factor)
+    is_weak = statistics < significance
+    trust = (statistics[is_weak] / significance) ** 2
+    # The shared weight is dealt out by trust too, at the prior's cost of one weight.
+    ratios[is_weak] *= trust * trust / np.linalg.norm(trust)
+    columns = np.cumsum(~is_weak) * ~is_weak
     naive_bayes = ToxicityModel(grams, prior_log_odds(totals[1], totals.sum()), features, ratios)
     if not len(features):
         return naive_bayes
@@ -113,11 +120,12 @@ def fit_toxicity(
     spark = docs.sparkSession
     with passing_stages(spark):
         path = scratch_path(spark, "examples")
-        _scaled_vectors(training, naive_bayes).write.parquet(path)
+        _scaled_vectors(training, naive_bayes, columns).write.parquet(path)
         # Every iteration is a job, so the examples take one wave of tasks.
         examples = spark.read.parquet(path).coalesce(spark.sparkContext.defaultParallelism)
         fitted = regression.fit(examples)
-    return ToxicityModel(grams, fitted.intercept, features, ratios * fitted.coefficients.toArray())
+    weights = ratios * fitted.coefficients.toArray()[columns]
+    return ToxicityModel(grams, fitted.intercept, features, weights)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -145,31 +153,40 @@ def _document_counts(training: DataFrame, grams: CharacterGrams) -> tuple[np.nda
 
 
 def _log_count_ratios(
-    holders: np.ndarray, totals: np.ndarray, significance: float, least_factor: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams that go with a label, and the log ratio of their smoothed rates under each."""
+    holders: np.ndarray, totals: np.ndarray, least_factor: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The n-grams that go with a label, the log ratio of their smoothed rates and its statistic."""
 
     def log_likelihood(hits: np.ndarray, trials: int) -> np.ndarray:
         return sum(n * np.log(np.maximum(n, 1) / max(trials, 1)) for n in (hits, trials - hits))
 
-    seen = np.flatnonzero(holders[:, 0] + holders[:, 1] > 1)
+    seen = np.flatnonzero((holders[:, 0] + holders[:, 1] > 1) & totals.all())
     clean, toxic = holders[seen].T
     apart = log_likelihood(clean, totals[0]) + log_likelihood(toxic, totals[1])
-    features = seen[2 * (apart - log_likelihood(clean + toxic, totals.sum())) > significance]
-    rates = holders[features] / totals + 1 / max(totals.sum(), 1)
+    statistics = 2 * (apart - log_likelihood(clean + toxic, totals.sum()))
+    rates = holders[seen] / totals + 1 / max(totals.sum(), 1)
     ratios = np.log(rates[:, 1] / rates[:, 0])
     is_telling = np.abs(ratios) >= np.log(least_factor)
-    return features[is_telling], ratios[is_telling]
+    return seen[is_telling], ratios[is_telling], statistics[is_telling]
 
 
-def _scaled_vectors(training: DataFrame, naive_bayes: ToxicityModel) -> DataFrame:
+def _scaled_vectors(
+    training: DataFrame, naive_bayes: ToxicityModel, columns: np.ndarray
+) -> DataFrame:
+    """Put each feature's term into its column. Column 0 sums those that share it."""
+    size = columns.max() + 1
+
     def vectorize(chunk: pa.RecordBatch) -> dict:
         held, scaled = naive_bayes.terms(chunk["text"])
+        at = columns[held.values]
+        own, shared = np.flatnonzero(at), held.sums(scaled * (at == 0))
+        bounds = own.searchsorted(held.offsets)
+        starts, offsets = bounds[:-1], bounds + np.arange(len(bounds))
         sparse = {
             "type": np.zeros(len(held), np.int8),
-            "size": np.full(len(held), len(naive_bayes.features), np.int32),
-            "indices": pa.ListArray.from_arrays(held.offsets, held.values),
-            "values": pa.ListArray.from_arrays(held.offsets, scaled),
+            "size": np.full(len(held), size, np.int32),
+            "indices": pa.ListArray.from_arrays(offsets, np.insert(at[own], starts, 0)),
+            "values": pa.ListArray.from_arrays(offsets, np.insert(scaled[own], starts, shared)),
         }
         return {"label": chunk["label"], "features": pa.record_batch(sparse).to_struct_array()}
 

@@ -98,6 +98,15 @@ def test_unseen_forms_of_an_insult_are_toxic_even_at_the_end_of_a_long_text(spar
     assert {row.doc_id for row in result if row.score >= 0.7} == {*range(0, 300, 4), 400}
 
 
+def test_a_handful_of_labels_already_ranks_an_insult_above_other_texts(spark):
+    # "Grumph" is an insult made up for the test.
+    docs = corpus(spark, [(n, prose(n, 10) + " grumph" * (n % 6 == 0)) for n in range(60)])
+    model = fit_toxicity(docs, labels_of(spark, "toxic", {n: int(n % 6 == 0) for n in range(18)}))
+    unseen = score_toxicity(docs.where("doc_id >= 18"), model).collect()
+    least_toxic = min(row.score for row in unseen if row.doc_id % 6 == 0)
+    assert all(row.score < least_toxic for row in unseen if row.doc_id % 6)
+
+
 def test_a_slight_difference_is_no_feature_however_many_documents_show_it(spark):
     # "Grumph" is an insult made up for the test. "Well" is in 60% of toxic texts and 40% of others.
     known = {n: n % 2 for n in range(4_000)}
