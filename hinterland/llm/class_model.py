@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from hinterland.llm.corpus import (
     LARGE_CHUNK_BYTES,
     Batches,
-    chunks,
     documents,
     map_texts,
     most_frequent,
 )
+from hinterland.llm.joined_words import SIGHTING, JoinedWords
 from hinterland.llm.ragged import (
     Ragged,
     Spans,
@@ -37,7 +37,7 @@ from hinterland.llm.ragged import (
     utf8_bytes,
 )
 from hinterland.llm.word_classes import PSEUDO_COUNT, WordClasses, fit_word_classes
-from hinterland.operators.joins import join_lookup, join_salted
+from hinterland.operators.joins import join_salted
 from hinterland.runtime import Measured, lasting_stages, materialize, passing_stages
 
 ENDING_BYTES = 3
@@ -132,7 +132,8 @@ def fit_class_model(
 
     with passing_stages(docs.sparkSession):
         encoded = materialize(_encode(training, lexicon)).frame
-        neighbours = materialize(_neighbours(encoded, joined, endings)) if joined.rows else None
+        sightings = (vocabulary.metrics["words"] or 0) - int(counts[: lexicon.single_words].sum())
+        neighbours = _neighbours(encoded, joined, endings, sightings) if joined.rows else None
         units = encoded.select("units")
         classes = fit_word_classes(units, seed_of_unit, unit_words, class_count, neighbours)
         with lasting_stages():
@@ -190,7 +191,7 @@ def _count_words(training: DataFrame, endings: int) -> Measured:
 
     partial = map_texts(training, count, "word string, ending int, count long", LARGE_CHUNK_BYTES)
     totals = partial.groupBy("word", "ending").agg(F.sum("count").alias("count"))
-    return materialize(totals, columnar=True)
+    return materialize(totals, columnar=True, words=F.sum("count"))
 
 
 def _keys(words: Ragged) -> np.ndarray:
@@ -206,7 +207,7 @@ def _around(rows: Ragged, positions: np.ndarray) -> list[np.ndarray]:
 
 
 def _joined_words(vocabulary: DataFrame, lexicon: Lexicon, least_count: int) -> DataFrame:
-    """Each ``word`` that chooses its own class but is not carried, with its ``key``."""
+    """Each ``word`` that chooses its own class but is not carried, with ``key`` and ``unit``."""
     count, word = F.col("count"), F.col("word")
     chosen = vocabulary.where(count >= least_count)
     if len(lexicon.words):
@@ -215,9 +216,11 @@ def _joined_words(vocabulary: DataFrame, lexicon: Lexicon, least_count: int) ->
         chosen = chosen.where(is_rarer | (F.octet_length(word) > LONGEST_CARRIED_WORD))
 
     def keyed(chunk: pa.RecordBatch) -> dict:
-        return {"word": chunk["text"], "key": _keys(utf8_bytes(chunk["text"]))}
+        keys = _keys(utf8_bytes(chunk["text"]))
+        return {"word": chunk["text"], "key": keys, "unit": chunk["ending"]}
 
-    return map_texts(chosen.select(word.alias("text")), keyed, "word string, key long")
+    texts = chosen.select(word.alias("text"), "ending")
+    return map_texts(texts, keyed, "word string, key long, unit int")
 
 
 def _encode(training: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -239,37 +242,28 @@ def _encode(training: DataFrame, lexicon: Lexicon) -> DataFrame:
     return map_texts(training, encode, "units binary, keys binary", LARGE_CHUNK_BYTES)
 
 
-def _neighbours(encoded: DataFrame, joined: Measured, endings: int) -> DataFrame:
-    """Count what stands on either side of each joined word."""
-    names = ["before", "unit", "after", "before_key", "key", "after_key"]
-
-    def surround(batches: Batches) -> Batches:
-        for chunk in chunks(batches, "units"):
-            units = unpack_rows(chunk["units"])
-            grouped = np.flatnonzero(units.values <= endings)
-            keys = np.zeros(len(units.values), np.int64)
-            keys[grouped] = unpack_rows(chunk["keys"]).values.view(np.int64)
-            shown = _around(Ragged(units.offsets, units.values.astype(np.int32)), grouped)
-            yield pa.record_batch([*shown, *_around(Ragged(units.offsets, keys), grouped)], names)
-
-    schema = ", ".join(f"{name} {'long' if 'key' in name else 'int'}" for name in names)
-    wanted = joined.derive(joined.frame.select("key"))
-    sides = "stack(2, 0, after, nullif(after_key, 0), 1, before, nullif(before_key, 0))"
-    return (
-        join_lookup(encoded.mapInArrow(surround, schema), wanted, ["key"], "left_semi")
-        .selectExpr("key", "unit", f"{sides} AS (side, neighbour, other)")
-        .repartition("key", "side")
-        .groupBy("key", "unit", "side", "neighbour", "other")
-        .agg(F.count("*").cast("int").alias("count"))
-        .sortWithinPartitions("key")
-    )
+def _neighbours(encoded: DataFrame, joined: Measured, endings: int, sightings: int) -> JoinedWords:
+    """Count what stands beside each joined word, among the ``sightings`` of the endings' units."""
+
+    def surround(chunk: pa.RecordBatch) -> np.ndarray:
+        units = unpack_rows(chunk["units"])
+        grouped = np.flatnonzero(units.values <= endings)
+        keys, seen = np.zeros(len(units.values), np.int64), np.zeros(len(grouped), SIGHTING)
+        keys[grouped] = unpack_rows(chunk["keys"]).values.view(np.int64)
+        for own, beside, values in (("unit", "neighbour", units.values), ("key", "other", keys)):
+            before, seen[own], after = _around(Ragged(units.offsets, values), grouped)
+            seen[beside] = np.column_stack([after, before])
+        return seen
+
+    return JoinedWords.of(joined.frame, encoded, surround, sightings)
 
 
 def _with_homes(vocabulary: Measured, joined: Measured, homes: Measured | None) -> Measured:
     words = vocabulary.frame.drop("ending")
     if homes is None:
         return vocabulary.derive(words.withColumn("home", F.lit(None).cast("int")))
-    chosen = joined.derive(joined.frame.join(homes.join_side, "key").drop("key"))
+    of_key = joined.derive(homes.frame.selectExpr("inline(arrays_zip(keys, homes)) AS (key, home)"))
+    chosen = joined.derive(joined.frame.join(of_key.join_side, "key").select("word", "home"))
     return materialize(words.join(chosen.shuffle_side, "word", "left"), columnar=True)
 
 

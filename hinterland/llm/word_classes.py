@@ -19,26 +19,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hinterland.llm.corpus import Batches, whole_groups
 from hinterland.llm.exchange import class_bigrams, exchange_clustering
-from hinterland.llm.ragged import Ragged, pack_rows, unpack_rows
+from hinterland.llm.joined_words import JoinedWords, placed_columns
+from hinterland.llm.ragged import Ragged, unpack_rows
 from hinterland.llm.tally import tally
-from hinterland.operators.joins import join_lookup
 from hinterland.runtime import Measured, materialize
 
 PSEUDO_COUNT = 0.5
 # A round that lowers the training perplexity by less than this share is the last.
 TOLERANCE = 0.02
 
-_HOMES = "key long, home int"
-_PLACED = ("unit", "home", "side", "neighbour", "other_home", "count")
-
 
 @dataclass(frozen=True)
 class WordClasses:
     """The class ``of_unit``, the ``pairs`` of classes in the corpus, and the words in each unit.
 
-    ``homes`` has the class of each joined word's ``key``, and ``joined_words`` counts them by class.
+    ``homes`` lists the joined words' classes by shard, and ``joined_words`` counts them by class.
     """
 
     of_unit: np.ndarray
@@ -79,25 +75,23 @@ def fit_word_classes(
     seed_of_unit: np.ndarray,
     unit_words: np.ndarray,
     class_count: int,
-    neighbours: Measured | None = None,
+    joined: JoinedWords | None = None,
 ) -> WordClasses:
-    """Cluster the packed ``units`` of a stored table. Class 0 is the boundary alone.
+    """Cluster the packed ``units`` of a stored table, and the ``joined`` words among them.
 
-    ``neighbours`` has the ``key`` and ``unit`` of each joined word, and the ``count`` of each
-    ``neighbour`` unit after it (``side`` 0) or before it (1). If the neighbour is a joined word
-    too, ``other`` is its key.
+    Class 0 is the boundary alone.
     """
     size = class_count + 1
     bigrams = _count_pairs(encoded, seed_of_unit, seed_of_unit.max() + 1)
     of_seed = exchange_clustering(bigrams, class_count)
     classes = WordClasses(of_seed[seed_of_unit], class_bigrams(bigrams, of_seed, size), unit_words)
     placed = None
-    if neighbours:
-        classes, placed = _settle(classes, neighbours, _first_homes(neighbours, classes.of_unit))
+    if joined:
+        classes, placed = _settle(classes, joined, joined.first_homes(classes.of_unit))
     while True:
         moved = replace(classes, of_unit=_exchange_all(encoded, classes, placed))
-        if neighbours:
-            moved, placed = _settle(moved, neighbours, _exchange_joined(placed, classes))
+        if joined:
+            moved, placed = _settle(moved, joined, _exchange_joined(joined, placed, classes))
         moved = replace(moved, pairs=_count_pairs(encoded, moved.of_unit, size, placed))
         if moved.perplexity > (1 - TOLERANCE) * classes.perplexity:
             # Units that move at once can spoil each other's gain.
@@ -122,8 +116,8 @@ def _count_pairs(
         before, after = _bigrams(Ragged(units.offsets, group_of_unit[units.values]))
         return before.values * size + after.values
 
-    def corrections(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        unit, home, side, neighbour, other_home, count = _placed_columns(chunk)
+    def corrections(blocks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        unit, home, side, neighbour, other_home, count = placed_columns(blocks)
         own, shown = group_of_unit[unit], group_of_unit[neighbour]
         first, second = np.append(home, own), np.append(_actual(other_home, shown), shown)
         # A bigram of two joined words is listed under both.
@@ -143,8 +137,8 @@ def _exchange_all(encoded: DataFrame, classes: WordClasses, placed: DataFrame |
         followers, leaders = 2 * first * size, (2 * second + 1) * size
         return np.concatenate([followers + of_unit[second], leaders + of_unit[first]])
 
-    def corrections(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        unit, home, side, neighbour, other_home, count = _placed_columns(chunk)
+    def corrections(blocks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        unit, home, side, neighbour, other_home, count = placed_columns(blocks)
         own, facing = (2 * unit + side) * size, (2 * neighbour + 1 - side) * size
         seen = count * (other_home == 0)
         cells = [own + of_unit[neighbour], facing + of_unit[unit], facing + home]
@@ -158,67 +152,33 @@ def _exchange_all(encoded: DataFrame, classes: WordClasses, placed: DataFrame |
     return np.where((best > 0) & (of_unit > 0), best, of_unit)
 
 
-def _exchange_joined(placed: DataFrame, classes: WordClasses) -> DataFrame:
+def _exchange_joined(joined: JoinedWords, placed: DataFrame, classes: WordClasses) -> DataFrame:
     """The best class of every joined word while all others stay."""
     of_unit, steps, size = classes.of_unit, classes.log_steps, len(classes.pairs)
 
-    def summarize(batches: Batches) -> Batches:
-        for batch in filter(len, batches):
-            _, _, side, neighbour, other_home, count = _placed_columns(batch)
-            keys, at = np.unique(batch["key"].to_numpy(), return_inverse=True)
-            counts = np.zeros((len(keys), 2 * size), np.int32)
-            np.add.at(counts, (at, side * size + _actual(other_home, of_unit[neighbour])), count)
-            rows, cells = np.nonzero(counts)
-            entries = np.column_stack([cells, counts[rows, cells]]).ravel()
-            packed = pack_rows(Ragged(2 * rows.searchsorted(np.arange(len(keys) + 1)), entries))
-            yield pa.record_batch({"key": keys, "entries": packed})
-
-    def choose(batches: Batches) -> Batches:
-        for batch in whole_groups(batches, "key"):
-            keys, at = np.unique(batch["key"].to_numpy(), return_inverse=True)
-            entries, counts = unpack_rows(batch["entries"]), np.zeros((len(keys), 2 * size))
-            cells, amounts = entries.values.reshape(-1, 2).T
-            np.add.at(counts, (entries.spread(at)[::2], cells), amounts.astype(float))
-            yield pa.record_batch({"key": keys, "home": _likeliest(counts, steps).astype(np.int32)})
-
-    parts = placed.mapInArrow(summarize, "key long, entries binary")
-    return parts.repartition("key").sortWithinPartitions("key").mapInArrow(choose, _HOMES)
+    def cells(blocks: pa.Array) -> np.ndarray:
+        _, _, side, neighbour, other_home, _ = placed_columns(blocks)
+        return side * size + _actual(other_home, of_unit[neighbour])
+
+    return joined.best_homes(placed, cells, 2 * size, lambda counts: _likeliest(counts, steps))
 
 
 def _likeliest(counts: np.ndarray, steps: np.ndarray) -> np.ndarray:
     return 1 + (counts @ np.vstack([steps.T, steps])[:, 1:]).argmax(axis=1)
 
 
-def _first_homes(neighbours: Measured, of_unit: np.ndarray) -> DataFrame:
-    """Each joined word starts in the class of its group."""
-
-    def look_up(batches: Batches) -> Batches:
-        for batch in batches:
-            homes = of_unit[batch["unit"].to_numpy()].astype(np.int32)
-            yield pa.record_batch({"key": batch["key"], "home": homes})
-
-    units = neighbours.frame.groupBy("key").agg(F.min("unit").alias("unit"))
-    return units.mapInArrow(look_up, _HOMES)
-
-
 def _settle(
-    classes: WordClasses, neighbours: Measured, chosen: DataFrame
+    classes: WordClasses, joined: JoinedWords, chosen: DataFrame
 ) -> tuple[WordClasses, DataFrame]:
-    """Put the joined words into their ``chosen`` classes, and add those to the ``neighbours``."""
+    """Put the joined words into their ``chosen`` classes, and add those to their neighbours."""
     homes, joined_words = materialize(chosen), np.zeros(len(classes.pairs), np.int64)
-    for home, count in homes.frame.groupBy("home").count().collect():
+    each_home = homes.frame.select(F.explode("homes").alias("home"))
+    for home, count in each_home.groupBy("home").count().collect():
         joined_words[home] = count
-    others = homes.derive(homes.frame.toDF("other", "other_home"))
-    own = neighbours.derive(join_lookup(neighbours, homes, ["key"]))
-    both = join_lookup(own, others, ["other"], "left").fillna({"other_home": 0})
-    placed = materialize(both.select("key", *_PLACED), columnar=True).frame
+    placed = materialize(joined.place(homes), columnar=True).frame
     return replace(classes, joined_words=joined_words, homes=homes), placed
 
 
-def _placed_columns(batch: pa.RecordBatch) -> list[np.ndarray]:
-    return [batch[name].to_numpy() for name in _PLACED]
-
-
 def _actual(homes: np.ndarray, shown: np.ndarray) -> np.ndarray:
     return np.where(homes > 0, homes, shown)
 
@@ -227,7 +187,7 @@ def _tally_both(
     encoded: DataFrame,
     cells_of: Callable[[pa.RecordBatch], np.ndarray],
     placed: DataFrame | None,
-    corrections: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]],
+    corrections: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]],
     shape: tuple[int, int],
     summarize: Callable[[np.ndarray], np.ndarray] = np.asarray,
 ) -> np.ndarray:
@@ -236,10 +196,10 @@ def _tally_both(
         return tally(encoded, "units", cells_of, shape, summarize)
 
     def weighted(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        plain = cells_of(chunk.filter(chunk["count"].is_null()))
-        cells, weights = corrections(chunk.filter(chunk["count"].is_valid()))
+        plain = cells_of(chunk.filter(chunk["is_placed"].is_null()))
+        cells, weights = corrections(chunk["units"].filter(chunk["is_placed"].is_valid()))
         return np.append(plain, cells), np.append(np.ones(len(plain), np.int32), weights)
 
-    joined = placed.select(F.lit(b"").alias("units"), *_PLACED)
+    joined = placed.selectExpr("records AS units", "true AS is_placed")
     rows = encoded.unionByName(joined, allowMissingColumns=True)
     return tally(rows, "units", weighted, shape, summarize)

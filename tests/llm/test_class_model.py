@@ -102,6 +102,23 @@ def test_scores_do_not_depend_on_how_many_words_are_carried(spark):
     assert joined == pytest.approx(carried, rel=1e-9)
 
 
+def test_fitting_joins_no_row_per_occurrence_of_a_word(spark, monkeypatch):
+    docs = corpus(spark, [(n, " ".join(sentences(n))) for n in range(200)])
+    joined_rows, join = [], type(docs).join
+
+    def spy(*arguments, **options):
+        joined = join(*arguments, **options)
+        joined_rows.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(type(docs), "join", spy)
+    model = fit_class_model(docs, class_count=3, seed_words=20, endings=1, carried_words=0)
+
+    assert model.tokens == 200 * 61
+    assert model.vocabulary.frame.where("home > 0").count() == 10
+    assert 0 < max(joined_rows) <= model.vocabulary.rows
+
+
 def test_a_model_without_training_rows_gives_finite_scores(spark):
     (row,) = score_texts(corpus(spark, [(1, "two words")]), fit_class_model(corpus(spark, []))).collect()
     assert (row.n_tokens, row.n_known) == (3, 0) and math.isfinite(row.score + row.base_score)
