@@ -11,7 +11,7 @@ from hinterland.operators.assignment import hub_positions
 from hinterland.operators.cleaning import MEASURES, dedup_by_key
 from hinterland.operators.competition import uncovered_points
 from hinterland.operators.graph import summarize_forest
-from hinterland.operators.joins import join_lookup, with_group_values
+from hinterland.operators.joins import join_lookup, join_salted, with_group_values
 from hinterland.operators.linkage import link_discs
 from hinterland.operators.nearest import Preference, best_sites
 from hinterland.operators.spatial import as_sites
@@ -96,7 +96,7 @@ def place_hierarchy(places: DataFrame, model: CatchmentModel = DEFAULT_MODEL) ->
     inhabited = places.where(F.col("population") > 0).select("geonameid", *MEASURES)
     located = inhabited.where(is_located())
     unlocated = inhabited.where(~is_located().eqNullSafe(True))
-    parented = join_lookup(located, _parents_of_tiers(located, model), MEASURES, "left")
+    parented = join_salted(located, _parents_of_tiers(located, model), MEASURES, "left")
     nodes = parented.unionByName(unlocated, allowMissingColumns=True).select(
         *named(node="geonameid", parent="parent", weight="population")
     )
@@ -104,7 +104,7 @@ def place_hierarchy(places: DataFrame, model: CatchmentModel = DEFAULT_MODEL) ->
     return summarize_forest(nodes).select(*ids, "depth", *named(subtree_pop="subtree_weight"))
 
 
-def _parents_of_tiers(places: DataFrame, model: CatchmentModel) -> DataFrame:
+def _parents_of_tiers(places: DataFrame, model: CatchmentModel) -> Measured:
     """Find the ``parent`` of each *tier*: the places equal in position and population.
 
     A larger place on the very same spot has the perfect score, so only the top tier of each spot
@@ -133,4 +133,4 @@ def _parents_of_tiers(places: DataFrame, model: CatchmentModel) -> DataFrame:
     )
     found = dedup_by_key(union_all(searches), ["geonameid"], [larger.cost, "site_id"])
     on_the_spot = tiers.frame.where(F.isnotnull("parent")).select(*MEASURES, "parent")
-    return on_the_spot.unionByName(found.select(*MEASURES, F.col("site_id").alias("parent")))
+    return tiers.derive(on_the_spot.unionByName(found.select(*MEASURES, *named(parent="site_id"))))

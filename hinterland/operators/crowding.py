@@ -1,7 +1,7 @@
 """Split the crowded cells of a grid, level by level, until every cell holds few rows."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,6 +57,16 @@ class Level:
         homed = _in_cells(rows, axes, edge_km)
         return cls(homed, axes, edge_km, by, crowded_cells(homed, [*by, CELL], overflow))
 
+    def lenient(self) -> "Level":
+        """The level with only those cells to split that exceed the tolerated overflow."""
+        if self.crowded_cells is None:
+            return self
+        most = CELL_CAPACITY.get(self.rows.frame.sparkSession) * TOLERATED_OVERFLOW
+        crowded = self._against_crowded("left_semi").groupBy(*self.by, CELL)
+        counts = crowded.agg(F.count("*").alias("_rows"))
+        cells = materialize(counts.where(F.col("_rows") > most).drop("_rows"))
+        return replace(self, crowded_cells=cells if cells.rows else None)
+
     def sparse_rows(self) -> Measured:
         """The rows of the cells that are not split."""
         if self.crowded_cells is None:

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hinterland.functions.columns import named
+from hinterland.functions.columns import named, total
 from hinterland.functions.components import lowest_connected_nodes
 from hinterland.operators.joins import join_lookup
-from hinterland.runtime import Measured, materialize
+from hinterland.runtime import Measured, frame_of, materialize, measured
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -60,36 +60,62 @@ def summarize_forest(nodes: DataFrame) -> DataFrame:
     """For rows ``(node, parent, weight)``, find each ``root``, ``depth`` and ``subtree_weight``.
 
     Pointer doubling: before a step with span s, a node points at its ancestor s levels up, or at
-    its root if that is nearer, and has summed its descendants fewer than s levels down.
+    its root if that is nearer. Its ``rising`` weight is still owed to its ancestors s, 2s, 3s and
+    so on levels up. A large forest first sheds the *tips*, at which no node points, so that each
+    step rewrites fewer rows. They learn their roots at the end, in one lookup each.
     """
     start = named(
         root=F.coalesce("parent", "node"),
         depth=F.isnotnull("parent").cast("int"),
         subtree_weight="weight",
+        rising="weight",
     )
-    pointers, span = nodes.select("node", "parent", *start), 1
+    pointers, span, shed = nodes.select("node", "parent", *start), 1, []
     while True:
         is_climbing = F.col("depth") == span
         forest = materialize(pointers, columnar=True, climbing=F.count_if(is_climbing))
         if not forest.metrics["climbing"]:
-            return forest.frame
-        pointers, span = _double_pointers(forest, is_climbing), span * 2
+            break
+        if not forest.fits_task:
+            tips, forest = _shed_tips(forest, is_climbing)
+            shed.append((tips.derive(tips.frame.drop("rising")), is_climbing))
+        pointers = _pass_weights(_climb(forest, forest, is_climbing), forest, is_climbing)
+        pointers = pointers.withColumn("rising", F.expr("rising + coalesce(received, 0)"))
+        pointers, span = pointers.select(*forest.frame.columns), span * 2
+
+    rooted = forest.derive(forest.frame.drop("rising"))
+    for tips, is_climbing in reversed(shed):
+        inner = measured(rooted)
+        rooted = inner.frame.unionByName(_climb(tips, inner, is_climbing))
+    return frame_of(rooted)
+
+
+def _shed_tips(forest: Measured, is_climbing: Column) -> tuple[Measured, Measured]:
+    """Hand all rising weights up, and part the tips from the nodes that now owe them."""
+    passed = _pass_weights(forest.frame, forest, is_climbing)
+    passed = passed.drop("rising").withColumnRenamed("received", "rising")
+    stored = materialize(passed, columnar=True, inner=F.count("rising"))
+    is_tip, inner = F.isnull("rising"), stored.metrics["inner"]
+    return (
+        Measured(stored.frame.where(is_tip), stored.rows - inner, stored.content_bytes),
+        Measured(stored.frame.where(~is_tip), inner, stored.content_bytes),
+    )
 
 
-def _double_pointers(forest: Measured, is_climbing: Column) -> DataFrame:
-    frame = forest.frame
-    climbing = Measured(frame.where(is_climbing), forest.metrics["climbing"], forest.content_bytes)
-    ancestors = frame.select(*named(root="node", next_root="root", more_depth="depth"))
-    climbed = join_lookup(climbing, forest.derive(ancestors), ["root"]).withColumns(
-        {"root": F.col("next_root"), "depth": F.col("depth") + F.col("more_depth")}
-    )
-    from_below = climbing.frame.groupBy(F.col("root").alias("node")).agg(
-        F.sum("subtree_weight").alias("more_weight")
+def _pass_weights(rows: DataFrame, forest: Measured, is_climbing: Column) -> DataFrame:
+    """Credit each node with what it ``received`` from those that point at it; null if none does."""
+    senders = forest.frame.where(is_climbing).groupBy(F.col("root").alias("node"))
+    from_below = forest.derive(senders.agg(total("rising").alias("received")))
+    return rows.join(from_below.join_side, "node", "left").withColumn(
+        "subtree_weight", F.expr("subtree_weight + coalesce(received, 0)")
     )
-    return (
-        frame.where(~is_climbing)
-        .unionByName(climbed.select(*frame.columns))
-        .join(climbing.derive(from_below).join_side, "node", "left")
-        .withColumn("subtree_weight", F.expr("subtree_weight + coalesce(more_weight, 0)"))
-        .select(*frame.columns)
+
+
+def _climb(rows: Measured, ancestors: Measured, is_climbing: Column) -> DataFrame:
+    """Let each climbing node point where the ancestor that it points at does."""
+    onward = ancestors.frame.select(*named(root="node", next_root="root", more_depth="depth"))
+    climbing = rows.derive(rows.frame.where(is_climbing))
+    climbed = join_lookup(climbing, ancestors.derive(onward), ["root"]).withColumns(
+        {"root": F.col("next_root"), "depth": F.col("depth") + F.col("more_depth")}
     )
+    return rows.frame.where(~is_climbing).unionByName(climbed.select(*rows.frame.columns))

@@ -27,20 +27,20 @@ BOX_HIGH = ("_high_x", "_high_y", "_high_z")
 SLACK_KM = 1e-6
 
 
-def position() -> list[str]:
-    """The position of a row's ``latitude`` and ``longitude``.
+def position(lat: str = "latitude", lon: str = "longitude") -> list[str]:
+    """The position of a row's latitude and longitude.
 
     Missing coordinates count as 0, which keeps Spark from repeating the trigonometry inside
     inferred null checks. Callers exclude such rows by their coordinates or exact distance.
     """
-    phi, lam = (f"radians(coalesce({name}, 0D))" for name in ("latitude", "longitude"))
+    phi, lam = (f"radians(coalesce({name}, 0D))" for name in (lat, lon))
     unit = f"cos({phi}) * cos({lam})", f"cos({phi}) * sin({lam})", f"sin({phi})"
     return [f"({axis} * {EARTH_RADIUS_KM}D)" for axis in unit]
 
 
-def with_position(frame: DataFrame, axes: Sequence[str] = POINT) -> DataFrame:
+def with_position(frame: DataFrame, axes: Sequence[str] = POINT, *degrees: str) -> DataFrame:
     """Add each row's :func:`position` as the columns ``axes``."""
-    return frame.withColumns(dict(zip(axes, map(F.expr, position()))))
+    return frame.withColumns(dict(zip(axes, map(F.expr, position(*degrees)))))
 
 
 def locate(frame: DataFrame, axes: Sequence[str] = POINT) -> DataFrame:

@@ -50,12 +50,20 @@ def join_salted(
 ) -> DataFrame:
     """The shuffled form of :func:`join_lookup`, for a lookup that grows with the stored rows."""
     _refuse_outer_lookup(how)
+    rows, lookup, salt = salt_hot_keys(rows, lookup, on, fan_out)
+    return rows.join(lookup.shuffle_side, [*on, *salt], how).drop(*salt)
+
+
+def salt_hot_keys(
+    rows: DataFrame, lookup: Measured, on: Sequence[str], fan_out: int = 1
+) -> tuple[DataFrame, Measured, list[str]]:
+    """The two sides of a :func:`join_salted`, and the columns, if any, that extend its key."""
     # A hash depends on the type, which the two sides need not share.
     key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
     capacity = math.ceil(ROWS_PER_TASK.get(rows.sparkSession) / fan_out)
     hot = materialize(_hot_keys(rows.select(key_hash.alias("_key_hash")), capacity))
     if not hot.rows:
-        return rows.join(lookup.shuffle_side, list(on), how)
+        return rows, lookup, []
 
     def with_salt_count(side: DataFrame) -> DataFrame:
         return side.join(F.broadcast(hot.frame), key_hash == F.col("_key_hash"), "left")
@@ -66,7 +74,7 @@ def join_salted(
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     salted = with_salt_count(rows).select(*rows.columns, own_salt)
     copied = with_salt_count(lookup.frame).select(*lookup.frame.columns, every_salt)
-    return salted.join(lookup.derive(copied).shuffle_side, [*on, "_salt"], how).drop("_salt")
+    return salted, lookup.derive(copied), ["_salt"]
 
 
 def join_cells(

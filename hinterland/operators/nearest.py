@@ -2,7 +2,8 @@
 
 A plain radius join compares a point with every site around it, which is quadratic in a crowded
 city. Here a point meets only the sites of cells that hold few of them. Crowded cells are split,
-and a part is opened only if it could beat the best sites seen so far.
+and a part is opened only if it could beat the best sites seen so far. Where the points are many,
+each is narrowed to its contenders as it meets a cell, so no other pair is sorted or shuffled.
 """
 
 from collections.abc import Sequence
@@ -17,7 +18,12 @@ from hinterland.functions.geo import ANTIPODE_KM, arc_km, is_located
 from hinterland.operators import grid
 from hinterland.operators.crowding import PART, TOLERATED_OVERFLOW, Level
 from hinterland.operators.grid import CELL, POINT, SITE, SLACK_KM
-from hinterland.operators.joins import join_cells
+from hinterland.operators.joins import (
+    FAR_SMALLER,
+    RESIDENTS_OF_BUSY_CELL,
+    join_cells,
+    salt_hot_keys,
+)
 from hinterland.operators.spatial import candidate_pairs, distance_to_site, spread_sites
 from hinterland.runtime import ROWS_PER_TASK, Measured, frame_of, materialize, measured, union_all
 
@@ -67,8 +73,6 @@ def best_sites(
     If ``by`` leaves each group few sites, a ``cell_km`` of many times ``max_km`` saves work, since
     a point then seldom has to look beyond its own cell.
     """
-    if isinstance(points, Measured):
-        points = points.over_all_cores(*by, key)
     edge_km = max(cell_km or 0.0, RADII_PER_CELL * max_km)
     level = Level.of(measured(sites), SITE, edge_km, by, _tolerated_overflow(points))
     preference = preference or Preference()
@@ -135,25 +139,96 @@ def _candidates(
     greatest ratio of distance to limit that can still make the point's top ``k``.
     """
     sites, by, cell = level.rows, level.by, [*level.by, CELL]
-    if level.crowded_cells is None and (spread := spread_sites(sites, max_km)).fits_broadcast:
-        return candidate_pairs(frame_of(points), spread, max_km, by)
+    points = measured(points)
+    if points.fits_task:
+        points = points.over_all_cores(*by, key)
+        if level.crowded_cells is None and (spread := spread_sites(sites, max_km)).fits_broadcast:
+            return candidate_pairs(points.frame, spread, max_km, by)
+    else:
+        level = level.lenient()
+    unbounded = grid.locate(points.frame).withColumn("_bound", F.lit(1.0))
+    first = grid.cover(unbounded, POINT, max_km, level.edge_km)
+    probes, sparse = points.derive(first, CELLS_PER_POINT), level.sparse_rows()
+    if points.fits_task or points.rows * FAR_SMALLER < sites.rows:
+        visits = [(probes, sparse)]
+    else:
+        # Sites that are copied to the cells they reach let a point compare them all in one place.
+        at_home = points.derive(grid.in_cells(unbounded, level.edge_km))
+        reaching = grid.cover(sparse.frame, SITE, "radius_km", level.edge_km)
+        visits = [(at_home, sparse.derive(reaching, CELLS_PER_POINT))]
+    if not points.fits_task and level.crowded_cells and level.crowded_cells.fits_broadcast:
+        probes = probes.derive(first.join(level.crowded_cells.join_side, cell, "left_semi"))
 
     site = F.struct(*(name for name in sites.frame.columns if name not in cell))
     strongest = F.max_by(site, preference.strength).alias("_strongest")
     thin = partial(_thin_shared_positions, by=by, k=k, preference=preference)
-    covering = grid.cover(grid.locate(frame_of(points)), POINT, max_km, level.edge_km)
-    first = covering.withColumn("_bound", F.lit(1.0))
-    probes = points.derive(first, CELLS_PER_POINT) if isinstance(points, Measured) else first
-    found = [join_cells(probes, level.sparse_rows(), cell)]
     while level.crowded_cells is not None:
         parts, level = level.split(strongest, thin=thin)
         offered = join_cells(probes, parts, cell).select("*", "_strongest.*")
         opened = _prune_parts(offered, [*by, key], k, preference).withColumn(CELL, F.col(PART))
         probes = materialize(opened.select(*first.columns)).over_all_cores(*by, key)
-        found.append(join_cells(probes, level.sparse_rows(), cell))
+        visits.append((probes, level.sparse_rows()))
+
+    if not points.fits_task:
+        return _contenders(*map(_stack_levels, zip(*visits)), cell, k, preference)
+    pairs = union_all(join_cells(*visit, cell) for visit in visits)
+    return pairs.where(_is_promising(preference)).drop("_bound")
+
+
+def _is_promising(preference: Preference) -> Column:
+    return grid.chord_km(POINT, SITE) <= F.col("_bound") * preference.limit + SLACK_KM
+
+
+def _assured_ratio(preference: Preference) -> Column:
+    """A ratio of distance to limit that the row's site does not exceed."""
+    return arc_km(grid.chord_km(POINT, SITE) + SLACK_KM) / preference.limit
+
+
+def _stack_levels(levels: Sequence[Measured]) -> Measured:
+    frames = (level.frame.withColumn("_level", F.lit(n)) for n, level in enumerate(levels))
+    rows, content_bytes = zip(*((level.rows, level.content_bytes) for level in levels))
+    return Measured(union_all(frames), sum(rows), sum(content_bytes))
 
-    promising = grid.chord_km(POINT, SITE) <= F.col("_bound") * preference.limit + SLACK_KM
-    return union_all(found).where(promising).drop("_bound")
+
+def _contenders(
+    probes: Measured, sites: Measured, cell: Sequence[str], k: int, preference: Preference
+) -> DataFrame:
+    """Pair each probe with just those sites of its cell that can be among its best ``k`` there.
+
+    Both sides are shuffled once, without their positions, and a probe reads its cell's list twice
+    in the same task. The first reading deals the list into ``k`` hands, and the worst of their best
+    sites is the bound for the second. That takes ``k`` numbers per probe, however long the list.
+    """
+    spark, cell = probes.frame.sparkSession, [*cell, "_level"]
+    tasks = (probes.rows + sites.rows) // (CELLS_PER_POINT * max(ROWS_PER_TASK.get(spark), 1))
+    tasks = max(tasks, spark.sparkContext.defaultParallelism)
+    visitors, residents, salt = salt_hot_keys(
+        probes.frame.drop(*POINT), sites, cell, RESIDENTS_OF_BUSY_CELL
+    )
+    on = [*cell, *salt]
+    visitors = visitors.repartition(tasks, *on).withColumn("_row", F.monotonically_increasing_id())
+    residents = residents.frame.drop(*SITE).repartition(tasks, *on)
+    residents = grid.with_position(residents, SITE, "site_lat", "site_lon")
+    site = F.struct(*(name for name in residents.columns if name not in on))
+    lists = residents.groupBy(*on).agg(F.collect_list(site).alias("_sites")).hint("shuffle_hash")
+
+    def read_lists(rows: DataFrame) -> DataFrame:
+        return (
+            grid.with_position(rows.join(lists, on))
+            .select(*rows.columns, *POINT, F.posexplode("_sites").alias("_slot", "_site"))
+            .select(*rows.columns, *POINT, "_slot", "_site.*")
+            .where(_is_promising(preference) & preference.eligible)
+        )
+
+    hands = ((F.col("_slot") % k == hand) & (preference.limit > 0) for hand in range(k))
+    bests = (F.least("_bound", F.min(F.when(hand, _assured_ratio(preference)))) for hand in hands)
+    bounded = (
+        read_lists(visitors)
+        .groupBy(*visitors.columns)
+        .agg(F.array_max(F.array(*bests)).alias("_tighter"))
+        .withColumn("_bound", F.col("_tighter"))
+    )
+    return read_lists(bounded).drop("_bound", "_tighter", "_row", "_slot", "_level", *salt)
 
 
 def _thin_shared_positions(
@@ -175,7 +250,7 @@ def _prune_parts(
     """Tighten each point's bound by the parts' strongest sites; keep the parts within it."""
     ratios = {
         "_at_best": arc_km(grid.gap_to_box(POINT) - SLACK_KM) / preference.limit,
-        "_assured": arc_km(grid.chord_km(POINT, SITE) + SLACK_KM) / preference.limit,
+        "_assured": _assured_ratio(preference),
     }
     whole_point = (
         Window.partitionBy(*identity)

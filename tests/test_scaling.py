@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hinterland import grow_catchments
-from hinterland.operators import audits, competition, growth
+from hinterland.operators import audits, competition, graph, growth
 from hinterland.operators.graph import connected_components, summarize_forest
 from hinterland.operators.joins import join_lookup, with_group_values
 from hinterland.operators.ordering import group_medians, with_previous, with_running_total
@@ -122,6 +122,31 @@ def test_forest_of_a_deep_chain_and_a_lone_root(spark, length):
     }
 
 
+def test_a_large_forest_is_not_rewritten_whole_in_every_step(spark, large_scale, monkeypatch):
+    rng = random.Random(3)
+    parents = {0: None, 1: None, **{n: n - 1 for n in range(2, 34)}}
+    parents |= {n: rng.randrange(n) for n in range(34, 1000)} | {1000: None}
+    expected = {node: [node, 0, node] for node in parents}
+    for node, summary in expected.items():
+        while (ancestor := parents[summary[0]]) is not None:
+            summary[:2] = ancestor, summary[1] + 1
+            expected[ancestor][2] += node
+    stored_rows = []
+
+    def spy(*arguments, **options):
+        stored = materialize(*arguments, **options)
+        stored_rows.append(stored.rows)
+        return stored
+
+    monkeypatch.setattr(graph, "materialize", spy)
+    nodes = [(node, parent, node) for node, parent in parents.items()]
+    forest = summarize_forest(spark.createDataFrame(nodes, "node long, parent long, weight long"))
+    found = by_id(forest, "node")
+
+    assert {n: [row.root, row.depth, row.subtree_weight] for n, row in found.items()} == expected
+    assert sum(rows > 0.6 * len(nodes) for rows in stored_rows) <= 2
+
+
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     staged = materialize(spark.range(3), columnar=True)
     assert staged.rows == 3

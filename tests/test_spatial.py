@@ -8,13 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from hinterland.model import CatchmentModel
-from hinterland.operators import grid
+from hinterland.operators import grid, nearest
 from hinterland.operators.hub_search import HubSearch
 from hinterland.operators.linkage import link_discs
 from hinterland.operators.nearest import best_sites, nearest_at_any_distance
 from hinterland.operators.siting import approx_population_in_reach, totals_within
 from hinterland.operators.spatial import as_sites, pairs_within
-from hinterland.runtime import CELL_CAPACITY, materialize
+from hinterland.runtime import CELL_CAPACITY, ROWS_PER_TASK, materialize
 from tests.support import by_id, great_circle_km, partition_of, places_of, settings
 
 UNLOCATED = [(-1, 5, None, 0.0), (-2, 5, 0.0, math.nan), (-3, 5, math.inf, 0.0)]
@@ -79,6 +79,28 @@ def test_best_sites_are_the_nearest(spark, any_crowding, k):
     assert ranked_sites(found) == sorted(expected)
 
 
+@pytest.mark.parametrize("k, point_count", [(1, 400), (3, 400), (3, 120)])
+def test_many_points_rank_only_their_contenders(spark, monkeypatch, any_crowding, k, point_count):
+    points, sites = scatter(13, point_count), [s for s in scatter(14, 400) if s[2:] != (30, 30)]
+    ranked, candidates = [], nearest._candidates
+
+    def spy(*arguments):
+        ranked.append(materialize(candidates(*arguments)))
+        return ranked[-1].frame
+
+    monkeypatch.setattr(nearest, "_candidates", spy)
+    with settings(spark, {ROWS_PER_TASK.key: 100}):
+        located = as_sites(places_of(spark, *sites), 25)
+        found = ranked_sites(best_sites(places_of(spark, *points, *UNLOCATED), located, 25, k=k))
+    assert found == sorted(
+        (point[0], rank, site)
+        for point in points
+        for rank, (distance, site) in enumerate(nearest_first(point, sites)[:k], 1)
+        if distance <= 25
+    )
+    assert ranked[0].rows <= 3 * k * point_count
+
+
 def test_unmatched_points_are_kept_once_on_request(spark, any_crowding):
     points, sites = scatter(3, 200), scatter(4, 300)
     found = best_sites(
